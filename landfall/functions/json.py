@@ -14,15 +14,15 @@ Anything but one whole JSON object has no fields. Of a key given twice, either v
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import ColumnOrName, blank_to_null, quoted, sql_string, to_column
+from landfall.functions.text import ColumnOrName, bind, quoted, sql_string
 
 _END_MARK = "__end_of_document__"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 # Patterns that cut values out of text which Spark's parser has already accepted.
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
@@ -39,15 +39,11 @@ _VALUE = f"{_STRING}|{_SCALAR}|{_CONTAINER}"
 
 
 def parse_object(document: ColumnOrName, fields: Mapping[str, str]) -> Column:
-    """A struct of the given fields and Spark types; null unless the text is one whole object that fits them.
-
-    The document is parsed inside an array and followed by a mark, which turns trailing text into an error.
-    """
-    members = ", ".join(f"{quoted(name)}: {kind}" for name, kind in {**fields, _END_MARK: "string"}.items())
-    framed = F.concat(F.lit('{"frame":['), to_column(document), F.lit(f',{{"{_END_MARK}":""}}]}}'))
-    parsed = F.from_json(framed, f"frame array<struct<{members}>>, fault string", _STRICT)
-    whole = f"it.fault IS NULL AND size(it.frame) = 2 AND it.frame[1].{_END_MARK} IS NOT NULL"
-    return _apply(parsed, f"IF({whole}, it.frame[0], NULL)")
+    """A struct of the given fields and Spark types; null unless the text is one whole object that fits them."""
+    members = {**fields, _END_MARK: "string", "__fault__": "string"}
+    schema = sql_string(", ".join(f"{quoted(name)} {kind}" for name, kind in members.items()))
+    parsed = f"from_json({_with_end_mark('it')}, {schema}, map({_STRICT}, 'columnNameOfCorruptRecord', '__fault__'))"
+    return bind(document, f"get(filter(array({parsed}), o -> o.__fault__ IS NULL AND o.{_END_MARK} IS NOT NULL), 0)")
 
 
 def is_object(document: ColumnOrName) -> Column:
@@ -67,104 +63,120 @@ def with_parsed(df: DataFrame, name: str, value: Column) -> DataFrame:
 def with_fields(df: DataFrame, document: str, names: Sequence[str], flag: str | None = None) -> DataFrame:
     """Add the named fields of a JSON column as text, and optionally a `flag` column for `is_object`."""
     parsed = with_parsed(df, "_object", parse_object(document, dict.fromkeys(names, "string")))
-    columns = {name: as_written(F.col("_object")[name], document, name) for name in names}
+    columns = {name: as_written(f"_object.{quoted(name)}", document, name) for name in names}
     if flag:
-        columns[flag] = F.col("_object").isNotNull()
+        columns[flag] = F.isnotnull("_object")
     return parsed.withColumns(columns).drop("_object")
 
 
-def as_written(parsed_text: Column, document: ColumnOrName, name: str) -> Column:
-    """Undo the parser's respelling of a field that it read as a string, such as `1.5` for `1.50`.
+def as_written(parsed: str, document: str, name: str) -> Column:
+    """Undo the parser's respelling of a field that it read into the column `parsed`, such as `1.5` for `1.50`.
 
-    Only text that looks like a fraction or a nested value sends us back to the document. A value nested
-    too deeply for the pattern keeps the parser's equivalent spelling.
+    Only text that looks like a nested value, a fraction or zero sends us back to the document. A value
+    nested too deeply for the pattern keeps the parser's equivalent spelling.
     """
-    raw = F.regexp_extract(document, f"{_up_to_field(name)}({_SCALAR}|{_CONTAINER})", 1)
-    may_differ = parsed_text.rlike(r'\A(?:[\[{"]|-?\d++\.|0\z)')
-    return F.coalesce(F.when(may_differ, _compact(blank_to_null(raw))), parsed_text)
+    looks_nested = f"startswith({parsed}, '[') OR startswith({parsed}, '{{')"
+    looks_numeric = f"""{parsed} < ':' AND NOT contains({parsed}, ':') AND {parsed} RLIKE '^0$|[."]'"""
+    pattern = sql_string(f"{_up_to_field(name)}({_SCALAR}|{_CONTAINER})")
+    written = _compact(f"get(regexp_extract_all({quoted(document)}, {pattern}), 0)")
+    return F.expr(f"coalesce(IF({looks_nested} OR {looks_numeric}, {written}, NULL), {parsed})")
+
 
+def array_field(document: str, name: str, length: str) -> Column:
+    """The raw elements of an array field of a valid object, given a column with the length that a parse found.
 
-def array_field(document: ColumnOrName, name: str, length: ColumnOrName) -> Column:
-    """The raw elements of an array field of a valid object, given the length that an earlier parse found."""
-    split = F.regexp_extract_all(document, F.lit(rf"(?:{_up_to_field(name)}\[|\G\s*+,)\s*+({_VALUE})"), 1)
-    parsed = F.from_json(document, f"{quoted(name)} array<string>")[name]
-    return bind(split, lambda found: F.when(F.size(found) == to_column(length), found).otherwise(parsed))
+    Should the pattern find fewer, as with very deep nesting, the parser's equivalent spelling is used.
+    """
+    pattern = rf"(?:{_up_to_field(name)}\[|\G\s*+,)\s*+({_VALUE})"
+    parsed = f"from_json({quoted(document)}, {sql_string(f'{quoted(name)} array<string>')}).{quoted(name)}"
+    return bind(F.regexp_extract_all(document, F.lit(pattern)), f"IF(size(it) = {quoted(length)}, it, {parsed})")
 
 
-def field_types(document: ColumnOrName) -> Column:
-    """Each field of a valid object with its `name`, its JSON `type` and whether it `is_empty` text.
+def count_field_types(df: DataFrame, document: str, keys: Sequence[str]) -> DataFrame:
+    """Per `keys`, the `n_rows` that have each `field_name` with each `json_type`, and whether it `is_empty` text.
 
-    This is much faster than `raw_fields`. A space after every quote changes nothing between tokens, but
-    starts each string with a space, which tells it from other values once the parser has made text of them all.
+    Rows with a null `field_name` count whole documents: as type `object`, or null for anything else.
     """
-    marked = F.from_json(F.replace(document, F.lit('"'), F.lit('" ')), "map<string,string>")
-    last_of_each_key = """IF(size(array_distinct(map_keys(it))) = size(it), map_entries(it),
-        filter(map_entries(it), (entry, i) -> array_position(reverse(map_keys(it)), entry.key) = size(it) - i))"""
-    return F.transform(
-        _apply(marked, last_of_each_key),
-        lambda entry: F.struct(
-            F.replace(F.substr(entry["key"], F.lit(2)), F.lit('" '), F.lit('"')).alias("name"),
-            _type_of(entry["value"], string_mark=" ").alias("type"),
-            entry["value"].eqNullSafe(" ").alias("is_empty"),
-        ),
+    # A space after every quote changes nothing between tokens, but starts each string with a space, which
+    # tells it from other values once the parser has made text of them all.
+    spaced = f"""replace({_with_end_mark("it")}, '"', '" ')"""
+    parsed = bind(document, f"from_json({spaced}, 'map<string,string>', map({_STRICT}))")
+    fields = bind(
+        parsed,
+        f"""CASE WHEN NOT try_element_at(map_keys(it), -1) <=> ' {_END_MARK}' THEN NULL
+            WHEN size(array_distinct(map_keys(it))) = size(it) THEN it
+            ELSE map_from_entries(transform(array_distinct(map_keys(it)), key -> struct(key, it[key]))) END""",
+    )
+    # The shortest raw value of the same type, so that the rest of the work is done once per group.
+    specimen = """CASE WHEN value = ' ' THEN '""' WHEN startswith(value, ' ') THEN '"text"'
+        WHEN value IS NULL THEN IF(key IS NULL, NULL, 'null') WHEN value IN ('true', 'false') THEN 'true'
+        WHEN startswith(value, '{') THEN '{}' WHEN startswith(value, '[') THEN '[]'
+        WHEN contains(value, '.') OR contains(value, 'Infinity') THEN '0.5' ELSE '1' END"""
+    return (
+        df.select(*keys, F.explode_outer(fields))
+        .groupBy(*keys, "key", F.expr(specimen).alias("raw"))
+        .count()
+        .select(
+            *keys,
+            F.expr(f"""nullif(replace(substring(key, 2), '" ', '"'), '{_END_MARK}')""").alias("field_name"),
+            json_type("raw").alias("json_type"),
+            F.col("raw").eqNullSafe('""').alias("is_empty"),
+            F.col("count").alias("n_rows"),
+        )
     )
 
 
 def raw_fields(document: ColumnOrName) -> Column:
     """A map from each top-level field to its raw value; null unless the text is one whole object."""
-    names = "transform(filter(it, (item, i) -> i % 2 = 0), key -> get_json_object(key, '$'))"
+    names = f"transform(filter(it, (item, i) -> i % 2 = 0), key -> {_string_content('key')})"
     last_value = "element_at(it, 1 - 2 * int(array_position(reverse(names), name)))"
     as_map = f"""transform(array({names}), names -> IF(
         size(array_distinct(names)) = size(names),
         map_from_arrays(names, filter(it, (item, i) -> i % 2 = 1)),
         map_from_entries(transform(array_distinct(names), name -> struct(name, {last_value})))))[0]"""
-    return F.when(is_object(document), _apply(_items(document), as_map))
+    return F.when(is_object(document), bind(bind(document, _items("it")), as_map))
 
 
 def raw_elements(raw: ColumnOrName) -> Column:
     """The raw elements of a raw array, in order; null for any other value."""
-    return F.when(to_column(raw).startswith("["), _items(raw))
+    return bind(raw, f"IF(startswith(it, '['), {_items('it')}, NULL)")
 
 
 def as_text(raw: ColumnOrName) -> Column:
-    raw = to_column(raw)
-    return F.when(raw.startswith('"'), F.get_json_object(raw, "$")).when(raw != "null", _compact(raw))
+    return bind(raw, f"""IF(startswith(it, '"'), {_string_content("it")}, IF(it = 'null', NULL, {_compact("it")}))""")
 
 
 def json_type(raw: ColumnOrName) -> Column:
     """The type of a raw value: string, integer, fraction, boolean, object, array or null."""
-    return _type_of(to_column(raw), string_mark='"')
-
+    return bind(
+        raw,
+        """CASE WHEN startswith(it, '"') THEN 'string' WHEN startswith(it, '{') THEN 'object'
+           WHEN startswith(it, '[') THEN 'array' WHEN it IN ('true', 'false') THEN 'boolean' WHEN it = 'null' THEN it
+           WHEN it RLIKE '[.eE]' THEN 'fraction' WHEN it IS NOT NULL THEN 'integer' END""",
+    )
 
-def one_line(document: ColumnOrName) -> Column:
-    """The text with raw line breaks turned into spaces. Valid JSON has them only between tokens."""
-    return F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
+# The helpers below take and return SQL text.
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
 
+def _with_end_mark(document: str) -> str:
+    """The text with one more field before its final brace; null if it ends otherwise.
 
-def _apply(value: ColumnOrName, sql: str) -> Column:
-    """`bind` for SQL text, in which `it` stands for the value."""
-    return F.call_function("transform", F.array(value), F.expr(f"it -> {sql}"))[0]
+    The parser finds that field at the top level only if the final brace closes the first object.
+    """
+    trimmed = f"IF(endswith({document}, '}}'), {document}, btrim({document}, ' \\t\\r\\n'))"
+    unclosed = f"string(substring(binary({trimmed}), 1, octet_length({trimmed}) - 1))"
+    comma = f"""IF(contains({document}, '"'), ',', '')"""
+    return f"""IF(endswith({trimmed}, '}}'), concat({unclosed}, {comma}, '"{_END_MARK}":{{}}}}'), NULL)"""
 
 
-def _type_of(value: Column, string_mark: str) -> Column:
-    return (
-        F.when(value.startswith(string_mark), "string")
-        .when(value.isNull() | (value == "null"), "null")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A-?\d+\z"), "integer")
-        .otherwise("fraction")
-    )
+def _string_content(raw: str) -> str:
+    return f"""IF(contains({raw}, '\\\\'), get_json_object({raw}, '$'), substring({raw}, 2, length({raw}) - 2))"""
 
 
-def _compact(raw: Column) -> Column:
-    return F.regexp_replace(raw, rf"({_STRING})|\s+", "$1")
+def _compact(raw: str) -> str:
+    strings_or_spaces = sql_string(rf"({_STRING})|\s+")
+    return f"regexp_replace({raw}, {strings_or_spaces}, '$1')"
 
 
 def _up_to_field(name: str) -> str:
@@ -173,22 +185,20 @@ def _up_to_field(name: str) -> str:
     return rf"\A\s*+\{{(?:\s*+(?!{key}){_STRING}\s*+:\s*+(?:{_VALUE})\s*+,)*+\s*+{key}\s*+:\s*+"
 
 
-def _items(container: ColumnOrName) -> Column:
+def _items(container: str) -> str:
     """The raw elements of a valid array, or the alternating raw keys and values of a valid object.
 
     One pattern takes all items of ordinary depth. It marks a deeper item with an empty match, and the
     container is then split by counting brackets, which is slower but has no limit.
     """
-    item = rf"\G\s*+[\[{{,:]\s*+({_VALUE}|(?=[\[{{]))"
-    token = rf"{_STRING}|{_SCALAR}|\S"
+    item = sql_string(rf"\G\s*+[\[{{,:]\s*+({_VALUE}|(?=[\[{{]))")
+    token = sql_string(rf"{_STRING}|{_SCALAR}|\S")
     by_counting = f"""aggregate(
-        regexp_extract_all(it, {sql_string(token)}, 0),
+        regexp_extract_all({container}, {token}, 0),
         named_struct('depth', 0, 'text', ''),
         (seen, token) -> named_struct(
             'depth', seen.depth + int(token IN ('[', '{{')) - int(token IN (']', '}}')),
             'text', seen.text || IF(seen.depth = 1 AND token IN (',', ':'), '\\n', token)),
         seen -> split(substring(seen.text, 2, length(seen.text) - 2), '\\n'))"""
-    by_pattern = f"regexp_extract_all(it, {sql_string(item)}, 1)"
-    return _apply(
-        container, f"transform(array({by_pattern}), found -> IF(array_contains(found, ''), {by_counting}, found))[0]"
-    )
+    by_pattern = f"regexp_extract_all({container}, {item})"
+    return f"transform(array({by_pattern}), found -> IF(array_contains(found, ''), {by_counting}, found))[0]"

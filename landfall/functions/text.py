@@ -22,6 +22,11 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def bind(value: ColumnOrName, sql: str) -> Column:
+    """Evaluate SQL text in which `it` stands for `value`, which is computed once however often it is used."""
+    return F.get(F.call_function("transform", F.array(value), F.expr(f"it -> {sql}")), 0)
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """True unless the text is null or empty. Never null, and simple enough to reach a Parquet scan."""
     text = to_column(text)

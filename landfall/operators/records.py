@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.json import array_field, with_fields
-from landfall.functions.text import is_filled
+from landfall.functions.text import blank_to_null, is_filled
 from landfall.operators.selection import of_object_type
 
 
@@ -28,6 +28,11 @@ def project_ids(records: DataFrame) -> DataFrame:
     return hits.where(is_filled("id")).withColumnRenamed("id", "lead_id").drop("record", "__object_type")
 
 
+def record_identity() -> Column:
+    """What tells one `record` of a chain from another: its `id` or, without one, its text."""
+    return F.coalesce(blank_to_null("id"), F.sha2("record", 256))
+
+
 def lacks_field(name: str, document: str = "record") -> Column:
     """Whether the record has no such field at all, given its column. Only null values need a second look."""
     return F.col(name).isNull() & ~F.array_contains(F.json_object_keys(document), name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain, count
@@ -13,7 +14,6 @@ from pyspark.sql import types as T
 from landfall.functions.json import as_written, with_parsed
 from landfall.functions.text import cast_if_matches, quoted
 from landfall.functions.times import parse_time
-from landfall.session import using_settings
 
 # Column metadata that names the JSON field behind a column, which may have been renamed.
 JSON_FIELD = "json_field"
@@ -29,13 +29,19 @@ def infer_schema(df: DataFrame, document: str) -> T.StructType:
     """The schema that Spark's JSON reader infers from all objects in a text column, in one parallel pass.
 
     PySpark's reader only takes files, so this calls the Scala overload that takes a dataset of strings.
-    Inference would merge keys that differ only in case unless the session tells them apart.
+    It does so in a case-sensitive session, since any other would merge keys that differ only in case.
     """
-    spark = df.sparkSession
-    with using_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        texts = getattr(df.select(document)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-        inferred = DataFrame(spark.read.options(**_CORRUPT_OPTION)._jreader.json(texts), spark).schema
-    return widest_type([inferred])
+    sql, home = df.sparkSession._jvm.org.apache.spark.sql, df.sparkSession._jsparkSession
+    strings, session = sql.Encoders.STRING(), home.newSession()
+    session.conf().set("spark.sql.caseSensitive", "true")
+    texts = session.createDataset(getattr(df.select(document)._jdf, "as")(strings).rdd(), strings)
+    sql.SparkSession.setActiveSession(session)
+    try:
+        inferred = session.read().options(_CORRUPT_OPTION).json(texts).schema()
+    finally:
+        sql.SparkSession.setActiveSession(home)
+    # Widening merges the two fields that a key given twice leaves behind.
+    return widest_type([T.StructType.fromJson(json.loads(inferred.json()))])
 
 
 def infer_records(
@@ -57,9 +63,8 @@ def infer_records(
     record = F.from_json(document, source, _CORRUPT_OPTION).cast(target)
 
     def column(field: T.StructField, name: str) -> Column:
-        value = F.col("_record")[name]
-        if declared.get(field.name) == T.StringType():
-            value = as_written(value, document, field.name)
+        path = f"_record.{quoted(name)}"
+        value = as_written(path, document, field.name) if declared.get(field.name) == T.StringType() else F.col(path)
         return value.alias(name, metadata={JSON_FIELD: field.name})
 
     return with_parsed(df, "_record", record).select(*df.columns, *map(column, source, target.names))

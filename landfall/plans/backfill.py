@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +14,23 @@ from landfall.lake.reading import read_landed
 from landfall.plans.ingest import find_leads, land_errors, land_leads
 from landfall.plans.settings import IngestSettings
 from landfall.sources.scan import Api
-from landfall.storage import Folder, child_path
+from landfall.storage import Folder, child_path, short_lived_stages
 
 log = logging.getLogger(__name__)
 
 
-def backfill(api: Api, orgs: DataFrame, settings: IngestSettings, n_batches: int, stop_after: int | None = None) -> int:
-    """Land the window's leads in `n_batches` parts, and return how many parts are still to do.
+@dataclass(frozen=True)
+class BackfillProgress:
+    """The batches that are still to do, and the `org_id`s that land nothing because their key or search failed."""
+
+    batches_left: int
+    failed_orgs: DataFrame
+
+
+def backfill(
+    api: Api, orgs: DataFrame, settings: IngestSettings, n_batches: int, stop_after: int | None = None
+) -> BackfillProgress:
+    """Land the window's leads in `n_batches` parts, each of which readers see whole or not at all.
 
     The first start searches the window and saves the list of leads below `settings.output`. Later starts
     with the same settings go on from there and fetch no finished lead again. `stop_after` ends this start
@@ -31,14 +41,14 @@ def backfill(api: Api, orgs: DataFrame, settings: IngestSettings, n_batches: int
     spark = orgs.sparkSession
     plan = _saved_plan(api, orgs, settings, n_batches)
     leads = read_landed(spark, (plan / "leads").path, "org_id bigint, lead_id string, batch int")
+    search_errors = spark.read.parquet((plan / "errors").path)
     batches = BatchLog(spark, settings.output)
 
     def write_batch(number: int, base: str) -> None:
         into_base = replace(settings, output=base)
-        errors = land_leads(api, leads.where(F.col("batch") == number), into_base).errors
-        if number == 0:
-            errors = errors.unionByName(spark.read.schema(errors.schema).parquet((plan / "errors").path))
-        land_errors(errors, into_base)
+        with short_lived_stages(spark):
+            errors = land_leads(api, leads.where(F.col("batch") == number), into_base).errors
+            land_errors(errors.unionByName(search_errors) if number == 0 else errors, into_base)
 
     to_do = [number for number in range(n_batches) if not batches.is_committed(number)]
     postponed = set() if stop_after is None else set(to_do[stop_after:])
@@ -46,7 +56,7 @@ def backfill(api: Api, orgs: DataFrame, settings: IngestSettings, n_batches: int
         if number not in postponed:
             batches.land_once(number, partial(write_batch, number))
             log.info("backfill batch %d of %d is in place", number + 1, n_batches)
-    return len(postponed)
+    return BackfillProgress(len(postponed), search_errors.select("org_id").distinct())
 
 
 def _saved_plan(api: Api, orgs: DataFrame, settings: IngestSettings, n_batches: int) -> Folder:

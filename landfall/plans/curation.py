@@ -79,10 +79,10 @@ def publish_activity_snapshot(landed: DataFrame, path: str) -> DataFrame:
 def merge_documents(load: DataFrame, output: str) -> DataFrame:
     """Merge a load of landed documents into the table under `current/`, and return that table.
 
-    Loads may come late or twice. Rows without an id are appended to `set_aside/`.
+    Loads may come late or twice. Rows without an id are appended to `set_aside/`, unless they are there already.
     """
-    rows = with_fields(load, "payload", ["id"])
-    land_days(rows.where(is_blank("id")).drop("id"), child_path(output, "set_aside"))
+    rows, set_aside = stage(with_fields(load, "payload", ["id"])), child_path(output, "set_aside")
+    land_days(rows.where(is_blank("id")).drop("id").subtract(read_landed(load.sparkSession, set_aside, load.schema)), set_aside)
     documents = rows.where(is_filled("id")).select(*RECORD, *NEWEST)
     table = KeyedTable(load.sparkSession, child_path(output, "current"), documents.schema, RECORD, NEWEST)
     table.merge(documents)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.times import DateWindow
-from landfall.lake.landing import land, stamp_ingest
+from landfall.lake.landing import land, land_days, stamp_ingest
 from landfall.operators.joins import lookup_join
 from landfall.operators.records import backfill_parent_key, project_ids
 from landfall.operators.schemas import infer_records
@@ -136,8 +136,8 @@ def land_records(scan: Scan, endpoint: Endpoint, settings: IngestSettings) -> in
 
 
 def land_errors(errors: DataFrame, settings: IngestSettings) -> int:
-    rows = stamp_ingest(stage(errors), settings.run_ts)
-    return land(rows, child_path(settings.output, ERRORS_DATASET), settings.output_format)
+    rows = stamp_ingest(errors, settings.run_ts)
+    return land_days(rows, child_path(settings.output, ERRORS_DATASET), settings.output_format)
 
 
 def _report(orgs: DataFrame, search: LeadSearch, landing: Landing, settings: IngestSettings) -> DataFrame:

@@ -74,7 +74,8 @@ def compact_json(spark: SparkSession, source: str, output: str) -> DataFrame:
     one batch and are kept once.
     """
     schema = f"line string, {PARTITION_COLUMN} date"
-    lines = spark.read.schema(schema).text(source) if Folder(spark, source).exists() else empty_table(spark, schema)
+    has_days = any(name.startswith(f"{PARTITION_COLUMN}=") for name in Folder(spark, source).names())
+    lines = spark.read.schema(schema).text(source) if has_days else empty_table(spark, schema)
     distinct = lines.groupBy(PARTITION_COLUMN, "line").agg(F.count("*").alias("n_times"))
     judged = stage(with_parsed(distinct, "is_corrupt", ~is_object("line")))
     is_corrupt, n_times = F.col("is_corrupt"), F.col("n_times")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,17 +17,16 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
-
-from datetime import datetime
 
 from landfall.functions.times import as_utc, parse_time
 from landfall.storage import stage, stage_measured
 
 # The activity types whose counts describe a lead's engagement.
-ENGAGEMENT_COUNTS = {"n_emails": "Email", "n_calls": "Call", "n_sms": "SMS", "n_notes": "Note", "n_meetings": "Meeting"}
+ENGAGEMENT = {"n_emails": "Email", "n_calls": "Call", "n_sms": "SMS", "n_notes": "Note", "n_meetings": "Meeting"}
 # Statuses of a call, message or meeting that did not get through.
 _FAILED_STATUSES = ("busy", "bounced", "error", "canceled")
+# Added to a history's length when taking shares of it, so that very short histories give no extremes.
+_SHARE_DAMPING = 3
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ class WinScores:
 
 
 def win_features(leads: DataFrame, activities: DataFrame) -> DataFrame:
-    """Add the struct `inputs` to each `lead_id`: its `lead_source`, and the size, mix and success of its history."""
+    """Add the size, mix and success of each `lead_id`'s history, as the columns that the win model reads."""
     kind, direction, duration = F.col("_type"), F.col("direction"), F.col("duration")
     counts = {
         **_engagement_counts(),
@@ -47,17 +48,18 @@ def win_features(leads: DataFrame, activities: DataFrame) -> DataFrame:
         "n_outbound": F.count_if(direction == "outbound"),
         "n_failed": F.count_if(F.col("status").isin(*_FAILED_STATUSES)),
     }
-    lengths = {f"log_{name}_s": F.avg(F.when((kind == name) & (duration > 0), F.log(duration))) for name in ("Call", "Meeting")}
+    lengths = {
+        f"log_{name.lower()}_s": F.log(F.avg(F.when((kind == name) & (duration > 0), duration)))
+        for name in ("Call", "Meeting")
+    }
     used = activities.select("id", "lead_id", "_type", "direction", "status", "duration")
-    histories = _per_lead(leads, used, {"n_all": F.count("*"), **counts, **lengths})
-    inputs = F.struct(
-        "lead_source",
-        *(F.log1p(name).alias(f"log_{name}") for name in counts),
-        *((F.col(name) / (F.col("n_all") + 3)).alias(f"share_{name}") for name in counts),
+    return _per_lead(leads, used, {"n_all": F.count("*"), **counts, **lengths}).selectExpr(
+        *leads.columns,
+        *(f"log1p({name}) AS log_{name}" for name in counts),
+        *(f"{name} / (n_all + {_SHARE_DAMPING}) AS share_{name}" for name in counts),
         *lengths,
-        *(F.signum(name).alias(f"has_{name}") for name in lengths),
+        *(f"signum({name}) AS has_{name}" for name in lengths),
     )
-    return histories.select(*leads.columns, inputs.alias("inputs"))
 
 
 def score_wins(leads: DataFrame, activities: DataFrame, train_before: datetime, model_path: str) -> WinScores:
@@ -70,25 +72,23 @@ def score_wins(leads: DataFrame, activities: DataFrame, train_before: datetime,
     labelled = leads.select(
         F.col("id").alias("lead_id"), role.otherwise("test").alias("role"), label.alias("label"), "lead_source"
     )
+    examples, kinds = stage_measured(win_features(labelled, activities), F.collect_set(F.expr("role || ' ' || label")))
     outputs = ["lead_id", "role", "label"]
-    examples, kinds = stage_measured(
-        win_features(labelled, activities).select(*outputs, "inputs.*"), F.collect_set(F.concat("role", F.lit(" "), F.col("label").cast("string")))
-    )
-    if not {"train 0", "train 1"} <= set(kinds):
+    if not {"train 0", "train 1"}.issubset(kinds):
         return WinScores(examples.select(*outputs, F.lit(0.5).alias("win_score")), None)
 
+    # Hashing needs no list of the lead sources, so a new one needs no new model.
     inputs = [name for name in examples.columns if name not in outputs]
     steps = [
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1024),
-        LogisticRegression(regParam=0.02, maxIter=25),
+        LogisticRegression(regParam=0.02, tol=1e-4),
     ]
     Pipeline(stages=steps).fit(examples.where(F.col("role") == "train")).save(model_path)
     chance = F.round(vector_to_array("probability")[1], 6)
     scores = PipelineModel.load(model_path).transform(examples).select(*outputs, chance.alias("win_score"))
 
-    test_auc = None
-    if {"test 0", "test 1"} <= set(kinds):
-        test_auc = BinaryClassificationEvaluator(rawPredictionCol="win_score").evaluate(scores.where(F.col("role") == "test"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="win_score")
+    test_auc = evaluator.evaluate(scores.where("role = 'test'")) if {"test 0", "test 1"}.issubset(kinds) else None
     log.info("area under the ROC curve on the test leads: %s", test_auc)
     return WinScores(scores, test_auc)
 
@@ -97,11 +97,11 @@ def engagement_vectors(leads: DataFrame, activities: DataFrame) -> DataFrame:
     """Each lead's engagement counts, and as `vector` their ln(1 + count)."""
     named = leads.select(F.col("id").alias("lead_id"))
     counted = _per_lead(named, activities.select("id", "lead_id", "_type"), _engagement_counts())
-    return counted.withColumn("vector", F.array(*map(F.log1p, ENGAGEMENT_COUNTS)))
+    return counted.withColumn("vector", F.array(*map(F.log1p, ENGAGEMENT)))
 
 
 def segment_leads(
-    leads: DataFrame, activities: DataFrame, centres_path: str, n_segments: int = 5, n_starts: int = 4
+    leads: DataFrame, activities: DataFrame, centres_path: str, n_segments: int = 5, n_starts: int = 8
 ) -> DataFrame:
     """Cluster leads by engagement, save each segment's centre, and give each lead its segment and distance.
 
@@ -110,32 +110,29 @@ def segment_leads(
     vectors = stage(engagement_vectors(leads, activities))
     points, n_points = stage_measured(vectors.groupBy("vector").agg(F.count("*").alias("weight")), F.count("*"))
     if n_points <= n_segments:
-        seeds = sorted(row.vector for row in points.collect())
+        found = sorted(row.vector for row in points.collect())
     else:
-        seeds = [centre.tolist() for centre in _best_k_means(points, n_segments, n_starts).clusterCenters()]
+        found = [centre.tolist() for centre in _best_k_means(points, n_segments, n_starts).clusterCenters()]
 
     # k-means stops a step short of its last assignment, so the centres are the means of the final segments.
-    means = [F.sum(F.col("vector")[axis] * F.col("weight")) / F.sum("weight") for axis in range(len(ENGAGEMENT_COUNTS))]
-    segment = _nearest(dict(enumerate(seeds)))["segment"].alias("segment")
+    segment = _nearest(dict(enumerate(found)))["segment"].alias("segment")
+    means = [F.expr(f"sum(vector[{axis}] * weight) / sum(weight)") for axis in range(len(ENGAGEMENT))]
     points.groupBy(segment).agg(F.array(*means).alias("centre")).write.parquet(centres_path)
     # The broadcast table has at most `n_segments` rows.
     centres = F.broadcast(leads.sparkSession.read.parquet(centres_path))
-    return (
-        vectors.select("*", segment)
-        .join(centres, "segment")
-        .select("lead_id", *ENGAGEMENT_COUNTS, "segment", _distance(F.col("centre")).alias("distance"))
-    )
+    placed = vectors.select("*", segment).join(centres, "segment")
+    return placed.selectExpr("lead_id", *ENGAGEMENT, "segment", f"{_distance_to('centre')} AS distance")
 
 
 def assign_segments(leads: DataFrame, activities: DataFrame, centres_path: str) -> DataFrame:
     """Give leads the `segment` of the nearest saved centre and their `distance` from it."""
     centres = {row.segment: row.centre for row in leads.sparkSession.read.parquet(centres_path).collect()}
     placed = engagement_vectors(leads, activities).withColumn("nearest", _nearest(centres))
-    return placed.select("lead_id", *ENGAGEMENT_COUNTS, "nearest.segment", "nearest.distance")
+    return placed.select("lead_id", *ENGAGEMENT, "nearest.segment", "nearest.distance")
 
 
 def _engagement_counts() -> dict[str, Column]:
-    return {name: F.count_if(F.col("_type") == kind) for name, kind in ENGAGEMENT_COUNTS.items()}
+    return {name: F.count_if(F.col("_type") == kind) for name, kind in ENGAGEMENT.items()}
 
 
 def _per_lead(leads: DataFrame, activities: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
@@ -149,17 +146,19 @@ def _best_k_means(points: DataFrame, k: int, n_starts: int) -> KMeansModel:
 
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, weightCol="weight", maxIter=20, tol=0.01).fit(training)
+        return KMeans(k=k, seed=seed, weightCol="weight", maxIter=20, tol=0.02).fit(training)
 
     with ThreadPoolExecutor(n_starts) as pool:
         return min(pool.map(fit, range(n_starts)), key=lambda model: model.summary.trainingCost)
 
 
-def _distance(centre: Column) -> Column:
-    return F.sqrt(sum((F.col("vector")[axis] - centre[axis]) ** 2 for axis in range(len(ENGAGEMENT_COUNTS))))
+def _distance_to(centre: str) -> str:
+    """SQL for the Euclidean distance from `vector` to another array."""
+    return f"sqrt({' + '.join(f'pow(vector[{axis}] - {centre}[{axis}], 2)' for axis in range(len(ENGAGEMENT)))})"
 
 
-def _nearest(centres: Mapping[int, list[float]]) -> Column:
+def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
     """The `distance` to the centre nearest to `vector`, and its `segment`."""
-    options = F.array(*(F.struct(_distance(F.lit(centre)), F.lit(number)) for number, centre in centres.items()))
+    arrays = {number: f"array({', '.join(f'{value!r}D' for value in centre)})" for number, centre in centres.items()}
+    options = F.array(*(F.expr(f"struct({_distance_to(centre)}, {number})") for number, centre in arrays.items()))
     return F.array_min(options.cast("array<struct<distance: double, segment: int>>"))

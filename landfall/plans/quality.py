@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.json import field_types, is_object, with_parsed
+from landfall.functions.json import count_field_types
+from landfall.functions.text import is_filled
+from landfall.operators.joins import lookup_join
 from landfall.operators.schemas import JSON_FIELD, infer_records
 from landfall.storage import small_table, stage
 
@@ -23,19 +25,21 @@ def write_typed_table(records: DataFrame, path: str) -> DataFrame:
     """Write each org's JSON `record`s as one typed table, and describe the column that each field became."""
     spark = records.sparkSession
     records = stage(records.select("org_id", "record"))
-    # One row per field, so no more than the schema itself holds.
+    n_rows = F.col("n_rows")
+    # One row per field comes back, which is no more than the schema itself holds.
     usage = (
-        records.select(F.inline(field_types("record")))
-        .groupBy("name")
+        count_field_types(records, "record", [])
+        .where(is_filled("field_name"))
+        .groupBy(F.col("field_name").alias("name"))
         .agg(
-            F.count("*").alias("n_present"),
-            F.count_if(F.col("type") != "null").alias("n_filled"),
-            F.bool_or(F.col("type") == "string").alias("has_text"),
+            F.sum(n_rows).alias("n_present"),
+            F.sum(F.when(F.col("json_type") != "null", n_rows).otherwise(0)).alias("n_filled"),
+            F.bool_or("is_empty").alias("has_empty_text"),
         )
         .collect()
     )
     # Inference takes "" for null, and would lose it in a field that otherwise holds numbers.
-    text_fields = dict.fromkeys(sorted(row.name for row in usage if row.has_text and row.name), "string")
+    text_fields = dict.fromkeys(sorted(row.name for row in usage if row.has_empty_text), "string")
     infer_records(records, "record", text_fields).drop("record").write.parquet(path)
 
     written = [column for column in spark.read.parquet(path).schema if JSON_FIELD in column.metadata]
@@ -49,17 +53,15 @@ def write_typed_table(records: DataFrame, path: str) -> DataFrame:
 
 def schema_drift(landed: DataFrame) -> DataFrame:
     """Per `dataset`, day and field: how often it occurs, with which JSON types, and whether those are new."""
-    is_null = F.col("type") == "null"
+    is_null = F.col("json_type") == "null"
     daily = (
-        landed.where(is_object("payload"))
-        .select("dataset", "ingest_date", F.inline(field_types("payload")))
-        .groupBy("dataset", "ingest_date", F.col("name").alias("field_name"), "type")
-        .count()
+        count_field_types(landed, "payload", ["dataset", "ingest_date"])
+        .dropna(subset=["field_name"])
         .groupBy("dataset", "ingest_date", "field_name")
         .agg(
-            F.sum("count").alias("n_present"),
-            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("n_null"),
-            F.array_join(F.sort_array(F.collect_set(F.when(~is_null, F.col("type")))), ",").alias("json_types"),
+            F.sum("n_rows").alias("n_present"),
+            F.sum(F.when(is_null, F.col("n_rows")).otherwise(0)).alias("n_null"),
+            F.array_join(F.sort_array(F.collect_set(F.when(~is_null, F.col("json_type")))), ",").alias("json_types"),
         )
     )
     before = F.lag("json_types").over(Window.partitionBy("dataset", "field_name").orderBy("ingest_date"))
@@ -68,35 +70,37 @@ def schema_drift(landed: DataFrame) -> DataFrame:
 
 
 def spec_violations(landed: DataFrame, specs: DataFrame) -> DataFrame:
-    """Count the rows of each `dataset` that are not_json, or have a missing, wrong_type or undeclared field."""
-    expected = specs.groupBy("dataset").agg(
-        F.map_from_entries(F.collect_set(F.struct("field_name", "field_type"))).alias("declared"),
-        F.collect_set(F.when(F.col("is_required"), F.col("field_name"))).alias("required"),
+    """Count the rows of each `dataset` that are not_json, or have a missing, wrong_type or undeclared field.
+
+    The rules are applied to daily counts of fields and types, not to the rows themselves.
+    """
+    day = ["dataset", "org_id", "ingest_date"]
+    counts = stage(count_field_types(landed, "payload", day))
+    is_filled_in = "json_type != 'null' AND NOT is_empty"
+    violation = """CASE
+        WHEN field_name IS NULL THEN IF(json_type IS NULL, 'not_json', NULL)
+        WHEN field_type IS NULL THEN 'undeclared'
+        WHEN json_type IN ('null', field_type) OR is_required AND is_empty THEN NULL
+        WHEN NOT (json_type = 'integer' AND field_type = 'fraction') THEN 'wrong_type' END"""
+    present = lookup_join(counts, specs, ["dataset", "field_name"], "left").selectExpr(
+        *day, "ifnull(field_name, '') AS field_name", f"{violation} AS violation", "n_rows"
     )
-    # Rows of one shape break the same rules, so each shape is checked once.
-    shaped = with_parsed(landed, "shape", F.when(is_object("payload"), field_types("payload")))
-    shapes = shaped.groupBy("dataset", "org_id", "shape").agg(
-        F.count("*").alias("n_rows"), F.min("ingest_date").alias("first_date"), F.max("ingest_date").alias("last_date")
+
+    objects = counts.where("field_name IS NULL AND json_type = 'object'").select(*day, "n_rows")
+    filled = counts.where(is_filled_in).groupBy(*day, "field_name").agg(F.sum("n_rows").alias("n_filled"))
+    missing = (
+        lookup_join(objects, specs.where("is_required"), "dataset")
+        .join(filled, [*day, "field_name"], "left")
+        .selectExpr(*day, "field_name", "'missing' AS violation", "n_rows - ifnull(n_filled, 0) AS n_rows")
     )
-    missing = "array_except(ifnull(required, array()), filter(shape, f -> f.type != 'null' AND NOT f.is_empty).name)"
-    violations = """IF(shape IS NULL, array(struct('' AS field_name, 'not_json' AS violation)), concat(
-        transform(missing, name -> struct(name AS field_name, 'missing' AS violation)),
-        transform(shape, f -> struct(f.name AS field_name, CASE
-            WHEN declared[f.name] IS NULL THEN 'undeclared'
-            WHEN f.type IN ('null', declared[f.name]) OR array_contains(missing, f.name) THEN NULL
-            WHEN NOT (f.type = 'integer' AND declared[f.name] = 'fraction') THEN 'wrong_type'
-            END AS violation))))"""
     return (
-        # The broadcast table has one row per dataset, as long as that dataset's list of columns.
-        shapes.join(F.broadcast(expected), "dataset", "left")
-        .withColumn("missing", F.expr(missing))
-        .select("dataset", "org_id", "n_rows", "first_date", "last_date", F.inline(F.expr(violations)))
-        .where(F.col("violation").isNotNull())
+        present.unionByName(missing)
+        .where("violation IS NOT NULL AND n_rows > 0")
         .groupBy("dataset", "field_name", "violation")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.count_distinct("org_id").alias("n_orgs"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
+            F.min("ingest_date").alias("first_date"),
+            F.max("ingest_date").alias("last_date"),
         )
     )

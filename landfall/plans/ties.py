@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.json import with_fields
-from landfall.functions.text import blank_to_null
 from landfall.functions.times import activity_time, parse_time
 from landfall.operators.joins import lookup_join
+from landfall.operators.records import record_identity
 from landfall.operators.versions import one_per_key
 from landfall.plans.request_log import received_records
 from landfall.sources.endpoints import ACTIVITY
@@ -47,10 +47,8 @@ def overlap_pages(history: Scan, activities: DataFrame) -> DataFrame:
     `is_recovered` marks those that only this overlap brings. A record without an id is known by its text.
     """
     fields = with_fields(history.records, "record", ["id", "activity_at", "date_created"])
-    identity = F.coalesce(blank_to_null("id"), F.sha2("record", 256))
-    received = stage(
-        fields.select(*CHAIN, "page_no", "pos", "id", identity.alias("identity"), activity_time().alias("activity_time"))
-    )
+    fields = fields.withColumns({"identity": record_identity(), "activity_time": activity_time()})
+    received = stage(fields.drop("record", "activity_at", "date_created"))
     pages = lookup_join(page_cursors(received), history.chains.select(*CHAIN, "n_pages", "ending"), CHAIN)
     edges = (
         pages.where((F.col("page_no") + 1 < F.col("n_pages")) | (F.col("ending") != "complete"))

@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A speculative copy of a fetch task would spend the same rate limit twice.
     "spark.speculation": "false",
+    # The jobs have many short stages: keep their generated code, and skip recording each column's call site.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

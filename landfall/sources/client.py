@@ -1,21 +1,17 @@
-"""What a fetch task does for one chain: send each request with pacing and retries, and turn the page."""
+"""Sending one request from a fetch task, with authentication, pacing and retries."""
 
 from __future__ import annotations
 
 import base64
-import json
 import random
 import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import suppress
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
-from itertools import count
-from typing import Any, NamedTuple
-from urllib.parse import urlencode
+from typing import NamedTuple, Protocol
 
-from landfall.sources.endpoints import Endpoint, Page, page_records
-from landfall.sources.responses import ERROR_HEAD_BYTES, RetryPolicy, is_retryable
+import urllib3
+
+from landfall.sources.responses import ERROR_HEAD_BYTES, RetryPolicy
 
 CONNECT_TIMEOUT_S = 10.0
 LONGEST_RETRY_AFTER_S = 300.0
@@ -29,14 +25,18 @@ class Response(NamedTuple):
     retry_after_s: float = 0.0
 
 
+class Clock(Protocol):
+    def monotonic(self) -> float: ...
+
+    def sleep(self, seconds: float, /) -> None: ...
+
+
 # Sends one request, given its URL, JSON body (None for a GET), headers and read timeout.
 Transport = Callable[[str, str | None, Mapping[str, str], float], Response]
 
 
 def http_transport() -> Transport:
     """A transport with its own connection pool. It follows no redirect, so a key goes to no other host."""
-    import urllib3
-
     pool = urllib3.PoolManager(retries=False)
 
     def send(url: str, body: str | None, headers: Mapping[str, str], read_timeout_s: float) -> Response:
@@ -59,41 +59,12 @@ class Lane:
     transport: Transport
     api_key: str = field(repr=False)
     interval_s: float
-    retry: RetryPolicy
-    clock: Any = time
+    retry: RetryPolicy = RetryPolicy()
+    clock: Clock = time
     _free_at: float = float("-inf")
 
-    def follow(
-        self, endpoint: Endpoint, url: str, body: str | None, max_pages: int | None, overlap: bool
-    ) -> Iterator[dict]:
-        """One row for each request of the chain that starts with the given one. The last has an `ending`."""
-        cursor, used, skipped_ties = "", set(), False
-        for page_no in count():
-            response, n_attempts = self._send(*_at_cursor(url, body, endpoint, cursor), endpoint.read_timeout_s)
-            step = {"page_no": page_no, "request_cursor": cursor, "status": response.status, "n_attempts": n_attempts}
-            page = _decode(response)
-            if page is None:
-                yield {**step, "error_head": self._error_head(response), "ending": "request_failed"}
-                return
-            used.add(cursor)
-            wanted = endpoint.paging.next_cursor(page, cursor)
-            if overlap and wanted:
-                # Asking again would only repeat a page that lies within one instant, so step past it.
-                one_instant = _just_after(wanted) == cursor
-                skipped_ties |= one_instant
-                wanted = wanted if one_instant else _just_after(wanted)
-            ending = _ending(endpoint, page, wanted, used, at_cap=page_no + 1 == max_pages)
-            yield {
-                **step,
-                "n_records": len(page_records(page)) if endpoint.is_paged else 1,
-                "body": response.body.decode(),
-                "ending": "truncated" if skipped_ties and ending == "complete" else ending,
-            }
-            if ending:
-                return
-            cursor = wanted
-
-    def _send(self, url: str, body: str | None, read_timeout_s: float) -> tuple[Response, int]:
+    def send(self, url: str, body: str | None, read_timeout_s: float) -> tuple[Response, int]:
+        """The final response and the attempts it took. No response, 429 and server errors are retried."""
         headers = {
             "Authorization": f"Basic {self._token()}",
             "Accept": "application/json",
@@ -103,55 +74,17 @@ class Lane:
             self.clock.sleep(max(0.0, self._free_at - self.clock.monotonic()))
             self._free_at = self.clock.monotonic() + self.interval_s
             response = self.transport(url, body, headers, read_timeout_s)
-            if response.status is not None and not is_retryable(response.status):
+            if response.status not in (None, 429) and response.status < 500:
                 break
             pause_s = max(wait_s * random.uniform(0.5, 1.5), min(response.retry_after_s, LONGEST_RETRY_AFTER_S))
             self._free_at = max(self._free_at, self.clock.monotonic() + pause_s)
         return response, n_attempts
 
-    def _token(self) -> str:
-        """HTTP Basic credentials: the key is the user name, and there is no password."""
-        return base64.b64encode(f"{self.api_key}:".encode()).decode()
-
-    def _error_head(self, response: Response) -> bytes:
+    def error_head(self, response: Response) -> bytes:
         """The start of an error body, without the key in case the service echoes it."""
         body = response.body.replace(self._token().encode(), b"***").replace(self.api_key.encode(), b"***")
         return body[:ERROR_HEAD_BYTES]
 
-
-def _at_cursor(url: str, body: str | None, endpoint: Endpoint, cursor: str) -> tuple[str, str | None]:
-    if not cursor:
-        return url, body
-    position = {endpoint.paging.parameter: cursor}
-    if body is not None:
-        return url, json.dumps(json.loads(body) | position)
-    return f"{url}{'&' if '?' in url else '?'}{urlencode(position)}", None
-
-
-def _decode(response: Response) -> Page | None:
-    """The page in a successful response. As in strict JSON, NaN and Infinity are refused."""
-    if response.status is not None and response.status < 300:
-        with suppress(ValueError, RecursionError):
-            page = json.loads(response.body.decode(), parse_constant=int)
-            return page if isinstance(page, dict) else None
-    return None
-
-
-def _just_after(time_text: str) -> str:
-    """The cursor at which a strict "before" includes the given instant. Unreadable text stays as it is."""
-    try:
-        return (datetime.fromisoformat(time_text) + timedelta(microseconds=1)).isoformat(timespec="microseconds")
-    except (ValueError, OverflowError):
-        return time_text
-
-
-def _ending(endpoint: Endpoint, page: Page, wanted: str | None, used: set[str], at_cap: bool) -> str | None:
-    if endpoint.searches_for and any(
-        hit.get("__object_type") == endpoint.searches_for and hit.get("id") in (None, "") for hit in page_records(page)
-    ):
-        return "blank_id"
-    if not wanted:
-        return "complete" if wanted is None else "no_cursor"
-    if wanted in used:
-        return "stuck_cursor"
-    return "truncated" if at_cap else None
+    def _token(self) -> str:
+        """HTTP Basic credentials: the key is the user name, and there is no password."""
+        return base64.b64encode(f"{self.api_key}:".encode()).decode()

@@ -14,9 +14,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.json import bind
-from landfall.functions.text import blank_to_null, quoted
-from landfall.functions.times import cursor_time
+from landfall.functions.text import bind, blank_to_null, quoted
 
 Page = Mapping[str, Any]
 
@@ -62,10 +60,9 @@ class TimePaging(Paging):
     fallback_field: str = "date_created"
 
     def successor(self, envelope: Column, cursor: Column) -> Column:
-        schema = f"{quoted(self.time_field)} string, {quoted(self.fallback_field)} string"
-        last = F.from_json(F.try_element_at(envelope["records"], F.lit(-1)), schema)
-        edge = bind(last, lambda record: cursor_time(record[self.time_field], record[self.fallback_field]))
-        return F.when(_envelope_has_more(envelope), F.coalesce(edge, F.lit("")))
+        time, fallback = quoted(self.time_field), quoted(self.fallback_field)
+        last = F.from_json(F.try_element_at(envelope["records"], F.lit(-1)), f"{time} string, {fallback} string")
+        return F.when(_envelope_has_more(envelope), bind(last, f"IF(it.{time} != '', it.{time}, ifnull(it.{fallback}, ''))"))
 
     def next_cursor(self, page: Page, cursor: str) -> str | None:
         if not _page_has_more(page):

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from typing import Any, Literal
+from functools import partial, reduce
+from typing import Literal
 from urllib.parse import urlsplit
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.functions.json import with_fields
-from landfall.functions.text import blank_to_null
+from landfall.operators.records import record_identity
 from landfall.operators.versions import one_per_key
-from landfall.sources.client import Lane, Transport, http_transport
+from landfall.sources.client import Clock, Lane, Transport, http_transport
 from landfall.sources.endpoints import Endpoint, TimePaging
+from landfall.sources.pager import Pager
 from landfall.sources.requests import build_requests
 from landfall.sources.responses import RetryPolicy
 from landfall.sources.scan import CHAIN, DEFAULT_PAGE_SIZE, Scan, records_of, summarise_chains
-from landfall.storage import stage
+from landfall.sources.task import FetchTask
+from landfall.storage import stage, stage_measured
 
-_STEP_COLUMNS = """page_no int, request_cursor string, status int, n_attempts int, n_records int,
-    body string, error_head binary, ending string"""
-_BATCH_ROWS = 1_000
-_BATCH_CHARACTERS = 8_000_000
+_STRETCH = "struct<cursor: string, floor: string>"
+_STEP = f"""page_no int, request_cursor string, status int, n_attempts int, n_records int, body string,
+    error_head binary, ending string, rest array<{_STRETCH}>"""
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,11 @@ class LiveApi:
         api_key: gives an org's key, or None. It is called on the executors, so keys are in no plan or row.
         ties: `overlap` asks for each page's last instant again and drops the repeats, so that records tied
             at a page's edge are not lost. `strict` asks only for older records.
+        split_after: with overlap, the pages after which the rest of a history is cut into stretches of time
+            and dealt to all lanes again. `page_no` starts anew in each stretch.
         other_hosts: hosts besides that of `base_url` to which a table of requests may send keys.
         tasks: the number of fetch tasks; by default, one per core of the cluster.
         connect: makes a task's transport.
-        clock: provides `monotonic` and `sleep`.
     """
 
     base_url: str
@@ -55,11 +57,12 @@ class LiveApi:
     requests_per_second: float = 10.0
     lanes: int = 4
     ties: Literal["overlap", "strict"] = "overlap"
+    split_after: int = 100
     retry: RetryPolicy = RetryPolicy()
     other_hosts: Collection[str] = ()
     tasks: int | None = None
     connect: Callable[[], Transport] = http_transport
-    clock: Any = time
+    clock: Clock = time
 
     def __post_init__(self) -> None:
         if self.requests_per_second <= 0 or self.lanes <= 0:
@@ -72,74 +75,53 @@ class LiveApi:
     ) -> Scan:
         requests = build_requests(keys.select(*CHAIN), endpoint, F.lit(self.base_url), F.lit(page_size))
         steps = self.fetch_table(requests, endpoint, max_pages)
-        records = records_of(steps.where(F.col("n_records").isNotNull()), endpoint)
-        chains = summarise_chains(steps)
-        return _without_overlap(records, chains) if self._overlaps(endpoint) else Scan(records, chains)
+        scan = Scan(records_of(steps.dropna(subset=["n_records"]), endpoint), summarise_chains(steps))
+        return _without_overlap(scan) if self._overlaps(endpoint) else scan
 
     def fetch_table(self, requests: DataFrame, endpoint: Endpoint, max_pages: int | None = None) -> DataFrame:
         """Send a table of first requests (`org_id`, `url`, `body`) and follow their pages.
 
-        Gives one row per request sent, with the table's other columns and the response as `body`.
+        Gives one row per request sent, with the table's columns, but the response as `body`.
         """
-        carried = requests.drop("url", "body").schema
-        schema = StructType([*carried, *StructType.fromDDL(_STEP_COLUMNS)])
-        arrow_schema = to_arrow_schema(schema)
+        pager = Pager(endpoint, max_pages, self._overlaps(endpoint), self.split_after, split_into=4 * self.lanes)
+        waiting = requests.withColumnRenamed("body", "_sent").withColumn("_stretch", F.lit(None).cast(_STRETCH))
+        columns, passes, n_unfinished = waiting.columns, [], 1
+        while n_unfinished:
+            steps, n_unfinished = stage_measured(self._fetch(waiting, pager), F.count("rest"))
+            passes.append(steps)
+            waiting = steps.withColumn("_stretch", F.explode("rest")).select(*columns)
+        return reduce(DataFrame.union, passes).drop("_sent", "_stretch", "rest")
+
+    def _fetch(self, requests: DataFrame, pager: Pager) -> DataFrame:
+        schema = StructType([*requests.schema, *StructType.fromDDL(_STEP)])
         spread = F.xxhash64(*requests.columns)
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
         dealt = (
             requests.withColumn("_lane", F.pmod(spread, F.lit(self.lanes)))
-            .repartition(tasks, "org_id", "_lane")
+            .repartition(self.tasks or requests.sparkSession.sparkContext.defaultParallelism, "org_id", "_lane")
             # Mixes the lanes of a task, so that it serves others while one has to wait for its turn.
             .sortWithinPartitions(spread)
         )
-
-        def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            return _in_batches(self._follow_all(rows, endpoint, max_pages), arrow_schema)
-
-        # Sends the fetch code along with the task, so the executors need not have the package installed.
-        cloudpickle.register_pickle_by_value(sys.modules["landfall"])
-        return stage(dealt.mapInArrow(fetch, schema))
-
-    def _follow_all(self, requests: Iterable[dict], endpoint: Endpoint, max_pages: int | None) -> Iterator[dict]:
-        transport, interval_s = self.connect(), self.lanes / self.requests_per_second
         home = urlsplit(self.base_url)
-        trusted = tuple(f"{home.scheme}://{host}/" for host in (home.netloc, *self.other_hosts))
-        lanes: dict[tuple[int, int], Lane] = {}
-        for request in requests:
-            url, body = request.pop("url") or "", request.pop("body")
-            name = request["org_id"], request["_lane"]
-            if name not in lanes:
-                lanes[name] = Lane(transport, self.api_key(request["org_id"]), interval_s, self.retry, self.clock)
-            if lanes[name].api_key and url.startswith(trusted):
-                steps = lanes[name].follow(endpoint, url, body, max_pages, self._overlaps(endpoint))
-            else:
-                reason = b"not sent: unknown host" if lanes[name].api_key else b"not sent: no API key"
-                steps = [{"page_no": 0, "n_attempts": 0, "error_head": reason, "ending": "request_failed"}]
-            yield from (request | step for step in steps)
+        task = FetchTask(
+            pager,
+            self.connect,
+            self.api_key,
+            open_lane=partial(Lane, interval_s=self.lanes / self.requests_per_second, retry=self.retry, clock=self.clock),
+            trusted=tuple(f"{home.scheme}://{host}/" for host in (home.netloc, *self.other_hosts)),
+            schema=to_arrow_schema(schema),
+        )
+        # Sends the task's code along with it, so the executors need not have the package installed.
+        cloudpickle.register_pickle_by_value(sys.modules["landfall"])
+        return dealt.mapInArrow(task.run, schema)
 
     def _overlaps(self, endpoint: Endpoint) -> bool:
         return self.ties == "overlap" and isinstance(endpoint.paging, TimePaging)
 
 
-def _in_batches(steps: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Hand rows to Spark in small batches, so that a task never holds a whole history."""
-    batch, characters = [], 0
-    for step in steps:
-        batch.append(step)
-        characters += len(step.get("body", ""))
-        if len(batch) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
-            yield pa.RecordBatch.from_pylist(batch, schema)
-            batch, characters = [], 0
-    if batch:
-        yield pa.RecordBatch.from_pylist(batch, schema)
-
-
-def _without_overlap(records: DataFrame, chains: DataFrame) -> Scan:
-    """Keep each record where it was first received. One without an id is known by its text."""
-    identity = F.coalesce(blank_to_null("id"), F.sha2("record", 256))
-    named = with_fields(records, "record", ["id"]).withColumn("id", identity)
+def _without_overlap(scan: Scan) -> Scan:
+    """Keep each record where it was first received, and count the chains' records anew."""
+    named = with_fields(scan.records, "record", ["id"]).withColumn("id", record_identity())
     kept = stage(one_per_key(named, [*CHAIN, "id"], ["page_no", "pos"], keep="least").drop("id"))
     counts = kept.groupBy(*CHAIN).agg(F.count("*").alias("n_records"))
-    recounted = chains.drop("n_records").join(counts, list(CHAIN), "left").fillna(0, ["n_records"])
-    return Scan(kept, recounted.select(*chains.columns))
+    recounted = scan.chains.drop("n_records").join(counts, list(CHAIN), "left").fillna(0, ["n_records"])
+    return Scan(kept, recounted.select(*scan.chains.columns))

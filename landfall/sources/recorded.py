@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import blank_to_null, is_blank
+from landfall.functions.text import bind, blank_to_null, sql_string
 from landfall.operators.graphs import follow_links
 from landfall.operators.joins import lookup_join
 from landfall.sources.endpoints import Endpoint
@@ -46,21 +46,32 @@ class RecordedApi:
         return self._scan(endpoint, attempts.select(*CHAIN), attempts, max_pages)
 
     def _scan(self, endpoint: Endpoint, keys: DataFrame, attempts: DataFrame, max_pages: int | None) -> Scan:
-        steps = self._walk(endpoint, attempts, max_pages) if endpoint.is_paged else self._look_up(attempts)
+        if not endpoint.is_paged:
+            return self._look_up(endpoint, keys, attempts)
+        steps = self._walk(endpoint, attempts, max_pages)
         answer = [*CHAIN, "request_cursor", "attempt"]
-        reached = steps.where(F.col("n_records").isNotNull()).select(*answer, "page_no", "n_records")
+        reached = steps.where(F.col("n_records") > 0).select(*answer, "page_no", "n_records")
         pages = lookup_join(self.attempts(endpoint), reached, answer).select(*CHAIN, "page_no", "n_records", "body")
-
-        # Decides the ending of the chains in which no recorded step does: their next request is not in the log.
-        unrecorded = keys.withColumns({"page_no": F.lit(-1), "ending": F.lit("request_failed"), "n_attempts": F.lit(0)})
-        chains = summarise_chains(steps.unionByName(unrecorded, allowMissingColumns=True))
+        # The bare keys give a row even to the chains whose first request is not in the log.
+        chains = summarise_chains(steps.unionByName(keys, allowMissingColumns=True))
         return Scan(records_of(pages.distinct(), endpoint), chains)
 
-    def _look_up(self, attempts: DataFrame) -> DataFrame:
-        answered = answers(attempts.where(F.col("request_cursor") == ""), "error_head", retry=self.retry)
-        is_page = F.col("response_class") == "ok"
-        ending = F.when(is_page, "complete").otherwise("request_failed")
-        return stage(answered.withColumns({"page_no": F.lit(0), "n_records": F.when(is_page, 1), "ending": ending}))
+    def _look_up(self, endpoint: Endpoint, keys: DataFrame, attempts: DataFrame) -> Scan:
+        """Without paging a chain is one request, so there is nothing to walk or to sum up."""
+        page = F.when(F.col("response_class") == "ok", F.col("body")).alias("body")
+        answered = answers(attempts.where(F.col("request_cursor") == ""), "error_head", page, retry=self.retry)
+        found = stage(keys.distinct().join(answered, list(CHAIN), "left"))
+        chains = found.selectExpr(
+            *CHAIN,
+            "int(response_class <=> 'ok') AS n_pages",
+            "bigint(response_class <=> 'ok') AS n_records",
+            "IF(response_class = 'ok', '', NULL) AS last_cursor",
+            "IF(response_class = 'ok', 'complete', 'request_failed') AS ending",
+            "status",
+            "ifnull(n_attempts, 0) AS n_attempts",
+            "error_head",
+        )
+        return Scan(records_of(found.dropna(subset=["body"]).withColumn("page_no", F.lit(0)), endpoint), chains)
 
     def _walk(self, endpoint: Endpoint, attempts: DataFrame, max_pages: int | None) -> DataFrame:
         envelope, wanted = F.col("envelope"), F.col("wanted")
@@ -75,15 +86,11 @@ class RecordedApi:
         links = answered.withColumnRenamed("request_cursor", "node").withColumn(
             "successor", F.when(~F.col("has_blank_hit"), blank_to_null(wanted))
         )
-        ending = (
-            F.when(F.col("response_class") != "ok", "request_failed")
-            .when(F.col("has_blank_hit"), "blank_id")
-            .when(wanted.isNull(), "complete")
-            .when(wanted == "", "no_cursor")
-            .when(F.col("next_step") <= F.col("step"), "stuck_cursor")
-            .when(F.col("step") + 1 == F.lit(max_pages), "truncated")
-        )
-        path = follow_links(links, CHAIN, max_pages).withColumn("ending", ending)
+        ending = f"""CASE
+            WHEN response_class != 'ok' THEN 'request_failed' WHEN has_blank_hit THEN 'blank_id'
+            WHEN wanted IS NULL THEN 'complete' WHEN wanted = '' THEN 'no_cursor'
+            WHEN next_step <= step THEN 'stuck_cursor' WHEN step + 1 = {int(max_pages or 0)} THEN 'truncated' END"""
+        path = follow_links(links, CHAIN, max_pages).withColumn("ending", F.expr(ending))
         return path.withColumnsRenamed({"node": "request_cursor", "step": "page_no"})
 
 
@@ -91,5 +98,6 @@ def _has_blank_hit(envelope: Column, endpoint: Endpoint) -> Column:
     """Whether a search page lists an object of the wanted type that cannot be fetched for want of an id."""
     if not endpoint.searches_for:
         return F.lit(False)
-    hits = F.transform(envelope["records"], lambda record: F.from_json(record, "id string, __object_type string"))
-    return F.exists(hits, lambda hit: hit["__object_type"].eqNullSafe(endpoint.searches_for) & is_blank(hit["id"]))
+    hits = "transform(it.records, record -> from_json(record, 'id string, __object_type string'))"
+    is_blank_hit = f"hit.__object_type <=> {sql_string(endpoint.searches_for)} AND ifnull(hit.id, '') = ''"
+    return bind(envelope, f"exists({hits}, hit -> {is_blank_hit})")

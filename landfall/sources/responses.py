@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import accumulate
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json import bind, parse_object, with_parsed
+from landfall.functions.json import parse_object, with_parsed
+from landfall.functions.text import ColumnOrName, bind
 from landfall.operators.ordering import first_rows
 from landfall.operators.versions import one_per_key
 
@@ -17,8 +17,6 @@ REQUEST = ("org_id", "endpoint", "request_key", "request_cursor")
 ATTEMPT = (*REQUEST, "attempt")
 ERROR_HEAD_BYTES = 200
 
-Status = TypeVar("Status", int, Column)
-
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -36,28 +34,18 @@ class RetryPolicy:
         return F.element_at(F.lit(list(accumulate(self.waits_s(), initial=0.0))), n_attempts)
 
 
-def is_retryable(status: Status) -> Status:
-    return (status == 429) | (status >= 500)
-
-
-def parse_envelope(body: Column) -> Column:
+def parse_envelope(body: ColumnOrName) -> Column:
     """A page's `records`, `has_more` and `cursor`; null unless the body is one whole JSON object.
 
     `records` is empty unless `data` is an array, and `has_more` is true only for JSON true.
     """
     paging = {"has_more": "variant", "cursor": "string"}
-    no_records = F.array().cast("array<string>")
 
-    def envelope(page: Column, records: Column) -> Column:
-        has_more = F.to_json(page["has_more"]).eqNullSafe("true")
-        parts = records.alias("records"), has_more.alias("has_more"), page["cursor"].alias("cursor")
-        return F.when(page.isNotNull(), F.struct(*parts))
+    def envelope(fields: dict[str, str], records: str) -> Column:
+        parts = f"{records} AS records, to_json(it.has_more) <=> 'true' AS has_more, it.cursor AS cursor"
+        return bind(parse_object(body, fields), f"IF(it IS NULL, NULL, struct({parts}))")
 
-    with_array = parse_object(body, {**paging, "data": "array<string>"})
-    return F.coalesce(
-        bind(with_array, lambda page: envelope(page, F.coalesce(page["data"], no_records))),
-        bind(parse_object(body, paging), lambda page: envelope(page, no_records)),
-    )
+    return F.coalesce(envelope(paging | {"data": "array<string>"}, "ifnull(it.data, array())"), envelope(paging, "array()"))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -66,18 +54,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Those that are ok also get their `envelope` and `n_records`; the others get `error_head`, the first
     bytes of the body.
     """
-    status, envelope = F.col("status"), F.col("envelope")
-    parsed = with_parsed(responses, "envelope", F.when(status < 400, parse_envelope(F.col("body"))))
-    return parsed.withColumns(
-        {
-            "response_class": F.when(status.isNull(), "no_response")
-            .when(is_retryable(status), "retryable")
-            .when(status >= 400, "fatal")
-            .when(envelope.isNull(), "malformed")
-            .otherwise("ok"),
-            "n_records": F.array_size(envelope["records"]),
-            "error_head": F.when(envelope.isNull(), F.substring(F.col("body").cast("binary"), 1, ERROR_HEAD_BYTES)),
-        }
+    return with_parsed(responses, "envelope", F.when(F.expr("status < 400"), parse_envelope("body"))).selectExpr(
+        "*",
+        """CASE WHEN status IS NULL THEN 'no_response' WHEN status = 429 OR status >= 500 THEN 'retryable'
+           WHEN status >= 400 THEN 'fatal' WHEN envelope IS NULL THEN 'malformed' ELSE 'ok' END AS response_class""",
+        "array_size(envelope.records) AS n_records",
+        f"IF(envelope IS NULL, substring(binary(body), 1, {ERROR_HEAD_BYTES}), NULL) AS error_head",
     )
 
 

@@ -55,13 +55,22 @@ def records_of(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def summarise_chains(steps: DataFrame) -> DataFrame:
-    """Reduce one row per request to one per chain. Only pages have `n_records`, only last steps an `ending`."""
-    is_page, is_last = F.col("n_records").isNotNull(), F.col("ending").isNotNull()
-    last = F.max(F.when(is_last, F.struct("page_no", "ending", "status", "n_attempts", "error_head")))
+    """Reduce one row per request to one per chain. Only pages have `n_records`, only last steps an `ending`.
+
+    A chain followed in stretches gets the worst of their endings. One without any stopped at a request
+    that was never made.
+    """
+    severity = "CASE ending WHEN 'complete' THEN 0 WHEN 'truncated' THEN 1 ELSE 2 END"
     totals = steps.groupBy(*CHAIN).agg(
-        F.count("n_records").cast("int").alias("n_pages"),
-        F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records"),
-        F.max_by("request_cursor", F.when(is_page, F.col("page_no"))).alias("last_cursor"),
-        last.alias("last"),
+        F.expr("int(count(n_records)) AS n_pages"),
+        F.expr("ifnull(sum(n_records), 0) AS n_records"),
+        F.expr("max_by(request_cursor, page_no) FILTER (WHERE n_records IS NOT NULL) AS last_cursor"),
+        F.expr(f"max(struct({severity}, ending, status, n_attempts, error_head)) FILTER (WHERE ending IS NOT NULL) AS worst"),
+    )
+    return totals.selectExpr(
+        "* EXCEPT (worst)",
+        "ifnull(worst.ending, 'request_failed') AS ending",
+        "worst.status",
+        "ifnull(worst.n_attempts, 0) AS n_attempts",
+        "worst.error_head",
     )
-    return totals.select("*", "last.*").drop("last", "page_no")

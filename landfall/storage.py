@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,6 +21,8 @@ from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_stages_of_block: ContextVar[list[str]] = ContextVar("stages_of_block")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -103,6 +107,7 @@ def stage(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     files, written = _locate(spark, path)
     files.deleteOnExit(written)
+    _stages_of_block.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -113,6 +118,20 @@ def stage_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     return staged, observation.get["measure"]
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged within a block when it ends, so that a long job's scratch stays small."""
+    staged: list[str] = []
+    outer = _stages_of_block.set(staged)
+    try:
+        yield
+    finally:
+        _stages_of_block.reset(outer)
+        for files, written in (_locate(spark, path) for path in staged):
+            files.cancelDeleteOnExit(written)
+            files.delete(written, True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()

@@ -23,7 +23,7 @@ from landfall.plans.exports import without_copies
 from landfall.plans.ingest import ERRORS_DATASET
 from landfall.sources.endpoints import ACTIVITY
 from landfall.sources.responses import ATTEMPT, classify_responses
-from landfall.storage import child_path, stage
+from landfall.storage import child_path, short_lived_stages, stage
 from landfall.streaming.jobs import StreamJob, append_to_dataset
 
 
@@ -106,8 +106,9 @@ def _land_batches(stream: DataFrame, output: str, write: Callable[[DataFrame, st
     batches = BatchLog(stream.sparkSession, output)
 
     def land_batch(batch: DataFrame, number: int) -> None:
-        # Staging runs the stateful operators once and to the end, which their state needs in order to commit.
-        rows = stage(batch)
-        batches.land_once(number, lambda base: write(rows, base))
+        with short_lived_stages(stream.sparkSession):
+            # Staging runs the stateful operators once and to the end, which their state needs in order to commit.
+            rows = stage(batch)
+            batches.land_once(number, lambda base: write(rows, base))
 
     return stream.writeStream.foreachBatch(land_batch)

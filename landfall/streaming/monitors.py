@@ -15,7 +15,7 @@ from landfall.lake.keyed_table import KeyedTable
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordering import as_of_join
 from landfall.sources.responses import ATTEMPT
-from landfall.storage import child_path, stage
+from landfall.storage import child_path, short_lived_stages, stage
 from landfall.streaming.jobs import StreamJob
 
 _LEAD = ["org_id", "lead_id"]
@@ -125,6 +125,7 @@ def landing_freshness(
         spark, child_path(output, "updates"), verdict_schema, updates.columns, ["is_missed", "landed_at"], "least"
     )
 
+    @short_lived_stages(spark)
     def match(batch: DataFrame, _: int) -> None:
         news = stage(batch.distinct())
         landings.merge(news.where(F.col("event_id").isNull()))
