@@ -6,19 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_ANY_NUMBER_OF_PARTITIONS = 1_000_000
+_MORE_PARTITIONS_THAN_ANY_TABLE = 2**30
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where a key may be hot, to a `lookup` with few rows per key.
 
     Adaptive execution broadcasts the lookup if it measures small, and otherwise splits a hot key's rows
-    over many tasks. It can only split when both sides come straight from the join's own shuffle, which is
-    not so for a side just aggregated by the join key. `coalesce` moves no data, but makes Spark forget
-    that partitioning.
+    over many tasks. It silently declines to split if the join shares its partitioning with a neighbour,
+    such as an aggregation by the same key just before or after it, so that sharing is prevented here.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
+    return _forget_partitioning(rows.join(_forget_partitioning(lookup), keys, how))
 
 
 def children_of(keys: DataFrame, children: DataFrame, on: str = "lead_id") -> DataFrame:
@@ -29,3 +28,8 @@ def children_of(keys: DataFrame, children: DataFrame, on: str = "lead_id") -> Da
 def details_of(keys: DataFrame, parents: DataFrame, on: str = "lead_id", parent_key: str = "id") -> DataFrame:
     """The parent row of each given key, where there is one."""
     return children_of(keys.select(keys[on].alias(parent_key)), parents, parent_key)
+
+
+def _forget_partitioning(df: DataFrame) -> DataFrame:
+    """The same partitions, with no data moved, but without Spark knowing by which key they are divided."""
+    return df.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)

@@ -17,12 +17,16 @@ AS_IF_LARGE = {
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_when_the_lookup_was_aggregated_by_it(spark, how):
+def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, how):
     facts = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("IF(id % 3 = 0, 0, id)"))
     lookup = facts.where("key % 7 != 1").groupBy("key").count()
+
+    def is_split(joined):
+        return "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.struct("*"))))
+
     with using_settings(spark, AS_IF_LARGE):
-        assert "skew=true" not in final_plan(facts.join(lookup, "key", how).select(F.max(F.struct("*"))))
-        assert "skew=true" in final_plan(lookup_join(facts, lookup, "key", how).select(F.max(F.struct("*"))))
+        assert not is_split(facts.join(lookup, "key", how))
+        assert is_split(lookup_join(facts, lookup, "key", how))
 
 
 def test_a_repeated_key_selects_its_rows_once(spark):
