@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from landfall.functions.text import quoted
 from landfall.operators.versions import Keep, one_per_key
 from landfall.storage import Folder, empty_table
 
@@ -37,6 +38,7 @@ class KeyedTable:
     ) -> None:
         self._folder = Folder(spark, path)
         self._nothing = empty_table(spark, schema)
+        self._columns = [quoted(name) for name in self._nothing.columns]
         self._keys, self._order, self._keep = keys, order, keep
         self._rewrite_share = rewrite_share
 
@@ -49,7 +51,7 @@ class KeyedTable:
         return rows if len(current) == 1 else self._winners(rows)
 
     def merge(self, load: DataFrame) -> None:
-        winners = self._winners(load.select(*self._nothing.columns))
+        winners = self._winners(load.select(*self._columns))
         if not self._current():
             self.replace(winners)
             return
@@ -60,7 +62,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the given rows, which have distinct keys, the whole table."""
-        self._write(rows.select(*self._nothing.columns), "full")
+        self._write(rows.select(*self._columns), "full")
 
     def superseded(self) -> list[str]:
         """The paths of versions that only earlier readers still need, for a retention policy to expire."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.text import quoted
+from landfall.lake.batches import BATCH_COLUMN
 from landfall.lake.landing import PARTITION_COLUMN, check_format
 from landfall.operators.schemas import union_slices
 from landfall.storage import Folder, empty_table
@@ -54,6 +55,13 @@ def read_drifting(spark: SparkSession, path: str) -> DataFrame:
     return union_slices(*(spark.read.option("basePath", path).parquet(*alike) for alike in files_by_shape.values()))
 
 
+def as_payloads(dataset: DataFrame) -> DataFrame:
+    """A typed dataset with its fields folded into one JSON `payload`, as the curation and audit jobs take it."""
+    landing = ["org_id", "ingest_ts_utc", PARTITION_COLUMN]
+    fields = sorted(name for name in dataset.columns if name not in (*landing, BATCH_COLUMN))
+    return dataset.select(*landing, F.to_json(F.struct(*map(quoted, fields))).alias("payload"))
+
+
 def rows_per_file(spark: SparkSession, path: str, output_format: str = "parquet") -> DataFrame:
     """`n_rows` in each data `file` of a dataset, with its partition."""
     rows = read_landed(spark, path, f"{PARTITION_COLUMN} date", output_format).withColumn("file", F.input_file_name())

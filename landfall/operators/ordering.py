@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.text import ColumnOrName
+from landfall.functions.text import ColumnOrName, quoted
 from landfall.storage import stage
 
 # Up to this rank, Spark drops the other rows of a group before the shuffle.
@@ -90,7 +90,7 @@ def as_of_join(
     other columns. `forward` takes the earliest one after it, and the least of a tie. A null key or time
     matches nothing. Both sides are merged into one timeline, so no pairs of rows are formed.
     """
-    values = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
+    values = [right_time, *(quoted(name) for name in right.columns if name not in (*keys, right_time))]
     questions = left.select(
         *keys, F.col(left_time).alias("_time"), F.lit(inclusive).alias("_second"), F.struct("*").alias("_left")
     )

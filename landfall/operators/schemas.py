@@ -67,7 +67,7 @@ def infer_records(
         value = as_written(path, document, field.name) if declared.get(field.name) == T.StringType() else F.col(path)
         return value.alias(name, metadata={JSON_FIELD: field.name})
 
-    return with_parsed(df, "_record", record).select(*df.columns, *map(column, source, target.names))
+    return with_parsed(df, "_record", record).select(*map(quoted, df.columns), *map(column, source, target.names))
 
 
 def array_length(df: DataFrame, name: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.json import with_fields
-from landfall.functions.text import is_filled
+from landfall.functions.text import is_filled, quoted
 
 RECORD = ("org_id", "id")
 # The latest landing wins; the text decides between two versions in one batch, whatever their row order.
@@ -25,9 +25,9 @@ def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep:
     """Each key's whole row with the greatest or least `order` columns. The other columns break ties."""
     if len(keys) == len(df.columns):
         return df.distinct()
-    row = F.struct(*order, *(name for name in df.columns if name not in (*keys, *order)))
+    row = F.struct(*order, *(quoted(name) for name in df.columns if name not in (*keys, *order)))
     best = F.max(row) if keep == "greatest" else F.min(row)
-    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*df.columns)
+    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*map(quoted, df.columns))
 
 
 def identified(landed: DataFrame, *fields: str) -> DataFrame:

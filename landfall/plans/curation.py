@@ -81,10 +81,13 @@ def merge_documents(load: DataFrame, output: str) -> DataFrame:
 
     Loads may come late or twice. Rows without an id are appended to `set_aside/`, unless they are there already.
     """
-    rows, set_aside = stage(with_fields(load, "payload", ["id"])), child_path(output, "set_aside")
-    land_days(rows.where(is_blank("id")).drop("id").subtract(read_landed(load.sparkSession, set_aside, load.schema)), set_aside)
+    spark, set_aside = load.sparkSession, child_path(output, "set_aside")
+    rows = with_fields(load, "payload", ["id"])
+    without_id = rows.where(is_blank("id")).drop("id")
+    land_days(without_id.subtract(read_landed(spark, set_aside, load.schema)), set_aside)
+
     documents = rows.where(is_filled("id")).select(*RECORD, *NEWEST)
-    table = KeyedTable(load.sparkSession, child_path(output, "current"), documents.schema, RECORD, NEWEST)
+    table = KeyedTable(spark, child_path(output, "current"), documents.schema, RECORD, NEWEST)
     table.merge(documents)
     return table.read()
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.json import is_object, with_fields, with_parsed
+from landfall.functions.text import quoted
 from landfall.functions.times import utc_date
 from landfall.lake.landing import PARTITION_COLUMN, land_days
 from landfall.lake.partitions import PartitionRewrite
@@ -54,17 +55,18 @@ def deleted_leads(events: DataFrame) -> DataFrame:
 
 
 def plan_purge(dataset: DataFrame, leads: DataFrame, lead_field: str) -> PartitionRewrite:
-    """Remove the rows whose payload names one of the given leads in `lead_field`, whenever they landed."""
+    """Remove all rows of the given leads. `lead_field` is a column of the dataset, or a field of its `payload`."""
     doomed = leads.select("org_id", F.col("lead_id").alias(lead_field), F.lit(True).alias("is_doomed"))
 
     def matched(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(with_fields(rows, "payload", [lead_field]), doomed, ["org_id", lead_field], how)
+        named = rows if lead_field in rows.columns else with_fields(rows, "payload", [lead_field])
+        return lookup_join(named, doomed, ["org_id", lead_field], how)
 
     by_day = matched(dataset, "left").groupBy(PARTITION_COLUMN)
     counts, report = _fixed(by_day.agg(F.count("*").alias("n_before"), F.count("is_doomed").alias("n_removed")))
     days = {row.ingest_date: row.n_before - row.n_removed for row in counts if row.n_removed}
     rows = matched(dataset.where(F.col(PARTITION_COLUMN).isin(list(days))), "left_anti")
-    return PartitionRewrite(days, rows.select(*dataset.columns), report)
+    return PartitionRewrite(days, rows.select(*map(quoted, dataset.columns)), report)
 
 
 def compact_json(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -94,8 +94,9 @@ def dataset_disagreements(landed_activities: DataFrame, landed_leads: DataFrame)
     documents = daily_rows(landed_leads, "id", "n_documents")
     both = daily_rows(landed_activities, "lead_id", "n_activities").join(documents, lead_day, "full")
     problem = F.when(F.col("n_documents").isNull(), "no_document").when(F.col("n_activities").isNull(), "no_activities")
-    lopsided = both.select(*lead_day, problem.alias("problem"), F.coalesce("n_activities", "n_documents").alias("n_rows"))
-    return children_of(documents.select("org_id").distinct(), lopsided.dropna(subset=["problem"]), "org_id")
+    n_rows = F.coalesce("n_activities", "n_documents")
+    lopsided = both.where(problem.isNotNull()).select(*lead_day, problem.alias("problem"), n_rows.alias("n_rows"))
+    return children_of(documents.select("org_id").distinct(), lopsided, "org_id")
 
 
 def repair_gaps(activities: DataFrame, landed: DataFrame, path: str, run_ts: datetime) -> DataFrame:

@@ -60,8 +60,8 @@ def approx_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leads with at least 0.2% of all activities, which would hold up a parallel fetch."""
-    heavy = estimates.heavy_leads(read_table(spark, data_dir, "activities"), min_share=0.002)
+    """The leads with at least 0.15% of all activities, which would hold up a parallel fetch."""
+    heavy = estimates.heavy_leads(read_table(spark, data_dir, "activities"), min_share=0.0015)
     return heavy.withColumnsRenamed({"n_rows": "approx_rows", "n_pages": "approx_pages"})
 
 

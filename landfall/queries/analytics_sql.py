@@ -37,7 +37,8 @@ GROUP BY 1, 2
 ACTIVITY_LEAD_STATUS_AS_OF = f"""
 WITH {TIMED_ACTIVITIES}
 SELECT a.id, lead_id, activity_time, ingest_ts_utc AS document_ts, status_label
-FROM timed a LEFT JOIN {identified("landed_leads", "status_label")} d ON d.id = lead_id AND ingest_ts_utc <= activity_time
+FROM timed a
+LEFT JOIN {identified("landed_leads", "status_label")} d ON d.id = lead_id AND ingest_ts_utc <= activity_time
 {newest_per("a.id")}
 """
 
@@ -69,7 +70,8 @@ FROM pointers LEFT JOIN (FROM walk WHERE reached NOT IN (SELECT object_id FROM p
 
 DUPLICATE_LEAD_GROUPS = """
 WITH RECURSIVE addresses AS (
-    SELECT id, org_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+    SELECT id, org_id,
+           translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
     FROM (SELECT id, org_id, unnest(contact.emails) AS email
           FROM (SELECT id, org_id, unnest(contacts) AS contact FROM leads))
     WHERE contains(email, '@')),
@@ -85,5 +87,5 @@ FROM reach GROUP BY lead_id
 APPROX_HEAVY_LEADS = """
 SELECT lead_id, count(*) AS approx_rows, ceil(count(*) / 100)::BIGINT AS approx_pages,
        (sum(count(*)) OVER ())::BIGINT AS total_rows
-FROM activities WHERE lead_id <> '' GROUP BY lead_id QUALIFY approx_rows >= 0.002 * total_rows
+FROM activities WHERE lead_id <> '' GROUP BY lead_id QUALIFY approx_rows >= 0.0015 * total_rows
 """

@@ -55,7 +55,8 @@ violations AS (
     SELECT dataset, org_id, ingest_date, field_name, if(field_type IS NULL, 'undeclared', 'wrong_type')
     FROM fields LEFT JOIN field_specs USING (dataset, field_name)
     WHERE field_type IS NULL
-       OR NOT (kind IN ('null', field_type) OR (kind, field_type) = ('integer', 'fraction') OR is_required AND raw = '""'))
+       OR NOT (kind IN ('null', field_type) OR (kind, field_type) = ('integer', 'fraction')
+               OR is_required AND raw = '""'))
 SELECT dataset, field_name, violation, count(*) AS n_rows, count(DISTINCT org_id) AS n_orgs,
        min(ingest_date) AS first_date, max(ingest_date) AS last_date
 FROM violations GROUP BY ALL
@@ -70,7 +71,8 @@ WINDOW writes AS (PARTITION BY dataset, org_id ORDER BY ingest_ts_utc)
 """
 
 RELANDING_OVERHEAD = f"""
-SELECT org_id, {utc_day("ingest_ts_utc")} AS landing_day, count(*) AS n_rows, count(*) FILTER (of_activity = 1) AS n_new,
+SELECT org_id, {utc_day("ingest_ts_utc")} AS landing_day, count(*) AS n_rows,
+       count(*) FILTER (of_activity = 1) AS n_new,
        count(*) FILTER (of_version = 1) - n_new AS n_changed, count(*) FILTER (of_version > 1) AS n_repeated,
        sum(strlen(payload))::BIGINT AS payload_bytes,
        sum(if(of_version > 1, strlen(payload), 0))::BIGINT AS repeated_bytes

@@ -13,7 +13,8 @@ judged AS (
                 WHEN coalesce(lead_id, '') = '' THEN 'no_lead' WHEN activity_time IS NULL THEN 'bad_time'
                 WHEN NOT regexp_full_match(duration, '[0-9]{{1,18}}') THEN 'bad_duration' END AS reject_reason
     FROM fields)
-SELECT org_id, ingest_ts_utc, id, reject_reason, lead_id, _type, activity_time, try_cast(duration AS BIGINT) AS duration_s
+SELECT org_id, ingest_ts_utc, id, reject_reason, lead_id, _type, activity_time,
+       try_cast(duration AS BIGINT) AS duration_s
 FROM judged WHERE reject_reason IS NULL
 UNION ALL BY NAME
 SELECT org_id, ingest_ts_utc, id, reject_reason FROM judged WHERE reject_reason IS NOT NULL

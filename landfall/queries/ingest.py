@@ -66,9 +66,8 @@ def ingest_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = new_run(spark, MONTH_TO_DATE, fetch_lead_details=True)
     backfill(api, api.orgs(), settings, n_batches=2, stop_after=1)
     backfill(api, api.orgs(), settings, n_batches=2)
-    landed = by_dataset(
-        {endpoint.dataset: _read_back(spark, settings, endpoint).select("org_id", "id") for endpoint in (ACTIVITY, LEAD)}
-    )
+    paths = {name: child_path(settings.output, name) for name in (ACTIVITY.dataset, LEAD.dataset)}
+    landed = by_dataset({name: read_landed(spark, path, "org_id bigint, id string") for name, path in paths.items()})
     return landed.groupBy("org_id", "dataset").agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"))
 
 

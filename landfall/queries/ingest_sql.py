@@ -11,7 +11,8 @@ def _replay(first_day: str, last_day: str) -> str:
 WITH RECURSIVE {ANSWERS}, {chains("search", 500)}, {chains("activity")},
 authorised AS (
     SELECT org_id FROM answers WHERE endpoint = 'me' AND request_key = '' AND request_cursor = '' AND status = 200),
-searches AS (SELECT org_id, ({days(f"DATE '{first_day}'", f"DATE '{last_day}'")})::VARCHAR AS request_key FROM authorised),
+searches AS (
+    SELECT org_id, ({days(f"DATE '{first_day}'", f"DATE '{last_day}'")})::VARCHAR AS request_key FROM authorised),
 searched AS (
     SELECT org_id FROM searches LEFT JOIN search_chains USING (org_id, request_key)
     GROUP BY org_id HAVING bool_and(coalesce(ending IN ('complete', 'truncated'), false))),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.json import is_object
-from landfall.functions.text import cast_if_matches
 from landfall.lake.catalog import discover_partitions, external_table
 from landfall.lake.landing import land, land_bounded, land_days, stamp_ingest
 from landfall.lake.partitions import PartitionRewrite, WorkingDataset
@@ -87,7 +86,7 @@ def land_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stamp_ingest(without_copies(read_table(spark, data_dir, "activities")), RUN_TS)
     path = scratch_path(spark, "activities")
     land(rows, path, "json")
-    sizes, nothing = F.col("attachments.size_bytes"), F.lit(None).cast("long")
+    total_size = "aggregate(attachments.size_bytes, bigint(NULL), (total, size) -> coalesce(total + size, total, size))"
     return read_landed(spark, path, rows.schema, "json").select(
         "id",
         "lead_id",
@@ -96,7 +95,7 @@ def land_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "note",
         "envelope.subject",
         F.array_size("attachments").alias("n_attachments"),
-        F.aggregate(sizes, nothing, lambda total, size: F.coalesce(total + size, total, size)).alias("attachment_bytes"),
+        F.expr(total_size).alias("attachment_bytes"),
         "ingest_ts_utc",
         "ingest_date",
     )

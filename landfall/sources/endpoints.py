@@ -62,7 +62,8 @@ class TimePaging(Paging):
     def successor(self, envelope: Column, cursor: Column) -> Column:
         time, fallback = quoted(self.time_field), quoted(self.fallback_field)
         last = F.from_json(F.try_element_at(envelope["records"], F.lit(-1)), f"{time} string, {fallback} string")
-        return F.when(_envelope_has_more(envelope), bind(last, f"IF(it.{time} != '', it.{time}, ifnull(it.{fallback}, ''))"))
+        edge = bind(last, f"IF(it.{time} != '', it.{time}, ifnull(it.{fallback}, ''))")
+        return F.when(_envelope_has_more(envelope), edge)
 
     def next_cursor(self, page: Page, cursor: str) -> str | None:
         if not _page_has_more(page):

@@ -101,12 +101,12 @@ class LiveApi:
             # Mixes the lanes of a task, so that it serves others while one has to wait for its turn.
             .sortWithinPartitions(spread)
         )
-        home = urlsplit(self.base_url)
+        home, interval_s = urlsplit(self.base_url), self.lanes / self.requests_per_second
         task = FetchTask(
             pager,
             self.connect,
             self.api_key,
-            open_lane=partial(Lane, interval_s=self.lanes / self.requests_per_second, retry=self.retry, clock=self.clock),
+            open_lane=partial(Lane, interval_s=interval_s, retry=self.retry, clock=self.clock),
             trusted=tuple(f"{home.scheme}://{host}/" for host in (home.netloc, *self.other_hosts)),
             schema=to_arrow_schema(schema),
         )

@@ -45,7 +45,9 @@ def parse_envelope(body: ColumnOrName) -> Column:
         parts = f"{records} AS records, to_json(it.has_more) <=> 'true' AS has_more, it.cursor AS cursor"
         return bind(parse_object(body, fields), f"IF(it IS NULL, NULL, struct({parts}))")
 
-    return F.coalesce(envelope(paging | {"data": "array<string>"}, "ifnull(it.data, array())"), envelope(paging, "array()"))
+    usual = envelope(paging | {"data": "array<string>"}, "ifnull(it.data, array())")
+    # Only a body that does not fit is parsed again, to tell `data` of another type from broken JSON.
+    return F.coalesce(usual, envelope(paging, "array()"))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

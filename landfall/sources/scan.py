@@ -61,11 +61,12 @@ def summarise_chains(steps: DataFrame) -> DataFrame:
     that was never made.
     """
     severity = "CASE ending WHEN 'complete' THEN 0 WHEN 'truncated' THEN 1 ELSE 2 END"
+    outcome = f"struct({severity}, ending, status, n_attempts, error_head)"
     totals = steps.groupBy(*CHAIN).agg(
         F.expr("int(count(n_records)) AS n_pages"),
         F.expr("ifnull(sum(n_records), 0) AS n_records"),
         F.expr("max_by(request_cursor, page_no) FILTER (WHERE n_records IS NOT NULL) AS last_cursor"),
-        F.expr(f"max(struct({severity}, ending, status, n_attempts, error_head)) FILTER (WHERE ending IS NOT NULL) AS worst"),
+        F.expr(f"max({outcome}) FILTER (WHERE ending IS NOT NULL) AS worst"),
     )
     return totals.selectExpr(
         "* EXCEPT (worst)",

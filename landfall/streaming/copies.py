@@ -1,0 +1,25 @@
+"""Dropping the copies in a stream."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however much later its copies come. Select the wanted columns beforehand.
+
+    Unlike its batch form, Spark's streaming de-duplication sends all copies of a key to one task. So each
+    task first thins out its own rows, which shrinks a flood of copies to one row per Arrow batch.
+    """
+    names = list(keys)
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(names)).append_column("place", pa.arange(0, batch.num_rows))
+            firsts = places.group_by(names, use_threads=False).aggregate([("place", "min")])["place_min"]
+            yield batch if len(firsts) == batch.num_rows else batch.take(firsts.combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(names)

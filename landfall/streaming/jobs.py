@@ -63,7 +63,9 @@ def append_to_dataset(rows: DataFrame, output: str, dataset: str) -> StreamJob:
     return StreamJob(rows.sparkSession, writer, output, lambda: read_landed(rows.sparkSession, path, rows.schema))
 
 
-def replay(make_job: Callable[..., StreamJob], *tables: DataFrame, batches_per_run: Sequence[int] = (2, 1)) -> DataFrame:
+def replay(
+    make_job: Callable[..., StreamJob], *tables: DataFrame, batches_per_run: Sequence[int] = (2, 1)
+) -> DataFrame:
     """Play stored tables through a streaming job, to seed its output from history, and return the result.
 
     Each table becomes one stream for `make_job`. All rows arrive unchanged, in no particular order, over

@@ -23,7 +23,9 @@ from landfall.plans.exports import without_copies
 from landfall.plans.ingest import ERRORS_DATASET
 from landfall.sources.endpoints import ACTIVITY
 from landfall.sources.responses import ATTEMPT, classify_responses
+from landfall.sources.scan import CHAIN
 from landfall.storage import child_path, short_lived_stages, stage
+from landfall.streaming.copies import first_arrivals
 from landfall.streaming.jobs import StreamJob, append_to_dataset
 
 
@@ -33,7 +35,7 @@ def incremental_ingest(events: DataFrame, output: str, since: datetime, run_ts:
     From then on the checkpoint is the cursor. It tracks deliveries rather than times, so late events land too.
     Rows are stamped with `run_ts`, or else with the time of their batch.
     """
-    fresh = events.where(F.col("published_at") > as_utc(since)).dropDuplicates(["event_id"])
+    fresh = first_arrivals(events.where(F.col("published_at") > as_utc(since)), ["event_id"])
     return append_to_dataset(stamp_ingest(fresh, run_ts or F.current_timestamp()), output, "events")
 
 
@@ -48,7 +50,7 @@ def refresh_touched_leads(
     def write(leads: DataFrame, base: str) -> None:
         land(without_copies(children_of(leads, stamped)), child_path(base, ACTIVITY.dataset))
 
-    writer = _land_batches(touching.select("lead_id").dropDuplicates(), output, write)
+    writer = _land_batches(first_arrivals(touching.select("lead_id"), ["lead_id"]), output, write)
     path = child_path(output, ACTIVITY.dataset)
     return StreamJob(spark, writer, output, lambda: read_landed(spark, path, stamped.schema))
 
@@ -60,11 +62,11 @@ def land_pages(responses: DataFrame, output: str) -> StreamJob:
     the declared fields. Rows are stamped with the time of their request.
     """
     spark, is_good = responses.sparkSession, F.col("response_class") == "ok"
-    arrived = responses.where(F.col("endpoint") == ACTIVITY.name).dropDuplicates(list(ATTEMPT))
+    arrived = first_arrivals(responses.where(F.col("endpoint") == ACTIVITY.name), ATTEMPT)
     judged = stamp_ingest(classify_responses(arrived).drop("envelope"), F.col("requested_at"))
 
     def records(batch: DataFrame) -> DataFrame:
-        pages = batch.where(is_good).select("org_id", "request_key", "ingest_ts_utc", "ingest_date", "n_records", "body")
+        pages = batch.where(is_good).select(*CHAIN, "ingest_ts_utc", "ingest_date", "n_records", "body")
         fields = with_fields(unnest_pages(pages), "record", list(ACTIVITY.declared_fields))
         return backfill_parent_key(fields, "lead_id").drop("request_key", "pos").withColumnRenamed("record", "payload")
 
@@ -97,7 +99,7 @@ def apply_changes(events: DataFrame, output: str) -> StreamJob:
 
 def pass_new_versions(landed: DataFrame, output: str) -> StreamJob:
     """Append each exact payload of an org to `versions/` the first time it lands. State holds only digests."""
-    versions = landed.withColumn("payload_sha256", F.sha2("payload", 256)).dropDuplicates(["org_id", "payload_sha256"])
+    versions = first_arrivals(landed.withColumn("payload_sha256", F.sha2("payload", 256)), ["org_id", "payload_sha256"])
     return append_to_dataset(identified(versions, "lead_id"), output, "versions")
 
 

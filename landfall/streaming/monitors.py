@@ -16,6 +16,7 @@ from landfall.operators.joins import lookup_join
 from landfall.operators.ordering import as_of_join
 from landfall.sources.responses import ATTEMPT
 from landfall.storage import child_path, short_lived_stages, stage
+from landfall.streaming.copies import first_arrivals
 from landfall.streaming.jobs import StreamJob
 
 _LEAD = ["org_id", "lead_id"]
@@ -23,17 +24,17 @@ _LEAD = ["org_id", "lead_id"]
 
 def hourly_changes(events: DataFrame, output: str, late_after: timedelta = timedelta(hours=1)) -> StreamJob:
     """Count events per UTC hour of occurrence, type and action, and how many were published late."""
-    delay = micros_between("occurred_at", "published_at")
+    kind, delay = ["object_type", "event_action"], micros_between("occurred_at", "published_at")
     counts = (
-        events.dropDuplicates(["event_id"])
-        .groupBy(F.window("occurred_at", "1 hour")["start"].alias("hour_start"), "object_type", "event_action")
+        first_arrivals(events.select("event_id", *kind, "occurred_at", "published_at"), ["event_id"])
+        .groupBy(F.window("occurred_at", "1 hour")["start"].alias("hour_start"), *kind)
         .agg(
             F.count("*").alias("n_events"),
             F.count_if(delay > micros(late_after)).alias("n_late"),
             F.max(delay).alias("max_delay_us"),
         )
     )
-    return _keep_counts(counts, output, ["hour_start", "object_type", "event_action"], "n_events")
+    return _keep_counts(counts, output, ["hour_start", *kind], "n_events")
 
 
 def change_bursts(events: DataFrame, output: str, max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:
@@ -44,9 +45,9 @@ def change_bursts(events: DataFrame, output: str, max_gap: timedelta = timedelta
     and the busiest lead has no more slots than the calendar does.
     """
     slot = F.window("occurred_at", _interval(max_gap))["start"].alias("slot")
+    of_leads = events.where(is_filled("lead_id")).select("event_id", *_LEAD, "object_type", "occurred_at")
     slots = (
-        events.where(is_filled("lead_id"))
-        .dropDuplicates(["event_id"])
+        first_arrivals(of_leads, ["event_id"])
         .groupBy(*_LEAD, slot)
         .agg(
             F.min("occurred_at").alias("first_at"),
@@ -85,8 +86,7 @@ def throttled_orgs(
     status = F.col("status")
     window_start = F.window("requested_at", _interval(length), _interval(slide))["start"].alias("window_start")
     counts = (
-        responses.select(*ATTEMPT, "requested_at", "status")
-        .dropDuplicates(list(ATTEMPT))
+        first_arrivals(responses.select(*ATTEMPT, "requested_at", "status"), ATTEMPT)
         .groupBy("org_id", window_start)
         .agg(
             F.count("*").alias("n_attempts"),

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from landfall.sources.tables import SCHEMAS
 
@@ -19,9 +18,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str | Path) -> None:
     """The same columns, types and rows, in any row order."""
-    ours, theirs = _plain(actual.toArrow()), _plain(run_sql(sql, data_dir))
+    ours, theirs = _plain(actual), _plain(run_sql(sql, data_dir))
     assert list(zip(ours.schema.names, ours.schema.types)) == list(zip(theirs.schema.names, theirs.schema.types))
     got, expected = _rows(ours), _rows(theirs)
     surplus, lacking = list((got - expected).elements()), list((expected - got).elements())

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(home / "scratch"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -19,6 +19,7 @@ LEADS = [f"lead_{number}" for number in range(20)] + ["Lead_1", "lead 2*~/é", "
 ABSENT = object()
 MICROSECOND = timedelta(microseconds=1)
 
+_CUSTOM_FIELDS = {"Region": "n", "region": 1.5, "a.b": None, "Größe": {"x": ["😀", 1]}, "n": "12", "": 10**25}
 _SPECS = [
     ("activities", "id", "string", True),
     ("activities", "lead_id", "string", True),
@@ -138,23 +139,32 @@ class _OddRows(random.Random):
         ]
 
     def responses(self, org: int) -> list[tuple]:
-        rows = self.attempts(org, "me", "", "", {"id": "user"}, 1 if org <= 5 else 0.5)
+        rows = self.attempts(org, "me", "", "", {"id": "user"}, share=1 if org <= 5 else 0.5)
         for day in range(1, 26):
-            share = 1 if org <= 3 else 0.93
-            cursors = [""] + [f"c+{number}" for number in range(self.randrange(3))]
-            for cursor, following in zip(cursors, [*cursors[1:], self.one_of(None, "", ABSENT)]):
-                kinds = self.choices(["lead", "lead", "Lead", "contact", ABSENT], k=self.randrange(6))
-                hits = [_present(**{"id": self.mostly(self.choice(LEADS), "", ABSENT, share=share), "__object_type": kind}) for kind in kinds]
-                page = _present(data=self.mostly(hits, None, {}, [1], share=0.9), cursor=self.mostly(following, "c+0", share=share))
-                rows += self.attempts(org, "search", f"2025-08-{day:02}", cursor, page, share)
+            rows += self.search(org, f"2025-08-{day:02}", share=1 if org <= 3 else 0.93)
         for lead in self.sample(LEADS, 20):
             rows += self.history(org, lead)
-            rows += self.attempts(org, "lead", lead, self.mostly("", "x", share=0.95), self.document(lead), 0.9)
-        received = 0
+            rows += self.attempts(org, "lead", lead, self.mostly("", "x", share=0.95), self.document(lead), share=0.9)
+        return rows + self.opportunities(org)
+
+    def search(self, org: int, day: str, share: float) -> list[tuple]:
+        def hit() -> dict:
+            kind = self.one_of("lead", "lead", "Lead", "contact", ABSENT)
+            return _present(**{"id": self.mostly(self.choice(LEADS), "", ABSENT, share=share), "__object_type": kind})
+
+        rows, cursors = [], ["", *(f"c+{number}" for number in range(self.randrange(3)))]
+        for cursor, following in zip(cursors, [*cursors[1:], self.one_of(None, "", ABSENT)]):
+            data = self.mostly([hit() for _ in range(self.randrange(6))], None, {}, [1], share=0.9)
+            page = _present(data=data, cursor=self.mostly(following, "c+0", share=share))
+            rows += self.attempts(org, "search", day, cursor, page, share)
+        return rows
+
+    def opportunities(self, org: int) -> list[tuple]:
+        rows, received = [], 0
         for more in (True, True, self.one_of(True, False)):
             values = self.choices([100, -5, 1.0, "100", 2**63, None, [1]], k=self.randint(1, 4))
-            page = {"data": [{"value_cents": value, "id": "deal", "status_type": "won"} for value in values], "has_more": more}
-            rows += self.attempts(org, "opportunity", "", str(received or ""), page, 0.93)
+            data = [{"value_cents": value, "id": "deal", "status_type": "won"} for value in values]
+            rows += self.attempts(org, "opportunity", "", str(received or ""), {"data": data, "has_more": more}, 0.93)
             received += len(values)
         return rows
 
@@ -176,33 +186,58 @@ class _OddRows(random.Random):
         def amount() -> str | None:
             return self.mostly(None, "", "0", "0", "-5", "007", "150", "1234567890", "+1", "1.5", " 1", "1\n", "٣")
 
-        flag, output_format = self.mostly(None, "true", "false", "True"), self.mostly("", "json", "parquet", "Parquet")
-        url, path = self.one_of("https://crm.example/api//", "", None, "/"), self.one_of("/lake", "/lake//", "/", "", None)
-        return number, self.org(), self.instant(), day(), day(), amount(), amount(), amount(), flag, output_format, url, path
+        return (
+            number,
+            self.org(),
+            self.instant(),
+            *(day() for _ in range(2)),
+            *(amount() for _ in range(3)),
+            self.mostly(None, "true", "false", "True"),
+            self.mostly("", "json", "parquet", "Parquet"),
+            self.one_of("https://crm.example/api//", "", None, "/"),
+            self.one_of("/lake", "/lake//", "/", "", None),
+        )
 
     def update(self, number: int) -> tuple:
         kind = self.mostly("lead", "Lead", "contact", None)
         return number, self.org(), self.lead_id(), kind, self.mostly(self.instant(), None, share=0.9), "user"
 
-    def lead(self, lead: str) -> tuple:
-        def contact() -> dict | None:
-            emails = [self.mostly(f"{self.randrange(25)}@x", " A@X ", "a@x", "É@x", "é@x", "none", None) for _ in range(2)]
-            return self.mostly({"id": "c", "emails": self.mostly(emails, None, [], share=0.8)}, None, share=0.9)
+    def contact(self) -> dict | None:
+        odd = " A@X ", "a@x", "É@x", "é@x", "none", None
+        emails = [self.mostly(f"{self.randrange(25)}@x", *odd) for _ in range(2)]
+        return self.mostly({"id": "c", "emails": self.mostly(emails, None, [], share=0.8)}, None, share=0.9)
 
-        custom = {"Region": "n", "region": 1.5, "a.b": None, "Größe": {"x": ["😀", 1]}, "n": "12", "big": 10**25, "": False}
+    def lead(self, lead: str) -> tuple:
         return (
-            *(lead, self.org(), "name", self.one_of("Won", "Lost", "lost", None), self.one_of("list", "List", None)),
-            *("user", None, self.time_text(), self.time_text(), self.mostly([contact(), contact()], None, []), []),
-            self.maybe_broken(self.text(dict(self.sample(sorted(custom.items()), 4))), 0.7),
+            lead,
+            self.org(),
+            "name",
+            self.one_of("Won", "Lost", "lost", None),
+            self.one_of("list", "List", None),
+            "user",
+            None,
+            self.time_text(),
+            self.time_text(),
+            self.mostly([self.contact(), self.contact()], None, []),
+            [],
+            self.maybe_broken(self.text(dict(self.sample(list(_CUSTOM_FIELDS.items()), 4))), share=0.7),
         )
 
     def activity(self, number: int) -> tuple:
-        files = self.one_of(None, [], [None], [{"filename": "a", "size_bytes": None}, {"filename": "b", "size_bytes": 5}])
         return (
-            *(f"act_{number}", self.lead_id(), self.one_of("Call", "Email", "SMS", "Note", "Meeting", "call", "", None)),
-            *(self.time_text(), self.time_text(), None, self.one_of("user", None)),
-            *(self.one_of("inbound", "outbound", "Inbound", None), "sent", self.one_of(None, 0, 30, -5)),
-            *(self.one_of(None, "", 'a "b"\\\r\n \x00😀'), self.one_of(None, {}, {"subject": ""}), files),
+            f"act_{number}",
+            self.lead_id(),
+            self.one_of("Call", "Email", "SMS", "Note", "Meeting", "call", "", None),
+            self.time_text(),
+            self.time_text(),
+            None,
+            self.one_of("user", None),
+            self.one_of("inbound", "outbound", "Inbound", None),
+            "sent",
+            self.one_of(None, 0, 30, -5),
+            self.one_of(None, "", 'a "b"\\\r\n\u2028\x00😀'),
+            self.one_of(None, {}, {"subject": ""}),
+            self.one_of(None, [], [None], [{"filename": "a"}, {"filename": "b", "size_bytes": 5}]),
         )
 
     def landed(self, record: dict) -> tuple:
@@ -213,16 +248,24 @@ class _OddRows(random.Random):
     def event(self, number: int) -> tuple:
         occurred = self.instant()
         delay = timedelta(hours=self.one_of(0, 0, 1, -1, 72)) + self.one_of(0, 1) * MICROSECOND
-        action = self.one_of("created", "updated", "updated", "updated", "deleted", "Deleted", self.mostly("created", "merged"))
         return (
-            *(number, self.org(), self.one_of("lead", "lead", "activity", "Lead"), self.choice(LEADS), self.lead_id()),
-            *(action, occurred, occurred + delay, None, self.lead_id(), self.one_of(None, "{", "{}")),
+            number,
+            self.org(),
+            self.one_of("lead", "lead", "activity", "Lead"),
+            self.choice(LEADS),
+            self.lead_id(),
+            self.mostly("updated", "deleted", "Deleted", self.mostly("created", "merged"), share=0.5),
+            occurred,
+            occurred + delay,
+            None,
+            self.lead_id(),
+            self.one_of(None, "{", "{}"),
         )
 
     def log_entry(self) -> tuple:
-        instant = datetime(2024, 1, self.randint(10, 12)) - self.one_of(0, 1) * MICROSECOND
+        instant = self.mostly(datetime(2024, 1, self.randint(10, 12)) - self.one_of(0, 1) * MICROSECOND, None)
         user = self.mostly(self.randrange(90), None, share=0.9)
-        return self.randrange(200), self.mostly(instant, None, share=0.9), user, self.one_of("signup", "view", None), 1.0, "{}"
+        return self.randrange(200), instant, user, self.one_of("signup", "signup", "view", None), 1.0, "{}"
 
 
 def _present(**fields: object) -> dict:

@@ -38,7 +38,7 @@ class SkippingClock:
 
 
 def live_api(transport, **options) -> LiveApi:
-    return LiveApi(**{"base_url": BASE_URL, "api_key": key_of, "clock": SkippingClock(), **options}, connect=lambda: transport)
+    return LiveApi(BASE_URL, key_of, connect=lambda: transport, **{"clock": SkippingClock(), **options})
 
 
 @dataclass

@@ -73,7 +73,7 @@ def test_the_http_transport_sets_timeouts_and_turns_failures_into_no_response(mo
     assert sent == [("POST", b"{}", False, 60), ("GET", None, False, 30)]
 
 
-@pytest.mark.parametrize("secret", ["k", " 'k'\n", '"k"', "k:", '{"api_key": "k"}', '{"api_key": "", "API_KEY": " k:"}'])
+@pytest.mark.parametrize("secret", ["k", " 'k'\n", '"k"', "k:", '{"api_key":"k"}', '{"api_key":"","API_KEY":" k:"}'])
 def test_forms_of_a_secret(secret):
     assert key_in_secret(secret) == "k"
 

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,8 +19,22 @@ def queries_with_sql():
                 yield pytest.param(getattr(functions, constant.lower()), sql, id=constant.lower())
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results. They are computed side by side, since one small query leaves most cores idle."""
+
+    def compute(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    work = [(case["query"], request.getfixturevalue(case["tables"])) for case in cases]
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {case: pool.submit(compute, *case) for case in work}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
+def test_query_matches_its_sql(results, request, query, sql, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    assert_matches_sql(results[query, data_dir].result(), sql, data_dir)

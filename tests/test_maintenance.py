@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.lake.landing import land, stamp_ingest
 from landfall.lake.partitions import WorkingDataset
+from landfall.lake.reading import as_payloads
 from landfall.plans.curation import conform_activities, merge_documents, publish_activity_snapshot
 from landfall.plans.maintenance import compact_json, plan_date_repair, plan_purge
 from landfall.plans.reconciliation import repair_gaps
@@ -16,9 +17,12 @@ from tests.helpers import NOON, data_files, rows, table
 
 def landed(spark, *landings):
     """Rows of org 1, from the day of the month of their stamp and of their partition, and their payload."""
-    texts = [payload if not isinstance(payload, dict) else json.dumps(payload) for *_, payload in landings]
-    given = [(1, NOON.replace(day=stamp), NOON.date().replace(day=day), text) for (stamp, day, _), text in zip(landings, texts)]
-    return table(spark, "landed_activities", given)
+
+    def row(stamp, day, payload):
+        text = json.dumps(payload) if isinstance(payload, dict) else payload
+        return 1, NOON.replace(day=stamp), NOON.date().replace(day=day), text
+
+    return table(spark, "landed_activities", [row(*landing) for landing in landings])
 
 
 def files_of_day(dataset, day):
@@ -26,25 +30,34 @@ def files_of_day(dataset, day):
 
 
 def test_a_repair_moves_rows_empties_a_partition_and_leaves_the_rest(spark):
-    dataset = WorkingDataset(landed(spark, (2, 1, "moved"), (2, 1, "moved"), (2, 2, None), (3, 3, "stays")), "repair")
+    dataset = WorkingDataset(landed(spark, (2, 1, "late"), (2, 1, "late"), (2, 2, None), (3, 3, "stays")), "repair")
     untouched = files_of_day(dataset, 3)
     dataset.apply(plan_date_repair(dataset.read()))
-    assert rows(dataset.read(), F.day("ingest_date"), "payload") == [(2, None), (2, "moved"), (2, "moved"), (3, "stays")]
+    assert rows(dataset.read(), F.day("ingest_date"), "payload") == [(2, None), (2, "late"), (2, "late"), (3, "stays")]
     assert files_of_day(dataset, 3) == untouched
     assert plan_date_repair(dataset.read()).days == {}
 
 
 def test_a_purge_removes_only_that_orgs_lead(spark):
-    gone, kept = {"lead_id": "gone"}, {"lead_id": "gone elsewhere"}
-    dataset = WorkingDataset(landed(spark, (1, 1, gone), (2, 2, gone), (2, 2, '{"lead_id":"gone"'), (3, 3, kept)), "purge")
+    gone, cut, kept = {"lead_id": "gone"}, '{"lead_id":"gone"', {"lead_id": "gone elsewhere"}
+    dataset = WorkingDataset(landed(spark, (1, 1, gone), (2, 2, gone), (2, 2, cut), (3, 3, kept)), "purge")
     deleted = small_table(spark, [(1, "gone"), (2, "gone elsewhere")], "org_id long, lead_id string")
     untouched = files_of_day(dataset, 3)
     dataset.apply(plan_purge(dataset.read(), deleted, "lead_id"))
-    assert rows(dataset.read(), F.day("ingest_date"), "payload") == [(2, '{"lead_id":"gone"'), (3, json.dumps(kept))]
+    assert rows(dataset.read(), F.day("ingest_date"), "payload") == [(2, cut), (3, json.dumps(kept))]
     assert files_of_day(dataset, 3) == untouched
     assert plan_purge(dataset.read(), deleted, "lead_id").days == {}
 
 
+def test_a_typed_dataset_can_be_purged_and_curated_too(spark, tmp_path):
+    given = [(1, "a1", "gone", [1]), (1, "a2", "kept", [2])]
+    typed = small_table(spark, given, "org_id long, id string, lead_id string, `x.y` array<int>")
+    dataset = WorkingDataset(stamp_ingest(typed, NOON), "typed")
+    dataset.apply(plan_purge(dataset.read(), typed.where("lead_id = 'gone'"), "lead_id"))
+    snapshot = publish_activity_snapshot(as_payloads(dataset.read()), str(tmp_path))
+    assert rows(snapshot, "id", "payload") == [("a2", '{"id":"a2","lead_id":"kept","x.y":[2]}')]
+
+
 def test_compacting_what_the_json_sink_wrote(spark, tmp_path):
     source, batch = tmp_path / "json", spark.sql("SELECT 1L AS org_id, 'a' AS id, named_struct('n', 2) AS nested")
     for stamp in (NOON, NOON, NOON + timedelta(microseconds=1)):

@@ -126,7 +126,8 @@ def test_segments_are_nearly_as_tight_as_the_best_k_means(spark, request, tables
 def test_few_distinct_vectors_each_get_a_segment_that_new_leads_can_join(spark, tmp_path):
     leads = small_table(spark, [(name,) for name in ("a", "b", "c", "quiet", "new")], "id string")
     given = [("1", "a", "Call"), ("1", "a", "Call"), ("2", "b", "Call"), ("3", "c", "SMS"), ("4", "new", "SMS")]
-    activities, centres = small_table(spark, given, "id string, lead_id string, _type string"), str(tmp_path / "centres")
+    activities = small_table(spark, given, "id string, lead_id string, _type string")
+    centres = str(tmp_path / "centres")
     known = dict(rows(segment_leads(leads.where("id != 'new'"), activities, centres), "lead_id", "segment"))
     assert known["a"] == known["b"] and len(set(known.values())) == 3
     assert dict(rows(assign_segments(leads, activities, centres), "lead_id", "segment")) == known | {"new": known["c"]}

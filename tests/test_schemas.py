@@ -62,7 +62,7 @@ def test_a_given_schema_replaces_inference(spark):
 def test_slices_with_clashing_types_lose_no_value(spark):
     first = typed(spark, {"n": 1, "t": {"x": 1}, "s": {"a": 1, "k": [{"v": 1}]}, "big": 1, "Tag": "upper"})
     second = typed(spark, {"n": 1.5, "t": "text", "s": {"A": True, "k": [{"v": "v"}]}, "big": 10**20, "tag": "lower"})
-    assert sorted((json.loads(text) for text in union_slices(first, second).toJSON().collect()), key=lambda row: row["n"]) == [
+    assert [json.loads(text) for text in union_slices(first, second).orderBy("n").toJSON().collect()] == [
         {"place": 0, "n": 1.0, "t": '{"x":1}', "s": {"a": 1, "k": [{"v": "1"}]}, "big": 1, "Tag": "upper"},
         {"place": 0, "n": 1.5, "t": "text", "s": {"A_2": True, "k": [{"v": "v"}]}, "big": 10**20, "tag_2": "lower"},
     ]
