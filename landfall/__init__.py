@@ -3,7 +3,7 @@
 from landfall.functions.times import DateWindow
 from landfall.plans.backfill import backfill
 from landfall.plans.exports import full_load, ingest_from_tables
-from landfall.plans.ingest import ingest_endpoint, ingest_window
+from landfall.plans.ingest import ingest_endpoint, ingest_window, retry_failed_leads
 from landfall.plans.settings import IngestSettings
 from landfall.session import build_session
 from landfall.sources.endpoints import Endpoint
@@ -22,4 +22,5 @@ __all__ = [
     "ingest_endpoint",
     "ingest_from_tables",
     "ingest_window",
+    "retry_failed_leads",
 ]

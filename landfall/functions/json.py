@@ -62,15 +62,20 @@ def with_parsed(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(df: DataFrame, document: str, names: Sequence[str], flag: str | None = None) -> DataFrame:
     """Add the named fields of a JSON column as text, and optionally a `flag` column for `is_object`."""
-    parsed = with_parsed(df, "_object", parse_object(document, dict.fromkeys(names, "string")))
-    columns = {name: as_written(f"_object.{quoted(name)}", document, name) for name in names}
+    columns = {name: as_written(f"it.{quoted(name)}", document, name) for name in names}
     if flag:
-        columns[flag] = F.isnotnull("_object")
-    return parsed.withColumns(columns).drop("_object")
+        columns[flag] = "it IS NOT NULL"
+    return with_members(df, parse_object(document, dict.fromkeys(names, "string")), columns)
 
 
-def as_written(parsed: str, document: str, name: str) -> Column:
-    """Undo the parser's respelling of a field that it read into the column `parsed`, such as `1.5` for `1.50`.
+def with_members(df: DataFrame, value: Column, columns: Mapping[str, str]) -> DataFrame:
+    """`with_parsed` for several columns, each given as SQL in which `it` stands for one costly value."""
+    members = ", ".join(f"{sql_string(name)}, {sql}" for name, sql in columns.items())
+    return df.select("*", F.inline(F.array(bind(value, f"named_struct({members})")))) if columns else df
+
+
+def as_written(parsed: str, document: str, name: str) -> str:
+    """SQL that undoes the parser's respelling of a field that it read as `parsed`, such as `1.5` for `1.50`.
 
     Only text that looks like a nested value, a fraction or zero sends us back to the document. A value
     nested too deeply for the pattern keeps the parser's equivalent spelling.
@@ -79,7 +84,7 @@ def as_written(parsed: str, document: str, name: str) -> Column:
     looks_numeric = f"""{parsed} < ':' AND NOT contains({parsed}, ':') AND {parsed} RLIKE '^0$|[."]'"""
     pattern = sql_string(f"{_up_to_field(name)}({_SCALAR}|{_CONTAINER})")
     written = _compact(f"get(regexp_extract_all({quoted(document)}, {pattern}), 0)")
-    return F.expr(f"coalesce(IF({looks_nested} OR {looks_numeric}, {written}, NULL), {parsed})")
+    return f"IF({looks_nested} OR {looks_numeric}, ifnull({written}, {parsed}), {parsed})"
 
 
 def array_field(document: str, name: str, length: str) -> Column:

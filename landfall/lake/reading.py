@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,24 +34,10 @@ def read_drifting(spark: SparkSession, path: str) -> DataFrame:
     Spark's schema merging stops at the first clash. Here executors read the files' footers, files of
     one schema are read together, and each column is widened until it holds all of its values.
     """
-    unread = read_landed(spark, path, f"ingest_ts_utc timestamp_ltz, {PARTITION_COLUMN} date")
-    files = unread.inputFiles()
-    if not files:
-        return unread
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            located = (FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri)) for uri in batch["uri"].to_pylist())
-            shapes = [str(pq.read_schema(name, filesystem=system).remove_metadata()) for system, name in located]
-            yield batch.append_column("shape", pa.array(shapes, pa.string()))
-
-    # One short row per file comes back, which is no more than Spark's own listing of the folder holds.
-    listing = spark.createDataFrame(pa.table({"uri": files})).repartition(_footer_tasks(spark, len(files)))
-    described = listing.mapInArrow(describe, "uri string, shape string").select("uri", F.sha1("shape"))
-    files_by_shape: dict[str, list[str]] = {}
-    for uri, shape in sorted(described.collect()):
-        files_by_shape.setdefault(shape, []).append(unquote(uri))
-    return union_slices(*(spark.read.option("basePath", path).parquet(*alike) for alike in files_by_shape.values()))
+    paths_by_shape = _paths_by_shape(spark, path) if Folder(spark, path).exists() else {}
+    if not paths_by_shape:
+        return empty_table(spark, f"ingest_ts_utc timestamp_ltz, {PARTITION_COLUMN} date")
+    return union_slices(*(spark.read.option("basePath", path).parquet(*alike) for alike in paths_by_shape.values()))
 
 
 def as_payloads(dataset: DataFrame) -> DataFrame:
@@ -72,5 +57,24 @@ def rows_per_day(dataset: DataFrame, name: str) -> DataFrame:
     return dataset.groupBy(PARTITION_COLUMN).agg(F.count("*").alias(name))
 
 
-def _footer_tasks(spark: SparkSession, n_files: int, files_per_task: int = 200) -> int:
-    return min(n_files // files_per_task + 1, spark.sparkContext.defaultParallelism)
+def _paths_by_shape(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """A dataset's partitions, grouped by their schema. Only those that mix schemas are listed file by file."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            located = (FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri)) for uri in batch["uri"].to_pylist())
+            shapes = [str(pa.struct(pq.read_schema(name, filesystem=system))) for system, name in located]
+            yield batch.append_column("shape", pa.array(shapes, pa.string()))
+
+    # The files' content is not selected, so Spark only lists them.
+    files = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("uri"))
+    described = files.mapInArrow(describe, "path string, uri string, shape string").withColumns(
+        {"shape": F.sha2("shape", 256), "folder": F.regexp_replace("path", "/[^/]*$", "")}
+    )
+    folder = Window.partitionBy("folder")
+    is_uniform = F.min("shape").over(folder) == F.max("shape").over(folder)
+    units = described.select(F.when(is_uniform, F.col("folder")).otherwise(F.col("path")), "shape").distinct()
+    grouped: dict[str, list[str]] = {}
+    for unit, shape in sorted(units.collect()):
+        grouped.setdefault(shape, []).append(unit)
+    return grouped

@@ -45,7 +45,8 @@ def running(
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy("_slice", *keys)
+        sliced.where(F.col(column).isNotNull())
+        .groupBy("_slice", *keys)
         .agg(fold(column).alias("_total"))
         .select(piece.alias("_piece"), fold("_total").over(earlier_slices).alias("_carried"))
         .where(F.col("_carried").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.json import as_written, with_parsed
+from landfall.functions.json import as_written, with_members
 from landfall.functions.text import cast_if_matches, quoted
 from landfall.functions.times import parse_time
 
@@ -60,14 +60,15 @@ def infer_records(
         + [field for field in found if field.name not in declared]
     )
     target = _with_distinct_names(source, taken=df.columns)
-    record = F.from_json(document, source, _CORRUPT_OPTION).cast(target)
-
-    def column(field: T.StructField, name: str) -> Column:
-        path = f"_record.{quoted(name)}"
-        value = as_written(path, document, field.name) if declared.get(field.name) == T.StringType() else F.col(path)
-        return value.alias(name, metadata={JSON_FIELD: field.name})
-
-    return with_parsed(df, "_record", record).select(*map(quoted, df.columns), *map(column, source, target.names))
+    columns = {name: f"it.{quoted(name)}" for name in target.names}
+    for field, name in zip(source.names, target.names):
+        if declared.get(field) == T.StringType():
+            columns[name] = as_written(columns[name], document, field)
+    typed = with_members(df, F.from_json(document, source, _CORRUPT_OPTION).cast(target), columns)
+    origins = zip(target.names, source.names)
+    return typed.select(
+        df["*"], *(F.col(quoted(name)).alias(name, metadata={JSON_FIELD: field}) for name, field in origins)
+    )
 
 
 def array_length(df: DataFrame, name: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json import with_fields
+from landfall.functions.json import with_fields, with_parsed
 from landfall.functions.text import blank_to_null, is_filled
 from landfall.functions.times import activity_time, micros_between, utc_date
 from landfall.operators.ordering import as_of_join
@@ -16,7 +16,8 @@ from landfall.sources.endpoints import ACTIVITY
 
 def timed_activities(activities: DataFrame, *columns: str) -> DataFrame:
     """Each exported activity once, cut down to `id`, `lead_id`, its `activity_time` and the given columns."""
-    return activities.select("id", "lead_id", activity_time().alias("activity_time"), *columns).distinct()
+    timed = with_parsed(activities, "activity_time", activity_time())
+    return timed.select("id", "lead_id", "activity_time", *columns).distinct()
 
 
 def daily_rollup(landed: DataFrame) -> DataFrame:

@@ -30,9 +30,8 @@ class Conformed:
 def conform_activities(landed: DataFrame, output: str) -> Conformed:
     """Cast landed activities to one strict schema under `accepted/`; the rest go to `quarantine/` with a reason."""
     names = ["id", "lead_id", "_type", "activity_at", "date_created", "duration", "direction", "status", "user_id"]
-    typed = with_fields(landed, "payload", names, flag="is_object").withColumns(
-        {"activity_time": activity_time(), "duration_s": cast_if_matches("duration", r"\d{1,18}", "long")}
-    )
+    typed = with_parsed(with_fields(landed, "payload", names, flag="is_object"), "activity_time", activity_time())
+    typed = typed.withColumn("duration_s", cast_if_matches("duration", r"\d{1,18}", "long"))
     reason = (
         F.when(~F.col("is_object"), "not_json")
         .when(is_blank("id"), "no_id")

@@ -29,7 +29,7 @@ def ingest_from_tables(
         selected = limit_keys(selected, settings.lead_limit, within=["org_id"])
     # Once their size is known, a short list of leads is broadcast and the exports are not shuffled to join.
     keys = stage(selected.select("lead_id"))
-    datasets = {"activities": without_copies(children_of(keys, activities))}
+    datasets = {"activities": children_of(keys, activities).distinct()}
     if settings.fetch_lead_details:
         datasets["leads"] = details_of(keys, leads)
     return _land_stamped(datasets, settings)
@@ -43,8 +43,8 @@ def rerun_past_day(updates: DataFrame, activities: DataFrame, settings: IngestSe
 
 
 def full_load(activities: DataFrame, leads: DataFrame, settings: IngestSettings) -> dict[str, int]:
-    """Fill an empty lake with the whole exports, whatever the window."""
-    return _land_stamped({"activities": without_copies(activities), "leads": leads}, settings)
+    """Fill an empty lake with the whole exports, whatever the window. Copies land once."""
+    return _land_stamped({"activities": activities.distinct(), "leads": leads}, settings)
 
 
 def ingest_event_log(
@@ -58,11 +58,6 @@ def ingest_event_log(
     return land(stamp_ingest(children_of(selected, history), run_ts), path)
 
 
-def without_copies(activities: DataFrame) -> DataFrame:
-    """Exported rows that share an id are copies, so the id is all that has to be compared."""
-    return activities.dropDuplicates(["id"])
-
-
 def _land_stamped(datasets: Mapping[str, DataFrame], settings: IngestSettings) -> dict[str, int]:
     stamped = {name: stamp_ingest(rows, settings.run_ts) for name, rows in datasets.items()}
     return land_datasets(stamped, settings.output, settings.output_format, settings.max_rows_per_file)

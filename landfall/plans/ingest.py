@@ -77,6 +77,16 @@ def ingest_endpoint(api: Api, orgs: DataFrame, endpoint: Endpoint, settings: Ing
     return Landing(scan.chains, errors, written)
 
 
+def retry_failed_leads(api: Api, errors: DataFrame, settings: IngestSettings) -> Landing:
+    """Fetch and land again the whole history of each lead in the given rows of the `errors` dataset."""
+    of_leads = errors.where(F.col("endpoint").isin(ACTIVITY.name, LEAD.name))
+    leads = stage(of_leads.select("org_id", F.col("request_key").alias("lead_id")).distinct())
+    landing = land_leads(api, leads, settings)
+    written = {**landing.rows_written, ERRORS_DATASET: land_errors(landing.errors, settings)}
+    log.info("retry of failed leads wrote %s", written)
+    return Landing(landing.chains, landing.errors, written)
+
+
 def check_keys(api: Api, orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The orgs whose key check answers with status 200, and the errors of the others."""
     checks = api.scan(ME, orgs.select("org_id", F.lit("").alias("request_key")).distinct()).chains

@@ -7,14 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.json import with_fields
+from landfall.functions.json import with_fields, with_parsed
 from landfall.functions.text import is_filled
 from landfall.functions.times import micros_between, parse_time, utc_date
 from landfall.lake.landing import land, stamp_ingest
 from landfall.lake.reading import read_landed
 from landfall.operators.joins import children_of, lookup_join
 from landfall.operators.versions import RECORD, identified
-from landfall.plans.exports import without_copies
 from landfall.storage import stage
 
 _LEAD = ["org_id", "lead_id"]
@@ -108,13 +107,13 @@ def repair_gaps(activities: DataFrame, landed: DataFrame, path: str, run_ts: dat
     spark = activities.sparkSession
     seen = _staged_sightings(landed)
     last_landed = seen.groupBy("lead_id").agg(F.max("ingest_ts_utc").alias("last_landed"))
-    created = activities.select("id", "lead_id", parse_time("date_created").alias("created"))
+    created = with_parsed(activities, "created", parse_time("date_created")).select("id", "lead_id", "created")
     due = lookup_join(created, last_landed, "lead_id").where(F.col("created") <= F.col("last_landed"))
     due = stage(due.drop("created").distinct())
 
     present = seen.select("id").union(read_landed(spark, path, "id string")).distinct()
     missing = stage(due.select("id").join(present, "id", "left_anti"))
-    land(stamp_ingest(without_copies(children_of(missing, activities, "id")), run_ts), path)
+    land(stamp_ingest(children_of(missing, activities, "id").distinct(), run_ts), path)
 
     appended = read_landed(spark, path, "lead_id string").groupBy("lead_id").agg(F.count("*").alias("n_appended"))
     per_lead = due.groupBy("lead_id", "last_landed").agg(F.count("*").alias("n_due"))

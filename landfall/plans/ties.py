@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json import with_fields
+from landfall.functions.json import with_fields, with_parsed
 from landfall.functions.times import activity_time, parse_time
 from landfall.operators.joins import lookup_join
 from landfall.operators.records import record_identity
@@ -30,7 +30,7 @@ def skipped_ties(api: RecordedApi, activities: DataFrame) -> DataFrame:
     cursors = follow_ups.select(lead_id, parse_time("request_cursor").alias("cursor_time"))
     received = with_fields(received_records(api, ACTIVITY), "record", ["id"]).select(lead_id, "id")
 
-    timed = activities.select("id", "lead_id", activity_time().alias("cursor_time"))
+    timed = with_parsed(activities, "cursor_time", activity_time()).select("id", "lead_id", "cursor_time")
     on_cursor = lookup_join(timed, cursors, ["lead_id", "cursor_time"], "left_semi").distinct()
     return on_cursor.join(received.distinct(), ["lead_id", "id"], "left_anti").select(*timed.columns)
 
@@ -55,7 +55,8 @@ def overlap_pages(history: Scan, activities: DataFrame) -> DataFrame:
         .groupBy(*CHAIN, "activity_time")
         .agg((F.min("page_no") + 1).alias("page_no"))
     )
-    exported = activities.select(F.col("lead_id").alias("request_key"), "id", activity_time().alias("activity_time"))
+    exported = with_parsed(activities, "activity_time", activity_time())
+    exported = exported.select(F.col("lead_id").alias("request_key"), "id", "activity_time")
     overlap = lookup_join(exported, edges, ["request_key", "activity_time"]).withColumn("identity", F.col("id"))
 
     delivered = received.drop("pos").withColumn("is_recovered", F.lit(False))

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.plans import analytics, estimates, identity, models
 from landfall.queries.period import start_of
 from landfall.sources.scan import DEFAULT_PAGE_SIZE
-from landfall.sources.tables import read_table, read_tables
+from landfall.sources.tables import read_for_parsing, read_table, read_tables
 from landfall.storage import scratch_path
 
 
 def daily_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity volume by day and type with subtotals, counting each re-landed activity once."""
-    return analytics.daily_rollup(read_table(spark, data_dir, "landed_activities"))
+    return analytics.daily_rollup(read_for_parsing(spark, data_dir, "landed_activities"))
 
 
 def lead_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def duplicate_lead_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_landed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct activities and leads landed per day and trailing week, from stored daily sketches."""
-    landed = read_table(spark, data_dir, "landed_activities")
+    landed = read_for_parsing(spark, data_dir, "landed_activities")
     return estimates.distinct_counts(estimates.store_daily_sketches(landed, scratch_path(spark, "sketches")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans import quality, reconciliation
@@ -9,7 +11,7 @@ from landfall.plans.request_log import received_records
 from landfall.queries.period import RUN_TS
 from landfall.sources.endpoints import ACTIVITY
 from landfall.sources.recorded import RecordedApi
-from landfall.sources.tables import read_table, read_tables
+from landfall.sources.tables import read_for_parsing, read_table
 from landfall.storage import scratch_path
 
 
@@ -21,39 +23,44 @@ def infer_activity_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, which fields the landed data has, how filled they are and when their types change."""
-    return quality.schema_drift(_both_datasets(spark, data_dir))
+    return quality.schema_drift(quality.by_dataset(_landed(spark, data_dir)))
 
 
 def field_spec_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed rows break each expectation of the lake's readers."""
-    return quality.spec_violations(_both_datasets(spark, data_dir), read_table(spark, data_dir, "field_specs"))
+    landed = quality.by_dataset(_landed(spark, data_dir))
+    return quality.spec_violations(landed, read_table(spark, data_dir, "field_specs"))
 
 
 def batch_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every write batch, with running totals."""
-    return reconciliation.write_counts(_both_datasets(spark, data_dir))
+    return reconciliation.write_counts(quality.by_dataset(_landed(spark, data_dir, read_table)))
 
 
 def relanding_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's landed volume is new, changed or repeated."""
-    return reconciliation.relanding_overhead(read_table(spark, data_dir, "landed_activities"))
+    return reconciliation.relanding_overhead(read_for_parsing(spark, data_dir, "landed_activities"))
 
 
 def vanished_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities missing from their lead's most recently landed history."""
-    return reconciliation.vanished_activities(read_table(spark, data_dir, "landed_activities"))
+    return reconciliation.vanished_activities(read_for_parsing(spark, data_dir, "landed_activities"))
 
 
 def dataset_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads whose activities landed without their document, or the reverse."""
-    return reconciliation.dataset_disagreements(*read_tables(spark, data_dir, "landed_activities", "landed_leads"))
+    landed = _landed(spark, data_dir)
+    return reconciliation.dataset_disagreements(landed["activities"], landed["leads"])
 
 
 def landing_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the exported activities that failed or partial fetches left out. Counts per lead."""
-    activities, landed = read_tables(spark, data_dir, "activities", "landed_activities")
+    activities = read_table(spark, data_dir, "activities")
+    landed = read_for_parsing(spark, data_dir, "landed_activities")
     return reconciliation.repair_gaps(activities, landed, scratch_path(spark, "activities"), RUN_TS)
 
 
-def _both_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.by_dataset({name: read_table(spark, data_dir, f"landed_{name}") for name in ("activities", "leads")})
+def _landed(
+    spark: SparkSession, data_dir: str, read: Callable[[SparkSession, str, str], DataFrame] = read_for_parsing
+) -> dict[str, DataFrame]:
+    return {dataset: read(spark, data_dir, f"landed_{dataset}") for dataset in ("activities", "leads")}

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from landfall.functions.json import with_fields
 from landfall.plans import curation
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_for_parsing, read_table
 from landfall.storage import scratch_path
 
 
 def strict_schema_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed activity, either cast to the strict schema or with the reason it was quarantined."""
-    load = curation.conform_activities(read_table(spark, data_dir, "landed_activities"), scratch_path(spark, "strict"))
+    landed = read_for_parsing(spark, data_dir, "landed_activities")
+    load = curation.conform_activities(landed, scratch_path(spark, "strict"))
     return load.accepted.unionByName(load.rejected, allowMissingColumns=True).select(
         "org_id", "ingest_ts_utc", "id", "reject_reason", "lead_id", "_type", "activity_time", "duration_s"
     )
@@ -23,7 +24,7 @@ def strict_schema_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_activity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest landed version of each activity, with when and how often it has landed."""
-    landed = read_table(spark, data_dir, "landed_activities")
+    landed = read_for_parsing(spark, data_dir, "landed_activities")
     return curation.publish_activity_snapshot(landed, scratch_path(spark, "snapshot")).select(
         "org_id", "id", "lead_id", "_type", "activity_at", "status", "ingest_ts_utc", "first_ingest_ts", "n_batches"
     )
@@ -47,7 +48,7 @@ def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log of the activities' fields from one landing to the next."""
-    return curation.field_changes(read_table(spark, data_dir, "landed_activities"))
+    return curation.field_changes(read_for_parsing(spark, data_dir, "landed_activities"))
 
 
 def lead_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,9 @@ from landfall.lake.reading import read_drifting, read_landed, rows_per_day, rows
 from landfall.operators.schemas import conform_schema, infer_records
 from landfall.operators.versions import identified
 from landfall.plans import maintenance
-from landfall.plans.exports import without_copies
 from landfall.plans.quality import by_dataset
 from landfall.queries.period import LAST_WEEK, RUN_TS
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_for_parsing, read_table
 from landfall.storage import child_path, scratch_path, unique_name
 
 # The most rows that one file of each dataset may hold.
@@ -28,7 +27,7 @@ FILE_ROW_LIMITS = {"activities": 10_000, "leads": 1_000}
 def external_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose landed activities as an external table of three columns, and count the last week by SQL."""
     declared = dict.fromkeys(["lead_id", "activity_at", "_type"], "string")
-    objects = read_table(spark, data_dir, "landed_activities").where(is_object("payload"))
+    objects = read_for_parsing(spark, data_dir, "landed_activities").where(is_object("payload"))
     path, table = scratch_path(spark, "activities"), unique_name("activities")
     land_days(infer_records(objects, "payload", declared).drop("payload"), path)
     external_table(spark, table, path, ", ".join(f"{name} {kind}" for name, kind in declared.items()))
@@ -83,7 +82,7 @@ def land_bounded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the nested activities as JSON Lines and read them back under their declared schema."""
-    rows = stamp_ingest(without_copies(read_table(spark, data_dir, "activities")), RUN_TS)
+    rows = stamp_ingest(read_table(spark, data_dir, "activities").distinct(), RUN_TS)
     path = scratch_path(spark, "activities")
     land(rows, path, "json")
     total_size = "aggregate(attachments.size_bytes, bigint(NULL), (total, size) -> coalesce(total + size, total, size))"
@@ -103,7 +102,7 @@ def land_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_drifting_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the month's activities in three batches, each typed on its own, and read them as one dataset."""
-    landed = identified(read_table(spark, data_dir, "landed_activities")).drop("id")
+    landed = identified(read_for_parsing(spark, data_dir, "landed_activities")).drop("id")
     day, second, third = F.col("ingest_date"), date(2025, 8, 9), date(2025, 8, 17)
     path = scratch_path(spark, "activities")
     for in_batch in (day < second, (day >= second) & (day < third), day >= third):

@@ -69,6 +69,7 @@ class Lane:
             "Authorization": f"Basic {self._token()}",
             "Accept": "application/json",
             "Content-Type": "application/json",
+            "User-Agent": "landfall",
         }
         for n_attempts, wait_s in enumerate([*self.retry.waits_s(), 0.0], start=1):
             self.clock.sleep(max(0.0, self._free_at - self.clock.monotonic()))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.storage import child_path
+from landfall.storage import Folder, child_path
 
+_BYTES_THAT_OCCUPY_A_CORE = 2 << 20
 _LANDED = "org_id bigint, ingest_ts_utc timestamp_ltz, ingest_date date, payload string"
 
 SCHEMAS = {
@@ -54,5 +55,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(child_path(data_dir, f"{name}.parquet"))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for a job that parses every row's JSON, which costs far more than the file's size suggests.
+
+    A table so small that Spark would read it in a few tasks is dealt to all cores. Larger ones are not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size_bytes = (Folder(spark, data_dir) / f"{name}.parquet").size_bytes()
+    return table.repartition(cores) if size_bytes < cores * _BYTES_THAT_OCCUPY_A_CORE else table
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

@@ -52,8 +52,9 @@ class StreamJob:
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files that appear in a folder or below it, in batches of about `batch_bytes` at most."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.option("recursiveFileLookup", True).parquet(path)
+    # By default Spark silently skips a file that arrives with a modification time over a week old.
+    options = {"maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def append_to_dataset(rows: DataFrame, output: str, dataset: str) -> StreamJob:

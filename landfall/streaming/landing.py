@@ -19,7 +19,6 @@ from landfall.lake.reading import read_landed
 from landfall.operators.joins import children_of
 from landfall.operators.records import backfill_parent_key, unnest_pages
 from landfall.operators.versions import identified
-from landfall.plans.exports import without_copies
 from landfall.plans.ingest import ERRORS_DATASET
 from landfall.sources.endpoints import ACTIVITY
 from landfall.sources.responses import ATTEMPT, classify_responses
@@ -48,7 +47,7 @@ def refresh_touched_leads(
     stamped = stamp_ingest(activities, run_ts or F.current_timestamp())
 
     def write(leads: DataFrame, base: str) -> None:
-        land(without_copies(children_of(leads, stamped)), child_path(base, ACTIVITY.dataset))
+        land(children_of(leads, stamped).distinct(), child_path(base, ACTIVITY.dataset))
 
     writer = _land_batches(first_arrivals(touching.select("lead_id"), ["lead_id"]), output, write)
     path = child_path(output, ACTIVITY.dataset)

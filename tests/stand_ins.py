@@ -9,7 +9,7 @@ import sys
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from pathlib import Path
-from urllib.parse import parse_qsl, unquote_plus, urlsplit
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 from pyspark import cloudpickle
 
@@ -66,7 +66,7 @@ class Playback:
         if body:
             search = json.loads(body)
             return "search", search["query"]["queries"][1]["condition"]["before"]["value"], search.get("cursor", "")
-        key = query.get("lead_id", unquote_plus(path[1]))
+        key = query.get("lead_id", unquote(path[1]))
         return path[0], key, query.get("activity_at__lt") or query.get("_skip", "")
 
 

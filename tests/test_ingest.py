@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from landfall import IngestSettings, RecordedApi, backfill, ingest_from_tables, ingest_window
+from landfall import IngestSettings, RecordedApi, backfill, ingest_from_tables, ingest_window, retry_failed_leads
 from landfall.cli import main
 from landfall.lake.catalog import discover_partitions, external_table
 from landfall.lake.reading import read_landed
@@ -93,6 +93,15 @@ def test_a_trial_run_fetches_nothing_beyond_its_limit(orgs, settings, lake, tmp_
     assert not (lake / "leads").exists()
 
 
+def test_a_retry_fetches_only_the_leads_that_failed(spark, orgs, settings, lake, tmp_path):
+    settings = replace(settings, fetch_lead_details=True)
+    ingest_window(live_api(Playback(LOG)), orgs, settings)
+    recovered = Journal(Playback([*LOG, attempt("activity", "b", "t", {"data": [{"id": "b2"}]}, number=0)]), tmp_path)
+    retry = retry_failed_leads(live_api(recovered), spark.read.parquet(str(lake / "errors")), settings)
+    assert (retry.rows_written, len(recovered.urls())) == ({"activities": 2, "leads": 1, "errors": 0}, 3)
+    assert landed(spark, lake) == [*LANDED, ("b1", "b"), ("b2", "b")]
+
+
 def test_an_inverted_window_lands_nothing(recorded, orgs, settings, lake):
     result = ingest_window(recorded, orgs, replace(settings, end_date=date(2025, 8, 1)))
     assert rows(result.report, "outcome", "n_leads") == [("auth_failed", 0), ("done", 0), ("done", 0)]

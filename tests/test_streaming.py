@@ -55,6 +55,7 @@ def test_events_land_once_however_late_they_or_their_copies_come(run, output):
     files = data_files(output)
     run(job, change_events=[])
     assert data_files(output) == files
+    assert any((output / "_checkpoint" / "state").rglob("*.changelog"))
 
 
 def test_a_lead_is_refreshed_only_when_first_touched(spark, run, output):
