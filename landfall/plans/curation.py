@@ -59,13 +59,18 @@ def conform_activities(landed: DataFrame, output: str) -> Conformed:
 
 def publish_activity_snapshot(landed: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by the newest version of each activity, and return it."""
+    # Each row goes once, without its payload, to count its batch, and once with it to compete for newest.
+    # That way only the winning payloads take part in the second shuffle.
+    entries = identified(landed).withColumn("batch", F.explode(F.array("ingest_ts_utc", F.lit(None))))
     newest = (
-        sightings(identified(landed).select(*RECORD, *NEWEST))
+        entries.withColumn("version", F.when(F.col("batch").isNull(), F.struct(*NEWEST)))
+        .groupBy(*RECORD, "batch")
+        .agg(F.max("version").alias("newest"))
         .groupBy(*RECORD)
         .agg(
-            F.max(F.struct(*NEWEST)).alias("newest"),
-            F.min("ingest_ts_utc").alias("first_ingest_ts"),
-            F.count("*").alias("n_batches"),
+            F.max("newest").alias("newest"),
+            F.min("batch").alias("first_ingest_ts"),
+            F.count("batch").alias("n_batches"),
         )
         .select(*RECORD, "newest.*", "first_ingest_ts", "n_batches")
     )

@@ -15,7 +15,7 @@ from landfall.lake.keyed_table import KeyedTable
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordering import as_of_join
 from landfall.sources.responses import ATTEMPT
-from landfall.storage import child_path, short_lived_stages, stage
+from landfall.storage import child_path, short_lived_stages, stage_measured
 from landfall.streaming.copies import first_arrivals
 from landfall.streaming.jobs import StreamJob
 
@@ -109,7 +109,7 @@ def landing_freshness(
     """Give each lead update the first landing of that lead within `deadline`, or mark it as missed so far.
 
     A stream-stream join would pair every update with every landing, and drop what comes after its watermark.
-    Instead both sides are stored, and each batch redoes an as-of join for just the leads that it mentions.
+    Instead both sides are stored, and each batch redoes an as-of join for just the leads and times it affects.
     """
     spark = events.sparkSession
     is_update = (F.col("object_type") == "lead") & (F.col("event_action") == "updated")
@@ -127,15 +127,20 @@ def landing_freshness(
 
     @short_lived_stages(spark)
     def match(batch: DataFrame, _: int) -> None:
-        news = stage(batch.distinct())
+        earliest = F.min(F.coalesce("occurred_at", "landed_at"))
+        news, earliest_us = stage_measured(batch.distinct(), F.unix_micros(earliest))
+        if earliest_us is None:
+            return
         landings.merge(news.where(F.col("event_id").isNull()))
 
-        def mentioned(stored: DataFrame) -> DataFrame:
-            return lookup_join(stored, news.select(*_LEAD).distinct(), _LEAD, "left_semi")
+        def affected(stored: KeyedTable, time: str) -> DataFrame:
+            recent = stored.read().where(F.col(time) >= F.timestamp_micros(F.lit(earliest_us - micros(deadline))))
+            return lookup_join(recent, news.select(*_LEAD).distinct(), _LEAD, "left_semi")
 
         new_updates = news.where(F.col("event_id").isNotNull()).drop("landed_at")
-        open_updates = mentioned(verdicts.read()).drop("landed_at", "is_missed").unionByName(new_updates)
-        nearest = as_of_join(open_updates, mentioned(landings.read()), _LEAD, "occurred_at", "landed_at", "forward")
+        open_updates = affected(verdicts, "occurred_at").drop("landed_at", "is_missed").unionByName(new_updates)
+        candidates = affected(landings, "landed_at")
+        nearest = as_of_join(open_updates, candidates, _LEAD, "occurred_at", "landed_at", "forward")
         in_time = F.when(micros_between("occurred_at", "landed_at") <= micros(deadline), F.col("landed_at"))
         verdicts.merge(nearest.withColumns({"landed_at": in_time, "is_missed": in_time.isNull()}))
 
