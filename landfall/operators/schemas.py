@@ -60,15 +60,16 @@ def infer_records(
         + [field for field in found if field.name not in declared]
     )
     target = _with_distinct_names(source, taken=df.columns)
-    columns = {name: f"it.{quoted(name)}" for name in target.names}
-    for field, name in zip(source.names, target.names):
-        if declared.get(field) == T.StringType():
-            columns[name] = as_written(columns[name], document, field)
-    typed = with_members(df, F.from_json(document, source, _CORRUPT_OPTION).cast(target), columns)
-    origins = zip(target.names, source.names)
-    return typed.select(
-        df["*"], *(F.col(quoted(name)).alias(name, metadata={JSON_FIELD: field}) for name, field in origins)
-    )
+    # Names come from the data, so they are kept out of SQL text and put on at the end.
+    slots = T.StructType([T.StructField(f"_field{place}", field.dataType) for place, field in enumerate(target)])
+    texts = {name for name, kind in declared.items() if kind == T.StringType()}
+    values = {
+        slot: as_written(f"it.{slot}", document, field) if field in texts else f"it.{slot}"
+        for slot, field in zip(slots.names, source.names)
+    }
+    typed = with_members(df, F.from_json(document, source, _CORRUPT_OPTION).cast(slots), values)
+    naming = zip(slots.names, target.names, source.names)
+    return typed.select(df["*"], *(F.col(slot).alias(name, metadata={JSON_FIELD: key}) for slot, name, key in naming))
 
 
 def array_length(df: DataFrame, name: str) -> Column:

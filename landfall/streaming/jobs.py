@@ -24,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,11 @@ def replay(
     several runs of the job that each resume from the checkpoint.
     """
     feeds = [_Feed(table, sum(batches_per_run)) for table in tables]
+    spark = tables[0].sparkSession
     for n_batches in batches_per_run:
         job = make_job(*(feed.stream() for feed in feeds))
-        query = job.start()
+        with using_settings(spark, {_PARTITIONS: str(_state_partitions(spark, feeds))}):
+            query = job.start()
         try:
             for _ in range(n_batches):
                 for feed in feeds:
@@ -86,6 +90,12 @@ def replay(
     return job.result()
 
 
+def _state_partitions(spark: SparkSession, feeds: Sequence[_Feed]) -> int:
+    """The session's number of partitions, but no more than the feeds can fill, since Spark never merges them."""
+    filled = sum(feed.size_bytes for feed in feeds) // _BYTES_PER_PARTITION
+    return min(int(spark.conf.get(_PARTITIONS)), max(filled, spark.sparkContext.defaultParallelism))
+
+
 class _Feed:
     """A table dealt into deliveries, which are moved into a watched folder one at a time."""
 
@@ -96,6 +106,7 @@ class _Feed:
         self._inbox.make()
         dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
         dealt.write.parquet((home / "waiting").path, partitionBy="delivery")
+        self.size_bytes = home.size_bytes()
         self._waiting = enumerate(home / "waiting" / f"delivery={number}" for number in range(n_deliveries))
 
     def stream(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The ingest from end to end: its layout, failure rules, restarts and command line."""
+"""The ingest from end to end: its layout, failure rules, restarts and command line. The log is made up."""
 
 import json
 from dataclasses import replace

@@ -46,6 +46,11 @@ def test_fields_that_differ_only_in_case_or_clash_with_a_column_are_all_kept(spa
     assert rows(written, "place", "c_2.Region", "c_2.region_2") == [(0, "n", None), (1, None, "s"), (2, None, None)]
 
 
+def test_field_names_are_taken_literally(spark):
+    names = ["${system:user.name}", "_field0", "a`b", "it's"]
+    assert typed(spark, dict.fromkeys(names, 1)).columns == ["place", *names]
+
+
 def test_a_repeated_key_gives_one_column(spark):
     assert rows(typed(spark, '{"a":1,"a":"two"}')) == [(0, "two")]
 
