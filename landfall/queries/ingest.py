@@ -1,4 +1,4 @@
-"""Whole ingests, from the request log or from exports. Results are read back from what landed."""
+"""Whole ingests, from the request log or from exports, each into a new lake."""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ import urllib3
 
 from landfall.sources.responses import ERROR_HEAD_BYTES, RetryPolicy
 
+CONNECTIONS_PER_TASK = 32
 CONNECT_TIMEOUT_S = 10.0
 LONGEST_RETRY_AFTER_S = 300.0
 
@@ -32,12 +33,13 @@ class Clock(Protocol):
 
 
 # Sends one request, given its URL, JSON body (None for a GET), headers and read timeout.
+# The lanes of a task call it from several threads.
 Transport = Callable[[str, str | None, Mapping[str, str], float], Response]
 
 
 def http_transport() -> Transport:
     """A transport with its own connection pool. It follows no redirect, so a key goes to no other host."""
-    pool = urllib3.PoolManager(retries=False)
+    pool = urllib3.PoolManager(maxsize=CONNECTIONS_PER_TASK, retries=False)
 
     def send(url: str, body: str | None, headers: Mapping[str, str], read_timeout_s: float) -> Response:
         method, data = ("GET", None) if body is None else ("POST", body.encode())

@@ -98,7 +98,7 @@ class LiveApi:
         dealt = (
             requests.withColumn("_lane", F.pmod(spread, F.lit(self.lanes)))
             .repartition(self.tasks or requests.sparkSession.sparkContext.defaultParallelism, "org_id", "_lane")
-            # Mixes the lanes of a task, so that it serves others while one has to wait for its turn.
+            # Mixes the lanes of a task, so that each batch of requests has work for all of them.
             .sortWithinPartitions(spread)
         )
         home, interval_s = urlsplit(self.base_url), self.lanes / self.requests_per_second

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 import pyarrow as pa
 
-from landfall.sources.client import Lane, Transport
+from landfall.sources.client import CONNECTIONS_PER_TASK, Lane, Transport
 from landfall.sources.pager import Pager, Stretch
 
 _BATCH_ROWS = 1_000
@@ -21,14 +23,14 @@ class FetchTask:
     pager: Pager
     connect: Callable[[], Transport]
     api_key: Callable[[int], str | None]
-    open_lane: Callable[[Transport, str | None], Lane]
+    open_lane: Callable[[Transport, str], Lane]
     trusted: tuple[str, ...]
     schema: pa.Schema
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Responses go to Spark in small batches, so a task never holds a whole history."""
         steps, characters = [], 0
-        for step in self._steps(request for batch in batches for request in batch.to_pylist()):
+        for step in self._steps(batches):
             steps.append(step)
             characters += len(step.get("body", ""))
             if len(steps) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
@@ -37,16 +39,35 @@ class FetchTask:
         if steps:
             yield pa.RecordBatch.from_pylist(steps, self.schema)
 
-    def _steps(self, requests: Iterable[dict]) -> Iterator[dict]:
+    def _steps(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         transport = self.connect()
         lanes: dict[tuple[int, int], Lane] = {}
+        for batch in batches:
+            queued = defaultdict(list)
+            for request in batch.to_pylist():
+                queued[request["org_id"], request["_lane"]].append(request)
+            for org_id, number in queued.keys() - lanes.keys():
+                lanes[org_id, number] = self.open_lane(transport, self.api_key(org_id) or "")
+            yield from _side_by_side([self._follow(lanes[name], requests) for name, requests in queued.items()])
+
+    def _follow(self, lane: Lane, requests: Iterable[dict]) -> Iterator[dict]:
         for request in requests:
-            url, name = request["url"] or "", (request["org_id"], request["_lane"])
-            if name not in lanes:
-                lanes[name] = self.open_lane(transport, self.api_key(request["org_id"]))
-            if lanes[name].api_key and url.startswith(self.trusted):
-                steps = self.pager.follow(lanes[name], url, request["_sent"], Stretch(**request["_stretch"] or {}))
+            url = request["url"] or ""
+            if lane.api_key and url.startswith(self.trusted):
+                steps = self.pager.follow(lane, url, request["_sent"], Stretch(**request["_stretch"] or {}))
             else:
-                reason = b"not sent: unknown host" if lanes[name].api_key else b"not sent: no API key"
+                reason = b"not sent: unknown host" if lane.api_key else b"not sent: no API key"
                 steps = [{"page_no": 0, "n_attempts": 0, "error_head": reason, "ending": "request_failed"}]
             yield from (request | step for step in steps)
+
+
+def _side_by_side(lanes: Iterable[Iterator[dict]]) -> Iterator[dict]:
+    """The steps of all lanes as they come, so that one lane's latency, pacing or backoff holds up no other."""
+    with ThreadPoolExecutor(CONNECTIONS_PER_TASK) as pool:
+        under_way = {pool.submit(next, lane, None): lane for lane in lanes}
+        while under_way:
+            for finished in wait(under_way, return_when=FIRST_COMPLETED).done:
+                lane, step = under_way.pop(finished), finished.result()
+                if step is not None:
+                    under_way[pool.submit(next, lane, None)] = lane
+                    yield step

@@ -8,6 +8,7 @@ import os
 import sys
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import parse_qsl, unquote, urlsplit
 
@@ -15,6 +16,7 @@ from pyspark import cloudpickle
 
 from landfall.sources.client import Response
 from landfall.sources.live import LiveApi
+from tests.helpers import NOON
 
 BASE_URL = "https://crm.example/api"
 
@@ -70,11 +72,13 @@ class Playback:
         return path[0], key, query.get("activity_at__lt") or query.get("_skip", "")
 
 
-@dataclass
 class History:
-    """Serves one list of activities, newest first, below a time cursor."""
+    """Serves activities at the given seconds after noon, numbered from the newest, below a time cursor."""
 
-    records: list[dict]
+    def __init__(self, *seconds: float):
+        times = [NOON + timedelta(seconds=second) for second in sorted(seconds, reverse=True)]
+        texts = [time.isoformat(timespec="microseconds") for time in times]
+        self.records = [{"id": str(number), "activity_at": text} for number, text in enumerate(texts)]
 
     def __call__(self, url, body, headers, read_timeout_s):
         query = dict(parse_qsl(urlsplit(url).query))

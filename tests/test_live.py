@@ -3,7 +3,6 @@
 import json
 import time
 from dataclasses import replace
-from datetime import timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -25,11 +24,6 @@ def keys(spark, *names, org=1):
     return small_table(spark, [(org, name) for name in names], "org_id long, request_key string")
 
 
-def history(*seconds):
-    times = [(NOON + timedelta(seconds=second)).isoformat(timespec="microseconds") for second in seconds]
-    return History([{"id": str(number), "activity_at": text} for number, text in enumerate(times)])
-
-
 def ids(scan):
     return [number for (number,) in rows(with_fields(scan.records, "record", ["id"]), F.col("id").cast("int"))]
 
@@ -49,19 +43,19 @@ def test_fetching_agrees_with_replaying(spark, odd_dir, endpoint):
 
 @pytest.mark.parametrize(("ties", "expected"), [("strict", [0, 1, 2, 4]), ("overlap", [0, 1, 2, 3, 4])])
 def test_a_tie_at_the_edge_of_a_page(spark, ties, expected):
-    scan = live_api(history(9, 8, 7, 7, 6), ties=ties).scan(ACTIVITY, keys(spark, "a"), page_size=3)
+    scan = live_api(History(9, 8, 7, 7, 6), ties=ties).scan(ACTIVITY, keys(spark, "a"), page_size=3)
     assert ids(scan) == expected
     assert rows(scan.chains, "n_records", "ending") == [(len(expected), "complete")]
 
 
 def test_more_ties_than_fit_on_a_page_are_reported(spark):
-    scan = live_api(history(9, 7, 7, 7, 7, 6)).scan(ACTIVITY, keys(spark, "a"), page_size=3)
+    scan = live_api(History(9, 7, 7, 7, 7, 6)).scan(ACTIVITY, keys(spark, "a"), page_size=3)
     assert ids(scan) == [0, 1, 2, 3, 5]
     assert rows(scan.chains, "ending") == [("truncated",)]
 
 
 def test_a_long_history_is_split_over_tasks_and_stays_whole(spark, tmp_path):
-    served = history(*(-((number // 2) ** 1.5) for number in range(60)), *(-200 - n / 1000 for n in range(240)))
+    served = History(*(-((number // 2) ** 1.5) for number in range(60)), *(-200 - n / 1000 for n in range(240)))
 
     def noting_the_task(*request):
         (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
@@ -74,7 +68,7 @@ def test_a_long_history_is_split_over_tasks_and_stays_whole(spark, tmp_path):
 
 
 def test_a_failed_stretch_breaks_its_chain(spark):
-    served = history(*range(0, -60, -1))
+    served = History(*range(0, -60, -1))
 
     def failing_in_the_middle(url, *details):
         return Response(403) if "11%3A59%3A3" in url else served(url, *details)
@@ -84,7 +78,7 @@ def test_a_failed_stretch_breaks_its_chain(spark):
 
 
 def test_each_request_is_sent_once_however_often_the_result_is_read(spark, tmp_path):
-    journal = Journal(history(3, 2, 1), tmp_path)
+    journal = Journal(History(3, 2, 1), tmp_path)
     scan = live_api(journal, ties="strict").scan(ACTIVITY, keys(spark, "a b"), page_size=500)
     assert scan.records.count() == len(ids(scan)) == 3
     assert journal.urls() == [f"{BASE_URL}/activity/?lead_id=a+b&limit=100"]
@@ -92,7 +86,7 @@ def test_each_request_is_sent_once_however_often_the_result_is_read(spark, tmp_p
 
 
 def test_a_task_that_dies_is_redone_without_repeating_rows(spark):
-    served = history(4, 3, 2, 1)
+    served = History(4, 3, 2, 1)
 
     def dying_once(url, *details):
         if "activity_at__lt" in url and TaskContext.get().attemptNumber() == 0:
@@ -113,6 +107,19 @@ def test_an_org_stays_within_its_rate_limit_across_tasks(spark):
     assert max(sum(start <= at < start + 0.5 for at in sent) for start in sent) <= 40 * 0.5 + 4
 
 
+def test_a_waiting_org_does_not_hold_up_the_others_in_its_task(spark):
+    def slow_for_some(url, *details):
+        began = time.time()
+        time.sleep(1.5 if "slow" in url else 0)
+        return Response(200, json.dumps({"began": began, "ended": time.time()}).encode())
+
+    wanted = keys(spark, "slow", "slower").union(keys(spark, *map(str, range(30)), org=2))
+    records = live_api(slow_for_some, lanes=1, tasks=1).scan(LEAD, wanted).records
+    slow, quick = ([json.loads(text) for (text,) in rows(records.where(f"org_id = {org}"), "record")] for org in (1, 2))
+    assert max(times["ended"] for times in quick) < min(times["ended"] for times in slow)
+    assert min(times["ended"] for times in slow) <= max(times["began"] for times in slow)
+
+
 def test_keys_go_only_to_known_hosts_and_into_no_row(spark, tmp_path):
     journal = Journal(lambda url, body, headers, _: Response(401, headers["Authorization"].encode()), tmp_path)
     api = replace(live_api(journal), api_key=lambda org: key_of(org) if org == 1 else None)
