@@ -56,6 +56,11 @@ def test_running_aggregates_skip_nulls(spark, how, fold):
     assert rows(found, "id", "value") == [(number, so_far(key, number)) for key, _, number in given]
 
 
+def test_a_value_is_carried_through_slices_that_have_none(spark):
+    sparse = spark.range(700).withColumn("value", F.when(F.col("id") == 0, 7))
+    assert rows(running(sparse, [], ["id"], "value", "max"), "value") == [(7,)] * 700
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("direction", ["backward", "forward"])
 def test_as_of_join_finds_the_nearest_row(spark, direction, inclusive):
