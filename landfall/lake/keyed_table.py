@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.text import quoted
 from landfall.operators.versions import Keep, one_per_key
-from landfall.storage import Folder, empty_table
+from landfall.storage import Folder, as_schema, empty_table
 
-_VERSION = re.compile(r"\d{10}\.(full|changes)")
+# A version holds the full table, all changes since the last full version, or the changes of one load.
+_VERSION = re.compile(r"\d{10}\.(full|changes|load)")
 
 
 class KeyedTable:
@@ -21,9 +22,9 @@ class KeyedTable:
     Since the rows decide, neither the order of loads nor a repeated load changes the result.
 
     Each write is a new numbered folder that appears whole, so a stop leaves the previous state readable.
-    A load is stored as changes beside the last full version. The table is rewritten only once those reach
-    `rewrite_share` of its size, so the cost of a merge follows the load, not the table. One job at a time
-    may write.
+    A load is stored beside the last full version, and more than `max_loads` of them are folded into one.
+    The table is rewritten only once they reach `rewrite_share` of its size, so the cost of a merge follows
+    the loads, not the table. One job at a time may write.
     """
 
     def __init__(
@@ -35,51 +36,58 @@ class KeyedTable:
         order: Sequence[str] = (),
         keep: Keep = "greatest",
         rewrite_share: float = 0.5,
+        max_loads: int = 50,
     ) -> None:
-        self._folder = Folder(spark, path)
-        self._nothing = empty_table(spark, schema)
-        self._columns = [quoted(name) for name in self._nothing.columns]
+        self._spark, self._folder, self._schema = spark, Folder(spark, path), as_schema(schema)
         self._keys, self._order, self._keep = keys, order, keep
-        self._rewrite_share = rewrite_share
+        self._rewrite_share, self._max_loads = rewrite_share, max_loads
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not affect the DataFrame."""
-        current = self._current()
-        if not current:
-            return self._nothing
-        rows = self._folder.spark.read.schema(self._nothing.schema).parquet(*(part.path for part in current))
-        return rows if len(current) == 1 else self._winners(rows)
+        return self._read(self._current())
 
     def merge(self, load: DataFrame) -> None:
-        winners = self._winners(load.select(*self._columns))
-        if not self._current():
-            self.replace(winners)
+        """Insert the load's new keys, and replace the stored rows that it beats."""
+        self._write(self._winners(load), "load" if self._current() else "full")
+        full, *later = self._current()
+        if not later:
             return
-        self._write(winners, "changes")
-        full, *changes = (part.size_bytes() for part in self._current())
-        if sum(changes) >= self._rewrite_share * full:
+        if self._size_bytes(later) >= self._rewrite_share * self._size_bytes([full]):
             self.replace(self.read())
+        elif len(later) > self._max_loads:
+            self._write(self._read(later), "changes")
 
     def replace(self, rows: DataFrame) -> None:
         """Make the given rows, which have distinct keys, the whole table."""
-        self._write(rows.select(*self._columns), "full")
+        self._write(rows, "full")
 
     def superseded(self) -> list[str]:
         """The paths of versions that only earlier readers still need, for a retention policy to expire."""
-        versions = self._versions()
-        return [part.path for part in versions[: len(versions) - len(self._current())]]
+        return [(self._folder / name).path for name in sorted(set(self._versions()) - set(self._current()))]
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return one_per_key(rows, self._keys, self._order, self._keep)
+    def _versions(self) -> list[str]:
+        return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
+
+    def _current(self) -> list[str]:
+        """The versions that make up the table, starting with the last full one."""
+        current: list[str] = []
+        for name in self._versions():
+            still_needed = {"full": [], "changes": current[:1], "load": current}
+            current = [*still_needed[name.partition(".")[2]], name]
+        return current
 
-    def _versions(self) -> list[Folder]:
-        return [self._folder / name for name in self._folder.names() if _VERSION.fullmatch(name)]
+    def _size_bytes(self, versions: Sequence[str]) -> int:
+        return sum((self._folder / name).size_bytes() for name in versions)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return one_per_key(rows.select(*map(quoted, self._schema.names)), self._keys, self._order, self._keep)
 
-    def _current(self) -> list[Folder]:
-        """The last full version and the changes after it."""
-        versions = self._versions()
-        return versions[max((place for place, part in enumerate(versions) if part.path.endswith("full")), default=0) :]
+    def _read(self, versions: Sequence[str]) -> DataFrame:
+        if not versions:
+            return empty_table(self._spark, self._schema)
+        rows = self._spark.read.schema(self._schema).parquet(*((self._folder / name).path for name in versions))
+        return rows if len(versions) == 1 else self._winners(rows)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        numbers = [int(name[:10]) for name in self._folder.names() if _VERSION.fullmatch(name)]
-        (self._folder / f"{max(numbers, default=0) + 1:010d}.{kind}").write_once(rows.write.parquet)
+        last = max((int(name.partition(".")[0]) for name in self._versions()), default=0)
+        (self._folder / f"{last + 1:010d}.{kind}").write_once(rows.write.parquet)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landfall.functions.times import as_utc, utc_date
-from landfall.storage import child_path
+from landfall.storage import Folder, child_path
 
 PARTITION_COLUMN = "ingest_date"
 
@@ -40,7 +40,9 @@ def stamp_ingest(df: DataFrame, instant: datetime | Column) -> DataFrame:
 def land(df: DataFrame, path: str, output_format: str = "parquet", max_rows_per_file: int | None = None) -> int:
     """Append stamped rows without a shuffle, and return how many. No rows write nothing, not even a folder."""
     check_format(output_format)
-    return 0 if df.isEmpty() else _append(df, path, output_format, max_rows_per_file)
+    if not Folder(df.sparkSession, path).exists() and df.isEmpty():
+        return 0
+    return _append(df, path, output_format, max_rows_per_file)
 
 
 def land_days(df: DataFrame, path: str, output_format: str = "parquet") -> int:

@@ -16,16 +16,15 @@ from landfall.functions.text import quoted
 from landfall.lake.batches import BATCH_COLUMN
 from landfall.lake.landing import PARTITION_COLUMN, check_format
 from landfall.operators.schemas import union_slices
-from landfall.storage import Folder, empty_table
+from landfall.storage import Folder, as_schema, empty_table
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType | str, output_format: str = "parquet") -> DataFrame:
     """The declared columns of a dataset. Files that lack one read as null; a missing folder has no rows."""
     check_format(output_format)
-    nothing = empty_table(spark, schema)
     if not Folder(spark, path).exists():
-        return nothing
-    return spark.read.load(path, format=output_format, schema=schema).select(*map(quoted, nothing.columns))
+        return empty_table(spark, schema)
+    return spark.read.load(path, format=output_format, schema=schema).select(*map(quoted, as_schema(schema).names))
 
 
 def read_drifting(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.queries.period import RUN_TS, SINCE_YESTERDAY, start_of
-from landfall.sources.tables import read_table, read_tables
+from landfall.sources.tables import read_table
 from landfall.storage import scratch_path
 from landfall.streaming import landing, monitors
 from landfall.streaming.jobs import replay
@@ -24,15 +24,14 @@ def event_mode_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_mode_lead_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed histories of the leads that the change feed has touched since yesterday."""
-    events, activities = read_tables(spark, data_dir, "change_events", "activities")
     job = partial(
         landing.refresh_touched_leads,
-        activities=activities,
+        activities=read_table(spark, data_dir, "activities"),
         output=scratch_path(spark, "lake"),
         since=start_of(SINCE_YESTERDAY.start),
         run_ts=RUN_TS,
     )
-    return replay(job, events).select("id", "lead_id", "_type", "activity_at")
+    return replay(job, _bare_events(spark, data_dir)).select("id", "lead_id", "_type", "activity_at")
 
 
 def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +57,27 @@ def stream_drop_relanded(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change events per hour, type and action, and how late they were published."""
     job = partial(monitors.hourly_changes, output=scratch_path(spark, "hourly"))
-    return replay(job, read_table(spark, data_dir, "change_events"))
+    return replay(job, _bare_events(spark, data_dir))
 
 
 def stream_lead_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's bursts of changes, with pauses of more than 30 minutes between them."""
     job = partial(monitors.change_bursts, output=scratch_path(spark, "bursts"))
-    return replay(job, read_table(spark, data_dir, "change_events"))
+    return replay(job, _bare_events(spark, data_dir))
 
 
 def stream_throttle_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orgs and five-minute windows with rate limits or server errors."""
     job = partial(monitors.throttled_orgs, output=scratch_path(spark, "throttling"))
-    return replay(job, read_table(spark, data_dir, "api_responses"))
+    return replay(job, read_table(spark, data_dir, "api_responses").drop("body"))
 
 
 def stream_landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lead update with the landing that brought it to the lake, or as missed after two days without one."""
     job = partial(monitors.landing_freshness, output=scratch_path(spark, "freshness"))
-    return replay(job, *read_tables(spark, data_dir, "change_events", "landed_leads"))
+    return replay(job, _bare_events(spark, data_dir), read_table(spark, data_dir, "landed_leads"))
+
+
+def _bare_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change events without their wide columns, which a replay would otherwise copy for nothing."""
+    return read_table(spark, data_dir, "change_events").drop("payload", "changed_fields")

@@ -15,7 +15,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,16 +83,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return child_path(_scratch_root(spark), unique_name(label))
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema, given as such or as DDL, with every field nullable as it is in files."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A table of a few known rows. Going through Arrow spares its readers the start of Python workers."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    fields = as_schema(schema)
     named = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+    return small_table(spark, [], schema)
 
 
 def stage(df: DataFrame) -> DataFrame:

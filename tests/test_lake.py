@@ -89,12 +89,17 @@ def versions(spark, *pairs):
     return small_table(spark, pairs, "id long, version int")
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 100], ids=["rewriting", "keeping_changes"])
-def test_late_and_repeated_loads_do_not_matter(spark, tmp_path, rewrite_share):
+@pytest.mark.parametrize(
+    ("options", "n_superseded"),
+    [({"rewrite_share": 0}, 8), ({"rewrite_share": 99}, 0), ({"rewrite_share": 99, "max_loads": 2}, 3)],
+    ids=["rewriting", "keeping_loads", "folding_loads"],
+)
+def test_late_and_repeated_loads_do_not_matter(spark, tmp_path, options, n_superseded):
     assert keyed(spark, tmp_path).read().isEmpty()
     for load in ([(1, 5), (2, 1), (2, 2)], [(1, 3), (3, 1)], [], [(2, 9)], [(1, 3), (3, 1)]):
-        keyed(spark, tmp_path, rewrite_share=rewrite_share).merge(versions(spark, *load))
+        keyed(spark, tmp_path, **options).merge(versions(spark, *load))
     assert rows(keyed(spark, tmp_path).read()) == [(1, 5), (2, 9), (3, 1)]
+    assert len(keyed(spark, tmp_path).superseded()) == n_superseded
 
 
 def test_a_small_load_does_not_rewrite_a_large_table(spark, tmp_path):
