@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup_join
@@ -34,27 +34,10 @@ def follow_links(
         .groupBy(*group)
         .agg(F.collect_list(F.struct(*fields)).alias("links"))
     )
-    longest = "size(links)" if max_steps is None else f"least(size(links), {int(max_steps)})"
-    path = f"""aggregate(
-        sequence(1, {longest}),
-        named_struct('places', cast(array() AS array<int>), 'upcoming', int(array_position(nodes, ''))),
-        (walk, turn) -> IF(
-            walk.upcoming > 0 AND NOT array_contains(walk.places, walk.upcoming),
-            named_struct(
-                'places', concat(walk.places, array(walk.upcoming)),
-                'upcoming', int(array_position(nodes, element_at(links, walk.upcoming).successor))),
-            walk),
-        walk -> transform(walk.places, (place, step) -> named_struct(
-            'link', element_at(links, place),
-            'step', step,
-            'next_step', CASE
-                WHEN step + 1 < size(walk.places) THEN step + 1
-                WHEN array_contains(walk.places, walk.upcoming)
-                THEN int(array_position(walk.places, walk.upcoming)) - 1 END)))"""
     is_large = F.size("links") >= large_group
     walked, n_large = stage_measured(
         bundles.withColumn("nodes", F.col("links.node"))
-        .select(*group, is_large.alias("_is_large"), F.inline_outer(F.when(~is_large, F.expr(path))))
+        .select(*group, is_large.alias("_is_large"), F.inline_outer(F.when(~is_large, _path_within_row(max_steps))))
         .select(*group, "link.*", "step", "next_step", "_is_large"),
         F.count_if("_is_large"),
     )
@@ -65,6 +48,29 @@ def follow_links(
     return paths.unionByName(_follow_by_doubling(large, group, max_steps))
 
 
+def _path_within_row(max_steps: int | None) -> Column:
+    """The path through the array `links`, whose `nodes` are a second array, as `link`, `step` and `next_step`.
+
+    The walk keeps the `places` in the array that it has visited, and the `upcoming` one or 0 if there is none.
+    """
+    longest = "size(links)" if max_steps is None else f"least(size(links), {int(max_steps)})"
+    start = "named_struct('places', cast(array() AS array<int>), 'upcoming', int(array_position(nodes, '')))"
+    is_revisit = "array_contains(walk.places, walk.upcoming)"
+    onward = """named_struct(
+        'places', concat(walk.places, array(walk.upcoming)),
+        'upcoming', int(array_position(nodes, element_at(links, walk.upcoming).successor)))"""
+    next_step = f"""CASE WHEN step + 1 < size(walk.places) THEN step + 1
+        WHEN {is_revisit} THEN int(array_position(walk.places, walk.upcoming)) - 1 END"""
+    return F.expr(
+        f"""aggregate(
+            sequence(1, {longest}),
+            {start},
+            (walk, turn) -> IF(walk.upcoming > 0 AND NOT {is_revisit}, {onward}, walk),
+            walk -> transform(walk.places, (place, step) ->
+                named_struct('link', element_at(links, place), 'step', step, 'next_step', {next_step})))"""
+    )
+
+
 def _follow_by_doubling(links: DataFrame, group: Sequence[str], max_steps: int | None) -> DataFrame:
     """Before each pass the first `stride` steps are known, and `jump` names the node `stride` links ahead."""
     nodes = links.select(

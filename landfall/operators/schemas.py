@@ -120,10 +120,12 @@ def conform_schema(df: DataFrame, schema: str) -> DataFrame:
     """
     values, misfits = [], []
     for field in T.StructType.fromDDL(schema):
-        source = df.schema[field.name].dataType if field.name in df.columns else None
-        value = _convert(F.col(quoted(field.name)), source, source or field.dataType)
-        if source not in (None, field.dataType):
-            text = _convert(value, source, T.StringType())
+        if field.name not in df.columns:
+            value = F.lit(None).cast(field.dataType)
+        elif df.schema[field.name].dataType == field.dataType:
+            value = F.col(quoted(field.name))
+        else:
+            text = _convert(F.col(quoted(field.name)), df.schema[field.name].dataType, T.StringType())
             value = _from_text(text, field.dataType)
             misfits.append(F.when(text.isNotNull() & value.isNull(), field.name))
         values.append(value.alias(field.name))

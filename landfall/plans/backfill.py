@@ -13,7 +13,7 @@ from landfall.lake.batches import BatchLog
 from landfall.lake.reading import read_landed
 from landfall.plans.ingest import find_leads, land_errors, land_leads
 from landfall.plans.settings import IngestSettings
-from landfall.sources.scan import Api
+from landfall.sources.scan import Api, is_broken
 from landfall.storage import Folder, child_path, short_lived_stages
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ def backfill(
         if number not in postponed:
             batches.land_once(number, partial(write_batch, number))
             log.info("backfill batch %d of %d is in place", number + 1, n_batches)
-    return BackfillProgress(len(postponed), search_errors.select("org_id").distinct())
+    return BackfillProgress(len(postponed), search_errors.where(is_broken()).select("org_id").distinct())
 
 
 def _saved_plan(api: Api, orgs: DataFrame, settings: IngestSettings, n_batches: int) -> Folder:

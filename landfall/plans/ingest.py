@@ -4,6 +4,7 @@
 
 A failed key check or search stops that org, since its list of leads would be incomplete. A failed lead
 keeps the pages it got, loses its document and stops no other lead. A failed write stops the job.
+A truncated chain is listed among the errors too, since records may be missing, but it stops nothing.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LeadSearch:
-    """The `leads` to fetch (`org_id`, `lead_id`, `first_seen`, `n_hits`), and the `errors` that stopped orgs."""
+    """The `leads` to fetch (`org_id`, `lead_id`, `first_seen`, `n_hits`), and the `errors` of finding them."""
 
     leads: DataFrame
     errors: DataFrame
@@ -71,7 +72,7 @@ def ingest_endpoint(api: Api, orgs: DataFrame, endpoint: Endpoint, settings: Ing
     """Land everything that a list endpoint holds for each org, in the endpoint's own dataset."""
     authorised, refused = check_keys(api, orgs)
     scan = api.scan(endpoint, authorised.withColumn("request_key", F.lit("")), settings.page_size)
-    errors = refused.unionByName(broken_chains(scan, endpoint))
+    errors = refused.unionByName(incomplete_chains(scan, endpoint))
     written = {endpoint.dataset: land_records(scan, endpoint, settings), ERRORS_DATASET: land_errors(errors, settings)}
     log.info("ingest of %s wrote %s", endpoint.name, written)
     return Landing(scan.chains, errors, written)
@@ -104,9 +105,9 @@ def find_leads(api: Api, orgs: DataFrame, settings: IngestSettings) -> LeadSearc
     """Search the window. Leads are made distinct and limited here, before any of them costs a request."""
     authorised, refused = check_keys(api, orgs)
     scan = api.scan(SEARCH, search_days(authorised, settings.window), settings.page_size, settings.max_pages)
-    errors = stage(refused.unionByName(broken_chains(scan, SEARCH)))
+    errors = stage(refused.unionByName(incomplete_chains(scan, SEARCH)))
     leads = distinct_first_seen(project_ids(scan.records), ["org_id", "lead_id"], ["request_key", "page_no", "pos"])
-    leads = lookup_join(leads, errors.select("org_id"), "org_id", "left_anti")
+    leads = lookup_join(leads, errors.where(is_broken()).select("org_id"), "org_id", "left_anti")
     if settings.lead_limit > 0:
         leads = limit_keys(leads, settings.lead_limit, within=["org_id"])
     return LeadSearch(stage(leads), errors)
@@ -116,11 +117,11 @@ def land_leads(api: Api, leads: DataFrame, settings: IngestSettings) -> Landing:
     """Fetch and land the activities of the given leads and, if asked for, their documents."""
     history = api.scan(ACTIVITY, leads.select("org_id", F.col("lead_id").alias("request_key")), settings.page_size)
     written = {ACTIVITY.dataset: land_records(history, ACTIVITY, settings)}
-    errors = broken_chains(history, ACTIVITY)
+    errors = incomplete_chains(history, ACTIVITY)
     if settings.fetch_lead_details:
         documents = fetch_documents(api, history)
         written[LEAD.dataset] = land_records(documents, LEAD, settings)
-        errors = errors.unionByName(broken_chains(documents, LEAD))
+        errors = errors.unionByName(incomplete_chains(documents, LEAD))
     return Landing(history.chains, errors, written)
 
 
@@ -129,8 +130,9 @@ def fetch_documents(api: Api, history: Scan) -> Scan:
     return api.scan(LEAD, history.chains.where(~is_broken()).select(*CHAIN))
 
 
-def broken_chains(scan: Scan, endpoint: Endpoint) -> DataFrame:
-    return scan.chains.where(is_broken()).withColumn("endpoint", F.lit(endpoint.name))
+def incomplete_chains(scan: Scan, endpoint: Endpoint) -> DataFrame:
+    """The rows that a scan adds to the `errors` dataset."""
+    return scan.chains.where(F.col("ending") != "complete").withColumn("endpoint", F.lit(endpoint.name))
 
 
 def land_records(scan: Scan, endpoint: Endpoint, settings: IngestSettings) -> int:
@@ -154,10 +156,10 @@ def _report(orgs: DataFrame, search: LeadSearch, landing: Landing, settings: Ing
     """Each org's outcome and counts, from one aggregation over everything that is known about it."""
     facts = [
         orgs.select("org_id"),
-        search.errors.select("org_id", F.col("endpoint").alias("stopped_at")),
+        search.errors.where(is_broken()).select("org_id", F.col("endpoint").alias("stopped_at")),
         search.leads.select("org_id", "n_hits"),
         landing.chains.select("org_id", "n_records"),
-        landing.errors.select("org_id", F.col("request_key").alias("failed_lead")),
+        landing.errors.where(is_broken()).select("org_id", F.col("request_key").alias("failed_lead")),
     ]
     stopped_at, n_leads, n_failed = F.max("stopped_at"), F.count("n_hits"), F.count("failed_lead")
     outcome = F.when(stopped_at == ME.name, "auth_failed").when(stopped_at == SEARCH.name, "search_failed")

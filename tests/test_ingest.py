@@ -102,6 +102,15 @@ def test_a_retry_fetches_only_the_leads_that_failed(spark, orgs, settings, lake,
     assert landed(spark, lake) == [*LANDED, ("b1", "b"), ("b2", "b")]
 
 
+def test_a_search_cut_by_the_page_cap_is_reported_but_still_lands(spark, orgs, settings):
+    capped = attempt("search", "2025-08-24", "", hits("a", cursor="more"), number=0)
+    settings = replace(settings, start_date=NOON.date(), max_pages=1)
+    result = ingest_window(live_api(Playback([*LOG, capped])), orgs.where("org_id = 1"), settings)
+    assert rows(result.errors, "endpoint", "ending") == [("search", "truncated")]
+    assert rows(result.report) == [(1, "done", 1, 1, 4, 0, 0)]
+    assert result.rows_written == {"activities": 4, "errors": 1}
+
+
 def test_an_inverted_window_lands_nothing(recorded, orgs, settings, lake):
     result = ingest_window(recorded, orgs, replace(settings, end_date=date(2025, 8, 1)))
     assert rows(result.report, "outcome", "n_leads") == [("auth_failed", 0), ("done", 0), ("done", 0)]
