@@ -21,10 +21,11 @@ def external_table(
     """
     check_format(output_format)
     partitions = f"{PARTITION_COLUMN} date" + (f", {BATCH_COLUMN} bigint" if batched else "")
-    Folder(spark, path).make()
+    folder = Folder(spark, path)
+    folder.make()
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS IDENTIFIER({sql_string(name)}) ({columns})
-            USING {output_format} PARTITIONED BY ({partitions}) LOCATION {sql_string(path)}"""
+            USING {output_format} PARTITIONED BY ({partitions}) LOCATION {sql_string(folder.uri())}"""
     )
 
 

@@ -33,6 +33,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, child_path(self.path, name))
 
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        files, path = _locate(self.spark, self.path)
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = _locate(self.spark, self.path)
         return files.exists(path)

@@ -1,3 +1,4 @@
+import os
 from datetime import UTC, date, datetime, timedelta
 from math import ceil
 from pathlib import Path
@@ -72,7 +73,7 @@ def test_an_external_table_reads_only_discovered_partitions_and_declared_columns
     land(stamp_ingest(landed, NOON), str(tmp_path))
     land(stamp_ingest(landed, TOMORROW), str(tmp_path))
     for _ in range(2):
-        external_table(spark, name, str(tmp_path), "lead_id string, activity_at string")
+        external_table(spark, name, os.path.relpath(tmp_path), "lead_id string, activity_at string")
     assert spark.table(name).isEmpty()
     assert rows(discover_partitions(spark, name)) == rows(discover_partitions(spark, name))
 
