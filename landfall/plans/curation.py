@@ -28,7 +28,7 @@ class Conformed:
 
 
 def conform_activities(landed: DataFrame, output: str) -> Conformed:
-    """Cast landed activities to one strict schema under `accepted/`; the rest go to `quarantine/` with a reason."""
+    """Append the activities that fit one strict schema to `accepted/`, and the rest to `quarantine/` with a reason."""
     names = ["id", "lead_id", "_type", "activity_at", "date_created", "duration", "direction", "status", "user_id"]
     typed = with_parsed(with_fields(landed, "payload", names, flag="is_object"), "activity_time", activity_time())
     typed = typed.withColumn("duration_s", cast_if_matches("duration", r"\d{1,18}", "long"))
