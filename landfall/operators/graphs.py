@@ -28,6 +28,8 @@ def follow_links(
     Most groups are tiny and are walked within one row. Groups of `large_group` links or more are walked
     by joins instead, so no group is ever too large for a task.
     """
+    # Both ways of walking read the links, which may have been costly to work out.
+    links = stage(links)
     fields = [name for name in links.columns if name not in group]
     bundles = (
         first_rows(links, group, ["node"], large_group, "_place")
@@ -44,7 +46,7 @@ def follow_links(
     paths = walked.where(F.col("step").isNotNull()).drop("_is_large")
     if not n_large:
         return paths
-    large = stage(lookup_join(links, walked.where("_is_large"), group, "left_semi"))
+    large = lookup_join(links, walked.where("_is_large"), group, "left_semi")
     return paths.unionByName(_follow_by_doubling(large, group, max_steps))
 
 
