@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup_join
-from landfall.operators.ordering import EARLY_LIMIT, first_rows
 from landfall.storage import stage, stage_measured
 
 
 def follow_links(
-    links: DataFrame, group: Sequence[str], max_steps: int | None = None, large_group: int = EARLY_LIMIT
+    links: DataFrame, group: Sequence[str], max_steps: int | None = None, large_group: int = 1000
 ) -> DataFrame:
     """The rows on each group's path, which starts at `node` "" and goes from row to row by `successor`.
 
@@ -28,26 +27,21 @@ def follow_links(
     Most groups are tiny and are walked within one row. Groups of `large_group` links or more are walked
     by joins instead, so no group is ever too large for a task.
     """
-    # Both ways of walking read the links, which may have been costly to work out.
+    # The links are read several times, and may have been costly to work out.
     links = stage(links)
+    large_groups = links.groupBy(*group).count().where(F.col("count") >= large_group)
+    if large_groups.isEmpty():
+        return _follow_within_rows(links, group, max_steps)
+    small, large = (lookup_join(links, large_groups, group, how) for how in ("left_anti", "left_semi"))
+    return _follow_within_rows(small, group, max_steps).unionByName(_follow_by_doubling(large, group, max_steps))
+
+
+def _follow_within_rows(links: DataFrame, group: Sequence[str], max_steps: int | None) -> DataFrame:
+    """Only for groups that have been counted and found small, since each is gathered into one row."""
     fields = [name for name in links.columns if name not in group]
-    bundles = (
-        first_rows(links, group, ["node"], large_group, "_place")
-        .groupBy(*group)
-        .agg(F.collect_list(F.struct(*fields)).alias("links"))
-    )
-    is_large = F.size("links") >= large_group
-    walked, n_large = stage_measured(
-        bundles.withColumn("nodes", F.col("links.node"))
-        .select(*group, is_large.alias("_is_large"), F.inline_outer(F.when(~is_large, _path_within_row(max_steps))))
-        .select(*group, "link.*", "step", "next_step", "_is_large"),
-        F.count_if("_is_large"),
-    )
-    paths = walked.where(F.col("step").isNotNull()).drop("_is_large")
-    if not n_large:
-        return paths
-    large = lookup_join(links, walked.where("_is_large"), group, "left_semi")
-    return paths.unionByName(_follow_by_doubling(large, group, max_steps))
+    bundles = links.groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("links"))
+    steps = bundles.withColumn("nodes", F.col("links.node")).select(*group, F.inline(_path_within_row(max_steps)))
+    return stage(steps.select(*group, "link.*", "step", "next_step"))
 
 
 def _path_within_row(max_steps: int | None) -> Column:
