@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import ColumnOrName, bind, quoted, sql_string
+from landfall.functions.text import ColumnOrName, bind, quoted, sql_string, to_column
 
 _END_MARK = "__end_of_document__"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
@@ -34,6 +34,7 @@ def _container(depth: int) -> str:
     return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]+{inner})*+[\]}}]'
 
 
+# Deeper values do not match, and are then cut out by counting brackets.
 _CONTAINER = _container(depth=8)
 _VALUE = f"{_STRING}|{_SCALAR}|{_CONTAINER}"
 
@@ -62,39 +63,84 @@ def with_parsed(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(df: DataFrame, document: str, names: Sequence[str], flag: str | None = None) -> DataFrame:
     """Add the named fields of a JSON column as text, and optionally a `flag` column for `is_object`."""
-    columns = {name: as_written(f"it.{quoted(name)}", document, name) for name in names}
+    columns = {name: f"it.{quoted(name)}" for name in names}
     if flag:
         columns[flag] = "it IS NOT NULL"
-    return with_members(df, parse_object(document, dict.fromkeys(names, "string")), columns)
+    parsed = parse_object(document, dict.fromkeys(names, "string"))
+    return with_members(df, bind(parsed, as_written(columns, document, {name: name for name in names})))
 
 
-def with_members(df: DataFrame, value: Column, columns: Mapping[str, str]) -> DataFrame:
-    """`with_parsed` for several columns, each given as SQL in which `it` stands for one costly value."""
-    members = ", ".join(f"{sql_string(name)}, {sql}" for name, sql in columns.items())
-    return df.select("*", F.inline(F.array(bind(value, f"named_struct({members})")))) if columns else df
+def with_members(df: DataFrame, struct: Column) -> DataFrame:
+    """`with_parsed` for all members of a costly struct."""
+    return df.select("*", F.inline(F.array(struct)))
 
 
-def as_written(parsed: str, document: str, name: str) -> str:
-    """SQL that undoes the parser's respelling of a field that it read as `parsed`, such as `1.5` for `1.50`.
+def as_written(members: Mapping[str, str], document: str, fields: Mapping[str, str]) -> str:
+    """SQL for a struct of `members`, some of which are `fields` of the document as the parser made text of them.
 
-    Only text that looks like a nested value, a fraction or zero sends us back to the document. A value
-    nested too deeply for the pattern keeps the parser's equivalent spelling.
+    This undoes the parser's respelling of those, such as `1.5` for `1.50`. Only text that looks like a nested
+    value, a fraction or zero sends us back to the document.
     """
-    looks_nested = f"startswith({parsed}, '[') OR startswith({parsed}, '{{')"
+    values = dict(members)
+    for member, field in fields.items():
+        values[member] = f"ifnull({_compact(_unquoted_value('items', field))}, {members[member]})"
+    struct = f"named_struct({', '.join(f'{sql_string(name)}, {sql}' for name, sql in values.items())})"
+    if not fields:
+        return struct
+    in_doubt = f"exists(array({', '.join(members[member] for member in fields)}), text -> {may_be_respelled('text')})"
+    return f"transform(array(IF({in_doubt}, {_items(quoted(document))}, NULL)), items -> {struct})[0]"
+
+
+def may_be_respelled(parsed: str) -> str:
+    """SQL for whether the parser's text of a value could differ from what was written."""
     looks_numeric = f"""{parsed} < ':' AND NOT contains({parsed}, ':') AND {parsed} RLIKE '^0$|[."]'"""
-    pattern = sql_string(f"{_up_to_field(name)}({_SCALAR}|{_CONTAINER})")
-    written = _compact(f"get(regexp_extract_all({quoted(document)}, {pattern}), 0)")
-    return f"IF({looks_nested} OR {looks_numeric}, ifnull({written}, {parsed}), {parsed})"
+    return f"startswith({parsed}, '[') OR startswith({parsed}, '{{') OR {looks_numeric}"
 
 
 def array_field(document: str, name: str, length: str) -> Column:
-    """The raw elements of an array field of a valid object, given a column with the length that a parse found.
+    """The raw elements of an array field of a valid object, given a column with the length that a parse found."""
+    pattern = rf"(?:{_up_to_field(name)}\[|\G\s*+,)\s*+({_VALUE})"
+    array = f"transform(array({_items(quoted(document))}), items -> {_unquoted_value('items', name)})"
+    at_any_depth = f"transform({array}, elements -> {_items('elements')})[0]"
+    return bind(F.regexp_extract_all(document, F.lit(pattern)), f"IF(size(it) = {quoted(length)}, it, {at_any_depth})")
+
 
-    Should the pattern find fewer, as with very deep nesting, the parser's equivalent spelling is used.
+def split_namespace(document: str, namespace: str) -> Column:
+    """Take the field called `namespace`, and those that start with it and a dot, out of a valid object.
+
+    Gives a struct of the `rest` as an object and the `taken` fields as a map of raw values, null if there are none.
     """
-    pattern = rf"(?:{_up_to_field(name)}\[|\G\s*+,)\s*+({_VALUE})"
-    parsed = f"from_json({quoted(document)}, {sql_string(f'{quoted(name)} array<string>')}).{quoted(name)}"
-    return bind(F.regexp_extract_all(document, F.lit(pattern)), f"IF(size(it) = {quoted(length)}, it, {parsed})")
+    text, opening = quoted(document), f'"{namespace}'
+    fields = "transform(sequence(0, size(items) - 2, 2), i -> named_struct('key', items[i], 'raw', items[i + 1]))"
+    is_taken = f"""(f.key = {sql_string(opening + '"')} OR startswith(f.key, {sql_string(opening + ".")}))"""
+    rest = f"array_join(transform(filter(fields, f -> NOT {is_taken}), f -> f.key || ':' || f.raw), ',')"
+    taken = f"transform(filter(fields, f -> {is_taken}), f -> struct({_string_content('f.key')} AS name, f.raw))"
+    once_each = "filter(taken, (f, i) -> array_position(taken.name, f.name) = i + 1)"
+    as_map = f"transform(array({taken}), taken -> IF(size(taken) > 0, map_from_entries({once_each}), NULL))[0]"
+    split = f"""transform(
+        transform(array({_items(text)}), items -> {fields}),
+        fields -> named_struct('rest', '{{' || {rest} || '}}', 'taken', {as_map}))[0]"""
+    untouched = f"named_struct('rest', {text}, 'taken', cast(NULL AS map<string, string>))"
+    return F.expr(f"IF(contains({text}, {sql_string(opening)}), {split}, {untouched})")
+
+
+def suffix_fields(document: ColumnOrName, names: Sequence[str], suffix: str) -> Column:
+    """A valid object's text with a suffix on the given fields' names, so that other fields can take those."""
+    name = f'"(?:{"|".join(map(re.escape, names))})'
+    value = rf"\s*+:\s*+(?:{_VALUE})\s*+,\s*+"
+    up_to_name = rf'\G((?:\A\s*+\{{\s*+|{value})(?:(?!{name}"){_STRING}{value})*+{name})"'
+    mentions = " OR ".join(f"""contains(it, {sql_string(f'"{name}"')})""" for name in names)
+    return bind(document, f"""IF({mentions}, regexp_replace(it, {sql_string(up_to_name)}, '$1{suffix}"'), it)""")
+
+
+def append_fields(document: ColumnOrName, more: Column) -> Column:
+    """A valid object's text, followed by the fields of a compact, non-empty one. Of two equal keys, these count."""
+    tail = "substring_index(it.own, '}', -1)"
+    unclosed = f"string(substring(binary(it.own), 1, octet_length(it.own) - octet_length({tail}) - 1))"
+    return bind(
+        F.struct(to_column(document).alias("own"), more.alias("more")),
+        f"""concat({unclosed}, IF(contains(it.own, '"'), ',', ''), substring(it.more, 2), {tail})""",
+    )
 
 
 def count_field_types(df: DataFrame, document: str, keys: Sequence[str]) -> DataFrame:
@@ -184,6 +230,13 @@ def _compact(raw: str) -> str:
     return f"regexp_replace({raw}, {strings_or_spaces}, '$1')"
 
 
+def _unquoted_value(items: str, name: str) -> str:
+    """Among an object's `_items`, the last raw value of a field, unless that is a string or null."""
+    is_value = f"i % 2 = 1 AND {_string_content(f'{items}[i - 1]')} = {sql_string(name)}"
+    last = f"slice(filter({items}, (item, i) -> {is_value}), -1, 1)"
+    return f"""get(filter({last}, raw -> raw != 'null' AND NOT startswith(raw, '"')), 0)"""
+
+
 def _up_to_field(name: str) -> str:
     """A pattern for an object's text up to the value of one top-level field."""
     key = re.escape(f'"{name}"')

@@ -1,83 +1,128 @@
-"""Typing JSON records, and reconciling the types of batches that drifted apart."""
+"""Typing JSON records, and reconciling the types of batches that drifted apart.
+
+No value is lost on the way. Mixed types become text, in which whatever reads as a JSON number, boolean, array or
+object was one. A record for which that would mislead, or that does not fit its columns, also keeps its own text.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import re
+import zlib
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
-from itertools import chain, count
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.json import as_written, with_members
-from landfall.functions.text import cast_if_matches, quoted
+from landfall.functions.json import as_written, json_type, raw_fields, with_members
+from landfall.functions.text import bind, cast_if_matches, quoted, sql_string
 from landfall.functions.times import parse_time
 
 # Column metadata that names the JSON field behind a column, which may have been renamed.
 JSON_FIELD = "json_field"
+# The column with a record's text, where its other columns would not give all of its values back.
+RAW_RECORD = "raw_record"
+# What a field's name gets when a column that is not from the record has it.
+FIELD_SUFFIX = "__field"
 
+_GENERATED_NAME = re.compile(rf"({FIELD_SUFFIX}|__[0-9a-f]{{6}})\Z")
 # Frees Spark's usual name for malformed text, in case a record has a field called that.
-_CORRUPT_OPTION = {"columnNameOfCorruptRecord": "__not_a_field__"}
+_MISFIT = "__not_a_field__"
+_READER_OPTIONS = {"columnNameOfCorruptRecord": _MISFIT}
+# Inference takes "" for null and drops {}, so both are filled before it sees them.
+_TEXT_FILLING, _OBJECT_FILLING = "__empty_text__", "__empty_object__"
+_DIGITS = r"-?\d+(?:\.\d+)?"
+_NUMBER = rf"{_DIGITS}(?:[eE][-+]?\d+)?"
+# A string that reads as another JSON value, or a number that a double may not hold.
+_MISLEADING_VALUE = rf'[:\[,]\s*+(?:"(?:[\[{{]|(?:true|false|{_NUMBER})")|-?[\d.]{{16}}|-?[\d.]++[eE][-+]?\d{{3}})'
+
+
+def column_name(field: str, taken: Collection[str] = ()) -> str:
+    """The column for a JSON field, which is the same whatever other fields a batch has.
 
-# Plain digits, or the form in which Spark prints very large and very small doubles.
-_NUMBER = r"-?\d+(?:\.\d+)?|-?\d\.\d+E-?\d+"
+    Spark ignores case in names, so a name with capitals gets a checksum of its spelling, as in `Region__08cef4`.
+    """
+    if field in taken:
+        return field + FIELD_SUFFIX
+    if field and field == field.lower() and not _GENERATED_NAME.search(field):
+        return field
+    return f"{field}__{zlib.crc32(field.encode(errors='replace')) >> 8:06x}"
 
 
 def infer_schema(df: DataFrame, document: str) -> T.StructType:
-    """The schema that Spark's JSON reader infers from all objects in a text column, in one parallel pass.
+    """A schema for all objects in a text column, from one parallel pass of Spark's JSON reader.
 
     PySpark's reader only takes files, so this calls the Scala overload that takes a dataset of strings.
     It does so in a case-sensitive session, since any other would merge keys that differ only in case.
     """
+    filled = F.replace(quoted(document), F.lit('""'), F.lit(f'"{_TEXT_FILLING}"'))
+    # Without quotes, this filling does no harm where the braces are within a string.
+    filled = F.regexp_replace(filled, r"\{\s*+(?=\})", f"$0{_OBJECT_FILLING}:0")
     sql, home = df.sparkSession._jvm.org.apache.spark.sql, df.sparkSession._jsparkSession
     strings, session = sql.Encoders.STRING(), home.newSession()
     session.conf().set("spark.sql.caseSensitive", "true")
-    texts = session.createDataset(getattr(df.select(document)._jdf, "as")(strings).rdd(), strings)
+    texts = session.createDataset(getattr(df.select(filled)._jdf, "as")(strings).rdd(), strings)
     sql.SparkSession.setActiveSession(session)
     try:
-        inferred = session.read().options(_CORRUPT_OPTION).json(texts).schema()
+        inferred = session.read().options(_READER_OPTIONS | {"allowUnquotedFieldNames": "true"}).json(texts).schema()
     finally:
         sql.SparkSession.setActiveSession(home)
     # Widening merges the two fields that a key given twice leaves behind.
-    return widest_type([T.StructType.fromJson(json.loads(inferred.json()))])
+    return _without_fillings(widest_type([T.StructType.fromJson(json.loads(inferred.json()))]))
 
 
 def infer_records(
-    df: DataFrame, document: str, declared: Mapping[str, str] | None = None, schema: T.StructType | None = None
+    df: DataFrame,
+    document: str,
+    declared: Mapping[str, str] | None = None,
+    schema: T.StructType | None = None,
+    reserved: Collection[str] = (),
 ) -> DataFrame:
     """Add a typed column, nested where the data is, for every field of a column of valid JSON objects.
 
     The schema is inferred from all rows unless given. `declared` fields always get a column of the stated
-    type, so that readers can rely on them in every batch. A field whose name is already taken, if only in
-    another case, gets a numbered one such as `region_2`.
+    type, so that readers can rely on them in every batch. Columns are named by `column_name`, avoiding the
+    table's own and the `reserved` ones. The last is `raw_record`.
     """
     declared = {name: T.DataType.fromDDL(kind) for name, kind in (declared or {}).items()}
     found = infer_schema(df, document) if schema is None else schema
-    source = T.StructType(
-        [T.StructField(name, kind) for name, kind in declared.items()]
-        + [field for field in found if field.name not in declared]
-    )
-    target = _with_distinct_names(source, taken=df.columns)
+    kinds = declared | {field.name: field.dataType for field in found if field.name not in declared}
+    source = T.StructType([T.StructField(name, kind) for name, kind in kinds.items()]).add(_MISFIT, "string")
     # Names come from the data, so they are kept out of SQL text and put on at the end.
-    slots = T.StructType([T.StructField(f"_field{place}", field.dataType) for place, field in enumerate(target)])
-    texts = {name for name, kind in declared.items() if kind == T.StringType()}
-    values = {
-        slot: as_written(f"it.{slot}", document, field) if field in texts else f"it.{slot}"
-        for slot, field in zip(slots.names, source.names)
-    }
-    typed = with_members(df, F.from_json(document, source, _CORRUPT_OPTION).cast(slots), values)
-    naming = zip(slots.names, target.names, source.names)
-    return typed.select(df["*"], *(F.col(slot).alias(name, metadata={JSON_FIELD: key}) for slot, name, key in naming))
-
-
-def array_length(df: DataFrame, name: str) -> Column:
+    fields = {f"_field{place}": name for place, name in enumerate(kinds)}
+    slots = T.StructType([T.StructField(slot, _with_column_names(kinds[name])) for slot, name in fields.items()])
+    parsed = F.from_json(quoted(document), source, _READER_OPTIONS).cast(slots.add(_MISFIT, "string"))
+
+    text = quoted(document)
+    members = {slot: f"it.{slot}" for slot in fields}
+    members[_MISFIT] = f"IF(it.{_MISFIT} IS NOT NULL OR {text} RLIKE {sql_string(_MISLEADING_VALUE)}, {text}, NULL)"
+    texts = {slot: name for slot, name in fields.items() if declared.get(name) == T.StringType()}
+    taken = {RAW_RECORD, *reserved, *map(str.lower, df.columns)}
+    return with_members(df, bind(parsed, as_written(members, document, texts))).select(
+        df["*"],
+        *(F.col(slot).alias(column_name(name, taken), metadata={JSON_FIELD: name}) for slot, name in fields.items()),
+        F.col(_MISFIT).alias(RAW_RECORD),
+    )
+
+
+def find_column(df: DataFrame, field: str) -> T.StructField | None:
+    """The column of exactly that name, or else the one that was made for the JSON field of that name."""
+    by_field = {column.metadata.get(JSON_FIELD): column for column in df.schema}
+    return df.schema[field] if field in df.columns else by_field.get(field)
+
+
+def array_length(df: DataFrame, field: str) -> Column:
     """The length of an inferred field where it is an array, also if mixed types made its column text."""
-    kind = df.schema[name].dataType if name in df.columns else None
-    if isinstance(kind, T.ArrayType):
-        return F.array_size(quoted(name))
-    return F.json_array_length(quoted(name)) if kind == T.StringType() else F.lit(None).cast("int")
+    column = find_column(df, field)
+    if column and isinstance(column.dataType, T.ArrayType):
+        return F.array_size(quoted(column.name))
+    if column and column.dataType == T.StringType():
+        return F.when(~_was_string(df, field), F.json_array_length(quoted(column.name)))
+    return F.lit(None).cast("int")
 
 
 def widest_type(kinds: Sequence[T.DataType]) -> T.DataType:
@@ -104,11 +149,18 @@ def union_slices(*slices: DataFrame) -> DataFrame:
     """Concatenate tables with different columns and clashing types, keeping every row and column."""
     merged = widest_type([part.schema for part in slices])
     target = _with_distinct_names(merged)
+    metadata = {field.name: field.metadata for part in slices for field in part.schema if field.metadata}
 
     def widened(part: DataFrame) -> DataFrame:
         own = {field.name: field.dataType for field in part.schema}
-        values = [_convert(F.col(quoted(field.name)), own.get(field.name), field.dataType) for field in merged]
-        return part.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, target)))
+        return part.select(
+            *(
+                _convert(F.col(quoted(field.name)), own.get(field.name), field.dataType)
+                .cast(renamed.dataType)
+                .alias(renamed.name, metadata=metadata.get(field.name, {}))
+                for field, renamed in zip(merged, target)
+            )
+        )
 
     return reduce(DataFrame.union, map(widened, slices))
 
@@ -116,27 +168,37 @@ def union_slices(*slices: DataFrame) -> DataFrame:
 def conform_schema(df: DataFrame, schema: str) -> DataFrame:
     """Cast drifting columns to a strict schema. One that is missing is null, and so is a value that does not fit.
 
-    The array `misfits` names each row's columns whose value did not fit, so that the row can be set aside.
+    A string counts as a number only if it is plain digits, with an optional minus and fraction. The array `misfits`
+    names each row's columns whose value did not fit, so that the row can be set aside.
     """
     values, misfits = [], []
     for field in T.StructType.fromDDL(schema):
-        if field.name not in df.columns:
+        column = find_column(df, field.name)
+        if column is None:
             value = F.lit(None).cast(field.dataType)
-        elif df.schema[field.name].dataType == field.dataType:
-            value = F.col(quoted(field.name))
+        elif column.dataType == field.dataType:
+            value = F.col(quoted(column.name))
         else:
-            text = _convert(F.col(quoted(field.name)), df.schema[field.name].dataType, T.StringType())
-            value = _from_text(text, field.dataType)
+            text = _convert(F.col(quoted(column.name)), column.dataType, T.StringType())
+            value = _from_text(text, field.dataType, _was_string(df, field.name))
             misfits.append(F.when(text.isNotNull() & value.isNull(), field.name))
         values.append(value.alias(field.name))
     return df.select(*values, F.array_compact(F.array(*misfits)).cast("array<string>").alias("misfits"))
 
 
-def _from_text(text: Column, kind: T.DataType) -> Column:
+def _was_string(df: DataFrame, field: str) -> Column:
+    """Whether a text that reads as another JSON value was a string all the same."""
+    if RAW_RECORD not in df.columns:
+        return F.lit(False)
+    return F.col(RAW_RECORD).isNotNull() & json_type(raw_fields(RAW_RECORD)[field]).eqNullSafe("string")
+
+
+def _from_text(text: Column, kind: T.DataType, was_string: Column) -> Column:
     if isinstance(kind, T.StructType | T.ArrayType | T.MapType):
         return F.try_variant_get(F.try_parse_json(text), "$", kind.simpleString())
     if isinstance(kind, T.NumericType):
-        return cast_if_matches(text, _NUMBER, kind.simpleString())
+        plain, any_number = (cast_if_matches(text, form, kind.simpleString()) for form in (_DIGITS, _NUMBER))
+        return F.coalesce(plain, F.when(any_number.isNotNull() & ~was_string, any_number))
     if isinstance(kind, T.BooleanType):
         return cast_if_matches(text, "true|false", "boolean")
     return parse_time(text) if isinstance(kind, T.TimestampType) else text.try_cast(kind)
@@ -161,20 +223,37 @@ def _convert(value: Column, source: T.DataType | None, target: T.DataType) -> Co
     return value.cast(target)
 
 
-def _with_distinct_names(kind: T.DataType, taken: Iterable[str] = (), nested: bool = True) -> T.DataType:
-    """The same type with names that stay distinct when case is ignored, as Spark's writers require."""
+def _without_fillings(kind: T.DataType, is_record: bool = True) -> T.DataType:
+    """An inferred type under its true names. An object that is always empty, which Parquet cannot hold, is text."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_without_fillings(kind.elementType, False))
+    if not isinstance(kind, T.StructType):
+        return kind
+    restored = T.StructType()
+    for field in (field for field in kind if field.name != _OBJECT_FILLING):
+        name = field.name.replace(_TEXT_FILLING, "").replace(f"{_OBJECT_FILLING}:0", "")
+        restored.add(name, _without_fillings(field.dataType, False))
+    return restored if restored.names or is_record else T.StringType()
+
+
+def _with_column_names(kind: T.DataType) -> T.DataType:
+    """The same type with every nested member named by `column_name`."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_column_names(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    return T.StructType([T.StructField(column_name(field.name), _with_column_names(field.dataType)) for field in kind])
+
+
+def _with_distinct_names(kind: T.DataType, nested: bool = True) -> T.DataType:
+    """The same type with names that stay distinct when case is ignored, for tables that were typed elsewhere."""
     if isinstance(kind, T.ArrayType):
         return T.ArrayType(_with_distinct_names(kind.elementType))
     if not isinstance(kind, T.StructType):
         return kind
-    used = {name.lower() for name in taken}
-    original = {name.lower() for name in kind.names}
+    spellings = Counter(name.lower() for name in kind.names)
     renamed = T.StructType()
     for field in kind:
-        name = field.name
-        if name.lower() in used:
-            numbered = (f"{field.name}_{number}" for number in count(2))
-            name = next(other for other in numbered if other.lower() not in used | original)
-        used.add(name.lower())
+        name = column_name(field.name) if spellings[field.name.lower()] > 1 else field.name
         renamed.add(name, _with_distinct_names(field.dataType) if nested else field.dataType)
     return renamed

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.json import count_field_types
-from landfall.functions.text import is_filled
 from landfall.operators.joins import lookup_join
 from landfall.operators.schemas import JSON_FIELD, infer_records
 from landfall.storage import small_table, stage
@@ -22,33 +21,28 @@ def by_dataset(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_typed_table(records: DataFrame, path: str) -> DataFrame:
-    """Write each org's JSON `record`s as one typed table, and describe the column that each field became."""
+    """Write each org's JSON `record`s as one typed table, and describe the column that each field became.
+
+    A field that holds nothing but empty objects has no type to describe, and gets no row.
+    """
     spark = records.sparkSession
-    records = stage(records.select("org_id", "record"))
-    n_rows = F.col("n_rows")
-    # One row per field comes back, which is no more than the schema itself holds.
+    records = stage(records.select("org_id", F.col("record").alias("__record__")))
+    infer_records(records, "__record__").drop("__record__").write.parquet(path)
+    written = [column for column in spark.read.parquet(path).schema if JSON_FIELD in column.metadata]
+    kinds = [(column.metadata[JSON_FIELD], column.dataType.typeName().replace("long", "bigint")) for column in written]
+
+    n_rows, json_type = F.col("n_rows"), F.nullif("json_type", F.lit("null"))
     usage = (
-        count_field_types(records, "record", [])
-        .where(is_filled("field_name"))
-        .groupBy(F.col("field_name").alias("name"))
+        count_field_types(records, "__record__", [])
+        .groupBy("field_name")
         .agg(
             F.sum(n_rows).alias("n_present"),
-            F.sum(F.when(F.col("json_type") != "null", n_rows).otherwise(0)).alias("n_filled"),
-            F.bool_or("is_empty").alias("has_empty_text"),
+            F.sum(F.when(json_type.isNotNull(), n_rows).otherwise(0)).alias("n_filled"),
+            F.bool_and(json_type == "object").alias("only_objects"),
         )
-        .collect()
-    )
-    # Inference takes "" for null, and would lose it in a field that otherwise holds numbers.
-    text_fields = dict.fromkeys(sorted(row.name for row in usage if row.has_empty_text), "string")
-    infer_records(records, "record", text_fields).drop("record").write.parquet(path)
-
-    written = [column for column in spark.read.parquet(path).schema if JSON_FIELD in column.metadata]
-    kinds = {column.metadata[JSON_FIELD]: column.dataType.typeName().replace("long", "bigint") for column in written}
-    return small_table(
-        spark,
-        [(row.name, kinds[row.name], row.n_present, row.n_filled) for row in usage if row.name in kinds],
-        "field_name string, column_kind string, n_present bigint, n_filled bigint",
     )
+    described = small_table(spark, kinds, "field_name string, column_kind string").join(usage, "field_name")
+    return described.where("only_objects IS NOT TRUE OR column_kind = 'struct'").drop("only_objects")
 
 
 def schema_drift(landed: DataFrame) -> DataFrame:

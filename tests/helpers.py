@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from landfall.sources.tables import SCHEMAS
 from landfall.storage import small_table
+from tests.odd_tables import write_tables
 
 NOON = datetime(2025, 8, 24, 12, tzinfo=UTC)
 
@@ -37,6 +38,12 @@ def table(spark: SparkSession, name: str, values: list[tuple]) -> DataFrame:
     return small_table(spark, values, SCHEMAS[name])
 
 
+def data_folder(folder: Path, **tables: list[tuple]) -> str:
+    """A data folder with the given rows in each named table."""
+    write_tables(folder, tables)
+    return str(folder)
+
+
 def hits(*lead_ids: str, cursor: str | None = None) -> dict:
     return {"data": [{"id": lead_id, "__object_type": "lead"} for lead_id in lead_ids], "cursor": cursor}
 

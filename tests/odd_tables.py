@@ -59,6 +59,7 @@ class _OddRows(random.Random):
             "change_events": self.with_copies([self.event(number) for number in range(700)]),
             "field_specs": _SPECS,
             "events": self.with_copies([self.log_entry() for _ in range(600)]),
+            "retry_responses": self.with_copies([row for org in ORGS[1:] for row in self.responses(org)]),
         }
 
     def one_of(self, *values):

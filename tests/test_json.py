@@ -113,6 +113,14 @@ def test_nesting_has_no_limit(spark):
     assert rows(with_fields(table, "document", ["deep"]), "deep") == [(deep,)]
 
 
+def test_numbers_keep_their_spelling_at_any_depth(spark):
+    deep = "[" * 9 + "1.50" + "]" * 9
+    document = f'{{"deep":{deep},"after":2.50,"data":[{{"n":1.50}},{deep}]}}'
+    table = small_table(spark, [(document, 2)], "document string, length int")
+    assert rows(with_fields(table, "document", ["deep", "after"]), "deep", "after") == [(deep, "2.50")]
+    assert rows(table, array_field("document", "data", "length")) == [(['{"n":1.50}', deep],)]
+
+
 def test_a_repeated_key_is_one_field(spark):
     document = '{"a":1,"b":2,"a":3}'
     assert dict(evaluate(spark, [document], raw_fields("value"))[0]) == {"a": "3", "b": "2"}

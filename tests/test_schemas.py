@@ -1,14 +1,28 @@
 import json
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from landfall.operators.schemas import JSON_FIELD, array_length, conform_schema, infer_records, union_slices
-from landfall.storage import small_table
+from landfall.operators.schemas import (
+    JSON_FIELD,
+    RAW_RECORD,
+    array_length,
+    column_name,
+    conform_schema,
+    infer_records,
+    union_slices,
+)
+from landfall.storage import small_table, stage
 from tests.helpers import NOON, rows
 
 
 def typed(spark, *records, **options):
+    return typed_with_raw(spark, *records, **options).drop(RAW_RECORD)
+
+
+def typed_with_raw(spark, *records, **options):
     texts = [(place, text if isinstance(text, str) else json.dumps(text)) for place, text in enumerate(records)]
     return infer_records(small_table(spark, texts, "place int, text string"), "text", **options).drop("text")
 
@@ -38,12 +52,57 @@ def test_fields_that_differ_only_in_case_or_clash_with_a_column_are_all_kept(spa
     written = spark.read.parquet(str(tmp_path / "typed"))
     assert {field.name: field.metadata.get(JSON_FIELD) for field in written.schema} == {
         "place": None,
-        "C": "C",
-        "c_2": "c",
-        "place_3": "place",
+        "C__3dd7ff": "C",
+        "c": "c",
+        "place__field": "place",
         "place_2": "place_2",
     }
-    assert rows(written, "place", "c_2.Region", "c_2.region_2") == [(0, "n", None), (1, None, "s"), (2, None, None)]
+    assert rows(written, "place", "c.Region__08cef4", "c.region") == [(0, "n", None), (1, None, "s"), (2, None, None)]
+
+
+def test_a_column_has_the_same_name_whatever_else_is_in_its_batch(spark):
+    alone, together = typed(spark, {"Tag": 1}), typed(spark, {"Tag": 1, "tag": 2, "TAG": 3, column_name("Tag"): 4})
+    assert set(alone.columns) < set(together.columns) and len({name.lower() for name in together.columns}) == 5
+
+
+def test_empty_strings_and_objects_widen_their_columns_instead_of_vanishing(spark):
+    table = typed(spark, {"n": "", "a": [1, "", 3], "f": ["", {"id": "f2"}], "e": [{}], "o": {"a": {}}}, {"n": 5})
+    assert rows(table, "n", "a", "f", "e", "o") == [
+        ("", ["1", "", "3"], ["", '{"id":"f2"}'], ["{}"], {"a": "{}"}),
+        ("5", None, None, None, None),
+    ]
+
+
+KEYS = st.sampled_from(["a", "A", "b", "", "x.y", "{}", 'q"', "place"])
+SCALARS = st.sampled_from(["", "x", "42", "1.0E7", "true", "[1]", "{", "NaN", 0, 7, 2.5, 2**53 + 1, 10**40, True, None])
+VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner), max_leaves=4)
+
+
+def holds(stored, value, taken=()):
+    """Whether a stored value gives back a JSON value, if text that reads as other JSON is taken as that."""
+    if isinstance(stored, str):
+        try:
+            return json.loads(stored, parse_constant=int) == value
+        except ValueError:
+            return stored == value
+    if isinstance(value, dict):
+        return stored is not None and all(holds(stored[column_name(key, taken)], item) for key, item in value.items())
+    if isinstance(value, list):
+        return stored is not None and len(stored) == len(value) and all(map(holds, stored, value))
+    return stored == value
+
+
+@settings(max_examples=25, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.dictionaries(KEYS, VALUES, min_size=2), min_size=2, max_size=4))
+def test_every_value_can_be_read_back_from_the_files(spark, records):
+    stored = stage(typed_with_raw(spark, *records)).toArrow().sort_by("place").to_pylist()
+    for row, record in zip(stored, records, strict=True):
+        assert json.loads(row[RAW_RECORD]) == record if row[RAW_RECORD] else holds(row, record, ["place"])
+
+
+def test_only_records_that_need_it_keep_their_text(spark):
+    table = typed_with_raw(spark, {"n": 1, "t": "plain"}, {"n": "x"}, {"t": "42"}, declared={"n": "bigint"})
+    assert rows(table, "place", RAW_RECORD) == [(0, None), (1, '{"n": "x"}'), (2, '{"t": "42"}')]
 
 
 def test_field_names_are_taken_literally(spark):
@@ -68,8 +127,8 @@ def test_slices_with_clashing_types_lose_no_value(spark):
     first = typed(spark, {"n": 1, "t": {"x": 1}, "s": {"a": 1, "k": [{"v": 1}]}, "big": 1, "Tag": "upper"})
     second = typed(spark, {"n": 1.5, "t": "text", "s": {"A": True, "k": [{"v": "v"}]}, "big": 10**20, "tag": "lower"})
     assert [json.loads(text) for text in union_slices(first, second).orderBy("n").toJSON().collect()] == [
-        {"place": 0, "n": 1.0, "t": '{"x":1}', "s": {"a": 1, "k": [{"v": "1"}]}, "big": 1, "Tag": "upper"},
-        {"place": 0, "n": 1.5, "t": "text", "s": {"A_2": True, "k": [{"v": "v"}]}, "big": 10**20, "tag_2": "lower"},
+        {"place": 0, "n": 1.0, "t": '{"x":1}', "s": {"a": 1, "k": [{"v": "1"}]}, "big": 1, "Tag__3bc4f1": "upper"},
+        {"place": 0, "n": 1.5, "t": "text", "s": {"A__d3d99e": True, "k": [{"v": "v"}]}, "big": 10**20, "tag": "lower"},
     ]
 
 
@@ -89,6 +148,6 @@ def test_conforming_names_the_values_that_do_not_fit(spark):
 
 
 def test_array_length_whatever_type_was_inferred(spark):
-    for records, expected in [([[1, 2], None], [2, None]), ([[1, 2], "x"], [2, None]), ([1, 2], [None, None])]:
-        table = typed(spark, *({"items": items} for items in records))
+    for records, expected in [([[1, 2], None], [2, None]), ([[1, 2], "[3]"], [2, None]), ([1, 2], [None, None])]:
+        table = typed_with_raw(spark, *({"items": items} for items in records))
         assert rows(table, "place", array_length(table, "items")) == list(enumerate(expected))
