@@ -4,36 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from landfall.lake.landing import PARTITION_COLUMN
 from landfall.storage import Folder
 
-BATCH_COLUMN = "ingest_batch"
+_LOGS = "_batches"
+_COMMITTED = ".committed"
 
 
 class BatchLog:
-    """Lands batches under `<base>/<dataset>/ingest_date=YYYY-MM-DD/ingest_batch=N/`.
+    """Lands one writer's batches, in order, beside all other files in `<base>/<dataset>/<partition>/`.
 
-    A batch, with all its datasets, is written out of readers' sight and committed by one rename. Each of its
-    partitions then moves into place whole. After a stop, an uncommitted batch is written afresh and a
-    committed one only finishes moving. One job at a time may write to a base folder.
+    A batch, with all its datasets, is written out of sight. Its files then move into place under names that say
+    whose they are, and one marker file commits them. The library's readers skip files until that marker exists.
+    After a stop, a half-written batch is written afresh and a whole one only finishes moving. Any number of
+    writers may share a base folder, each with its own name and one job at a time.
     """
 
-    def __init__(self, spark: SparkSession, base: str) -> None:
-        self._base = Folder(spark, base)
+    def __init__(self, spark: SparkSession, base: str, writer: str) -> None:
+        self._base, self._writer = Folder(spark, base), writer
+        self._log = self._base / _LOGS / writer
 
-    def is_committed(self, number: int) -> bool:
-        return self._entry(number).exists()
+    def next_number(self) -> int:
+        """The number after that of the last committed batch, or 0."""
+        committed = [name for name in self._log.names() if name.endswith(_COMMITTED)]
+        return int(committed[-1].removesuffix(_COMMITTED)) + 1 if committed else 0
 
     def land_once(self, number: int, write: Callable[[str], object]) -> None:
         """Have `write` land the batch under the base folder it is given, unless that has been done before."""
-        batch = self._entry(number)
-        batch.write_once(write)
-        for dataset in batch.names():
-            for day in (batch / dataset).names():
-                if day.startswith(f"{PARTITION_COLUMN}="):
-                    (batch / dataset / day).publish_as(self._base / dataset / day / f"{BATCH_COLUMN}={number}")
-
-    def _entry(self, number: int) -> Folder:
-        return self._base / "_batches" / str(number)
+        name = _in_order(number)
+        if (self._log / (name + _COMMITTED)).exists():
+            return
+        draft = (self._log / name).write_once(write)
+        for dataset in draft.names():
+            for partition in (f"{dataset}/{folder}" for folder in (draft / dataset).names() if "=" in folder):
+                for file in (draft / partition).names():
+                    published = f"{self._prefix()}{name}-{file.removeprefix('part-')}"
+                    (draft / partition / file).move_to(self._base / partition / published)
+        self._log.mark(name + _COMMITTED)
+
+    def finish_interrupted(self) -> None:
+        """Commit the next batch if it was written whole before a stop, for a job that would not write it alike."""
+        number = self.next_number()
+        if (self._log / _in_order(number)).finished_draft():
+            self.land_once(number, write=lambda _: None)
+
+    def holds_back(self) -> Column:
+        """Whether a file that is being read belongs to a batch that this writer has not committed by now."""
+        name = F.col("_metadata.file_name")
+        return name.startswith(self._prefix()) & (name >= self._prefix() + _in_order(self.next_number()))
+
+    def _prefix(self) -> str:
+        return f"part-{self._writer}."
+
+
+def committed_files(spark: SparkSession, dataset_path: str) -> Column:
+    """The filter that a reader applies to a dataset's files. Take it before they are listed."""
+    base = dataset_path.rstrip("/").rpartition("/")[0] or "."
+    is_committed = F.lit(True)
+    for writer in (Folder(spark, base) / _LOGS).names():
+        is_committed &= ~BatchLog(spark, base, writer).holds_back()
+    return is_committed
+
+
+def _in_order(number: int) -> str:
+    return f"{number:012d}"

@@ -6,26 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import sql_string
-from landfall.lake.batches import BATCH_COLUMN
 from landfall.lake.landing import PARTITION_COLUMN, check_format
 from landfall.storage import Folder
 
 
-def external_table(
-    spark: SparkSession, name: str, path: str, columns: str, output_format: str = "parquet", batched: bool = False
-) -> None:
+def external_table(spark: SparkSession, name: str, path: str, columns: str, output_format: str = "parquet") -> None:
     """Declare a table with some of a dataset's columns, unless it exists. The others stay in the files.
 
-    `columns` is DDL such as `"lead_id string, _type string"`. Set `batched` for a dataset that a `BatchLog`
-    wrote. The table has no rows until its partitions are discovered, and dropping it keeps the files.
+    `columns` is DDL such as `"lead_id string, _type string"`. The table has no rows until its partitions are
+    discovered, and dropping it keeps the files. It shows a batch's files as they are moved into place.
     """
     check_format(output_format)
-    partitions = f"{PARTITION_COLUMN} date" + (f", {BATCH_COLUMN} bigint" if batched else "")
     folder = Folder(spark, path)
     folder.make()
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS IDENTIFIER({sql_string(name)}) ({columns})
-            USING {output_format} PARTITIONED BY ({partitions}) LOCATION {sql_string(folder.uri())}"""
+            USING {output_format} PARTITIONED BY ({PARTITION_COLUMN} date) LOCATION {sql_string(folder.uri())}"""
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.text import quoted
 from landfall.operators.versions import Keep, one_per_key
-from landfall.storage import Folder, as_schema, empty_table
+from landfall.storage import DONE, Folder, as_schema, empty_table
 
 # A version holds the full table, all changes since the last full version, or the changes of one load.
 _VERSION = re.compile(r"\d{10}\.(full|changes|load)")
@@ -21,7 +21,7 @@ class KeyedTable:
 
     Since the rows decide, neither the order of loads nor a repeated load changes the result.
 
-    Each write is a new numbered folder that appears whole, so a stop leaves the previous state readable.
+    Each write is a new numbered folder that counts once it is marked, so a stop leaves the previous state readable.
     A load is stored beside the last full version, and more than `max_loads` of them are folded into one.
     The table is rewritten only once they reach `rewrite_share` of its size, so the cost of a merge follows
     the loads, not the table. One job at a time may write.
@@ -66,7 +66,7 @@ class KeyedTable:
         return [(self._folder / name).path for name in sorted(set(self._versions()) - set(self._current()))]
 
     def _versions(self) -> list[str]:
-        return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
+        return [name.removesuffix(DONE) for name in self._folder.names() if _VERSION.match(name) and DONE in name]
 
     def _current(self) -> list[str]:
         """The versions that make up the table, starting with the last full one."""
@@ -89,5 +89,7 @@ class KeyedTable:
         return rows if len(versions) == 1 else self._winners(rows)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        last = max((int(name.partition(".")[0]) for name in self._versions()), default=0)
-        (self._folder / f"{last + 1:010d}.{kind}").write_once(rows.write.parquet)
+        numbers = (int(name.partition(".")[0]) for name in self._folder.names() if _VERSION.match(name))
+        version = f"{max(numbers, default=0) + 1:010d}.{kind}"
+        rows.write.parquet((self._folder / version).path)
+        self._folder.mark(version + DONE)

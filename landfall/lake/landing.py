@@ -20,6 +20,9 @@ FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
 
+# The most rows that one file of each dataset holds by default.
+FILE_ROW_LIMITS = {"activities": 10_000, "leads": 1_000}
+
 # How many full files one task of a bounded write should produce; only its last file is short.
 _FILES_PER_TASK = 8
 
@@ -42,7 +45,7 @@ def land(df: DataFrame, path: str, output_format: str = "parquet", max_rows_per_
     check_format(output_format)
     if not Folder(df.sparkSession, path).exists() and df.isEmpty():
         return 0
-    return _append(df, path, output_format, max_rows_per_file)
+    return append(df, path, output_format, max_rows_per_file)
 
 
 def land_days(df: DataFrame, path: str, output_format: str = "parquet") -> int:
@@ -52,7 +55,7 @@ def land_days(df: DataFrame, path: str, output_format: str = "parquet") -> int:
     Adaptive execution splits the days that are too large for one task.
     """
     check_format(output_format)
-    return _append(df.hint("rebalance", PARTITION_COLUMN), path, output_format)
+    return append(df.hint("rebalance", PARTITION_COLUMN), path, output_format)
 
 
 def land_bounded(df: DataFrame, path: str, max_rows: int, output_format: str = "parquet") -> int:
@@ -69,21 +72,24 @@ def land_bounded(df: DataFrame, path: str, max_rows: int, output_format: str = "
         .repartition(PARTITION_COLUMN, F.pmod("_salt", "_writers"))
         .drop("_salt", "_writers")
     )
-    return _append(dealt, path, output_format, max_rows)
+    return append(dealt, path, output_format, max_rows)
 
 
 def land_datasets(
     datasets: Mapping[str, DataFrame], base: str, output_format: str = "parquet", max_rows_per_file: int | None = None
 ) -> dict[str, int]:
-    """Append each stamped table to the dataset of its name, and return the rows written to each."""
+    """Append each stamped table to the dataset of its name, in bounded files, and return the rows written to each."""
     check_format(output_format)
-    return {name: land(df, child_path(base, name), output_format, max_rows_per_file) for name, df in datasets.items()}
+    return {
+        name: land(df, child_path(base, name), output_format, max_rows_per_file or FILE_ROW_LIMITS.get(name))
+        for name, df in datasets.items()
+    }
 
 
-def _append(df: DataFrame, path: str, output_format: str, max_rows_per_file: int | None = None) -> int:
-    """Write the rows, counting them on the way instead of in a second pass."""
+def append(df: DataFrame, path: str, output_format: str = "parquet", max_rows_per_file: int | None = None) -> int:
+    """Write the rows in one pass, counting them on the way. Unlike `land`, this may leave a folder without data."""
     written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write.options(**FORMAT_OPTIONS[output_format])
+    writer = df.observe(written, F.count("*").alias("rows")).write.options(**FORMAT_OPTIONS.get(output_format, {}))
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.save(path, format=output_format, mode="append", partitionBy=PARTITION_COLUMN)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from landfall.lake.landing import PARTITION_COLUMN, land_days
 from landfall.lake.reading import read_landed
-from landfall.storage import empty_table, scratch_path
+from landfall.storage import OwnFolder
 
 
 @dataclass(frozen=True)
@@ -36,19 +36,17 @@ class WorkingDataset:
     """
 
     def __init__(self, rows: DataFrame, label: str) -> None:
-        self._spark, self._schema = rows.sparkSession, rows.schema
-        self._path = scratch_path(self._spark, label)
-        land_days(rows, self._path)
+        self._folder, self._schema = OwnFolder(rows.sparkSession, label), rows.schema
+        land_days(rows, self._folder.path)
 
     def read(self) -> DataFrame:
-        return read_landed(self._spark, self._path, self._schema)
+        return read_landed(self._folder.spark, self._folder.path, self._schema)
 
     def apply(self, rewrite: PartitionRewrite) -> None:
-        """Spark swaps the new files in only after all are written, so a lost task can still read the old ones."""
+        """The old files go only once all new ones are in place, so neither a lost task nor a stop loses a row."""
+        partitions = [f"{PARTITION_COLUMN}={day.isoformat()}" for day in rewrite.days]
+        old_files = [(partition, name) for partition in partitions for name in (self._folder / partition).names()]
         if any(rewrite.days.values()):
-            writer = rewrite.rows.hint("rebalance", PARTITION_COLUMN).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._path, mode="overwrite", partitionBy=PARTITION_COLUMN)
-        # A dynamic overwrite leaves a partition alone if no row goes there.
-        nothing = empty_table(self._spark, self._schema).drop(PARTITION_COLUMN)
-        for day in (day for day, n_rows in rewrite.days.items() if not n_rows):
-            nothing.write.parquet(f"{self._path}/{PARTITION_COLUMN}={day.isoformat()}", mode="overwrite")
+            land_days(rewrite.rows, self._folder.path)
+        for partition, name in old_files:
+            self._folder.remove_file(partition, name)

@@ -1,4 +1,4 @@
-"""Reading landed datasets back."""
+"""Reading landed datasets back. Batches that are not yet committed are left out."""
 
 from __future__ import annotations
 
@@ -8,15 +8,20 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.functions.json import append_fields
 from landfall.functions.text import quoted
-from landfall.lake.batches import BATCH_COLUMN
+from landfall.lake.batches import committed_files
 from landfall.lake.landing import PARTITION_COLUMN, check_format
-from landfall.operators.schemas import union_slices
-from landfall.storage import Folder, as_schema, empty_table
+from landfall.lake.records import CUSTOM_FIELDS, LANDING_COLUMNS
+from landfall.operators.schemas import RAW_RECORD, union_slices
+from landfall.storage import Folder, as_schema, child_path, empty_table
+
+# Spark puts one identifier into the names of all files that it writes in one go.
+_WRITE_ID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType | str, output_format: str = "parquet") -> DataFrame:
@@ -24,26 +29,46 @@ def read_landed(spark: SparkSession, path: str, schema: StructType | str, output
     check_format(output_format)
     if not Folder(spark, path).exists():
         return empty_table(spark, schema)
-    return spark.read.load(path, format=output_format, schema=schema).select(*map(quoted, as_schema(schema).names))
+    is_committed = committed_files(spark, path)
+    rows = spark.read.load(path, format=output_format, schema=schema).where(is_committed)
+    return rows.select(*map(quoted, as_schema(schema).names))
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable) -> DataFrame:
+    """The rows in some partitions of a Parquet dataset, without the partition column. No others are even listed."""
+    is_committed = committed_files(spark, path)
+    partitions = sorted({f"{column}={value}" for value in values}.intersection(Folder(spark, path).names()))
+    if not partitions:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*(child_path(path, name) for name in partitions)).where(is_committed)
 
 
 def read_drifting(spark: SparkSession, path: str) -> DataFrame:
     """All columns of a Parquet dataset whose batches differ in their columns and types.
 
-    Spark's schema merging stops at the first clash. Here executors read the files' footers, files of
+    Spark's schema merging stops at the first clash. Here executors read one footer per write, writes of
     one schema are read together, and each column is widened until it holds all of its values.
     """
-    paths_by_shape = _paths_by_shape(spark, path) if Folder(spark, path).exists() else {}
-    if not paths_by_shape:
+    is_committed = committed_files(spark, path)
+    slices = [
+        spark.read.schema(spark.read.parquet(sample).schema).parquet(path).where(is_committed & _write_id().isin(writes))
+        for sample, writes in (_writes_by_shape(spark, path, is_committed) if Folder(spark, path).exists() else [])
+    ]
+    if not slices:
         return empty_table(spark, f"ingest_ts_utc timestamp_ltz, {PARTITION_COLUMN} date")
-    return union_slices(*(spark.read.option("basePath", path).parquet(*alike) for alike in paths_by_shape.values()))
+    return union_slices(*slices)
 
 
 def as_payloads(dataset: DataFrame) -> DataFrame:
     """A typed dataset with its fields folded into one JSON `payload`, as the curation and audit jobs take it."""
-    landing = ["org_id", "ingest_ts_utc", PARTITION_COLUMN]
-    fields = sorted(name for name in dataset.columns if name not in (*landing, BATCH_COLUMN))
-    return dataset.select(*landing, F.to_json(F.struct(*map(quoted, fields))).alias("payload"))
+    fields = sorted(name for name in dataset.columns if name not in (*LANDING_COLUMNS, RAW_RECORD, CUSTOM_FIELDS))
+    payload = F.to_json(F.struct(*map(quoted, fields)))
+    if RAW_RECORD in dataset.columns:
+        payload = F.coalesce(RAW_RECORD, payload)
+    if CUSTOM_FIELDS in dataset.columns:
+        entries = f"transform(map_entries({CUSTOM_FIELDS}), f -> btrim(to_json(array(f.key)), '[]') || ':' || f.value)"
+        payload = F.coalesce(append_fields(payload, F.expr(f"'{{' || array_join({entries}, ',') || '}}'")), payload)
+    return dataset.select("org_id", "ingest_ts_utc", PARTITION_COLUMN, payload.alias("payload"))
 
 
 def rows_per_file(spark: SparkSession, path: str, output_format: str = "parquet") -> DataFrame:
@@ -56,8 +81,13 @@ def rows_per_day(dataset: DataFrame, name: str) -> DataFrame:
     return dataset.groupBy(PARTITION_COLUMN).agg(F.count("*").alias(name))
 
 
-def _paths_by_shape(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """A dataset's partitions, grouped by their schema. Only those that mix schemas are listed file by file."""
+def _write_id() -> Column:
+    """What the files of one write, and so of one schema, have in common. A file from elsewhere stands alone."""
+    return F.coalesce(F.regexp_substr("_metadata.file_name", F.lit(_WRITE_ID)), "_metadata.file_path")
+
+
+def _writes_by_shape(spark: SparkSession, path: str, is_wanted: Column) -> list[tuple[str, list[str]]]:
+    """For each schema in a dataset, one of its files and the writes that have it."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,14 +96,8 @@ def _paths_by_shape(spark: SparkSession, path: str) -> dict[str, list[str]]:
             yield batch.append_column("shape", pa.array(shapes, pa.string()))
 
     # The files' content is not selected, so Spark only lists them.
-    files = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("uri"))
-    described = files.mapInArrow(describe, "path string, uri string, shape string").withColumns(
-        {"shape": F.sha2("shape", 256), "folder": F.regexp_replace("path", "/[^/]*$", "")}
-    )
-    folder = Window.partitionBy("folder")
-    is_uniform = F.min("shape").over(folder) == F.max("shape").over(folder)
-    units = described.select(F.when(is_uniform, F.col("folder")).otherwise(F.col("path")), "shape").distinct()
-    grouped: dict[str, list[str]] = {}
-    for unit, shape in sorted(units.collect()):
-        grouped.setdefault(shape, []).append(unit)
-    return grouped
+    files = spark.read.format("binaryFile").load(path).where(is_wanted)
+    files = files.select(_write_id().alias("write"), "path", F.col("_metadata.file_path").alias("uri"))
+    writes = files.groupBy("write").agg(F.min("path").alias("path"), F.min("uri").alias("uri"))
+    described = writes.mapInArrow(describe, "write string, path string, uri string, shape string")
+    return sorted(described.groupBy("shape").agg(F.min("path"), F.collect_list("write")).drop("shape").collect())

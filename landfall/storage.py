@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+# The ending of a marker file, which is written last and says that what it is named after is whole.
+DONE = ".done"
 
 _stages_of_block: ContextVar[list[str]] = ContextVar("stages_of_block")
 
@@ -56,25 +59,46 @@ class Folder:
         files, path = _locate(self.spark, self.path)
         files.mkdirs(path)
 
-    def write_once(self, write: Callable[[str], object]) -> None:
-        """Unless the folder exists, have `write` fill a hidden draft and publish that as the folder."""
-        if not self.exists():
-            draft = Folder(self.spark, self.path.rpartition("/")[0]) / unique_name("_draft")
-            write(draft.path)
-            draft.make()
-            draft.publish_as(self)
-
-    def publish_as(self, target: Folder) -> None:
-        """Give the folder its final name, so that readers see all of it or none. The name must be free."""
+    def mark(self, name: str) -> None:
+        """Put an empty file into the folder. Unlike renaming a folder, this is all or nothing on every store."""
+        files, path = _locate(self.spark, child_path(self.path, name))
+        files.create(path).close()
+
+    def finished_draft(self) -> Folder | None:
+        """The subfolder that `write_once` has filled and marked, if it has."""
+        return next((self / name.removesuffix(DONE) for name in self.names() if name.endswith(DONE)), None)
+
+    def write_once(self, write: Callable[[str], object]) -> Folder:
+        """Have `write` fill a new subfolder, unless an earlier run has finished one, and return that subfolder."""
+        if finished := self.finished_draft():
+            return finished
+        draft = unique_name("draft")
+        write((self / draft).path)
+        self.mark(draft + DONE)
+        return self / draft
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder or file, unless an earlier attempt has already put it there."""
         files, source = _locate(self.spark, self.path)
         _, destination = _locate(self.spark, target.path)
         if files.exists(destination):
-            raise FileExistsError(target.path)
+            return
         files.mkdirs(destination.getParent())
         if not files.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
 
+class OwnFolder(Folder):
+    """A new scratch folder. Everything in it is written by this run, which may therefore remove it again."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, scratch_path(spark, label))
+
+    def remove_file(self, subfolder: str, name: str) -> None:
+        files, path = _locate(self.spark, (self / subfolder / name).path)
+        files.delete(path, False)
+
+
 def child_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
@@ -119,11 +143,17 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stage_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """`stage`, which also computes one aggregate of the rows during the write."""
-    observation = Observation()
-    staged = stage(df.observe(observation, measure.alias("measure")))
-    return staged, observation.get["measure"]
+def stage_measured(df: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """`stage`, which also computes some aggregates of the rows during the write and returns them after the table."""
+    observation, names = Observation(), [f"measure_{place}" for place in range(len(measures))]
+    staged = stage(df.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+    return staged, *map(observation.get.get, names)
+
+
+def read_together(staged: Sequence[DataFrame]) -> DataFrame:
+    """Staged tables of one schema as a single scan, whose plan does not grow with their number."""
+    folders = sorted({unquote(file).rpartition("/")[0] for table in staged for file in table.inputFiles()})
+    return staged[0].sparkSession.read.schema(staged[0].schema).parquet(*folders)
 
 
 @contextmanager
@@ -153,5 +183,5 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a path; PySpark has no wrapper of its own for them."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

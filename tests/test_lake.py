@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from landfall.lake.catalog import discover_partitions, external_table
 from landfall.lake.keyed_table import KeyedTable
-from landfall.lake.landing import land, land_bounded, land_datasets, stamp_ingest
+from landfall.lake.landing import FILE_ROW_LIMITS, land, land_bounded, land_datasets, stamp_ingest
 from landfall.lake.reading import read_drifting, read_landed
-from landfall.queries.lake import FILE_ROW_LIMITS, land_bounded_files
+from landfall.queries.lake import land_bounded_files
 from landfall.sources.tables import read_table
 from landfall.storage import scratch_path, short_lived_stages, small_table, stage, unique_name
 from tests.helpers import NOON, data_files, final_plan, rows
