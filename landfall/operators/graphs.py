@@ -25,10 +25,8 @@ def follow_links(
     `next_step`, the place of its successor or null if that is not on the path.
 
     Most groups are tiny and are walked within one row. Groups of `large_group` links or more are walked
-    by joins instead, so no group is ever too large for a task.
+    by joins instead, so no group is ever too large for a task. The links are read several times.
     """
-    # The links are read several times, and may have been costly to work out.
-    links = stage(links)
     large_groups = links.groupBy(*group).count().where(F.col("count") >= large_group)
     if large_groups.isEmpty():
         return _follow_within_rows(links, group, max_steps)

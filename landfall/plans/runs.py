@@ -10,12 +10,15 @@ from landfall.functions.times import DateWindow, parse_date, utc_date
 from landfall.lake.landing import FORMAT_OPTIONS
 from landfall.operators.joins import lookup_join
 from landfall.operators.selection import day_spine, lead_saves, pages_needed
-from landfall.plans.settings import DEFAULT_MAX_PAGES
+from landfall.plans.ingest import check_keys
 from landfall.sources.endpoints import ACTIVITY, SEARCH
 from landfall.sources.live import LiveApi
 from landfall.sources.requests import build_requests, clamp_page_size
 from landfall.sources.scan import DEFAULT_PAGE_SIZE
 
+# In a table of requested runs, a blank `max_pages` asks for this many.
+BLANK_MAX_PAGES = 500
+
 
 def resolve_runs(runs: DataFrame) -> DataFrame:
     """Add `settings`, a struct of each run's typed arguments. A blank one has its default, an invalid one is null."""
@@ -31,7 +34,7 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
         setting("start_date", F.date_sub(today, 1), parse_date("start_date")),
         setting("end_date", today, parse_date("end_date")),
         setting("page_size", DEFAULT_PAGE_SIZE, number("page_size")),
-        setting("max_pages", DEFAULT_MAX_PAGES, F.when(number("max_pages") > 0, number("max_pages"))),
+        setting("max_pages", BLANK_MAX_PAGES, F.when(number("max_pages") > 0, number("max_pages"))),
         setting("lead_limit", 0, number("lead_limit")),
         setting("fetch_lead_details", False, cast_if_matches("fetch_lead_details", "true|false", "boolean")),
         setting("output_format", "parquet", cast_if_matches("output_format", "|".join(FORMAT_OPTIONS), "string")),
@@ -39,8 +42,8 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
     return runs.withColumn("settings", settings)
 
 
-def validate_runs(runs: DataFrame) -> DataFrame:
-    """Each run's resolved settings, or only the name of its first `bad_setting`."""
+def validate_runs(runs: DataFrame, *kept: str) -> DataFrame:
+    """Each run's resolved settings, or only the name of its first `bad_setting`, after any `kept` columns."""
     resolved, settings = resolve_runs(runs), F.col("settings")
     names = resolved.schema["settings"].dataType.names
     bad_setting = F.coalesce(*(F.when(settings[name].isNull(), name) for name in names))
@@ -57,7 +60,7 @@ def validate_runs(runs: DataFrame) -> DataFrame:
     }
     is_valid = F.col("bad_setting").isNull()
     return resolved.withColumn("bad_setting", bad_setting).select(
-        "run_id", "bad_setting", *(F.when(is_valid, value).alias(name) for name, value in outputs.items())
+        "run_id", *kept, "bad_setting", *(F.when(is_valid, value).alias(name) for name, value in outputs.items())
     )
 
 
@@ -70,15 +73,17 @@ def first_search_requests(runs: DataFrame) -> DataFrame:
     return requests.select("run_id", "org_id", "search_day", "url", "page_limit", "body")
 
 
-def send_searches(api: LiveApi, runs: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def send_searches(api: LiveApi, runs: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Send all runs' searches to the live service, and give one row per run and day on how that went.
 
+    Each org's key is checked first, and the searches of an org that fails end as `auth_failed` without being sent.
     Runs of one org share its rate limit. A search that several runs ask for is sent once.
     """
     requests = first_search_requests(runs).withColumn("search_url", F.coalesce("url", F.lit("")))
     search = ["org_id", "search_day", "search_url", "page_limit"]
+    authorised, _ = check_keys(api, requests)
     outcomes = (
-        api.fetch_table(requests.drop("run_id").distinct(), SEARCH, max_pages)
+        api.fetch_table(lookup_join(requests.drop("run_id").distinct(), authorised, "org_id"), SEARCH, max_pages)
         .groupBy(*search)
         .agg(
             F.count("n_records").alias("n_pages"),
@@ -88,7 +93,8 @@ def send_searches(api: LiveApi, runs: DataFrame, max_pages: int = DEFAULT_MAX_PA
             F.max("ending").alias("ending"),
         )
     )
-    return lookup_join(requests.select("run_id", *search), outcomes, search).drop("search_url", "page_limit")
+    reported = lookup_join(requests.select("run_id", *search), outcomes, search, "left").drop("search_url", "page_limit")
+    return reported.fillna({"n_pages": 0, "n_records": 0, "n_attempts": 0, "ending": "auth_failed"})
 
 
 def coverage_gaps(runs: DataFrame, orgs: DataFrame, period: DateWindow) -> DataFrame:

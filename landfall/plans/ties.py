@@ -43,15 +43,15 @@ def page_cursors(records: DataFrame) -> DataFrame:
 def overlap_pages(history: Scan, activities: DataFrame) -> DataFrame:
     """Each lead's history as overlapping cursors deliver it: every activity once, on the first page that has it.
 
-    The page after an edge is widened to include the edge's instant, however many activities share it.
+    The page after an edge, if it was fetched, is widened to include the edge's instant, however many share it.
     `is_recovered` marks those that only this overlap brings. A record without an id is known by its text.
     """
     fields = with_fields(history.records, "record", ["id", "activity_at", "date_created"])
     fields = fields.withColumns({"identity": record_identity(), "activity_time": activity_time()})
     received = stage(fields.drop("record", "activity_at", "date_created"))
-    pages = lookup_join(page_cursors(received), history.chains.select(*CHAIN, "n_pages", "ending"), CHAIN)
+    pages = lookup_join(page_cursors(received), history.chains.select(*CHAIN, "n_pages"), CHAIN)
     edges = (
-        pages.where((F.col("page_no") + 1 < F.col("n_pages")) | (F.col("ending") != "complete"))
+        pages.where(F.col("page_no") + 1 < F.col("n_pages"))
         .groupBy(*CHAIN, "activity_time")
         .agg((F.min("page_no") + 1).alias("page_no"))
     )

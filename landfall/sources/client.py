@@ -15,7 +15,8 @@ from landfall.sources.responses import ERROR_HEAD_BYTES, RetryPolicy
 
 CONNECTIONS_PER_TASK = 32
 CONNECT_TIMEOUT_S = 10.0
-LONGEST_RETRY_AFTER_S = 300.0
+# A lane that is told to wait longer than this fails its requests until then, so that a later run retries them.
+LONGEST_WAIT_S = 900.0
 
 
 class Response(NamedTuple):
@@ -63,10 +64,14 @@ class Lane:
     interval_s: float
     retry: RetryPolicy = RetryPolicy()
     clock: Clock = time
+    n_throttled: int = 0
     _free_at: float = float("-inf")
+    _closed_until: float = float("-inf")
 
     def send(self, url: str, body: str | None, read_timeout_s: float) -> tuple[Response, int]:
         """The final response and the attempts it took. No response, 429 and server errors are retried."""
+        if self.clock.monotonic() < self._closed_until:
+            return Response(429, b"not sent: the service asked for a longer pause"), 0
         headers = {
             "Authorization": f"Basic {self._token()}",
             "Accept": "application/json",
@@ -79,7 +84,11 @@ class Lane:
             response = self.transport(url, body, headers, read_timeout_s)
             if response.status not in (None, 429) and response.status < 500:
                 break
-            pause_s = max(wait_s * random.uniform(0.5, 1.5), min(response.retry_after_s, LONGEST_RETRY_AFTER_S))
+            self.n_throttled += response.status == 429
+            if response.retry_after_s > LONGEST_WAIT_S:
+                self._closed_until = self.clock.monotonic() + response.retry_after_s
+                break
+            pause_s = max(wait_s * random.uniform(0.5, 1.5), response.retry_after_s)
             self._free_at = max(self._free_at, self.clock.monotonic() + pause_s)
         return response, n_attempts
 

@@ -1,12 +1,13 @@
 """The service's endpoints and their paging styles. A new endpoint is one more `Endpoint` value.
 
-A paging style states one rule twice: as a column, to replay recorded pages, and on a decoded page, for the
-task that is fetching it. Both give null or None when the chain is complete, and "" when the page asks for
-more but does not say where.
+A paging style states one rule twice: as a column of classified responses, to replay recorded pages, and on a
+decoded page, for the task that is fetching it. Both give null or None when the chain is complete, and "" when the
+page asks for more but does not say where. A cursor is passed on exactly as it was written.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -14,17 +15,27 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.text import bind, blank_to_null, quoted
+from landfall.functions.json import array_field, as_text, may_be_respelled, raw_fields
+from landfall.functions.text import bind, blank_to_null, quoted, sql_string
 
 Page = Mapping[str, Any]
 
 
+class NumberText(str):
+    """A number in a decoded page, kept as it was written."""
+
+
 def page_records(page: Page) -> list[dict]:
     """The elements of a decoded page's `data`. One that is no object has no fields."""
     data = page.get("data")
     return [record if isinstance(record, dict) else {} for record in data] if isinstance(data, list) else []
 
 
+def value_text(value: Any) -> str:
+    """A decoded value as text: a string's content, other values as compact JSON, and null as ""."""
+    return "" if value is None else str(value) if isinstance(value, str) else _compact_json(value)
+
+
 @dataclass(frozen=True)
 class Paging:
     """No paging: the first page is all there is. Subclasses send their cursor as `parameter`."""
@@ -48,7 +59,7 @@ class CursorPaging(Paging):
         return blank_to_null(envelope["cursor"])
 
     def next_cursor(self, page: Page, cursor: str) -> str | None:
-        return _text(page.get("cursor")) or None
+        return value_text(page.get("cursor")) or None
 
 
 @dataclass(frozen=True)
@@ -62,14 +73,17 @@ class TimePaging(Paging):
     def successor(self, envelope: Column, cursor: Column) -> Column:
         time, fallback = quoted(self.time_field), quoted(self.fallback_field)
         last = F.from_json(F.try_element_at(envelope["records"], F.lit(-1)), f"{time} string, {fallback} string")
-        edge = bind(last, f"IF(it.{time} != '', it.{time}, ifnull(it.{fallback}, ''))")
+        parsed = bind(last, f"IF(it.{time} != '', it.{time}, ifnull(it.{fallback}, ''))")
+        name = bind(last, f"IF(it.{time} != '', {sql_string(self.time_field)}, {sql_string(self.fallback_field)})")
+        written = as_text(raw_fields(F.try_element_at(array_field("body", "data", "n_records"), F.lit(-1)))[name])
+        edge = F.when(bind(parsed, may_be_respelled("it")), F.coalesce(written, F.lit(""))).otherwise(parsed)
         return F.when(_envelope_has_more(envelope), edge)
 
     def next_cursor(self, page: Page, cursor: str) -> str | None:
-        if not _page_has_more(page):
-            return None
-        last = page_records(page)[-1]
-        return _text(last.get(self.time_field)) or _text(last.get(self.fallback_field))
+        return self.time_of(page_records(page)[-1]) if _page_has_more(page) else None
+
+    def time_of(self, record: Page) -> str:
+        return value_text(record.get(self.time_field)) or value_text(record.get(self.fallback_field))
 
 
 @dataclass(frozen=True)
@@ -98,6 +112,7 @@ class Endpoint:
         size_parameter: the query parameter for the page size.
         searches_for: makes it a search, posted once per day, for objects of this type.
         declared_fields: the columns, with their Spark types, that every landed batch has.
+        user_defined: the field that holds an org's own fields, or with which their names start, before a dot.
     """
 
     name: str
@@ -109,6 +124,7 @@ class Endpoint:
     max_page_size: int = 100
     searches_for: str | None = None
     declared_fields: Mapping[str, str] = field(default_factory=dict)
+    user_defined: str = "custom"
     read_timeout_s: float = 60.0
 
     @property
@@ -146,6 +162,17 @@ OPPORTUNITY = Endpoint(
     size_parameter="_limit",
     declared_fields={"id": "string", "lead_id": "string", "status_type": "string", "value_cents": "bigint"},
 )
+EVENT = Endpoint(
+    "event",
+    "/event/",
+    CursorPaging("_cursor"),
+    dataset="events",
+    key_parameter="published_at__gte",
+    size_parameter="_limit",
+    declared_fields=dict.fromkeys(
+        ["event_id", "object_type", "object_id", "lead_id", "event_action", "occurred_at", "published_at"], "string"
+    ),
+)
 
 
 def _envelope_has_more(envelope: Column) -> Column:
@@ -156,5 +183,9 @@ def _page_has_more(page: Page) -> bool:
     return page.get("has_more") is True and bool(page_records(page))
 
 
-def _text(value: Any) -> str:
-    return "" if value is None else str(value)
+def _compact_json(value: Any) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_compact_json, value))}]"
+    if isinstance(value, dict):
+        return f"{{{','.join(f'{_compact_json(key)}:{_compact_json(item)}' for key, item in value.items())}}}"
+    return value if isinstance(value, NumberText) else json.dumps(value, ensure_ascii=False)

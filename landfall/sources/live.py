@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Literal
 from urllib.parse import urlsplit
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.functions.json import with_fields
-from landfall.operators.records import record_identity
-from landfall.operators.versions import one_per_key
-from landfall.sources.client import Clock, Lane, Transport, http_transport
+from landfall.operators.joins import lookup_join
+from landfall.operators.records import unnest_pages
+from landfall.sources.client import CONNECTIONS_PER_TASK, Clock, Lane, Transport, http_transport
 from landfall.sources.endpoints import Endpoint, TimePaging
 from landfall.sources.pager import Pager
 from landfall.sources.requests import build_requests
 from landfall.sources.responses import RetryPolicy
 from landfall.sources.scan import CHAIN, DEFAULT_PAGE_SIZE, Scan, records_of, summarise_chains
 from landfall.sources.task import FetchTask
-from landfall.storage import stage, stage_measured
+from landfall.storage import read_together, stage, stage_measured
 
-_STRETCH = "struct<cursor: string, floor: string>"
+_STRETCH = "struct<cursor: string, floor: string, order: array<int>, seen: array<string>>"
 _STEP = f"""page_no int, request_cursor string, status int, n_attempts int, n_records int, body string,
-    error_head binary, ending string, rest array<{_STRETCH}>"""
+    repeats array<int>, error_head binary, ending string, rest array<{_STRETCH}>,
+    _interval_s double, _throttled boolean"""
+_MOST_SLOWDOWN = 16
 
 
 @dataclass(frozen=True)
@@ -38,15 +40,17 @@ class LiveApi:
     """The live service.
 
     Each org's chains are dealt to `lanes` lanes. A lane runs in one task and gets an equal share of the
-    org's `requests_per_second`, so the limit holds without tasks talking to each other. Responses are
-    staged as they arrive, and only a failed task repeats requests, all of which are reads.
+    org's `requests_per_second`, so the limit holds without tasks talking to each other. Chains are fetched in
+    waves, each of which is staged, so a lost task repeats at most its part of one wave, all of which are reads.
+    An org that was throttled goes at half the pace in all its lanes in the next wave, and recovers likewise.
 
     Attributes:
         api_key: gives an org's key, or None. It is called on the executors, so keys are in no plan or row.
-        ties: `overlap` asks for each page's last instant again and drops the repeats, so that records tied
+        ties: `overlap` asks for each page's last instant again and drops what that repeats, so that records tied
             at a page's edge are not lost. `strict` asks only for older records.
         split_after: with overlap, the pages after which the rest of a history is cut into stretches of time
-            and dealt to all lanes again. `page_no` starts anew in each stretch.
+            and dealt to all lanes again.
+        wave_chains: about how many chains a lane follows in one wave.
         other_hosts: hosts besides that of `base_url` to which a table of requests may send keys.
         tasks: the number of fetch tasks; by default, one per core of the cluster.
         connect: makes a task's transport.
@@ -58,6 +62,7 @@ class LiveApi:
     lanes: int = 4
     ties: Literal["overlap", "strict"] = "overlap"
     split_after: int = 100
+    wave_chains: int = 1000
     retry: RetryPolicy = RetryPolicy()
     other_hosts: Collection[str] = ()
     tasks: int | None = None
@@ -65,8 +70,8 @@ class LiveApi:
     clock: Clock = time
 
     def __post_init__(self) -> None:
-        if self.requests_per_second <= 0 or self.lanes <= 0:
-            raise ValueError("requests_per_second and lanes must be above 0")
+        if min(self.requests_per_second, self.lanes, self.wave_chains) <= 0:
+            raise ValueError("requests_per_second, lanes and wave_chains must be above 0")
         if self.ties not in ("overlap", "strict"):
             raise ValueError(f"ties must be overlap or strict, not {self.ties!r}")
 
@@ -75,8 +80,16 @@ class LiveApi:
     ) -> Scan:
         requests = build_requests(keys.select(*CHAIN), endpoint, F.lit(self.base_url), F.lit(page_size))
         steps = self.fetch_table(requests, endpoint, max_pages)
-        scan = Scan(records_of(steps.dropna(subset=["n_records"]), endpoint), summarise_chains(steps))
-        return _without_overlap(scan) if self._overlaps(endpoint) else scan
+        pages = steps.where(F.col("n_records") > 0)
+        if not self._overlaps(endpoint):
+            return Scan(records_of(pages, endpoint), summarise_chains(steps), pages.isEmpty())
+        repeats = F.coalesce("repeats", F.array())
+        records = unnest_pages(pages.select(*CHAIN, "page_no", "repeats", "n_records", "body"))
+        return Scan(
+            records.where(~F.array_contains(repeats, F.col("pos"))).drop("repeats"),
+            summarise_chains(steps.withColumn("n_records", F.col("n_records") - F.size(repeats))),
+            pages.isEmpty(),
+        )
 
     def fetch_table(self, requests: DataFrame, endpoint: Endpoint, max_pages: int | None = None) -> DataFrame:
         """Send a table of first requests (`org_id`, `url`, `body`) and follow their pages.
@@ -84,29 +97,53 @@ class LiveApi:
         Gives one row per request sent, with the table's columns, but the response as `body`.
         """
         pager = Pager(endpoint, max_pages, self._overlaps(endpoint), self.split_after, split_into=4 * self.lanes)
-        waiting = requests.withColumnRenamed("body", "_sent").withColumn("_stretch", F.lit(None).cast(_STRETCH))
-        columns, passes, n_unfinished = waiting.columns, [], 1
+        waiting = requests.withColumnRenamed("body", "_sent")
+        chain = F.xxhash64(*waiting.columns)
+        waiting = waiting.withColumn("_stretch", F.lit(None).cast(_STRETCH))
+        fetched, slowed, n_unfinished, was_split = [], None, 1, False
         while n_unfinished:
-            steps, n_unfinished = stage_measured(self._fetch(waiting, pager), F.count("rest"))
-            passes.append(steps)
-            waiting = steps.withColumn("_stretch", F.explode("rest")).select(*columns)
-        return reduce(DataFrame.union, passes).drop("_sent", "_stretch", "rest")
-
-    def _fetch(self, requests: DataFrame, pager: Pager) -> DataFrame:
+            n_unfinished, n_before = 0, len(fetched)
+            for wave in self._waves(waiting):
+                is_slow = F.col("_throttled") | (F.col("_interval_s") > self._interval_s())
+                steps, n_split, n_slow = stage_measured(
+                    self._fetch(wave, pager, slowed), F.count("rest"), F.count_if(is_slow)
+                )
+                fetched.append(steps)
+                slowed, n_unfinished = self._next_intervals(steps) if n_slow else None, n_unfinished + n_split
+            unfinished = read_together(fetched[n_before:]).withColumn("_stretch", F.explode("rest"))
+            waiting, was_split = unfinished.select(*waiting.columns), was_split or n_unfinished > 0
+        steps = read_together(fetched).drop("rest", "_interval_s", "_throttled")
+        return (_number_across_stretches(steps, chain) if was_split else steps).drop("_sent", "_stretch")
+
+    def _waves(self, requests: DataFrame) -> list[DataFrame]:
+        """The requests in enough parts that neither the largest org's lanes nor a task's connections get too many."""
+        staged = stage(requests)
+        n_all, n_largest = staged.groupBy("org_id").count().agg(F.sum("count"), F.max("count")).first()
+        per_lane = max((n_largest or 1) / self.lanes, (n_all or 1) / (self._n_tasks(staged) * CONNECTIONS_PER_TASK))
+        n_waves = math.ceil(per_lane / self.wave_chains)
+        if n_waves == 1:
+            return [staged]
+        # In the order of their waves, so that each wave reads its own part of the files.
+        dealt = stage(staged.withColumn("_wave", F.pmod(F.hash(*staged.columns), F.lit(n_waves))).orderBy("_wave"))
+        return [dealt.where(F.col("_wave") == number).drop("_wave") for number in range(n_waves)]
+
+    def _fetch(self, requests: DataFrame, pager: Pager, slowed: DataFrame | None) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_STEP)])
-        spread = F.xxhash64(*requests.columns)
+        spread, interval_s = F.xxhash64(*requests.columns), F.lit(self._interval_s())
+        if slowed is not None:
+            requests, interval_s = lookup_join(requests, slowed, "org_id", "left"), F.greatest("_interval_s", interval_s)
         dealt = (
-            requests.withColumn("_lane", F.pmod(spread, F.lit(self.lanes)))
-            .repartition(self.tasks or requests.sparkSession.sparkContext.defaultParallelism, "org_id", "_lane")
+            requests.withColumns({"_lane": F.pmod(spread, F.lit(self.lanes)), "_interval_s": interval_s})
+            .repartition(self._n_tasks(requests), "org_id", "_lane")
             # Mixes the lanes of a task, so that each batch of requests has work for all of them.
             .sortWithinPartitions(spread)
         )
-        home, interval_s = urlsplit(self.base_url), self.lanes / self.requests_per_second
+        home = urlsplit(self.base_url)
         task = FetchTask(
             pager,
             self.connect,
             self.api_key,
-            open_lane=partial(Lane, interval_s=interval_s, retry=self.retry, clock=self.clock),
+            open_lane=partial(Lane, retry=self.retry, clock=self.clock),
             trusted=tuple(f"{home.scheme}://{host}/" for host in (home.netloc, *self.other_hosts)),
             schema=to_arrow_schema(schema),
         )
@@ -114,14 +151,28 @@ class LiveApi:
         cloudpickle.register_pickle_by_value(sys.modules["landfall"])
         return dealt.mapInArrow(task.run, schema)
 
+    def _next_intervals(self, steps: DataFrame) -> DataFrame:
+        """The time between a lane's requests in the next wave, for each org of this one."""
+        changed = F.max("_interval_s") * F.when(F.bool_or("_throttled"), 2).otherwise(0.5)
+        slowest = F.lit(self._interval_s() * _MOST_SLOWDOWN)
+        return steps.groupBy("org_id").agg(F.least(changed, slowest).alias("_interval_s"))
+
+    def _interval_s(self) -> float:
+        return self.lanes / self.requests_per_second
+
+    def _n_tasks(self, requests: DataFrame) -> int:
+        return self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+
     def _overlaps(self, endpoint: Endpoint) -> bool:
         return self.ties == "overlap" and isinstance(endpoint.paging, TimePaging)
 
 
-def _without_overlap(scan: Scan) -> Scan:
-    """Keep each record where it was first received, and count the chains' records anew."""
-    named = with_fields(scan.records, "record", ["id"]).withColumn("id", record_identity())
-    kept = stage(one_per_key(named, [*CHAIN, "id"], ["page_no", "pos"], keep="least").drop("id"))
-    counts = kept.groupBy(*CHAIN).agg(F.count("*").alias("n_records"))
-    recounted = scan.chains.drop("n_records").join(counts, list(CHAIN), "left").fillna(0, ["n_records"])
-    return Scan(kept, recounted.select(*scan.chains.columns))
+def _number_across_stretches(steps: DataFrame, chain: Column) -> DataFrame:
+    """Let `page_no`, which a task counts within its stretch, run on through the whole chain."""
+    placed = steps.withColumns({"_chain": chain, "_order": F.coalesce("_stretch.order", F.array())})
+    earlier = Window.partitionBy("_chain").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_chain", "_order").count()
+    starts = sizes.select("_chain", "_order", F.sum("count").over(earlier).cast("int").alias("_start")).dropna()
+    later = lookup_join(placed.where(F.col("_stretch").isNotNull()), stage(starts), ["_chain", "_order"])
+    renumbered = later.withColumn("page_no", F.col("page_no") + F.col("_start")).select(*steps.columns)
+    return steps.where(F.col("_stretch").isNull()).union(renumbered)

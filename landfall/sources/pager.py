@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -13,16 +15,21 @@ from urllib.parse import urlencode
 
 from landfall.functions.times import as_utc
 from landfall.sources.client import Lane, Response
-from landfall.sources.endpoints import Endpoint, Page, page_records
+from landfall.sources.endpoints import Endpoint, NumberText, Page, page_records, value_text
 
 _LONGEST_STRETCH = timedelta(days=365)
 
 
 class Stretch(NamedTuple):
-    """A part of a chain: from `cursor` back to the instant in `floor`, or to the end without one."""
+    """A part of a chain: from `cursor` back to the instant in `floor`, or to the end without one.
+
+    Stretches sort by their `order`. `seen` names the records at its first instant that have already been received.
+    """
 
     cursor: str = ""
     floor: str | None = None
+    order: Sequence[int] = ()
+    seen: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -30,8 +37,9 @@ class Pager:
     """Follows chains of one endpoint.
 
     With `overlap`, each time cursor is moved just past its instant, so that the next page starts with the
-    records tied there. A history that is still not done after `split_after` pages is then cut into
-    `split_into` stretches of time, which other tasks can follow side by side.
+    records tied there, and an instant that fills a page is asked for again at the largest page size. A history
+    that is still not done after `split_after` pages is cut into `split_into` stretches of time, which other tasks
+    can follow side by side.
     """
 
     endpoint: Endpoint
@@ -41,27 +49,37 @@ class Pager:
     split_into: int = 8
 
     def follow(self, lane: Lane, url: str, body: str | None, stretch: Stretch = Stretch()) -> Iterator[dict]:
-        """One row per request. The last has the `ending`, and as `rest` any stretches that are left to do."""
-        cursor, floor = stretch.cursor, _instant(stretch.floor)
+        """One row per request. The last has the `ending`, and as `rest` any stretches that are left to do.
+
+        A page's `repeats` are the positions of the records that only overlapping made it deliver a second time.
+        """
+        cursor, floor, seen = stretch.cursor, _instant(stretch.floor), Counter(stretch.seen)
         used, first_edge, skipped_ties = set(), None, False
+        sized_url, largest_url = url, self._at_largest_size(url)
         for page_no in count():
-            response, n_attempts = lane.send(*self._at_cursor(url, body, cursor), self.endpoint.read_timeout_s)
+            response, n_attempts = lane.send(*self._at_cursor(sized_url, body, cursor), self.endpoint.read_timeout_s)
             step = {"page_no": page_no, "request_cursor": cursor, "status": response.status, "n_attempts": n_attempts}
             page = _decode(response)
             if page is None:
                 yield step | {"error_head": lane.error_head(response), "ending": "request_failed"}
                 return
             used.add(cursor)
-            wanted = self.endpoint.paging.next_cursor(page, cursor)
-            if self.overlap and (edge := _instant(wanted)):
+            wanted, next_url = self.endpoint.paging.next_cursor(page, cursor), url
+            edge = _instant(wanted) if self.overlap else None
+            if edge or seen or floor:
+                step["repeats"], seen = self._repeats(page_records(page), seen, edge, floor)
+            if edge:
                 first_edge = first_edge or edge
                 if floor and edge < floor:
                     wanted = None
-                elif page_no + 1 >= self.split_after and edge < first_edge and self.max_pages is None:
-                    wanted, step["rest"] = None, self._split(edge, first_edge - edge, floor)
+                elif _just_after(edge) == cursor and sized_url != largest_url:
+                    used.remove(cursor)
+                    wanted, next_url = cursor, largest_url
                 elif _just_after(edge) == cursor:
-                    # The whole page lies within one instant. Asking again would repeat it, so step past.
+                    # Even the largest page lies within one instant. Asking again would repeat it, so step past.
                     skipped_ties = True
+                elif page_no + 1 >= self.split_after and edge < first_edge and self.max_pages is None:
+                    wanted, step["rest"] = None, self._split(stretch, edge, first_edge - edge, seen)
                 else:
                     wanted = _just_after(edge)
             ending = self._ending(page, wanted, used, page_no)
@@ -72,7 +90,28 @@ class Pager:
             }
             if ending:
                 return
-            cursor = wanted
+            cursor, sized_url = wanted, next_url
+
+    def _repeats(
+        self, records: list[dict], seen: Counter[str], edge: datetime | None, floor: datetime | None
+    ) -> tuple[list[int], Counter[str]]:
+        """The positions of records that were `seen` or belong to the next stretch, and what is now seen at the edge."""
+        repeats, expected, at_edge, is_below_floor = [], seen.copy(), Counter(), False
+        for position, record in enumerate(records):
+            instant = _instant(self.endpoint.paging.time_of(record))
+            name = f"{instant} {value_text(record.get('id')) or value_text(record)}"
+            if instant and floor:
+                is_below_floor = instant < floor
+            if expected[name] > 0 or is_below_floor:
+                expected[name] -= 1
+                repeats.append(position)
+            if instant and instant == edge:
+                at_edge[name] += 1
+        return repeats, at_edge
+
+    def _at_largest_size(self, url: str) -> str:
+        name = self.endpoint.size_parameter
+        return re.sub(rf"(?<=[?&]{re.escape(name)}=)\d+", str(self.endpoint.max_page_size), url) if name else url
 
     def _at_cursor(self, url: str, body: str | None, cursor: str) -> tuple[str, str | None]:
         if not cursor:
@@ -92,18 +131,22 @@ class Pager:
             return "stuck_cursor"
         return "truncated" if page_no + 1 == self.max_pages else None
 
-    def _split(self, edge: datetime, covered: timedelta, floor: datetime | None) -> list[Stretch]:
+    def _split(self, stretch: Stretch, edge: datetime, covered: timedelta, seen: Counter[str]) -> list[Stretch]:
         """Equal stretches down to the floor. Without one, each is as long as the pages so far have covered."""
+        floor = _instant(stretch.floor)
         length = (edge - floor) / self.split_into if floor else min(covered, _LONGEST_STRETCH)
         bounds = [_text(edge - length * number) for number in range(1, self.split_into)]
-        return [Stretch(*pair) for pair in pairwise([_just_after(edge), *bounds, floor and _text(floor)])]
+        return [
+            Stretch(*span, (*stretch.order, number), () if number else tuple(seen.elements()))
+            for number, span in enumerate(pairwise([_just_after(edge), *bounds, stretch.floor]))
+        ]
 
 
 def _decode(response: Response) -> Page | None:
     """The page in a successful response. As in strict JSON, NaN and Infinity are refused."""
     if response.status is not None and response.status < 300:
         with suppress(ValueError, RecursionError):
-            page = json.loads(response.body.decode(), parse_constant=int)
+            page = json.loads(response.body.decode(), parse_int=NumberText, parse_float=NumberText, parse_constant=int)
             return page if isinstance(page, dict) else None
     return None
 

@@ -11,17 +11,17 @@ from landfall.functions.text import bind, blank_to_null, sql_string
 from landfall.operators.graphs import follow_links
 from landfall.operators.joins import lookup_join
 from landfall.sources.endpoints import Endpoint
-from landfall.sources.responses import RetryPolicy, answers
+from landfall.sources.responses import RetryPolicy, answers, page_body
 from landfall.sources.scan import CHAIN, DEFAULT_PAGE_SIZE, Scan, records_of, summarise_chains
-from landfall.storage import stage
+from landfall.storage import stage_measured
 
 
 @dataclass(frozen=True)
 class RecordedApi:
     """The service as a request log recorded it. A request that the log lacks fails.
 
-    Chains are traced on a few small columns per request. Bodies are joined back only for the pages that
-    were reached, page by page, so a lead with a huge history is spread over many tasks.
+    The answers are staged once, and chains are traced on a few small columns of them. Only the bodies of later
+    pages are joined to their place in the chain, page by page, so a huge history is spread over many tasks.
     """
 
     responses: DataFrame
@@ -48,19 +48,32 @@ class RecordedApi:
     def _scan(self, endpoint: Endpoint, keys: DataFrame, attempts: DataFrame, max_pages: int | None) -> Scan:
         if not endpoint.is_paged:
             return self._look_up(endpoint, keys, attempts)
-        steps = self._walk(endpoint, attempts, max_pages)
-        answer = [*CHAIN, "request_cursor", "attempt"]
-        reached = steps.where(F.col("n_records") > 0).select(*answer, "page_no", "n_records")
-        pages = lookup_join(self.attempts(endpoint), reached, answer).select(*CHAIN, "page_no", "n_records", "body")
+        envelope, cursor, has_records = F.col("envelope"), F.col("request_cursor"), F.col("n_records") > 0
+        answered, n_filled = stage_measured(
+            answers(
+                attempts,
+                "n_records",
+                "error_head",
+                page_body(),
+                endpoint.paging.successor(envelope, cursor).alias("wanted"),
+                _has_blank_hit(envelope, endpoint).alias("has_blank_hit"),
+                retry=self.retry,
+            ),
+            F.count_if(has_records),
+        )
+        steps = _walk(answered.drop("body"), max_pages)
+        page = [*CHAIN, "request_cursor"]
+        bodies = answered.where(has_records).select(*page, "n_records", "body")
+        later = lookup_join(bodies.where(cursor != ""), steps.where(cursor != "").select(*page, "page_no"), page)
+        pages = bodies.where(cursor == "").withColumn("page_no", F.lit(0)).unionByName(later)
         # The bare keys give a row even to the chains whose first request is not in the log.
         chains = summarise_chains(steps.unionByName(keys, allowMissingColumns=True))
-        return Scan(records_of(pages.distinct(), endpoint), chains)
+        return Scan(records_of(pages, endpoint), chains, is_empty=not n_filled)
 
     def _look_up(self, endpoint: Endpoint, keys: DataFrame, attempts: DataFrame) -> Scan:
         """Without paging a chain is one request, so there is nothing to walk or to sum up."""
-        page = F.when(F.col("response_class") == "ok", F.col("body")).alias("body")
-        answered = answers(attempts.where(F.col("request_cursor") == ""), "error_head", page, retry=self.retry)
-        found = stage(keys.distinct().join(answered, list(CHAIN), "left"))
+        answered = answers(attempts.where(F.col("request_cursor") == ""), "error_head", page_body(), retry=self.retry)
+        found, n_pages = stage_measured(keys.distinct().join(answered, list(CHAIN), "left"), F.count("body"))
         chains = found.selectExpr(
             *CHAIN,
             "int(response_class <=> 'ok') AS n_pages",
@@ -71,27 +84,21 @@ class RecordedApi:
             "ifnull(n_attempts, 0) AS n_attempts",
             "error_head",
         )
-        return Scan(records_of(found.dropna(subset=["body"]).withColumn("page_no", F.lit(0)), endpoint), chains)
-
-    def _walk(self, endpoint: Endpoint, attempts: DataFrame, max_pages: int | None) -> DataFrame:
-        envelope, wanted = F.col("envelope"), F.col("wanted")
-        answered = answers(
-            attempts,
-            "n_records",
-            "error_head",
-            endpoint.paging.successor(envelope, F.col("request_cursor")).alias("wanted"),
-            _has_blank_hit(envelope, endpoint).alias("has_blank_hit"),
-            retry=self.retry,
-        )
-        links = answered.withColumnRenamed("request_cursor", "node").withColumn(
-            "successor", F.when(~F.col("has_blank_hit"), blank_to_null(wanted))
-        )
-        ending = f"""CASE
-            WHEN response_class != 'ok' THEN 'request_failed' WHEN has_blank_hit THEN 'blank_id'
-            WHEN wanted IS NULL THEN 'complete' WHEN wanted = '' THEN 'no_cursor'
-            WHEN next_step <= step THEN 'stuck_cursor' WHEN step + 1 = {int(max_pages or 0)} THEN 'truncated' END"""
-        path = follow_links(links, CHAIN, max_pages).withColumn("ending", F.expr(ending))
-        return path.withColumnsRenamed({"node": "request_cursor", "step": "page_no"})
+        pages = found.dropna(subset=["body"]).withColumn("page_no", F.lit(0))
+        return Scan(records_of(pages, endpoint), chains, is_empty=not n_pages)
+
+
+def _walk(answered: DataFrame, max_pages: int | None) -> DataFrame:
+    """The answers that each chain reaches, with their `page_no` and, on the last, its `ending`."""
+    links = answered.withColumnRenamed("request_cursor", "node").withColumn(
+        "successor", F.when(~F.col("has_blank_hit"), blank_to_null("wanted"))
+    )
+    ending = f"""CASE
+        WHEN response_class != 'ok' THEN 'request_failed' WHEN has_blank_hit THEN 'blank_id'
+        WHEN wanted IS NULL THEN 'complete' WHEN wanted = '' THEN 'no_cursor'
+        WHEN next_step <= step THEN 'stuck_cursor' WHEN step + 1 = {int(max_pages or 0)} THEN 'truncated' END"""
+    path = follow_links(links, CHAIN, max_pages).withColumn("ending", F.expr(ending))
+    return path.withColumnsRenamed({"node": "request_cursor", "step": "page_no"})
 
 
 def _has_blank_hit(envelope: Column, endpoint: Endpoint) -> Column:

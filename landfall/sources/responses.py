@@ -8,10 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json import parse_object, with_parsed
-from landfall.functions.text import ColumnOrName, bind
-from landfall.operators.ordering import first_rows
-from landfall.operators.versions import one_per_key
+from landfall.functions.json import as_written, parse_object, with_parsed
+from landfall.functions.text import bind
 
 REQUEST = ("org_id", "endpoint", "request_key", "request_cursor")
 ATTEMPT = (*REQUEST, "attempt")
@@ -34,7 +32,7 @@ class RetryPolicy:
         return F.element_at(F.lit(list(accumulate(self.waits_s(), initial=0.0))), n_attempts)
 
 
-def parse_envelope(body: ColumnOrName) -> Column:
+def parse_envelope(body: str) -> Column:
     """A page's `records`, `has_more` and `cursor`; null unless the body is one whole JSON object.
 
     `records` is empty unless `data` is an array, and `has_more` is true only for JSON true.
@@ -47,7 +45,9 @@ def parse_envelope(body: ColumnOrName) -> Column:
 
     usual = envelope(paging | {"data": "array<string>"}, "ifnull(it.data, array())")
     # Only a body that does not fit is parsed again, to tell `data` of another type from broken JSON.
-    return F.coalesce(usual, envelope(paging, "array()"))
+    parsed = F.coalesce(usual, envelope(paging, "array()"))
+    members = {name: f"it.{name}" for name in ("records", "has_more", "cursor")}
+    return bind(parsed, f"IF(it IS NULL, NULL, {as_written(members, body, {'cursor': 'cursor'})})")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -68,16 +68,24 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 def answers(responses: DataFrame, *details: str | Column, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
     """One row per request: the attempt at which a client stops retrying, and the `n_attempts` it has read.
 
-    Only `status`, `response_class` and the given `details` of the classified attempts go through the
-    shuffles, so bodies stay behind unless they are asked for.
+    One aggregation drops copies and picks the answer. Only `status`, `response_class` and the given `details`
+    of the classified attempts go through its shuffle, so bodies stay behind unless they are asked for.
     """
-    attempts = classify_responses(responses).select(*ATTEMPT, "status", "response_class", *details).distinct()
-    read = first_rows(attempts, REQUEST, ["attempt"], retry.max_attempts, "n_attempts")
-    place = F.col("n_attempts").cast("int")
-    # The first attempt that is not retryable, or else the last one.
-    priority = F.when(F.col("response_class") == "retryable", 2 * retry.max_attempts + 1 - place).otherwise(place)
-    ranked = read.withColumns({"n_attempts": place, "_priority": priority})
-    return one_per_key(ranked, REQUEST, ["_priority"], keep="least").drop("_priority")
+    attempts = classify_responses(responses).select(
+        *REQUEST, F.struct("attempt", "status", "response_class", *details).alias("it")
+    )
+    requests = attempts.groupBy(*REQUEST).agg(
+        F.expr("min_by(it, it.attempt) FILTER (WHERE it.response_class != 'retryable') AS decisive"),
+        F.expr("sort_array(collect_set(it) FILTER (WHERE it.response_class = 'retryable')) AS retried"),
+    )
+    in_order = "array_append(filter(retried, it -> decisive IS NULL OR it.attempt < decisive.attempt), decisive)"
+    read = requests.selectExpr(*REQUEST, f"slice(array_compact({in_order}), 1, {int(retry.max_attempts)}) AS read")
+    return read.selectExpr(*REQUEST, "inline(slice(read, -1, 1))", "size(read) AS n_attempts")
+
+
+def page_body() -> Column:
+    """The detail of `answers` that carries a `body` only where it is a page."""
+    return F.when(F.col("response_class") == "ok", F.col("body")).alias("body")
 
 
 def successes(responses: DataFrame, *details: str | Column, retry: RetryPolicy = RetryPolicy()) -> DataFrame:

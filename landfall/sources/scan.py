@@ -31,10 +31,12 @@ class Scan:
             paging has its whole page as the one record.
         chains: per org and key, `n_pages`, `n_records`, `last_cursor` and `ending`, with the `status`,
             `n_attempts` and `error_head` of the last request.
+        is_empty: whether it is already known that there are no records.
     """
 
     records: DataFrame
     chains: DataFrame
+    is_empty: bool = False
 
 
 class Api(Protocol):
@@ -48,6 +50,10 @@ def is_broken() -> Column:
     return ~F.col("ending").isin("complete", "truncated")
 
 
+def is_truncated() -> Column:
+    return F.col("ending") == "truncated"
+
+
 def records_of(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     if endpoint.is_paged:
         return unnest_pages(pages.select(*CHAIN, "page_no", "n_records", "body"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.storage import Folder, child_path
+from landfall.storage import child_path
 
-_BYTES_THAT_OCCUPY_A_CORE = 2 << 20
+_ATTEMPTS = """
+    org_id bigint, endpoint string, request_key string, request_cursor string, attempt int,
+    requested_at timestamp_ltz, elapsed_ms int, status int, body string"""
 _LANDED = "org_id bigint, ingest_ts_utc timestamp_ltz, ingest_date date, payload string"
 
 SCHEMAS = {
@@ -17,10 +19,9 @@ SCHEMAS = {
         run_id bigint, org_id bigint, started_at timestamp_ltz, start_date string, end_date string,
         page_size string, max_pages string, lead_limit string, fetch_lead_details string,
         output_format string, api_base_url string, output_path string""",
-    # The request log: one row per HTTP attempt.
-    "api_responses": """
-        org_id bigint, endpoint string, request_key string, request_cursor string, attempt int,
-        requested_at timestamp_ltz, elapsed_ms int, status int, body string""",
+    # The request log, with one row per HTTP attempt, and a later recording for retries.
+    "api_responses": _ATTEMPTS,
+    "retry_responses": _ATTEMPTS,
     # One row per save of a CRM object; the table form of what the search reads.
     "object_updates": """
         update_id bigint, org_id bigint, id string, __object_type string, date_updated timestamp_ltz,
@@ -55,15 +56,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(child_path(data_dir, f"{name}.parquet"))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for a job that parses every row's JSON, which costs far more than the file's size suggests.
-
-    A table so small that Spark would read it in a few tasks is dealt to all cores. Larger ones are not shuffled.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size_bytes = (Folder(spark, data_dir) / f"{name}.parquet").size_bytes()
-    return table.repartition(cores) if size_bytes < cores * _BYTES_THAT_OCCUPY_A_CORE else table
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

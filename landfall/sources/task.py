@@ -23,7 +23,7 @@ class FetchTask:
     pager: Pager
     connect: Callable[[], Transport]
     api_key: Callable[[int], str | None]
-    open_lane: Callable[[Transport, str], Lane]
+    open_lane: Callable[[Transport, str, float], Lane]
     trusted: tuple[str, ...]
     schema: pa.Schema
 
@@ -47,7 +47,8 @@ class FetchTask:
             for request in batch.to_pylist():
                 queued[request["org_id"], request["_lane"]].append(request)
             for org_id, number in queued.keys() - lanes.keys():
-                lanes[org_id, number] = self.open_lane(transport, self.api_key(org_id) or "")
+                interval_s = queued[org_id, number][0]["_interval_s"]
+                lanes[org_id, number] = self.open_lane(transport, self.api_key(org_id) or "", interval_s)
             yield from _side_by_side([self._follow(lanes[name], requests) for name, requests in queued.items()])
 
     def _follow(self, lane: Lane, requests: Iterable[dict]) -> Iterator[dict]:
@@ -58,7 +59,7 @@ class FetchTask:
             else:
                 reason = b"not sent: unknown host" if lane.api_key else b"not sent: no API key"
                 steps = [{"page_no": 0, "n_attempts": 0, "error_head": reason, "ending": "request_failed"}]
-            yield from (request | step for step in steps)
+            yield from (request | step | {"_throttled": lane.n_throttled > 0} for step in steps)
 
 
 def _side_by_side(lanes: Iterable[Iterator[dict]]) -> Iterator[dict]:

@@ -35,10 +35,18 @@ def test_which_statuses_are_retried(status, n_attempts):
     assert lane.send("url", None, 1)[1] == n_attempts
 
 
-def test_retry_after_is_honoured_within_reason():
-    lane, calls = lane_answering(Response(429, retry_after_s=20), Response(429, retry_after_s=1e9), Response(200))
+def test_retry_after_is_honoured_in_full():
+    lane, calls = lane_answering(Response(429, retry_after_s=20), Response(429, retry_after_s=800), Response(200))
     lane.send("url", None, 1)
-    assert [call.at for call in calls] == [0, 20, 320]
+    assert [call.at for call in calls] == [0, 20, 820]
+
+
+def test_a_pause_of_hours_fails_requests_unsent_until_it_is_over():
+    lane, calls = lane_answering(Response(429, retry_after_s=7200), Response(200))
+    assert [(response.status, n) for response, n in (lane.send("url", None, 1) for _ in range(2))] == [(429, 1), (429, 0)]
+    lane.clock.sleep(7200)
+    assert lane.send("url", None, 1) == (Response(200), 1)
+    assert [call.at for call in calls] == [0, 7200]
 
 
 def test_retries_count_against_the_rate_limit():

@@ -2,7 +2,9 @@
 
 import json
 import time
+from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
@@ -17,7 +19,7 @@ from landfall.sources.scan import CHAIN
 from landfall.sources.tables import read_table
 from landfall.storage import small_table
 from tests.helpers import NOON, attempt, final_plan, hits, rows, table
-from tests.stand_ins import BASE_URL, History, Journal, Playback, key_of, live_api
+from tests.stand_ins import BASE_URL, History, Journal, Playback, SkippingClock, key_of, live_api
 
 
 def keys(spark, *names, org=1):
@@ -48,10 +50,32 @@ def test_a_tie_at_the_edge_of_a_page(spark, ties, expected):
     assert rows(scan.chains, "n_records", "ending") == [(len(expected), "complete")]
 
 
-def test_more_ties_than_fit_on_a_page_are_reported(spark):
+def test_more_ties_than_fit_on_a_page_are_fetched_with_a_larger_one(spark):
     scan = live_api(History(9, 7, 7, 7, 7, 6)).scan(ACTIVITY, keys(spark, "a"), page_size=3)
-    assert ids(scan) == [0, 1, 2, 3, 5]
-    assert rows(scan.chains, "ending") == [("truncated",)]
+    assert ids(scan) == [0, 1, 2, 3, 4, 5]
+    assert rows(scan.chains, "n_records", "ending") == [(6, "complete")]
+
+
+def test_overlapping_keeps_the_repeats_that_the_service_itself_sends(spark):
+    served = History(9, 8, 7, 6)
+    served.records = [served.records[n] for n in (0, 0, 1, 1, 2)] + [served.records[3] | {"id": None}] * 2
+    scan = live_api(served).scan(ACTIVITY, keys(spark, "a"), page_size=3)
+    assert ids(scan) == [None, None, 0, 0, 1, 1, 2]
+    assert rows(scan.chains, "n_records") == [(7,)]
+
+
+@pytest.mark.parametrize("source", ["recorded", "live"])
+def test_cursors_that_are_not_strings_are_sent_as_written(spark, source):
+    log = [
+        attempt("search", "2025-08-24", "", '{"data":[],"cursor":1.50}'),
+        attempt("search", "2025-08-24", "1.50", '{"data":[],"cursor":[true, 1e3]}'),
+        attempt("search", "2025-08-24", "[true,1e3]", hits("a")),
+        attempt("activity", "a", "", '{"data":[{"activity_at":1724457600.25}],"has_more":true}'),
+        attempt("activity", "a", "1724457600.25", {"data": [{}]}),
+    ]
+    api = RecordedApi(table(spark, "api_responses", log)) if source == "recorded" else live_api(Playback(log))
+    assert rows(api.scan(SEARCH, keys(spark, "2025-08-24")).chains, "n_pages", "ending") == [(3, "complete")]
+    assert rows(api.scan(ACTIVITY, keys(spark, "a")).chains, "n_pages", "ending") == [(2, "complete")]
 
 
 def test_a_long_history_is_split_over_tasks_and_stays_whole(spark, tmp_path):
@@ -65,6 +89,8 @@ def test_a_long_history_is_split_over_tasks_and_stays_whole(spark, tmp_path):
     assert ids(scan) == list(range(300))
     assert rows(scan.chains, "n_records", "ending") == [(300, "complete")]
     assert len(list(tmp_path.iterdir())) > 4
+    placed = rows(with_fields(scan.records, "record", ["id"]), "page_no", "pos", F.col("id").cast("int"))
+    assert [number for *_, number in placed] == list(range(300)) and len({place[:2] for place in placed}) == 300
 
 
 def test_a_failed_stretch_breaks_its_chain(spark):
@@ -96,6 +122,35 @@ def test_a_task_that_dies_is_redone_without_repeating_rows(spark):
     assert ids(live_api(dying_once, ties="strict").scan(ACTIVITY, keys(spark, "a"), page_size=2)) == [0, 1, 2, 3]
 
 
+def test_a_lost_task_repeats_only_its_own_wave(spark, tmp_path):
+    def dying_once(url, *details):
+        if url.endswith("/39/") and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost")
+        return Response(200, json.dumps({"stage": TaskContext.get().stageId()}).encode())
+
+    journal = Journal(dying_once, tmp_path)
+    scan = live_api(journal, lanes=1, tasks=1, wave_chains=10).scan(LEAD, keys(spark, *map(str, range(40))))
+    wave_of = dict(rows(scan.records, "request_key", "record"))
+    assert len(wave_of) == 40 and len(set(wave_of.values())) == 4
+    assert {wave_of[url.split("/")[-2]] for url, n in Counter(journal.urls()).items() if n > 1} == {wave_of["39"]}
+
+
+def test_a_throttled_org_slows_down_in_the_next_wave(spark, tmp_path):
+    clock = SkippingClock()
+
+    def throttling_once(url, *details):
+        if not (tmp_path / "throttled").exists():
+            (tmp_path / "throttled").touch()
+            return Response(429)
+        return Response(200, json.dumps({"stage": TaskContext.get().stageId(), "at": clock.now}).encode())
+
+    api = live_api(throttling_once, requests_per_second=1, lanes=1, tasks=1, wave_chains=10, clock=clock)
+    records = rows(api.scan(LEAD, keys(spark, *map(str, range(30)))).records, "record")
+    sent = sorted(tuple(json.loads(record).values()) for (record,) in records)
+    gaps = {stage: later - at for (stage, at), (next_stage, later) in pairwise(sent) if stage == next_stage}
+    assert list(gaps.values()) == pytest.approx([1, 2, 1])
+
+
 def test_an_org_stays_within_its_rate_limit_across_tasks(spark):
     def telling_the_time(*request):
         return Response(200, json.dumps({"at": time.time()}).encode())
@@ -134,20 +189,22 @@ def test_keys_go_only_to_known_hosts_and_into_no_row(spark, tmp_path):
     assert journal.urls() == [f"{BASE_URL}/me/"]
 
 
-def test_a_search_that_two_runs_ask_for_is_sent_once(spark, tmp_path):
+def test_a_search_that_two_runs_ask_for_is_sent_once_after_the_key_check(spark, tmp_path):
     log = [
+        attempt("me", "", "", {}),
         attempt("search", "2025-08-23", "", "busy", status=429),
         attempt("search", "2025-08-23", "", hits("a", cursor="more"), number=2),
         attempt("search", "2025-08-23", "more", hits("b", "c")),
     ]
     journal = Journal(Playback(log), tmp_path)
     runs = [(1, 1, NOON, None, "2025-08-23", *[None] * 5, BASE_URL, ""), (2, 1, NOON, *[""] * 7, BASE_URL + "/", "")]
-    runs.append((3, 1, NOON, "2025-08-24", *[None] * 8))
+    runs += [(3, 1, NOON, "2025-08-24", *[None] * 8), (4, 2, NOON, "2025-08-24", *[None] * 6, BASE_URL, "")]
     found = send_searches(live_api(journal), table(spark, "ingest_runs", runs))
     assert rows(found, "run_id", F.day("search_day"), "n_pages", "n_records", "n_attempts", "status", "ending") == [
         (1, 23, 2, 3, 3, 200, "complete"),
         (2, 23, 2, 3, 3, 200, "complete"),
         (2, 24, 0, 0, 1, 404, "request_failed"),
         (3, 24, 0, 0, 0, None, "request_failed"),
+        (4, 24, 0, 0, 0, None, "auth_failed"),
     ]
-    assert len(journal.urls()) == 4
+    assert Counter(url.removeprefix(BASE_URL) for url in journal.urls()) == {"/me/": 2, "/data/search/": 4}

@@ -15,15 +15,16 @@ SECONDS = st.integers(0, 30) | st.integers(0, 10).map(lambda micros: micros / 1e
 
 
 def fetch_all(transport, page_size, **splitting):
-    """The ids received, and the endings of all stretches."""
+    """The ids received, less the repeats, and the endings of all stretches."""
     pager, lane = Pager(ACTIVITY, overlap=True, **splitting), Lane(transport, key_of(1), 0.0, clock=SkippingClock())
-    waiting, ids, endings = [Stretch()], set(), set()
+    waiting, ids, endings = [Stretch()], [], set()
     while waiting:
         for step in pager.follow(lane, f"{BASE_URL}/activity/?limit={page_size}", None, waiting.pop()):
-            ids |= {record["id"] for record in json.loads(step["body"])["data"]}
+            records = enumerate(json.loads(step["body"])["data"])
+            ids += [int(record["id"]) for position, record in records if position not in step.get("repeats", ())]
             waiting += step.get("rest", [])
         endings.add(step["ending"])
-    return ids, endings
+    return sorted(ids), endings
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -33,15 +34,16 @@ def fetch_all(transport, page_size, **splitting):
     split_after=st.integers(1, 4),
     split_into=st.integers(2, 5),
 )
-def test_records_are_lost_only_with_a_page_full_of_ties_and_never_silently(seconds, page_size, split_after, split_into):
-    ids, endings = fetch_all(History(*seconds), page_size, split_after=split_after, split_into=split_into)
-    assert endings <= {"complete", "truncated"}
-    if max(Counter(seconds).values(), default=0) < page_size:
-        assert endings == {"complete"}
-    if endings == {"complete"}:
-        assert len(ids) == len(seconds)
+def test_every_record_comes_exactly_once(seconds, page_size, split_after, split_into):
+    received = fetch_all(History(*seconds), page_size, split_after=split_after, split_into=split_into)
+    assert received == (list(range(len(seconds))), {"complete"})
+
+
+def test_records_are_lost_only_beyond_the_largest_page_of_ties_and_never_silently():
+    assert fetch_all(History(9, *[7] * 130, 6), page_size=10) == ([*range(101), 131], {"truncated"})
 
 
 def test_a_service_that_ignores_the_cursor_does_not_trap_the_fetch():
     page = json.dumps({"data": History(3, 2).records, "has_more": True}).encode()
-    assert fetch_all(lambda *request: Response(200, page), page_size=2, split_after=1) == ({"0", "1"}, {"stuck_cursor"})
+    received = fetch_all(lambda *request: Response(200, page), page_size=2, split_after=1)
+    assert received == ([0, 0, 0, 0, 1], {"stuck_cursor"})
