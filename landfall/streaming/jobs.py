@@ -1,69 +1,86 @@
-"""Starting, catching up and replaying streaming jobs."""
+"""Starting, catching up and replaying streaming jobs.
+
+The jobs keep no state in the stream. What they must remember is stored in tables, laid out so that a batch reads
+only its own part. A job can therefore use any number of partitions after any restart, and late rows always count.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from landfall.lake.landing import PARTITION_COLUMN
-from landfall.lake.reading import read_landed
+from landfall.lake.batches import BatchLog
+from landfall.lake.seen import Copies
 from landfall.session import using_settings
-from landfall.storage import Folder, child_path, scratch_path
-
-# Copies may come at any later time, so no watermark expires state. RocksDB keeps that state off the heap,
-# and with a changelog each batch uploads only its own changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_PARTITION = 32 << 20
+from landfall.storage import Folder, child_path, scratch_path, short_lived_stages
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming job that is ready to start, and a way to read what it has stored so far.
 
-    Its position is saved under `<output>/_checkpoint` after each batch is written, and it resumes from there.
+    Its position is saved under `<output>/_checkpoints/<name>` after each batch is written, and it resumes from there.
     """
 
-    spark: SparkSession
+    name: str
     writer: DataStreamWriter
     output: str
     result: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start with the given trigger; by default, take each batch as soon as there is input."""
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        writer = self.writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
-        with using_settings(self.spark, unset):
-            return writer.option("checkpointLocation", child_path(self.output, "_checkpoint")).start()
+        """Start with the given trigger; by default, take what has arrived once a minute."""
+        writer = self.writer.trigger(**(trigger or {"processingTime": "1 minute"}))
+        return writer.option("checkpointLocation", child_path(self.output, f"_checkpoints/{self.name}")).start()
 
     def catch_up(self) -> None:
         """Process all input that is there now and stop, as a scheduled run does."""
         self.start(availableNow=True).awaitTermination()
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files that appear in a folder or below it, in batches of about `batch_bytes` at most."""
-    # By default Spark silently skips a file that arrives with a modification time over a week old.
-    options = {"maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+def watch_folder(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    batch_bytes: int = 64 << 30,
+    max_file_age: timedelta = timedelta(days=36_500),
+) -> DataFrame:
+    """The Parquet files that appear in a folder or below it, in batches of about `batch_bytes` at most.
+
+    Spark remembers the names of files up to `max_file_age` older than the newest, and silently skips any older one.
+    The default skips nothing. Where files are known to arrive within some time, that bounds the names it keeps.
+    """
+    age = f"{int(max_file_age.total_seconds())}s"
+    options = {"maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": True, "maxFileAge": age}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def append_to_dataset(rows: DataFrame, output: str, dataset: str) -> StreamJob:
-    """Append a stream of stamped rows through Spark's file sink, which shows each batch exactly once."""
-    path = child_path(output, dataset)
-    writer = rows.writeStream.format("parquet").partitionBy(PARTITION_COLUMN).option("path", path)
-    return StreamJob(rows.sparkSession, writer, output, lambda: read_landed(rows.sparkSession, path, rows.schema))
+def landing_job(
+    name: str,
+    stream: DataFrame,
+    copies: Copies,
+    output: str,
+    write: Callable[[DataFrame, str], object],
+    result: Callable[[], DataFrame],
+) -> StreamJob:
+    """A job that hands `write` each batch's first arrivals, and a base folder to land them under.
+
+    They land exactly once, although Spark may hand over a batch again after a stop.
+    """
+    batches = BatchLog(stream.sparkSession, output, name)
+
+    def land_batch(batch: DataFrame, number: int) -> None:
+        # A stream's own session has adaptive execution off, which hot keys and large days rely on.
+        adaptive = using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, short_lived_stages(stream.sparkSession):
+            batches.land_once(number, lambda draft: write(copies.first_arrivals(batch, output, draft, name), draft))
+
+    return StreamJob(name, stream.writeStream.foreachBatch(land_batch), output, result)
 
 
 def replay(
@@ -75,11 +92,9 @@ def replay(
     several runs of the job that each resume from the checkpoint.
     """
     feeds = [_Feed(table, sum(batches_per_run)) for table in tables]
-    spark = tables[0].sparkSession
     for n_batches in batches_per_run:
         job = make_job(*(feed.stream() for feed in feeds))
-        with using_settings(spark, {_PARTITIONS: str(_state_partitions(spark, feeds))}):
-            query = job.start()
+        query = job.start(processingTime="0 seconds")
         try:
             for _ in range(n_batches):
                 for feed in feeds:
@@ -90,12 +105,6 @@ def replay(
     return job.result()
 
 
-def _state_partitions(spark: SparkSession, feeds: Sequence[_Feed]) -> int:
-    """The session's number of partitions, but no more than the feeds can fill, since Spark never merges them."""
-    filled = sum(feed.size_bytes for feed in feeds) // _BYTES_PER_PARTITION
-    return min(int(spark.conf.get(_PARTITIONS)), max(filled, spark.sparkContext.defaultParallelism))
-
-
 class _Feed:
     """A table dealt into deliveries, which are moved into a watched folder one at a time."""
 
@@ -106,7 +115,6 @@ class _Feed:
         self._inbox.make()
         dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
         dealt.write.parquet((home / "waiting").path, partitionBy="delivery")
-        self.size_bytes = home.size_bytes()
         self._waiting = enumerate(home / "waiting" / f"delivery={number}" for number in range(n_deliveries))
 
     def stream(self) -> DataFrame:
@@ -115,4 +123,4 @@ class _Feed:
     def deliver(self) -> None:
         number, delivery = next(self._waiting)
         if delivery.exists():
-            delivery.publish_as(self._inbox / str(number))
+            delivery.move_to(self._inbox / str(number))

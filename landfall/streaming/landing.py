@@ -5,27 +5,35 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.functions.json import with_fields
 from landfall.functions.text import is_filled
-from landfall.functions.times import as_utc
-from landfall.lake.batches import BatchLog
+from landfall.functions.times import as_utc, utc_date
+from landfall.lake.buckets import BucketedTable
 from landfall.lake.keyed_table import KeyedTable
-from landfall.lake.landing import land, stamp_ingest
+from landfall.lake.landing import FILE_ROW_LIMITS, append, land_days, stamp_ingest
 from landfall.lake.reading import read_landed
-from landfall.operators.joins import children_of
+from landfall.lake.seen import Copies
 from landfall.operators.records import backfill_parent_key, unnest_pages
 from landfall.operators.versions import identified
 from landfall.plans.ingest import ERRORS_DATASET
-from landfall.sources.endpoints import ACTIVITY
+from landfall.sources.endpoints import ACTIVITY, EVENT
 from landfall.sources.responses import ATTEMPT, classify_responses
 from landfall.sources.scan import CHAIN
-from landfall.storage import child_path, short_lived_stages, stage
-from landfall.streaming.copies import first_arrivals
-from landfall.streaming.jobs import StreamJob, append_to_dataset
+from landfall.storage import child_path, empty_table, stage
+from landfall.streaming.jobs import StreamJob, landing_job
+
+_LEAD_BUCKETS = 16
+
+
+def event_copies() -> Copies:
+    return Copies(["event_id"], utc_date("published_at"))
+
+
+def attempt_copies() -> Copies:
+    return Copies(ATTEMPT, utc_date("requested_at"))
 
 
 def incremental_ingest(events: DataFrame, output: str, since: datetime, run_ts: datetime | None = None) -> StreamJob:
@@ -34,24 +42,31 @@ def incremental_ingest(events: DataFrame, output: str, since: datetime, run_ts:
     From then on the checkpoint is the cursor. It tracks deliveries rather than times, so late events land too.
     Rows are stamped with `run_ts`, or else with the time of their batch.
     """
-    fresh = first_arrivals(events.where(F.col("published_at") > as_utc(since)), ["event_id"])
-    return append_to_dataset(stamp_ingest(fresh, run_ts or F.current_timestamp()), output, "events")
+
+    def write(new: DataFrame, base: str) -> None:
+        append(stamp_ingest(new, _stamp(run_ts)), child_path(base, EVENT.dataset))
+
+    result = _reader(stamp_ingest(events, _stamp(run_ts)), output, EVENT.dataset)
+    fresh = events.where(F.col("published_at") > as_utc(since))
+    return landing_job("events", fresh, event_copies(), output, write, result)
 
 
 def refresh_touched_leads(
-    events: DataFrame, activities: DataFrame, output: str, since: datetime, run_ts: datetime | None = None
+    events: DataFrame, activities: BucketedTable, output: str, since: datetime, run_ts: datetime | None = None
 ) -> StreamJob:
-    """Land a lead's whole history from the export when an event published from `since` on first touches it."""
-    spark = events.sparkSession
-    touching = events.where(is_filled("lead_id") & (F.col("published_at") >= as_utc(since)))
-    stamped = stamp_ingest(activities, run_ts or F.current_timestamp())
+    """Land a lead's whole history from the export when an event published from `since` on first touches it.
+
+    The export is laid out by `lead_id` beforehand, so that a batch reads only the buckets of its own leads.
+    """
 
     def write(leads: DataFrame, base: str) -> None:
-        land(children_of(leads, stamped).distinct(), child_path(base, ACTIVITY.dataset))
+        histories = stamp_ingest(activities.rows_of(leads).distinct(), _stamp(run_ts))
+        append(histories, child_path(base, ACTIVITY.dataset), max_rows_per_file=FILE_ROW_LIMITS[ACTIVITY.dataset])
 
-    writer = _land_batches(first_arrivals(touching.select("lead_id"), ["lead_id"]), output, write)
-    path = child_path(output, ACTIVITY.dataset)
-    return StreamJob(spark, writer, output, lambda: read_landed(spark, path, stamped.schema))
+    touched = events.where(is_filled("lead_id") & (F.col("published_at") >= as_utc(since))).select("lead_id")
+    landed = stamp_ingest(empty_table(events.sparkSession, activities.schema), _stamp(run_ts))
+    copies = Copies(["lead_id"], F.pmod(F.xxhash64("lead_id"), F.lit(_LEAD_BUCKETS)))
+    return landing_job("refresh", touched, copies, output, write, _reader(landed, output, ACTIVITY.dataset))
 
 
 def land_pages(responses: DataFrame, output: str) -> StreamJob:
@@ -60,22 +75,24 @@ def land_pages(responses: DataFrame, output: str) -> StreamJob:
     A stream has no end at which to infer a schema, so records keep their whole JSON as `payload` beside
     the declared fields. Rows are stamped with the time of their request.
     """
-    spark, is_good = responses.sparkSession, F.col("response_class") == "ok"
-    arrived = first_arrivals(responses.where(F.col("endpoint") == ACTIVITY.name), ATTEMPT)
-    judged = stamp_ingest(classify_responses(arrived).drop("envelope"), F.col("requested_at"))
+    is_good = F.col("response_class") == "ok"
+
+    def judged(batch: DataFrame) -> DataFrame:
+        return stamp_ingest(classify_responses(batch).drop("envelope"), F.col("requested_at"))
 
     def records(batch: DataFrame) -> DataFrame:
         pages = batch.where(is_good).select(*CHAIN, "ingest_ts_utc", "ingest_date", "n_records", "body")
         fields = with_fields(unnest_pages(pages), "record", list(ACTIVITY.declared_fields))
-        return backfill_parent_key(fields, "lead_id").drop("request_key", "pos").withColumnRenamed("record", "payload")
+        return backfill_parent_key(fields, "lead_id").drop("pos").withColumnRenamed("record", "payload")
 
-    def write(batch: DataFrame, base: str) -> None:
-        land(records(batch), child_path(base, ACTIVITY.dataset))
-        land(batch.where(~is_good).drop("n_records", "error_head"), child_path(base, ERRORS_DATASET))
+    def write(new: DataFrame, base: str) -> None:
+        batch = stage(judged(new))
+        append(records(batch), child_path(base, ACTIVITY.dataset), max_rows_per_file=FILE_ROW_LIMITS[ACTIVITY.dataset])
+        append(batch.where(~is_good).drop("n_records", "error_head"), child_path(base, ERRORS_DATASET))
 
-    path = child_path(output, ACTIVITY.dataset)
-    writer = _land_batches(judged, output, write)
-    return StreamJob(spark, writer, output, lambda: read_landed(spark, path, records(judged).schema))
+    arrived = responses.where(F.col("endpoint") == ACTIVITY.name)
+    result = _reader(records(judged(arrived)), output, ACTIVITY.dataset)
+    return landing_job("pages", arrived, attempt_copies(), output, write, result)
 
 
 def apply_changes(events: DataFrame, output: str) -> StreamJob:
@@ -93,23 +110,27 @@ def apply_changes(events: DataFrame, output: str) -> StreamJob:
         return table.read().where(~F.col("event_action").isin("deleted", "merged")).drop("event_action")
 
     writer = changes.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
-    return StreamJob(events.sparkSession, writer, output, current)
+    return StreamJob("objects", writer, output, current)
+
+
+def pass_new_versions(landed: DataFrame, output: str, n_buckets: int = 16) -> StreamJob:
+    """Append each exact payload of an org to `versions/` the first time it lands.
+
+    Only digests are remembered, in `n_buckets` by org, since a landing holds many versions of few orgs.
+    """
 
+    def write(new: DataFrame, base: str) -> None:
+        land_days(identified(new, "lead_id"), child_path(base, "versions"))
 
-def pass_new_versions(landed: DataFrame, output: str) -> StreamJob:
-    """Append each exact payload of an org to `versions/` the first time it lands. State holds only digests."""
-    versions = first_arrivals(landed.withColumn("payload_sha256", F.sha2("payload", 256)), ["org_id", "payload_sha256"])
-    return append_to_dataset(identified(versions, "lead_id"), output, "versions")
+    digested = landed.withColumn("payload_sha256", F.sha2("payload", 256))
+    copies = Copies(["org_id", "payload_sha256"], F.pmod(F.xxhash64("org_id"), F.lit(n_buckets)))
+    result = _reader(identified(digested, "lead_id"), output, "versions")
+    return landing_job("versions", digested, copies, output, write, result)
 
 
-def _land_batches(stream: DataFrame, output: str, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Have `write` land each batch exactly once, although Spark may hand over a batch again after a stop."""
-    batches = BatchLog(stream.sparkSession, output)
+def _stamp(run_ts: datetime | None) -> datetime | Column:
+    return run_ts or F.current_timestamp()
 
-    def land_batch(batch: DataFrame, number: int) -> None:
-        with short_lived_stages(stream.sparkSession):
-            # Staging runs the stateful operators once and to the end, which their state needs in order to commit.
-            rows = stage(batch)
-            batches.land_once(number, lambda base: write(rows, base))
 
-    return stream.writeStream.foreachBatch(land_batch)
+def _reader(like: DataFrame, output: str, dataset: str) -> Callable[[], DataFrame]:
+    return lambda: read_landed(like.sparkSession, child_path(output, dataset), like.schema)

@@ -2,60 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.functions.json import with_fields
 from landfall.functions.text import is_filled
-from landfall.functions.times import micros, micros_between
-from landfall.lake.keyed_table import KeyedTable
+from landfall.functions.times import days_between, micros, micros_between, utc_date
+from landfall.lake.landing import PARTITION_COLUMN, land_days
+from landfall.lake.reading import read_landed, read_partitions
+from landfall.lake.seen import Copies
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordering import as_of_join
+from landfall.operators.versions import one_per_key
 from landfall.sources.responses import ATTEMPT
-from landfall.storage import child_path, short_lived_stages, stage_measured
-from landfall.streaming.copies import first_arrivals
-from landfall.streaming.jobs import StreamJob
+from landfall.storage import child_path
+from landfall.streaming.jobs import StreamJob, landing_job
+from landfall.streaming.landing import attempt_copies, event_copies
 
 _LEAD = ["org_id", "lead_id"]
 
+# A figure that can be taken in parts: its value for one row, and how values are folded into one.
+Figure = tuple[Column, Callable[[Column | str], Column]]
+
 
 def hourly_changes(events: DataFrame, output: str, late_after: timedelta = timedelta(hours=1)) -> StreamJob:
     """Count events per UTC hour of occurrence, type and action, and how many were published late."""
-    kind, delay = ["object_type", "event_action"], micros_between("occurred_at", "published_at")
-    counts = (
-        first_arrivals(events.select("event_id", *kind, "occurred_at", "published_at"), ["event_id"])
-        .groupBy(F.window("occurred_at", "1 hour")["start"].alias("hour_start"), *kind)
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if(delay > micros(late_after)).alias("n_late"),
-            F.max(delay).alias("max_delay_us"),
-        )
+    delay = micros_between("occurred_at", "published_at")
+    return _keep_counts(
+        "hourly_changes",
+        events.select("event_id", "object_type", "event_action", "occurred_at", "published_at"),
+        event_copies(),
+        output,
+        keys=[F.window("occurred_at", "1 hour")["start"].alias("hour_start"), "object_type", "event_action"],
+        time="hour_start",
+        figures={"n_events": _count(), "n_late": _count(delay > micros(late_after)), "max_delay_us": (delay, F.max)},
     )
-    return _keep_counts(counts, output, ["hour_start", *kind], "n_events")
 
 
 def change_bursts(events: DataFrame, output: str, max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     """Group each lead's events into bursts, in which no pause is longer than `max_gap`.
 
     Events within one `max_gap`-long slot of the clock always belong together, so the stream only keeps
-    counts per slot, and bursts are joined up from slots when read. A late event just updates its slot,
+    counts per slot, and bursts are joined up from slots when read. A late event just adds to its slot,
     and the busiest lead has no more slots than the calendar does.
     """
-    slot = F.window("occurred_at", _interval(max_gap))["start"].alias("slot")
-    of_leads = events.where(is_filled("lead_id")).select("event_id", *_LEAD, "object_type", "occurred_at")
-    slots = (
-        first_arrivals(of_leads, ["event_id"])
-        .groupBy(*_LEAD, slot)
-        .agg(
-            F.min("occurred_at").alias("first_at"),
-            F.max("occurred_at").alias("last_at"),
-            F.count("*").alias("n_events"),
-            F.count_if(F.col("object_type") == "activity").alias("n_activity_events"),
-        )
-    )
 
     def bursts(stored: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*_LEAD).orderBy("slot")
@@ -73,7 +67,21 @@ def change_bursts(events: DataFrame, output: str, max_gap: timedelta = timedelta
             .drop("burst")
         )
 
-    return _keep_counts(slots, output, [*_LEAD, "slot"], "n_events", bursts)
+    return _keep_counts(
+        "change_bursts",
+        events.where(is_filled("lead_id")).select("event_id", *_LEAD, "object_type", "occurred_at", "published_at"),
+        event_copies(),
+        output,
+        keys=[*_LEAD, F.window("occurred_at", _interval(max_gap))["start"].alias("slot")],
+        time="slot",
+        figures={
+            "first_at": (F.col("occurred_at"), F.min),
+            "last_at": (F.col("occurred_at"), F.max),
+            "n_events": _count(),
+            "n_activity_events": _count(F.col("object_type") == "activity"),
+        },
+        report=bursts,
+    )
 
 
 def throttled_orgs(
@@ -85,22 +93,26 @@ def throttled_orgs(
     """Flag the orgs and sliding windows in which some attempts met a rate limit or a server error."""
     status = F.col("status")
     window_start = F.window("requested_at", _interval(length), _interval(slide))["start"].alias("window_start")
-    counts = (
-        first_arrivals(responses.select(*ATTEMPT, "requested_at", "status"), ATTEMPT)
-        .groupBy("org_id", window_start)
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if(status == 429).alias("n_throttled"),
-            F.count_if(status >= 500).alias("n_server_errors"),
-            F.count_if(status.isNull()).alias("n_timeouts"),
-        )
-    )
 
     def flagged(stored: DataFrame) -> DataFrame:
         retry_share = (F.col("n_throttled") + F.col("n_server_errors")) / F.col("n_attempts")
         return stored.withColumn("retry_share", retry_share).where(F.col("retry_share") > 0)
 
-    return _keep_counts(counts, output, ["org_id", "window_start"], "n_attempts", flagged)
+    return _keep_counts(
+        "throttled_orgs",
+        responses.select(*ATTEMPT, "requested_at", "status"),
+        attempt_copies(),
+        output,
+        keys=["org_id", window_start],
+        time="window_start",
+        figures={
+            "n_attempts": _count(),
+            "n_throttled": _count(status == 429),
+            "n_server_errors": _count(status >= 500),
+            "n_timeouts": _count(status.isNull()),
+        },
+        report=flagged,
+    )
 
 
 def landing_freshness(
@@ -109,7 +121,7 @@ def landing_freshness(
     """Give each lead update the first landing of that lead within `deadline`, or mark it as missed so far.
 
     A stream-stream join would pair every update with every landing, and drop what comes after its watermark.
-    Instead both sides are stored, and each batch redoes an as-of join for just the leads and times it affects.
+    Instead both sides are stored by day, and each batch redoes an as-of join for just the leads and days it affects.
     """
     spark = events.sparkSession
     is_update = (F.col("object_type") == "lead") & (F.col("event_action") == "updated")
@@ -118,49 +130,70 @@ def landing_freshness(
         "org_id", F.col("id").alias("lead_id"), F.col("ingest_ts_utc").alias("landed_at")
     )
     both = updates.unionByName(arrivals.dropna(subset=["lead_id"]), allowMissingColumns=True)
+    time = F.coalesce("occurred_at", "landed_at")
+
+    def write(news: DataFrame, base: str) -> None:
+        first, last = (utc_date(F.timestamp_micros(F.unix_micros(time) + way * micros(deadline))) for way in (-1, 1))
+        days = [day for (day,) in news.select(F.explode(days_between(first, last))).distinct().collect()]
+
+        def affected(dataset: str, schema: StructType) -> DataFrame:
+            stored = read_partitions(news.sparkSession, child_path(output, dataset), schema, PARTITION_COLUMN, days)
+            return lookup_join(stored, news.select(*_LEAD).distinct(), _LEAD, "left_semi")
+
+        new_landings = news.where(F.col("event_id").isNull()).select(*arrivals.columns)
+        new_updates = news.where(F.col("event_id").isNotNull()).select(*updates.columns, F.lit(True).alias("is_new"))
+        known = affected("updates", both.schema).groupBy(*updates.columns).agg(F.min("landed_at").alias("so_far"))
+        nearest = as_of_join(
+            known.unionByName(new_updates, allowMissingColumns=True),
+            affected("landings", arrivals.schema).unionByName(new_landings),
+            _LEAD,
+            "occurred_at",
+            "landed_at",
+            "forward",
+        )
+        in_time = F.when(micros_between("occurred_at", "landed_at") <= micros(deadline), F.col("landed_at"))
+        changed = nearest.withColumn("landed_at", in_time).where("is_new OR NOT landed_at <=> so_far")
+        for dataset, rows, dated_by in [
+            ("landings", new_landings, "landed_at"),
+            ("updates", changed.select(*both.columns), "occurred_at"),
+        ]:
+            land_days(rows.withColumn(PARTITION_COLUMN, utc_date(dated_by)), child_path(base, dataset))
 
-    landings = KeyedTable(spark, child_path(output, "landings"), arrivals.schema, arrivals.columns)
-    verdict_schema = both.withColumn("is_missed", F.lit(True)).schema
-    verdicts = KeyedTable(
-        spark, child_path(output, "updates"), verdict_schema, updates.columns, ["is_missed", "landed_at"], "least"
-    )
+    def verdicts() -> DataFrame:
+        stored = read_landed(spark, child_path(output, "updates"), both.schema)
+        return one_per_key(stored.withColumn("is_missed", F.isnull("landed_at")), updates.columns, ["is_missed"], "least")
+
+    return landing_job("landing_freshness", both, Copies(both.columns, utc_date(time)), output, write, verdicts)
 
-    @short_lived_stages(spark)
-    def match(batch: DataFrame, _: int) -> None:
-        earliest = F.min(F.coalesce("occurred_at", "landed_at"))
-        news, earliest_us = stage_measured(batch.distinct(), F.unix_micros(earliest))
-        if earliest_us is None:
-            return
-        landings.merge(news.where(F.col("event_id").isNull()))
-
-        def affected(stored: KeyedTable, time: str) -> DataFrame:
-            recent = stored.read().where(F.col(time) >= F.timestamp_micros(F.lit(earliest_us - micros(deadline))))
-            return lookup_join(recent, news.select(*_LEAD).distinct(), _LEAD, "left_semi")
-
-        new_updates = news.where(F.col("event_id").isNotNull()).drop("landed_at")
-        open_updates = affected(verdicts, "occurred_at").drop("landed_at", "is_missed").unionByName(new_updates)
-        candidates = affected(landings, "landed_at")
-        nearest = as_of_join(open_updates, candidates, _LEAD, "occurred_at", "landed_at", "forward")
-        in_time = F.when(micros_between("occurred_at", "landed_at") <= micros(deadline), F.col("landed_at"))
-        verdicts.merge(nearest.withColumns({"landed_at": in_time, "is_missed": in_time.isNull()}))
 
-    return StreamJob(spark, both.writeStream.foreachBatch(match), output, verdicts.read)
+def _count(condition: Column | None = None) -> Figure:
+    return (F.lit(1) if condition is None else F.when(condition, 1).otherwise(0)), F.sum
 
 
 def _keep_counts(
-    counts: DataFrame,
+    name: str,
+    stream: DataFrame,
+    copies: Copies,
     output: str,
-    keys: Sequence[str],
-    total: str,
-    report: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    keys: list[Column | str],
+    time: str,
+    figures: dict[str, Figure],
+    report: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> StreamJob:
-    """Merge the groups that each batch changed into a table under `counts/`.
+    """Append each batch's share of the figures to `counts/`, by the day of the key `time`. Readers fold the shares."""
 
-    A group's `total` only grows, so the greatest is the newest and a repeated batch changes nothing.
-    """
-    table = KeyedTable(counts.sparkSession, child_path(output, "counts"), counts.schema, keys, [total])
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
-    return StreamJob(counts.sparkSession, writer, output, lambda: report(table.read()))
+    def shares(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(fold(value).alias(figure) for figure, (value, fold) in figures.items()))
+
+    def write(new: DataFrame, base: str) -> None:
+        land_days(shares(new).withColumn(PARTITION_COLUMN, utc_date(time)), child_path(base, "counts"))
+
+    def totals() -> DataFrame:
+        stored = read_landed(stream.sparkSession, child_path(output, "counts"), shares(stream).schema)
+        groups = stored.groupBy(*stored.columns[: len(keys)])
+        return report(groups.agg(*(fold(figure).alias(figure) for figure, (_, fold) in figures.items())))
+
+    return landing_job(name, stream, copies, output, write, totals)
 
 
 def _interval(duration: timedelta) -> str:

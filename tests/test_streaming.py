@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from landfall.lake.buckets import BucketedTable
 from landfall.sources.tables import SCHEMAS
 from landfall.storage import small_table
 from landfall.streaming import landing, monitors
@@ -41,7 +42,7 @@ def run(spark, tmp_path, output):
 
 def stop_before_the_position_was_saved(output):
     """Drop the last batch's commit record, so that Spark hands that batch over again."""
-    commits = output / "_checkpoint" / "commits"
+    (commits,) = output.glob("_checkpoints/*/commits")
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -55,12 +56,40 @@ def test_events_land_once_however_late_they_or_their_copies_come(run, output):
     files = data_files(output)
     run(job, change_events=[])
     assert data_files(output) == files
-    assert any((output / "_checkpoint" / "state").rglob("*.changelog"))
+
+
+def spoil(folder, pattern):
+    """Corrupt stored files on purpose, so that any job that still reads them fails."""
+    files = [file for file in data_files(folder) if pattern in str(file)]
+    assert files
+    for file in files:
+        file.write_text("spoilt")
+
+
+def test_a_batch_reads_only_the_stored_keys_of_its_own_days(run, output):
+    job = partial(landing.incremental_ingest, since=NOON)
+    run(job, change_events=[event(1, 1), event(2, 3 * 24 * 60)])
+    spoil(output / "_seen_events", "2025-08-24")
+    assert rows(run(job, change_events=[event(number, 3 * 24 * 60) for number in (2, 3)]), "event_id") == [(1,), (2,), (3,)]
+
+
+def test_a_batch_matches_only_the_stored_days_within_its_reach(spark, run, output):
+    document = 1, NOON, NOON.date(), '{"id":"a"}'
+    run(monitors.landing_freshness, change_events=[event(1)], landed_leads=[document])
+    spoil(output, "2025-08-24")
+    run(monitors.landing_freshness, change_events=[event(2, -9 * 24 * 60), event(3, 9 * 24 * 60)], landed_leads=[])
+    assert rows(spark.read.parquet(str(output / "updates" / "ingest_date=2025-08-15")), "event_id") == [(2,)]
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark):
+    export = BucketedTable(spark.range(1000), "id", n_buckets=10)
+    found = export.rows_of(spark.range(7, 8))
+    assert rows(found) == [(7,)] and len(found.inputFiles()) == 1
 
 
 def test_a_lead_is_refreshed_only_when_first_touched(spark, run, output):
     activities = small_table(spark, [("1", "a"), ("1", "a"), ("2", "b"), ("3", "c")], "id string, lead_id string")
-    job = partial(landing.refresh_touched_leads, activities=activities, since=NOON)
+    job = partial(landing.refresh_touched_leads, activities=BucketedTable(activities, "lead_id", 4), since=NOON)
     run(job, change_events=[event(1), event(2, lead="c", extra=-TICK)])
     stop_before_the_position_was_saved(output)
     assert rows(run(job, change_events=[event(3, 5), event(4, lead="b")]), "id") == [("1",), ("2",)]
