@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from landfall.lake.landing import FORMAT_OPTIONS
 from landfall.plans.backfill import backfill
 from landfall.plans.ingest import ingest_window
-from landfall.plans.settings import DEFAULT_MAX_PAGES, IngestSettings
+from landfall.plans.settings import IngestSettings
 from landfall.session import build_session
 from landfall.sources.credentials import KeyFiles
 from landfall.sources.live import LiveApi
@@ -21,11 +21,17 @@ from landfall.sources.recorded import RecordedApi
 from landfall.sources.scan import DEFAULT_PAGE_SIZE
 from landfall.storage import small_table
 
+ORGS_FAILED, TRUNCATED = 1, 3
+
 log = logging.getLogger("landfall")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one ingest. The exit status is 1 if an org's key check or search failed, but not for failed leads."""
+    """Run one ingest.
+
+    The exit status is 1 if an org's key check or search failed, or else 3 if a search or history was cut short.
+    Failed leads do not change it, since a retry can fetch them.
+    """
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.api_base_url and not options.key_file:
@@ -49,13 +55,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         orgs = small_table(spark, [(org_id,) for org_id in options.org_id], "org_id bigint")
 
     if options.batches is not None:
-        failed_orgs = backfill(api, orgs, settings, options.batches).failed_orgs
+        progress = backfill(api, orgs, settings, options.batches)
+        failed_orgs, n_truncated = progress.failed_orgs, progress.n_truncated
     else:
-        failed_orgs = ingest_window(api, orgs, settings).report.where("outcome != 'done'")
+        result = ingest_window(api, orgs, settings)
+        failed_orgs, n_truncated = result.report.where("outcome NOT IN ('done', 'truncated')"), result.n_truncated()
     n_failed = failed_orgs.count()
     if n_failed:
         log.error("nothing landed for %d of the orgs; the errors dataset says why", n_failed)
-    return 1 if n_failed else 0
+    if n_truncated:
+        log.error("%d of the searches and histories were cut short; the errors dataset says which", n_truncated)
+    return ORGS_FAILED if n_failed else TRUNCATED if n_truncated else 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,9 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--start-date", type=date.fromisoformat, help="YYYY-MM-DD (default: yesterday in UTC)")
     add("--end-date", type=date.fromisoformat, help="YYYY-MM-DD (default: today in UTC)")
     add("--page-size", type=int, help=f"default: {DEFAULT_PAGE_SIZE}")
-    add("--max-pages", type=int, help=f"search pages per org and day (default: {DEFAULT_MAX_PAGES})")
+    add("--max-pages", type=int, help="search pages per org and day (default: all)")
     add("--fetch-lead-details", action="store_true", help="land each lead's document too")
     add("--lead-limit", type=int, help="leads per org, for a trial run (default: all)")
-    add("--max-rows-per-file", type=int, help="default: one file per task")
+    add("--max-rows-per-file", type=int, help="default: 10,000 activities or 1,000 leads")
     add("--batches", type=int, help="run as a backfill in this many parts; the same command resumes it")
     return parser

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 
 from landfall.lake.batches import BatchLog
 from landfall.lake.reading import read_landed
-from landfall.plans.ingest import find_leads, land_errors, land_leads
+from landfall.plans.ingest import ERRORS_DATASET, find_leads, land_errors, land_leads
 from landfall.plans.settings import IngestSettings
-from landfall.sources.scan import Api, is_broken
+from landfall.sources.scan import Api, is_broken, is_truncated
 from landfall.storage import Folder, child_path, short_lived_stages
 
 log = logging.getLogger(__name__)
@@ -21,10 +23,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BackfillProgress:
-    """The batches that are still to do, and the `org_id`s that land nothing because their key or search failed."""
+    """Where a backfill stands after one start.
+
+    Attributes:
+        batches_left: how many batches are still to do.
+        failed_orgs: the `org_id`s that land nothing because their key or search failed.
+        rows_written: what this start added to each dataset.
+        n_truncated: the searches, and the histories of this start, that may lack records.
+    """
 
     batches_left: int
     failed_orgs: DataFrame
+    rows_written: Mapping[str, int]
+    n_truncated: int
 
 
 def backfill(
@@ -42,33 +53,35 @@ def backfill(
     plan = _saved_plan(api, orgs, settings, n_batches)
     leads = read_landed(spark, (plan / "leads").path, "org_id bigint, lead_id string, batch int")
     search_errors = spark.read.parquet((plan / "errors").path)
-    batches = BatchLog(spark, settings.output)
+    batches = BatchLog(spark, settings.output, f"backfill_{settings.window.start}_{settings.window.end}")
+    rows_written: Counter[str] = Counter()
+    truncated = [search_errors.where(is_truncated()).count()]
 
     def write_batch(number: int, base: str) -> None:
         into_base = replace(settings, output=base)
         with short_lived_stages(spark):
-            errors = land_leads(api, leads.where(F.col("batch") == number), into_base).errors
-            land_errors(errors.unionByName(search_errors) if number == 0 else errors, into_base)
+            landing = land_leads(api, leads.where(F.col("batch") == number), into_base)
+            errors = landing.errors.unionByName(search_errors) if number == 0 else landing.errors
+            rows_written.update({**landing.rows_written, ERRORS_DATASET: land_errors(errors, into_base)})
+            truncated.append(landing.n_truncated())
 
-    to_do = [number for number in range(n_batches) if not batches.is_committed(number)]
-    postponed = set() if stop_after is None else set(to_do[stop_after:])
-    for number in range(n_batches):
-        if number not in postponed:
-            batches.land_once(number, partial(write_batch, number))
-            log.info("backfill batch %d of %d is in place", number + 1, n_batches)
-    return BackfillProgress(len(postponed), search_errors.where(is_broken()).select("org_id").distinct())
+    for number in range(batches.next_number(), n_batches)[:stop_after]:
+        batches.land_once(number, partial(write_batch, number))
+        log.info("backfill batch %d of %d is in place; so far %s", number + 1, n_batches, dict(rows_written))
+    failed_orgs = search_errors.where(is_broken()).select("org_id").distinct()
+    return BackfillProgress(n_batches - batches.next_number(), failed_orgs, dict(rows_written), sum(truncated))
 
 
 def _saved_plan(api: Api, orgs: DataFrame, settings: IngestSettings, n_batches: int) -> Folder:
     """The folder with the search's `leads`, dealt into batches, and its `errors`. It is named for the settings."""
-    plans = Folder(orgs.sparkSession, settings.output) / "_backfill"
+    plans = Folder(orgs.sparkSession, settings.output) / "_backfill" / f"{settings.window.start}_{settings.window.end}"
     name = (
-        f"{settings.window.start}_{settings.window.end}_{settings.output_format}_batches{n_batches}"
-        f"_pages{settings.max_pages}_limit{settings.lead_limit}_details{int(settings.fetch_lead_details)}"
+        f"{settings.output_format}_batches{n_batches}_pages{settings.max_pages or 0}"
+        f"_limit{settings.lead_limit}_details{int(settings.fetch_lead_details)}"
     )
-    others = [other for other in plans.names() if other != name and not other.startswith("_")]
+    others = [other for other in plans.names() if other != name]
     if others:
-        raise ValueError(f"{settings.output} holds a backfill with other settings: {others[0]}")
+        raise ValueError(f"{settings.output} holds a backfill of this window with other settings: {others[0]}")
 
     def write_plan(path: str) -> None:
         search = find_leads(api, orgs, settings)
@@ -77,5 +90,4 @@ def _saved_plan(api: Api, orgs: DataFrame, settings: IngestSettings, n_batches:
         dealt.write.parquet(child_path(path, "leads"), partitionBy="batch")
         search.errors.write.parquet(child_path(path, "errors"))
 
-    (plans / name).write_once(write_plan)
-    return plans / name
+    return (plans / name).write_once(write_plan)

@@ -4,7 +4,7 @@
 
 A failed key check or search stops that org, since its list of leads would be incomplete. A failed lead
 keeps the pages it got, loses its document and stops no other lead. A failed write stops the job.
-A truncated chain is listed among the errors too, since records may be missing, but it stops nothing.
+A truncated chain stops nothing, but records may be missing, so it shows in the errors and in the org's outcome.
 """
 
 from __future__ import annotations
@@ -12,20 +12,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.times import DateWindow
-from landfall.lake.landing import land, land_days, stamp_ingest
+from landfall.lake.landing import land_days, stamp_ingest
+from landfall.lake.records import append_records
 from landfall.operators.joins import lookup_join
-from landfall.operators.records import backfill_parent_key, project_ids
-from landfall.operators.schemas import infer_records
+from landfall.operators.records import project_ids
 from landfall.operators.selection import distinct_first_seen, limit_keys
 from landfall.plans.settings import IngestSettings
 from landfall.sources.endpoints import ACTIVITY, LEAD, ME, SEARCH, Endpoint
-from landfall.sources.scan import CHAIN, Api, Scan, is_broken
+from landfall.sources.scan import CHAIN, Api, Scan, is_broken, is_truncated
 from landfall.storage import child_path, stage
 
 ERRORS_DATASET = "errors"
@@ -49,6 +49,10 @@ class Landing:
     errors: DataFrame
     rows_written: Mapping[str, int]
 
+    def n_truncated(self) -> int:
+        """How many searches and histories may lack records, because of a page cap or of too many ties."""
+        return self.errors.where(is_truncated()).count()
+
 
 @dataclass(frozen=True)
 class IngestResult(Landing):
@@ -78,16 +82,6 @@ def ingest_endpoint(api: Api, orgs: DataFrame, endpoint: Endpoint, settings: Ing
     return Landing(scan.chains, errors, written)
 
 
-def retry_failed_leads(api: Api, errors: DataFrame, settings: IngestSettings) -> Landing:
-    """Fetch and land again the whole history of each lead in the given rows of the `errors` dataset."""
-    of_leads = errors.where(F.col("endpoint").isin(ACTIVITY.name, LEAD.name))
-    leads = stage(of_leads.select("org_id", F.col("request_key").alias("lead_id")).distinct())
-    landing = land_leads(api, leads, settings)
-    written = {**landing.rows_written, ERRORS_DATASET: land_errors(landing.errors, settings)}
-    log.info("retry of failed leads wrote %s", written)
-    return Landing(landing.chains, landing.errors, written)
-
-
 def check_keys(api: Api, orgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The orgs whose key check answers with status 200, and the errors of the others."""
     checks = api.scan(ME, orgs.select("org_id", F.lit("").alias("request_key")).distinct()).chains
@@ -136,15 +130,13 @@ def incomplete_chains(scan: Scan, endpoint: Endpoint) -> DataFrame:
 
 
 def land_records(scan: Scan, endpoint: Endpoint, settings: IngestSettings) -> int:
-    """Type a scan's records by one schema inferred from them all, stamp them and append them."""
-    records = stage(scan.records.select(*CHAIN, "record"))
-    # Working names that no field of a record should have, so that the fields keep their own.
-    records = records.withColumnsRenamed({"request_key": "__request_key__", "record": "__record__"})
-    typed = infer_records(records, "__record__", endpoint.declared_fields)
-    if endpoint.key_parameter in endpoint.declared_fields:
-        typed = backfill_parent_key(typed, endpoint.key_parameter, "__record__", "__request_key__")
-    rows = stamp_ingest(typed.drop("__request_key__", "__record__"), settings.run_ts)
-    return land(rows, child_path(settings.output, endpoint.dataset), settings.output_format, settings.max_rows_per_file)
+    """Stamp a scan's records and append them. No records write nothing, not even a folder."""
+    if scan.is_empty:
+        return 0
+    stamp = partial(stamp_ingest, instant=settings.run_ts)
+    return append_records(
+        scan.records, endpoint, stamp, settings.output, settings.output_format, settings.max_rows_per_file
+    )
 
 
 def land_errors(errors: DataFrame, settings: IngestSettings) -> int:
@@ -160,6 +152,7 @@ def _report(orgs: DataFrame, search: LeadSearch, landing: Landing, settings: Ing
         search.leads.select("org_id", "n_hits"),
         landing.chains.select("org_id", "n_records"),
         landing.errors.where(is_broken()).select("org_id", F.col("request_key").alias("failed_lead")),
+        search.errors.unionByName(landing.errors).where(is_truncated()).select("org_id", F.lit(1).alias("cut")),
     ]
     stopped_at, n_leads, n_failed = F.max("stopped_at"), F.count("n_hits"), F.count("failed_lead")
     outcome = F.when(stopped_at == ME.name, "auth_failed").when(stopped_at == SEARCH.name, "search_failed")
@@ -167,11 +160,12 @@ def _report(orgs: DataFrame, search: LeadSearch, landing: Landing, settings: Ing
         reduce(lambda known, more: known.unionByName(more, allowMissingColumns=True), facts)
         .groupBy("org_id")
         .agg(
-            outcome.otherwise("done").alias("outcome"),
+            outcome.when(F.count("cut") > 0, "truncated").otherwise("done").alias("outcome"),
             F.zeroifnull(F.sum("n_hits")).alias("n_hits"),
             n_leads.alias("n_leads"),
             F.zeroifnull(F.sum("n_records")).alias("n_activities"),
             ((n_leads - n_failed) * int(settings.fetch_lead_details)).alias("n_documents"),
             n_failed.alias("n_failed_leads"),
+            F.count("cut").alias("n_truncated"),
         )
     )

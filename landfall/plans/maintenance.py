@@ -1,19 +1,21 @@
-"""Upkeep of landed datasets: misfiled rows, deleted leads, and JSON folders that have grown untidy."""
+"""Upkeep of landed datasets: misfiled rows, deleted leads, old versions, and JSON folders that have grown untidy."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.json import is_object, with_fields, with_parsed
-from landfall.functions.text import quoted
+from landfall.functions.text import is_filled, quoted
 from landfall.functions.times import utc_date
 from landfall.lake.landing import PARTITION_COLUMN, land_days
 from landfall.lake.partitions import PartitionRewrite
 from landfall.lake.reading import read_landed, rows_per_day
 from landfall.operators.joins import lookup_join
 from landfall.operators.schemas import infer_records
-from landfall.operators.versions import one_per_key
+from landfall.operators.versions import RECORD, one_per_key
 from landfall.storage import Folder, child_path, empty_table, small_table, stage
 
 
@@ -69,6 +71,31 @@ def plan_purge(dataset: DataFrame, leads: DataFrame, lead_field: str) -> Partiti
     return PartitionRewrite(days, rows.select(*map(quoted, dataset.columns)), report)
 
 
+def plan_expiry(dataset: DataFrame, keep_from: date) -> PartitionRewrite:
+    """Remove the rows in partitions before `keep_from` whose record landed again later, in any partition.
+
+    A record is an `org_id` and a non-blank `id`, which is a column of the dataset or a field of its `payload`.
+    Rows without one stay, as do all rows of a record's latest landing, however old.
+    """
+    day = F.col(PARTITION_COLUMN)
+    landings = stage(
+        with_record_id(dataset).groupBy(*RECORD, "ingest_ts_utc", PARTITION_COLUMN).agg(F.count("*").alias("n_rows"))
+    )
+    latest = stage(landings.where(is_filled("id")).groupBy(*RECORD).agg(F.max("ingest_ts_utc").alias("_latest")))
+    has_expired = ((day < keep_from) & (F.col("ingest_ts_utc") < F.col("_latest"))).eqNullSafe(True)
+
+    by_day = lookup_join(landings, latest, RECORD, "left").groupBy(PARTITION_COLUMN)
+    n_removed = F.sum(F.when(has_expired, F.col("n_rows")).otherwise(0))
+    counts, report = _fixed(by_day.agg(F.sum("n_rows").alias("n_before"), n_removed.alias("n_removed")))
+    days = {row.ingest_date: row.n_before - row.n_removed for row in counts if row.n_removed}
+    rows = lookup_join(with_record_id(dataset.where(day.isin(list(days)))), latest, RECORD, "left").where(~has_expired)
+    return PartitionRewrite(days, rows.select(*map(quoted, dataset.columns)), report)
+
+
+def with_record_id(dataset: DataFrame) -> DataFrame:
+    return dataset if "id" in dataset.columns else with_fields(dataset, "payload", ["id"])
+
+
 def compact_json(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Convert a JSON Lines dataset to Parquet under `records/`, and account for each day's lines.
 

@@ -9,8 +9,6 @@ from landfall.functions.times import DateWindow, as_utc
 from landfall.lake.landing import check_format
 from landfall.sources.scan import DEFAULT_PAGE_SIZE
 
-DEFAULT_MAX_PAGES = 500
-
 
 @dataclass(frozen=True)
 class IngestSettings:
@@ -22,11 +20,11 @@ class IngestSettings:
         end_date: the last day searched; by default the day of `run_ts`.
         output_format: exactly `parquet` or `json`.
         page_size: clamped to what each endpoint allows.
-        max_pages: the most search pages read for one org and day.
+        max_pages: the most search pages read for one org and day; by default all are.
         fetch_lead_details: whether to land each lead's document too.
         lead_limit: for trial runs, the number of leads to keep per org; 0 or less keeps all.
         run_ts: the time of the run, stamped on all its rows.
-        max_rows_per_file: cuts files at that many rows; by default a task writes one file.
+        max_rows_per_file: cuts files at that many rows; by default at 10,000 activities or 1,000 leads.
     """
 
     output: str
@@ -34,7 +32,7 @@ class IngestSettings:
     end_date: date | None = None
     output_format: str = "parquet"
     page_size: int = DEFAULT_PAGE_SIZE
-    max_pages: int = DEFAULT_MAX_PAGES
+    max_pages: int | None = None
     fetch_lead_details: bool = False
     lead_limit: int = 0
     run_ts: datetime = field(default_factory=lambda: datetime.now(UTC))
@@ -44,7 +42,7 @@ class IngestSettings:
         check_format(self.output_format)
         if not self.output:
             raise ValueError("output must name a folder")
-        if self.max_pages <= 0:
+        if self.max_pages is not None and self.max_pages <= 0:
             raise ValueError(f"max_pages must be above 0, not {self.max_pages}")
         for day in (self.start_date, self.end_date):
             if day is not None and type(day) is not date:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans import quality, reconciliation
@@ -11,7 +9,7 @@ from landfall.plans.request_log import received_records
 from landfall.queries.period import RUN_TS
 from landfall.sources.endpoints import ACTIVITY
 from landfall.sources.recorded import RecordedApi
-from landfall.sources.tables import read_for_parsing, read_table
+from landfall.sources.tables import read_table
 from landfall.storage import scratch_path
 
 
@@ -34,17 +32,17 @@ def field_spec_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every write batch, with running totals."""
-    return reconciliation.write_counts(quality.by_dataset(_landed(spark, data_dir, read_table)))
+    return reconciliation.write_counts(quality.by_dataset(_landed(spark, data_dir)))
 
 
 def relanding_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's landed volume is new, changed or repeated."""
-    return reconciliation.relanding_overhead(read_for_parsing(spark, data_dir, "landed_activities"))
+    return reconciliation.relanding_overhead(read_table(spark, data_dir, "landed_activities"))
 
 
 def vanished_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities missing from their lead's most recently landed history."""
-    return reconciliation.vanished_activities(read_for_parsing(spark, data_dir, "landed_activities"))
+    return reconciliation.vanished_activities(read_table(spark, data_dir, "landed_activities"))
 
 
 def dataset_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +54,9 @@ def dataset_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the exported activities that failed or partial fetches left out. Counts per lead."""
     activities = read_table(spark, data_dir, "activities")
-    landed = read_for_parsing(spark, data_dir, "landed_activities")
+    landed = read_table(spark, data_dir, "landed_activities")
     return reconciliation.repair_gaps(activities, landed, scratch_path(spark, "activities"), RUN_TS)
 
 
-def _landed(
-    spark: SparkSession, data_dir: str, read: Callable[[SparkSession, str, str], DataFrame] = read_for_parsing
-) -> dict[str, DataFrame]:
-    return {dataset: read(spark, data_dir, f"landed_{dataset}") for dataset in ("activities", "leads")}
+def _landed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {dataset: read_table(spark, data_dir, f"landed_{dataset}") for dataset in ("activities", "leads")}

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from landfall.queries.shared_sql import ANSWERS, LANDED_LEAD_ID, LEAD_SAVES, RUN_STAMP, chains, days, instant
+from landfall.queries.planning_sql import RUN_SETTINGS_VALIDATION
+from landfall.queries.shared_sql import ALL_PAGES, ANSWERS, LANDED_LEAD_ID, LEAD_SAVES, RUN_STAMP, chains, days, instant
+
+_AUTHORISED = """authorised AS (
+    SELECT org_id FROM answers WHERE endpoint = 'me' AND request_key = '' AND request_cursor = '' AND status = 200)"""
+_SOUND_LEADS = """sound AS (
+    SELECT org_id, request_key FROM activity_chains JOIN answers USING (org_id, request_key)
+    WHERE ending = 'complete' AND endpoint = 'lead' AND request_cursor = '' AND page IS NOT NULL)"""
 
 
-def _replay(first_day: str, last_day: str) -> str:
+def _replay(first_day: str, last_day: str, max_pages: int = 500) -> str:
     """The `selected` leads of a window, with their `histories` and `documents`."""
     return f"""
-WITH RECURSIVE {ANSWERS}, {chains("search", 500)}, {chains("activity")},
-authorised AS (
-    SELECT org_id FROM answers WHERE endpoint = 'me' AND request_key = '' AND request_cursor = '' AND status = 200),
+WITH RECURSIVE {ANSWERS}, {chains("search", max_pages)}, {chains("activity")}, {_AUTHORISED},
 searches AS (
     SELECT org_id, ({days(f"DATE '{first_day}'", f"DATE '{last_day}'")})::VARCHAR AS request_key FROM authorised),
 searched AS (
@@ -23,7 +28,7 @@ selected AS (
 requested AS (SELECT org_id, lead AS request_key FROM selected),
 histories AS (SELECT * FROM activity_records JOIN requested USING (org_id, request_key)),
 documents AS (
-    SELECT org_id, page FROM requested
+    SELECT org_id, request_key, page FROM requested
     JOIN activity_chains USING (org_id, request_key) JOIN answers USING (org_id, request_key)
     WHERE ending = 'complete' AND endpoint = 'lead' AND request_cursor = '' AND page IS NOT NULL)"""
 
@@ -85,6 +90,83 @@ WHERE request_key = '' AND org_id IN (
     SELECT org_id FROM answers WHERE endpoint = 'me' AND request_key = '' AND request_cursor = '' AND status = 200)
 """
 
+MULTI_RUN_INGEST = f"""
+WITH RECURSIVE {ANSWERS}, {chains("search")}, {chains("activity")}, {_AUTHORISED}, {_SOUND_LEADS},
+settled AS (SELECT v.*, org_id FROM ({RUN_SETTINGS_VALIDATION}) v JOIN ingest_runs USING (run_id)),
+run_days AS (SELECT run_id, org_id, max_pages, ({days("start_day", "end_day")})::VARCHAR AS request_key FROM settled),
+last_pages AS (
+    SELECT run_id, CASE WHEN page_no IS NULL OR has_blank_hit THEN 'search_failed' WHEN wanted IS NULL THEN NULL
+                        WHEN list_contains(used, wanted) OR page_no + 1 < max_pages THEN 'search_failed'
+                        ELSE 'truncated' END AS trouble
+    FROM run_days d LEFT JOIN search_walk w
+        ON (w.org_id, w.request_key) = (d.org_id, d.request_key) AND page_no < max_pages
+    QUALIFY row_number() OVER (PARTITION BY run_id, d.request_key ORDER BY page_no DESC) = 1),
+outcomes AS (
+    SELECT *, CASE WHEN bad_setting IS NOT NULL THEN 'invalid' WHEN org_id NOT IN (FROM authorised) THEN 'auth_failed'
+                   ELSE coalesce((SELECT min(trouble) FROM last_pages WHERE run_id = s.run_id), 'done') END AS outcome
+    FROM settled s),
+selected AS (
+    SELECT run_id, org_id, item ->> 'id' AS request_key, lead_limit
+    FROM run_days d JOIN search_records USING (org_id, request_key)
+    JOIN (SELECT run_id, lead_limit FROM outcomes WHERE outcome IN ('truncated', 'done')) USING (run_id)
+    WHERE page_no < max_pages AND (item ->> '__object_type') = 'lead' GROUP BY 1, 2, 3, 4
+    QUALIFY lead_limit <= 0
+        OR row_number() OVER (PARTITION BY run_id ORDER BY min((d.request_key, page_no, pos))) <= lead_limit),
+totals AS (
+    SELECT run_id, count(*) AS n_leads, count(*) FILTER (ending = 'complete') AS n_unbroken,
+           count(sound.org_id) AS n_sound, sum(n_records)::BIGINT AS n_records
+    FROM selected LEFT JOIN activity_chains USING (org_id, request_key) LEFT JOIN sound USING (org_id, request_key)
+    GROUP BY run_id)
+SELECT run_id, outcome, output_format, coalesce(n_leads, 0) AS n_leads,
+       coalesce(n_leads - if(with_details, n_sound, n_unbroken), 0) AS n_failed_leads,
+       coalesce(n_records, 0) AS n_activities, coalesce(if(with_details, n_sound, 0), 0) AS n_documents
+FROM outcomes LEFT JOIN totals USING (run_id)
+"""
+
+_FIRST_RUN = _replay("2025-08-01", "2025-08-24", ALL_PAGES)
+
+RETRY_FAILED_LEADS = f"""
+WITH RECURSIVE {ANSWERS.replace("api_responses", "retry_responses")}, {chains("activity")}, {_AUTHORISED}, {_SOUND_LEADS},
+failed AS MATERIALIZED ({_FIRST_RUN} FROM requested ANTI JOIN documents USING (org_id, request_key)),
+earlier AS MATERIALIZED ({_FIRST_RUN} SELECT org_id, request_key, item ->> 'id' AS id FROM histories),
+by_id AS (
+    SELECT org_id, request_key, id, count(*) FILTER (NOT is_retry) AS n_first, count(*) FILTER (is_retry) AS n_again
+    FROM (SELECT *, false AS is_retry FROM earlier
+          UNION ALL SELECT org_id, request_key, item ->> 'id', true FROM activity_records JOIN authorised USING (org_id))
+    GROUP BY ALL),
+by_lead AS (
+    SELECT org_id, request_key, sum(n_first) AS n_before, sum(greatest(n_again - n_first, 0)) AS n_added,
+           count(id) AS n_ids
+    FROM by_id GROUP BY ALL)
+SELECT org_id, request_key AS lead_id,
+       CASE WHEN org_id NOT IN (FROM authorised) THEN 'auth_failed'
+            WHEN ending IS DISTINCT FROM 'complete' THEN 'activities_failed'
+            WHEN sound.org_id IS NULL THEN 'document_failed' ELSE 'recovered' END AS outcome,
+       coalesce(n_before, 0)::BIGINT AS n_before, coalesce(n_added, 0)::BIGINT AS n_added, coalesce(n_ids, 0) AS n_ids,
+       (sound.org_id IS NOT NULL AND org_id IN (FROM authorised))::BIGINT AS n_documents
+FROM failed LEFT JOIN by_lead USING (org_id, request_key) LEFT JOIN activity_chains USING (org_id, request_key)
+LEFT JOIN sound USING (org_id, request_key)
+"""
+
+
+def _written_at(stamp: str, first_day: str, last_day: str) -> str:
+    return f"""({_replay(first_day, last_day, ALL_PAGES)}
+SELECT *, TIMESTAMPTZ '{stamp}+00' AS ingest_ts_utc
+FROM (SELECT 'activities' AS dataset, {LANDED_LEAD_ID} AS lead_id FROM histories
+      UNION ALL SELECT 'leads', page ->> 'id' FROM documents))"""
+
+
+BACKFILL_THEN_DAILY_INGEST = f"""
+SELECT dataset, ingest_ts_utc, lead_id, (ingest_ts_utc AT TIME ZONE 'UTC')::DATE AS ingest_date, count(*) AS n_rows
+FROM ({_written_at("2025-08-23 06:00:00", "2025-08-01", "2025-08-22")}
+      UNION ALL {_written_at("2025-08-23 23:59:59", "2025-08-22", "2025-08-23")}
+      UNION ALL SELECT 'activities', lead_id, TIMESTAMPTZ '2025-08-24 23:59:59+00'
+      FROM (SELECT DISTINCT * FROM activities)
+      WHERE lead_id <> '' AND lead_id IN (
+          SELECT lead_id FROM change_events WHERE published_at >= TIMESTAMPTZ '2025-08-24 00:00:00+00'))
+GROUP BY ALL
+"""
+
 INGEST_WINDOW_FROM_TABLES = f"""
 WITH {LEAD_SAVES}
 SELECT DISTINCT id, lead_id, _type, activity_at, note, {RUN_STAMP}

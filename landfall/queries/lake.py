@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.json import is_object
+from landfall.functions.text import blank_to_null
 from landfall.lake.catalog import discover_partitions, external_table
-from landfall.lake.landing import land, land_bounded, land_days, stamp_ingest
+from landfall.lake.landing import FILE_ROW_LIMITS, land, land_bounded, land_days, stamp_ingest
 from landfall.lake.partitions import PartitionRewrite, WorkingDataset
 from landfall.lake.reading import read_drifting, read_landed, rows_per_day, rows_per_file
 from landfall.operators.schemas import conform_schema, infer_records
@@ -17,17 +18,14 @@ from landfall.operators.versions import identified
 from landfall.plans import maintenance
 from landfall.plans.quality import by_dataset
 from landfall.queries.period import LAST_WEEK, RUN_TS
-from landfall.sources.tables import read_for_parsing, read_table
+from landfall.sources.tables import read_table
 from landfall.storage import child_path, scratch_path, unique_name
 
-# The most rows that one file of each dataset may hold.
-FILE_ROW_LIMITS = {"activities": 10_000, "leads": 1_000}
-
 
 def external_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose landed activities as an external table of three columns, and count the last week by SQL."""
     declared = dict.fromkeys(["lead_id", "activity_at", "_type"], "string")
-    objects = read_for_parsing(spark, data_dir, "landed_activities").where(is_object("payload"))
+    objects = read_table(spark, data_dir, "landed_activities").where(is_object("payload"))
     path, table = scratch_path(spark, "activities"), unique_name("activities")
     land_days(infer_records(objects, "payload", declared).drop("payload"), path)
     external_table(spark, table, path, ", ".join(f"{name} {kind}" for name, kind in declared.items()))
@@ -102,7 +100,7 @@ def land_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_drifting_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the month's activities in three batches, each typed on its own, and read them as one dataset."""
-    landed = identified(read_for_parsing(spark, data_dir, "landed_activities")).drop("id")
+    landed = identified(read_table(spark, data_dir, "landed_activities")).drop("id")
     day, second, third = F.col("ingest_date"), date(2025, 8, 9), date(2025, 8, 17)
     path = scratch_path(spark, "activities")
     for in_batch in (day < second, (day >= second) & (day < third), day >= third):
@@ -128,6 +126,19 @@ def purge_deleted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_dataset(reports)
 
 
+def expire_superseded_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the rows from before the last week that a later landing has superseded, and count what each day keeps."""
+    reports = {}
+    for name in ("activities", "leads"):
+        dataset = WorkingDataset(read_table(spark, data_dir, f"landed_{name}"), name)
+        expiry = maintenance.plan_expiry(dataset.read(), keep_from=LAST_WEEK.start)
+        dataset.apply(expiry)
+        n_records = F.count_distinct("org_id", blank_to_null("id")).alias("n_records")
+        kept = maintenance.with_record_id(dataset.read()).groupBy("ingest_date")
+        reports[name] = expiry.report.join(kept.agg(F.count("*").alias("n_after"), n_records), "ingest_date", "left")
+    return by_dataset(reports).fillna(0, ["n_after", "n_records"])
+
+
 def _applied(dataset: WorkingDataset, rewrite: PartitionRewrite) -> DataFrame:
     dataset.apply(rewrite)
     return rewrite.report.join(rows_per_day(dataset.read(), "n_after"), "ingest_date", "left").fillna(0, ["n_after"])

@@ -55,3 +55,14 @@ named AS (
 SELECT dataset, ingest_date, count(*) AS n_before, count(deleted.lead) AS n_removed, n_before - n_removed AS n_after
 FROM named LEFT JOIN deleted USING (org_id, lead) GROUP BY dataset, ingest_date
 """
+
+EXPIRE_SUPERSEDED_LANDINGS = f"""
+WITH {BOTH_DATASETS},
+judged AS (
+    SELECT *, id IS NOT NULL AND ingest_date < '2025-08-18'
+              AND ingest_ts_utc < max(ingest_ts_utc) OVER (PARTITION BY dataset, org_id, id) AS goes
+    FROM (SELECT *, nullif({field("payload", "id")}, '') AS id FROM landed))
+SELECT dataset, ingest_date, count(*) AS n_before, count(*) FILTER (goes) AS n_removed, n_before - n_removed AS n_after,
+       count(DISTINCT (org_id, id)) FILTER (id IS NOT NULL AND NOT goes) AS n_records
+FROM judged GROUP BY dataset, ingest_date
+"""

@@ -14,6 +14,8 @@ TODAY = date(2025, 8, 24)
 MONTH_TO_DATE = DateWindow(date(2025, 8, 1), TODAY)
 LAST_WEEK = DateWindow(date(2025, 8, 18), TODAY)
 SINCE_YESTERDAY = DateWindow(date(2025, 8, 23), TODAY)
+# The page cap under which the period's scheduled runs searched each day. The library itself sets none.
+SEARCH_PAGE_CAP = 500
 
 
 def start_of(day: date) -> datetime:
@@ -30,4 +32,5 @@ RUN_TS = end_of(TODAY)
 
 def new_run(spark: SparkSession, window: DateWindow = SINCE_YESTERDAY, **options: object) -> IngestSettings:
     """The settings of today's run into a new, empty lake."""
-    return IngestSettings(scratch_path(spark, "lake"), window.start, window.end, run_ts=RUN_TS, **options)
+    lake = scratch_path(spark, "lake")
+    return IngestSettings(lake, window.start, window.end, max_pages=SEARCH_PAGE_CAP, run_ts=RUN_TS, **options)

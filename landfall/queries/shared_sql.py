@@ -77,6 +77,7 @@ answers AS MATERIALIZED (
            CASE WHEN page IS NULL THEN encode(body)[1:200] END AS error_head
     FROM last_read)"""
 
+ALL_PAGES = 2_000_000_000
 TIME_CURSOR = "coalesce(nullif(records[-1] ->> 'activity_at', ''), records[-1] ->> 'date_created', '')"
 
 # Per endpoint, the cursor that follows a page once `received` records have come; null if none is needed.
@@ -89,7 +90,7 @@ _BLANK_HIT = """endpoint = 'search' AND len(list_filter(records,
     lambda hit: (hit ->> '__object_type') = 'lead' AND coalesce(hit ->> 'id', '') = '')) > 0"""
 
 
-def chains(endpoint: str, max_pages: int = 2_000_000_000) -> str:
+def chains(endpoint: str, max_pages: int = ALL_PAGES) -> str:
     """Walks all chains of an endpoint page by page, as `<endpoint>_chains` and `<endpoint>_records`."""
     next_cursor = _NEXT_CURSOR[endpoint].format
     return f"""

@@ -7,12 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.lake.buckets import BucketedTable
 from landfall.queries.period import RUN_TS, SINCE_YESTERDAY, start_of
 from landfall.sources.tables import read_table
 from landfall.storage import scratch_path
 from landfall.streaming import landing, monitors
 from landfall.streaming.jobs import replay
 
+EXPORT_BUCKETS = 32
+
 
 def event_mode_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change events published after midnight of 10 August, each landed once."""
@@ -26,7 +29,7 @@ def event_mode_lead_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed histories of the leads that the change feed has touched since yesterday."""
     job = partial(
         landing.refresh_touched_leads,
-        activities=read_table(spark, data_dir, "activities"),
+        activities=BucketedTable(read_table(spark, data_dir, "activities"), "lead_id", EXPORT_BUCKETS),
         output=scratch_path(spark, "lake"),
         since=start_of(SINCE_YESTERDAY.start),
         run_ts=RUN_TS,

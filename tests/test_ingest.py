@@ -3,15 +3,27 @@
 import json
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pytest
 
-from landfall import IngestSettings, RecordedApi, backfill, ingest_from_tables, ingest_window, retry_failed_leads
+from landfall import (
+    IngestSettings,
+    RecordedApi,
+    backfill,
+    ingest_from_tables,
+    ingest_runs,
+    ingest_window,
+    retry_failed_leads,
+)
 from landfall.cli import main
+from landfall.lake.buckets import BucketedTable
 from landfall.lake.catalog import discover_partitions, external_table
-from landfall.lake.reading import read_landed
+from landfall.lake.reading import read_drifting, read_landed
 from landfall.storage import Folder, small_table, unique_name
-from tests.helpers import NOON, attempt, data_files, hits, rows, table
+from landfall.streaming.jobs import replay
+from landfall.streaming.landing import refresh_touched_leads
+from tests.helpers import NOON, attempt, data_files, data_folder, hits, rows, table
 from tests.stand_ins import Journal, Playback, live_api
 
 FIRST_PAGE = [
@@ -68,9 +80,9 @@ def test_a_run_with_details(spark, recorded, orgs, settings, lake, source):
 
     assert result.rows_written == {"activities": 5, "leads": 2, "errors": 3}
     assert rows(result.report) == [
-        (1, "done", 5, 3, 5, 2, 1),
-        (2, "auth_failed", 0, 0, 0, 0, 0),
-        (3, "search_failed", 0, 0, 0, 0, 0),
+        (1, "done", 5, 3, 5, 2, 1, 0),
+        (2, "auth_failed", 0, 0, 0, 0, 0, 0),
+        (3, "search_failed", 0, 0, 0, 0, 0, 0),
     ]
     assert {file.parent.name for file in data_files(lake)} == {"ingest_date=2025-08-24"}
     assert landed(spark, lake) == LANDED
@@ -89,17 +101,73 @@ def test_a_trial_run_fetches_nothing_beyond_its_limit(orgs, settings, lake, tmp_
     ingest_window(live_api(journal), orgs, replace(settings, lead_limit=1, output_format="json"))
     assert {url.split("lead_id=")[1][0] for url in journal.urls() if "lead" in url} == {"b"}
     (line,) = [json.loads(file.read_text()) for file in data_files(lake / "activities")]
-    assert (line["id"], line["_type"], line["ingest_ts_utc"]) == ("b1", None, "2025-08-24T12:00:00.000000Z")
+    assert (line["id"], line["lead_id"], line["ingest_ts_utc"]) == ("b1", "b", "2025-08-24T12:00:00.000000Z")
     assert not (lake / "leads").exists()
 
 
-def test_a_retry_fetches_only_the_leads_that_failed(spark, orgs, settings, lake, tmp_path):
-    settings = replace(settings, fetch_lead_details=True)
-    ingest_window(live_api(Playback(LOG)), orgs, settings)
-    recovered = Journal(Playback([*LOG, attempt("activity", "b", "t", {"data": [{"id": "b2"}]}, number=0)]), tmp_path)
-    retry = retry_failed_leads(live_api(recovered), spark.read.parquet(str(lake / "errors")), settings)
-    assert (retry.rows_written, len(recovered.urls())) == ({"activities": 2, "leads": 1, "errors": 0}, 3)
-    assert landed(spark, lake) == [*LANDED, ("b1", "b"), ("b2", "b")]
+@pytest.mark.parametrize("output_format", ["parquet", "json"])
+def test_a_retry_lands_only_what_the_run_missed(spark, recorded, orgs, settings, lake, tmp_path, output_format):
+    def stored(dataset, columns):
+        return read_landed(spark, str(lake / dataset), columns, output_format)
+
+    settings = replace(settings, fetch_lead_details=True, output_format=output_format)
+    ingest_window(recorded, orgs, settings)
+    errors = stored("errors", "org_id long, endpoint string, request_key string, ingest_ts_utc timestamp")
+    missed = attempt("activity", "b", "t", {"data": [{"id": "b2"}, {"id": "b1"}, {}]}, number=0)
+    recovered, later = Journal(Playback([*LOG, missed]), tmp_path), replace(settings, run_ts=NOON + timedelta(hours=1))
+
+    retry = retry_failed_leads(live_api(recovered), errors, later)
+    assert (retry.rows_written, len(recovered.urls())) == ({"activities": 3, "leads": 1, "errors": 0}, 4)
+    assert rows(retry.outcomes) == [(1, "b", "recovered")]
+    assert rows(stored("activities", "id string, lead_id string")) == [(None, "b"), *LANDED, ("b1", "b"), ("b2", "b")]
+    files = data_files(lake)
+    retry_failed_leads(live_api(recovered), errors, later)
+    assert data_files(lake) == files
+
+
+def test_many_runs_fetch_a_shared_lead_once_and_each_land_their_own(spark, lake, tmp_path):
+    def run(run_id, org=1, start="", limit="", details="", output_format=""):
+        return run_id, org, NOON + timedelta(minutes=run_id), start, "", "", "", limit, details, output_format, "", ""
+
+    runs = [run(1, limit="1"), run(2, start="2025-08-24", details="true", output_format="json"), run(3, limit="2")]
+    runs += [run(4, output_format="csv"), run(5, org=2), run(6, org=3), run(7, start="2025-08-30")]
+    journal = Journal(Playback(LOG), tmp_path)
+    assert rows(ingest_runs(live_api(journal), table(spark, "ingest_runs", runs), str(lake))) == [
+        (1, "done", "parquet", 1, 1),
+        (2, "done", "json", 2, 0),
+        (3, "done", "parquet", 2, 1),
+        (4, "invalid", None, 0, 0),
+        (5, "auth_failed", "parquet", 0, 0),
+        (6, "search_failed", "parquet", 0, 0),
+        (7, "done", "parquet", 0, 0),
+    ]
+    per_lead = [url for url in journal.urls() if "lead" in url]
+    assert len(per_lead) == len(set(per_lead)) == 6
+    assert landed(spark, lake / "parquet", columns="run_id long, id string, ingest_ts_utc timestamp") == [
+        (run_id, record, NOON + timedelta(minutes=run_id))
+        for run_id, records in ((1, LANDED[4:]), (3, LANDED))
+        for record, _ in records
+    ]
+    assert rows(spark.read.json(str(lake / "json" / "leads")), "run_id", "id") == [(2, "a"), (2, "quiet")]
+    assert landed(spark, lake, "errors", "run_id long") == [(1,), (3,), (5,), (6,)]
+
+
+def test_all_writers_share_one_lake_that_every_reader_sees_whole(spark, recorded, orgs, settings, lake):
+    backfill(recorded, orgs, settings, n_batches=1)
+    files = data_files(lake / "activities")
+    ingest_window(recorded, orgs, settings)
+    export = BucketedTable(spark.sql("SELECT 'c1' AS id, 'c' AS lead_id, 7 AS nested"), "lead_id", 2)
+    refresh = partial(refresh_touched_leads, activities=export, output=str(lake), since=NOON, run_ts=NOON)
+    replay(refresh, small_table(spark, [("c", NOON)], "lead_id string, published_at timestamp"))
+
+    assert files < data_files(lake / "activities")
+    assert {file.parent.name for file in data_files(lake / "activities")} == {"ingest_date=2025-08-24"}
+    name, path = unique_name("shared"), str(lake / "activities")
+    external_table(spark, name, path, "id string, lead_id string")
+    discover_partitions(spark, name)
+    for seen in (spark.table(name), read_landed(spark, path, "id string, lead_id string"), read_drifting(spark, path)):
+        assert rows(seen, "id", "lead_id") == [*(row for row in LANDED for _ in range(2)), ("c1", "c")]
+    assert set(rows(read_drifting(spark, path), "nested")) == {(None,), ('{"tags":["x"]}',), ("7",)}
 
 
 def test_a_search_cut_by_the_page_cap_is_reported_but_still_lands(spark, orgs, settings):
@@ -107,8 +175,17 @@ def test_a_search_cut_by_the_page_cap_is_reported_but_still_lands(spark, orgs, s
     settings = replace(settings, start_date=NOON.date(), max_pages=1)
     result = ingest_window(live_api(Playback([*LOG, capped])), orgs.where("org_id = 1"), settings)
     assert rows(result.errors, "endpoint", "ending") == [("search", "truncated")]
-    assert rows(result.report) == [(1, "done", 1, 1, 4, 0, 0)]
-    assert result.rows_written == {"activities": 4, "errors": 1}
+    assert rows(result.report) == [(1, "truncated", 1, 1, 4, 0, 0, 1)]
+    assert (result.rows_written, result.n_truncated()) == ({"activities": 4, "errors": 1}, 1)
+
+
+def test_a_long_search_lands_whole_unless_a_cap_is_asked_for(spark, lake, tmp_path):
+    pages = [attempt("search", "2025-08-24", str(n or ""), hits(cursor=str(n + 1))) for n in range(506)]
+    log = [LOG[0], LOG[3], *pages, attempt("search", "2025-08-24", "506", hits("a"))]
+    command = ["--replay", f"{data_folder(tmp_path, api_responses=log)}/api_responses.parquet", "--org-id", "1"]
+    command += ["--output", str(lake), "--start-date", "2025-08-24", "--end-date", "2025-08-24"]
+    assert (main([*command, "--max-pages", "500"], spark), landed(spark, lake)) == (3, [])
+    assert (main(command, spark), landed(spark, lake)) == (0, LANDED[:4])
 
 
 def test_an_inverted_window_lands_nothing(recorded, orgs, settings, lake):
@@ -152,27 +229,31 @@ def test_a_resumed_backfill_sends_no_request_twice(spark, orgs, settings, lake,
     per_lead = [url for url in sent if "lead" in url]
     assert len(per_lead) == len(set(per_lead)) == 6
     name = unique_name("backfilled")
-    external_table(spark, name, str(lake / "activities"), "id string, lead_id string", batched=True)
+    external_table(spark, name, str(lake / "activities"), "id string, lead_id string")
     discover_partitions(spark, name)
     assert rows(spark.table(name), "id", "lead_id") == LANDED
     with pytest.raises(ValueError, match="other settings"):
         backfill(api, orgs, settings, n_batches=4)
 
 
-@pytest.mark.parametrize("stop_before", ["_backfill/", "_batches/0", "/activities/", "/leads/"])
-def test_a_backfill_survives_a_stop_before_any_of_its_renames(spark, orgs, settings, lake, monkeypatch, stop_before):
+@pytest.mark.parametrize("stop_before", ["_backfill/", "_batches/", "/activities/", "/leads/", ".committed"])
+def test_a_stopped_backfill_shows_all_datasets_of_a_batch_or_none(spark, orgs, settings, lake, monkeypatch, stop_before):
     api, settings = live_api(Playback(LOG), tasks=1), replace(settings, fetch_lead_details=True)
-    publish_as = Folder.publish_as
 
-    def stopping(folder, target):
-        if stop_before in target.path.removeprefix(str(lake)):
-            raise InterruptedError
-        publish_as(folder, target)
+    def stopping(step):
+        def attempt_step(folder, target):
+            path = target.path if isinstance(target, Folder) else (folder / target).path
+            if stop_before in path.removeprefix(str(lake)):
+                raise InterruptedError
+            step(folder, target)
+
+        return attempt_step
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "publish_as", stopping)
+        for name in ("mark", "move_to"):
+            patch.setattr(Folder, name, stopping(getattr(Folder, name)))
         backfill(api, orgs, settings, n_batches=1)
-    assert landed(spark, lake) == (LANDED if stop_before == "/leads/" else [])
+    assert landed(spark, lake) == landed(spark, lake, "leads") == rows(read_drifting(spark, str(lake / "activities"))) == []
 
     backfill(api, orgs, settings, n_batches=1)
     assert landed(spark, lake) == LANDED

@@ -3,15 +3,16 @@
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.lake.landing import land, stamp_ingest
 from landfall.lake.partitions import WorkingDataset
 from landfall.lake.reading import as_payloads
 from landfall.plans.curation import conform_activities, merge_documents, publish_activity_snapshot
-from landfall.plans.maintenance import compact_json, plan_date_repair, plan_purge
+from landfall.plans.maintenance import compact_json, plan_date_repair, plan_expiry, plan_purge
 from landfall.plans.reconciliation import repair_gaps
-from landfall.storage import small_table
+from landfall.storage import OwnFolder, small_table
 from tests.helpers import NOON, data_files, rows, table
 
 
@@ -49,6 +50,29 @@ def test_a_purge_removes_only_that_orgs_lead(spark):
     assert plan_purge(dataset.read(), deleted, "lead_id").days == {}
 
 
+def test_expiry_keeps_latest_versions_recent_days_and_rows_without_an_id(spark):
+    a, b, blank = {"id": "a"}, {"id": "b"}, {"id": ""}
+    staying = [(2, 2, b), (2, 2, b), (2, 2, blank), (3, 3, blank), (5, 5, a), (6, 3, a)]
+    dataset = WorkingDataset(landed(spark, (1, 1, a), (1, 1, b), (2, 2, a), *staying), "expiry")
+    keep_from, untouched = NOON.date().replace(day=5), files_of_day(dataset, 3) | files_of_day(dataset, 5)
+    dataset.apply(plan_expiry(dataset.read(), keep_from))
+    assert rows(dataset.read()) == rows(landed(spark, *staying))
+    assert files_of_day(dataset, 3) | files_of_day(dataset, 5) == untouched
+    assert plan_expiry(dataset.read(), keep_from).days == {}
+
+
+def test_a_stop_in_the_middle_of_a_rewrite_loses_no_row(spark, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    given = landed(spark, (1, 1, {"id": "a"}), (1, 1, {"id": "b"}), (2, 2, {"id": "a"}))
+    dataset = WorkingDataset(given, "stopped")
+    monkeypatch.setattr(OwnFolder, "remove_file", stop)
+    with pytest.raises(InterruptedError):
+        dataset.apply(plan_expiry(dataset.read(), NOON.date()))
+    assert set(rows(dataset.read())) == set(rows(given))
+
+
 def test_a_typed_dataset_can_be_purged_and_curated_too(spark, tmp_path):
     given = [(1, "a1", "gone", [1]), (1, "a2", "kept", [2])]
     typed = small_table(spark, given, "org_id long, id string, lead_id string, `x.y` array<int>")
