@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from landfall.llm.corpus import WHITESPACE, one_per_id
 from landfall.llm.execution import let, settle
-from landfall.llm.similar_sets import Jaccard, group_similar, pairs_in_buckets
+from landfall.llm.similar_sets import Jaccard, group_similar, nodes_involved, pairs_in_buckets
 from landfall.operators.joins import lookup_join
 
 _CHARACTER_BYTES = 4
-_SHINGLES_PER_ROW = 8
-_MORE_LINES_THAN_ANY_TEXT = 1 << 31
+_STAND_IN_BINS = 6
 
 
 def dedup_lines(
@@ -32,7 +31,7 @@ def dedup_lines(
     Lines end at "\\n" and are compared without the whitespace around them, as sets of `shingle_chars` consecutive
     characters; a shorter line is one shingle. Two are linked if their MinHash signatures agree on a band and their
     exact Jaccard similarity is at least `threshold`, and a group is all that links connect. With the default
-    bands, 99.5% of pairs at 0.8 agree on one, and 99.998% at 0.9. `max_bucket` only decides how they are found.
+    bands, about 99% of pairs at 0.8 agree on one, and nearly all at 0.9. `max_bucket` only decides how they are found.
 
     Returns the documents with all their columns and the remaining `text`, plus the input's `n_lines` and the
     numbers, from 0, of the `removed_lines`. Input columns with those two names are replaced.
@@ -41,7 +40,7 @@ def dedup_lines(
     share an id are one document, with the greatest of their texts. A row without an id stays as it is and is
     compared with nothing. An empty table gives an empty result.
     """
-    similarity = Jaccard(lambda line: _shingle_set(line, shingle_chars), threshold)
+    similarity = Jaccard(lambda line: _shingles(line, shingle_chars), threshold)
     docs = one_per_id(docs)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = settle(_distinct_lines(texts, shingle_chars, n_bands, band_width, seed))
@@ -49,13 +48,13 @@ def dedup_lines(
     postings = lines.select("node", F.explode("buckets").alias("bucket"))
     shared_buckets = settle(postings.groupBy("bucket").count().where(F.col("count") > 1))
     shared = settle(lookup_join(postings, shared_buckets.hint("shuffle_hash"), "bucket"))
-    forest = group_similar(
-        pairs_in_buckets(shared.where(F.col("count") <= max_bucket)).distinct(),
-        shared.where(F.col("count") > max_bucket).select("node").distinct(),
-        lambda nodes: _contents(lines.join(nodes, "node", "left_semi"), texts),
-        similarity,
-    )
-    return _rebuild(docs, _first_of_each_group(lines.drop("buckets"), forest))
+    candidates = settle(pairs_in_buckets(shared.where(F.col("count") <= max_bucket)).distinct())
+    crowded = settle(shared.where(F.col("count") > max_bucket).select("node").distinct())
+
+    involved = lines.join(nodes_involved(candidates, crowded).hint("shuffle_hash"), "node", "left_semi")
+    contents = settle(_with_content(involved, texts))
+    forest = group_similar(candidates, crowded, contents, similarity)
+    return _rebuild(docs, _first_of_each_group(lines, find(contents.drop("content"), forest, "node", "root")))
 
 
 def drop_repeated_lines(docs: DataFrame, **settings: float) -> DataFrame:
@@ -79,82 +78,88 @@ def _fixed_width(line: Column) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def _last_offset(characters: Column, width: int) -> Column:
-    return F.greatest(F.octet_length(characters) - width * _CHARACTER_BYTES + 1, F.lit(1))
+def _offsets(characters: Column, width: int) -> Column:
+    """Where the shingles start. A short line has one."""
+    last = F.greatest(F.octet_length(characters) - width * _CHARACTER_BYTES + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
 
 
 def _shingle(characters: Column, offset: Column, width: int) -> Column:
     return F.xxhash64(F.substring(characters, offset, F.lit(width * _CHARACTER_BYTES)))
 
 
-def _shingle_set(line: Column, width: int) -> Column:
-    def shingles(characters: Column) -> Column:
-        offsets = F.sequence(F.lit(1), _last_offset(characters, width), F.lit(_CHARACTER_BYTES))
-        return F.array_distinct(F.transform(offsets, lambda offset: _shingle(characters, offset, width)))
-
-    return let(_fixed_width(line), shingles)
+def _shingles(line: Column, width: int) -> Column:
+    return let(
+        _fixed_width(line),
+        lambda characters: F.transform(_offsets(characters, width), lambda at: _shingle(characters, at, width)),
+    )
 
 
 def _distinct_lines(texts: DataFrame, width: int, n_bands: int, band_width: int, seed: int) -> DataFrame:
     """A `node` for each distinct line, with the `doc_id` and `line_no` of its first use and its band `buckets`.
 
-    One aggregation takes the minima and folds copies together, so neither text nor a common line's many uses are
-    shuffled. Array lambdas would be interpreted; exploded rows of several shingles each run as generated code.
+    The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is hashed once, into one of
+    the coordinates. An empty coordinate borrows from others in a fixed random order (Shrivastava, 2017). One
+    aggregation takes the minima and folds copies together, so neither text nor a common line's uses are shuffled.
     """
-    line, characters, offset, last = (F.col(name) for name in ("line", "characters", "offset", "last"))
-    uses = (
-        texts.select("doc_id", F.posexplode(F.transform(_lines_of(F.col("text")), _trimmed)).alias("line_no", "line"))
-        .where(line != "")
-        .select(
-            "doc_id",
-            "line_no",
-            F.xxhash64(line).alias("digest"),
-            F.xxhash64(F.lit(1), line).alias("second_digest"),
-            _fixed_width(line).alias("characters"),
-        )
-        .withColumn("last", _last_offset(characters, width))
-        .withColumn("offset", F.explode(F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES))))
+    characters, offset = F.col("characters"), F.col("offset")
+    uses = texts.select("doc_id", F.inline(_first_uses(_lines_of(F.col("text"))))).select(
+        "doc_id",
+        "line_no",
+        F.xxhash64("line").alias("digest"),
+        F.xxhash64(F.lit(1), "line").alias("second_digest"),
+        _fixed_width(F.col("line")).alias("characters"),
+    )
+    n_bins = n_bands * band_width
+    # Array lambdas would be interpreted, whereas a row per shingle stays within one loop of generated code.
+    hashed = (
+        uses.withColumn("offset", F.explode(_offsets(characters, width)))
+        .withColumn("hash", _shingle(characters, offset, width))
+        .selectExpr("*", "int(shiftright(hash, 32)) AS value", f"shiftright((hash & 65535) * {n_bins}, 16) AS bin")
     )
-    hashes = {
-        f"hash_{n}": F.shiftrightunsigned(_shingle(characters, F.least(offset + n * _CHARACTER_BYTES, last), width), 33)
-        for n in range(_SHINGLES_PER_ROW)
-    }
+    bins = [f"bin_{number}" for number in range(n_bins)]
+    minima = hashed.groupBy("digest", "second_digest").agg(
+        F.expr("min(doc_id) FILTER (WHERE offset = 1) AS doc_id"),
+        F.expr("min_by(line_no, doc_id) FILTER (WHERE offset = 1) AS line_no"),
+        *(F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins)),
+    )
+
     generator = random.Random(seed)
-    factors = [generator.getrandbits(32) | 1 for _ in range(n_bands * band_width)]
-    minima = [F.expr(f"min(least({', '.join(f'{name} * {k}L & 4294967295' for name in hashes)}))") for k in factors]
-    buckets = [F.xxhash64(F.lit(number), *band) for number, band in enumerate(batched(minima, band_width))]
-
-    # A struct would order the uses as well, but only a number lets Spark aggregate by hashing.
-    use = F.col("doc_id").cast("decimal(20,0)") * _MORE_LINES_THAN_ANY_TEXT + F.col("line_no")
-    first_line_no = F.pmod(F.min(F.when(offset == 1, use)), F.lit(_MORE_LINES_THAN_ANY_TEXT)).cast("int")
-    return (
-        uses.withColumns(hashes)
-        .groupBy("digest", "second_digest")
-        .agg(F.min("doc_id").alias("doc_id"), first_line_no.alias("line_no"), F.array(buckets).alias("buckets"))
-        .select(F.monotonically_increasing_id().alias("node"), "doc_id", "line_no", "buckets")
+    signature = [F.coalesce(name, *generator.sample(bins, min(_STAND_IN_BINS, n_bins)), "least") for name in bins]
+    buckets = [F.xxhash64(F.lit(number), *band) for number, band in enumerate(batched(signature, band_width))]
+    return minima.withColumn("least", F.array_min(F.array(bins))).select(
+        F.monotonically_increasing_id().alias("node"), "doc_id", "line_no", F.array(buckets).alias("buckets")
+    )
+
+
+def _first_uses(lines: Column) -> Column:
+    """Each distinct `line` of a text that is not blank, with the `line_no` at which it first stands."""
+    numbered = F.transform(lines, lambda line, number: F.struct(_trimmed(line).alias("line"), number.alias("line_no")))
+    return let(
+        F.sort_array(numbered),
+        lambda uses: F.filter(uses, lambda use, place: use.line != F.coalesce(F.get(uses, place - 1).line, F.lit(""))),
     )
 
 
-def _contents(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `content` of each `node`, read from the place of its first use."""
+def _with_content(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each line's `content`, read from the place of its first use."""
     wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
 
     def pick(all_lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda use: F.struct(use.node.alias("node"), _trimmed(all_lines[use.line_no]).alias("content"))
-        )
+        return F.transform("wanted", lambda use: use.withField("content", _trimmed(all_lines[use.line_no])))
 
-    return texts.join(settle(wanted), "doc_id").select(F.inline(let(_lines_of(F.col("text")), pick)))
+    found = texts.join(settle(wanted).hint("shuffle_hash"), "doc_id")
+    return found.select("doc_id", F.inline(let(_lines_of(F.col("text")), pick)))
 
 
-def _first_of_each_group(lines: DataFrame, forest: DataFrame) -> DataFrame:
-    """Per `doc_id`, the numbers of its lines that are `firsts`."""
-    roots = forest.select(F.col("root").alias("node"), "root").distinct()
-    grouped = lines.join(forest.union(roots), "node")
-    first = F.min_by("node", F.struct("doc_id", "line_no"))
-    followers = grouped.select("node").subtract(grouped.groupBy("root").agg(first.alias("node")).select("node"))
-    survivors = lines.join(settle(followers), "node", "left_anti")
-    return settle(survivors.groupBy("doc_id").agg(F.collect_list("line_no").alias("firsts")))
+def _first_of_each_group(lines: DataFrame, rooted: DataFrame) -> DataFrame:
+    """Per `doc_id`, the numbers of its lines that are `firsts`, given the `root` of each line that may have company."""
+    use = F.struct("doc_id", "line_no")
+    followers = lookup_join(rooted, rooted.groupBy("root").agg(F.min(use).alias("first")), "root")
+    followers = followers.where(use > F.col("first")).select("doc_id", F.col("line_no").alias("follower"))
+    both = lines.select("doc_id", "line_no").unionByName(followers, allowMissingColumns=True)
+    firsts = F.array_except(F.collect_list("line_no"), F.collect_list("follower"))
+    return settle(both.groupBy("doc_id").agg(firsts.alias("firsts")))
 
 
 def _rebuild(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -172,7 +177,7 @@ def _rebuild(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             ),
         )
 
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts.hint("shuffle_hash"), "doc_id", "left")
     rebuilt = rows.select("row", F.inline(F.transform(F.array(_lines_of(F.col("row.text"))), outcome)))
     row = F.col("row")
     for name in ("text", "n_lines", "removed_lines"):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import list_column, offsets_of, rolling_hashes, run_heads, scramble
 from landfall.llm.corpus import TextBlock, as_bytes, map_blocks, one_per_id
 from landfall.llm.execution import settle
-from landfall.llm.similar_sets import Jaccard, group_similar, pairs_in_buckets
+from landfall.llm.similar_sets import Jaccard, group_similar, nodes_involved, pairs_in_buckets
 from landfall.llm.union_find import find
 from landfall.operators.joins import lookup_join
 
@@ -59,13 +59,11 @@ def group_near_duplicates(
     firsts = settle(linkable.groupBy("set_digest").agg(F.min("doc_id").alias("node")))
     signatures = linkable.select(F.col("doc_id").alias("node"), "signature").join(firsts, "node", "left_semi")
     min_matches = match_threshold(n_coordinates, threshold, miss_rate)
-    candidates, crowded = _inverted_join(signatures, n_coordinates, min_matches, max_list)
+    candidates, crowded = map(settle, _inverted_join(signatures, n_coordinates, min_matches, max_list))
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = texts.join(settle(nodes.toDF("doc_id")), "doc_id", "left_semi")
-        return map_blocks(wanted, lambda block: _list_sets(block, shingle_words), "node long, content array<long>")
-
-    forest = group_similar(candidates, crowded, sets_of, similarity)
+    wanted = texts.join(settle(nodes_involved(candidates, crowded).toDF("doc_id")), "doc_id", "left_semi")
+    sets = settle(map_blocks(wanted, lambda block: _list_sets(block, shingle_words), "node long, content array<long>"))
+    forest = group_similar(candidates, crowded, sets, similarity)
     components = find(firsts, forest, "node", "root").drop("node")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return lookup_join(signed, components, "set_digest", "left").select(

@@ -17,7 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.execution import let, settle
+from landfall.functions.json import with_members, with_parsed
+from landfall.llm.execution import settle
 from landfall.llm.union_find import apart, find, singletons, unite
 from landfall.operators.joins import lookup_join
 
@@ -26,7 +27,7 @@ _LEADERS_TRIED = 2
 
 @dataclass(frozen=True)
 class Jaccard:
-    """Similarity of at least `threshold` between the sets that `shingles` makes of two contents."""
+    """Similarity of at least `threshold` between two contents, of which `shingles` makes arrays, repeats allowed."""
 
     shingles: Callable[[Column], Column]
     threshold: float
@@ -41,11 +42,18 @@ class Jaccard:
         common = common.cast("long")
         return common * ratio.denominator >= (size_a - common + size_b) * ratio.numerator
 
-    def holds(self, content_a: Column, content_b: Column) -> Column:
-        def compare(a: Column, b: Column) -> Column:
-            return let(F.size(F.array_intersect(a, b)), lambda common: self.is_met(common, F.size(a), F.size(b)))
-
-        return let(self.shingles(content_a), lambda a: let(self.shingles(content_b), lambda b: compare(a, b)))
+    def links(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
+        """Those pairs of nodes `a` and `b` whose whole sets are similar."""
+        for side in ("a", "b"):
+            pairs = lookup_join(pairs, contents.toDF(side, f"content_{side}"), side)
+        # Kept apart from any lambdas that make the shingles, the set operations run as generated code.
+        both = F.struct(*(self.shingles(F.col(f"content_{side}")).alias(f"set_{side}") for side in ("a", "b")))
+        sizes = F.struct(
+            F.size(F.array_intersect("set_a", "set_b")).alias("common"),
+            F.size(F.array_union("set_a", "set_b")).alias("union"),
+        )
+        measured = with_members(with_members(pairs, both), sizes)
+        return measured.where(self.is_met(F.col("common"), F.col("union"), F.col("common"))).select("a", "b")
 
 
 def pairs_in_buckets(postings: DataFrame) -> DataFrame:
@@ -55,29 +63,29 @@ def pairs_in_buckets(postings: DataFrame) -> DataFrame:
     return later.select(F.explode(F.slice("nodes", 1, F.col("place"))).alias("a"), "b")
 
 
-def group_similar(
-    candidates: DataFrame, crowded: DataFrame, contents_of: Callable[[DataFrame], DataFrame], similarity: Jaccard
-) -> DataFrame:
+def nodes_involved(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
+    return candidates.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
+
+
+def group_similar(candidates: DataFrame, crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
     """The union-find forest of all links among the `candidates` (`a` below `b`) and among the `crowded` nodes.
 
-    `contents_of` adds the `content` to a table with a `node` column.
+    `contents` has the `content` of each involved `node`. All three tables are read several times.
     """
-    candidates, crowded = settle(candidates), settle(crowded)
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
-    contents = settle(contents_of(involved).select("node", "content"))
+    contents = contents.select("node", "content")
     prefixes = settle(_rare_shingles(contents.join(crowded, "node", "left_semi"), similarity))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = lookup_join(pairs, contents.toDF(side, f"content_{side}"), side)
-        return pairs.where(similarity.holds(F.col("content_a"), F.col("content_b"))).select("a", "b")
+    for side in ("a", "b"):
+        flags = crowded.select(F.col("node").alias(side), F.lit(True).alias(f"crowded_{side}"))
+        candidates = lookup_join(candidates, flags, side, "left")
+    candidates = candidates.where(F.col("crowded_a").isNull() | F.col("crowded_b").isNull()).select("a", "b")
 
     first_partners = candidates.groupBy("b").agg(F.min("a").alias("a"))
     likely = settle(_leader_pairs(prefixes, similarity).unionByName(first_partners).distinct())
-    forest = unite(singletons(candidates.sparkSession), confirmed(likely))
+    forest = unite(singletons(candidates.sparkSession), similarity.links(likely, contents))
 
     still_open = apart(candidates, forest).select("a", "b").union(_crossing_pairs(prefixes, forest, similarity))
-    return unite(forest, confirmed(settle(still_open.distinct().join(likely, ["a", "b"], "left_anti"))))
+    unchecked = settle(still_open.distinct().join(likely, ["a", "b"], "left_anti"))
+    return unite(forest, similarity.links(unchecked, contents))
 
 
 def _rare_shingles(contents: DataFrame, similarity: Jaccard) -> DataFrame:
@@ -86,8 +94,9 @@ def _rare_shingles(contents: DataFrame, similarity: Jaccard) -> DataFrame:
     Shingles that exactly the same nodes hold are alike for this purpose, and give one row under the digest of
     those `holders`. `rest` is the number of the node's shingles from there on, of its whole `size`.
     """
-    sets = contents.select("node", F.explode(F.array(similarity.shingles(F.col("content")))).alias("shingles"))
-    held = settle(sets).select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    listed = settle(contents.select("node", similarity.shingles(F.col("content")).alias("listed")))
+    sets = with_parsed(listed, "shingles", F.array_distinct("listed"))
+    held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     census = held.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("holders"))
     shared = lookup_join(held, census.where(F.col("n") > 1).hint("shuffle_hash"), "shingle")
     kinds = shared.repartition("node").groupBy("node", "size", "n", "holders").count()
