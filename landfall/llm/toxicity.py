@@ -28,7 +28,7 @@ _SPACE_OUT = bytes.maketrans(_WORD_ENDS.encode(), b" " * len(_WORD_ENDS))
 # Every bag is padded with so many neutral n-grams, so that one chance n-gram cannot decide a very short text.
 _PADDING_GRAMS = 1000
 # The chi-square that chance exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+_MIN_CHI_SQUARE = 10.83
 _BLOCK_BYTES = 1 << 18
 _BAGS = "draw long, toxic int, buckets array<int>, counts array<int>"
 _SHARES = "draw long, toxic int, subwords array<int>, shares array<float>"
@@ -73,7 +73,7 @@ def train_toxicity(
     max_examples_per_class: int = 4000,
     max_vocabulary: int = 4096,
     dimensions: int = 8,
-    n_steps: int = 200,
+    n_steps: int = 100,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1, giving both classes equal weight.
@@ -145,15 +145,17 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _telling_subwords(bags: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence depends most on the label, in order, and the chi-square of each."""
+    """The buckets whose presence depends most on the label, in order, and how sure and how one-sided each is."""
     n_all, n_toxic = (float(n or 0) for n in bags.agg(F.count("*"), F.sum("toxic")).first())
     present = bags.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket")
     in_all, in_toxic = F.count("*"), F.sum("toxic")
     chi_square = F.try_divide(
         n_all * (in_toxic * n_all - in_all * n_toxic) ** 2, in_all * (n_all - in_all) * n_toxic * (n_all - n_toxic)
     )
-    telling = present.agg(chi_square.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "bucket").limit(limit).toArrow().sort_by("bucket")
+    odds_ratio = (in_toxic + 1) / (F.try_divide((in_all - in_toxic) * n_toxic, F.lit(n_all - n_toxic)) + 1)
+    rated = present.agg(chi_square.alias("chi_square"), (F.sqrt(chi_square) * F.log(odds_ratio) ** 2).alias("evidence"))
+    telling = rated.where(F.col("chi_square") >= _MIN_CHI_SQUARE)
+    best = telling.orderBy(F.desc("chi_square"), "bucket").limit(limit).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
 
@@ -191,7 +193,7 @@ def _fit(
     embeddings = np.zeros((len(vocabulary), dimensions))
     class_weights, class_biases = generator.normal(size=(dimensions, 2)), np.zeros(2)
     parameters = [embeddings, class_weights, class_biases]
-    rates = [(evidence / evidence.max(initial=1))[:, None] * 2.0, 0.05, 0.05]
+    rates = [(evidence / evidence.max(initial=1))[:, None] * 8.0, 0.05, 0.05]
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, n_steps + 1):
         logits = weighted_sums(embeddings @ class_weights, subwords, rows, len(toxic)) + class_biases
