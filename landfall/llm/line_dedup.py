@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from landfall.llm.corpus import WHITESPACE, one_per_id
 from landfall.llm.execution import let, settle
 from landfall.llm.similar_sets import Jaccard, group_similar, nodes_involved, pairs_in_buckets
+from landfall.llm.union_find import find
 from landfall.operators.joins import lookup_join
 
 _CHARACTER_BYTES = 4
@@ -126,9 +127,11 @@ def _distinct_lines(texts: DataFrame, width: int, n_bands: int, band_width: int,
 
     generator = random.Random(seed)
     signature = [F.coalesce(name, *generator.sample(bins, min(_STAND_IN_BINS, n_bins)), "least") for name in bins]
-    buckets = [F.xxhash64(F.lit(number), *band) for number, band in enumerate(batched(signature, band_width))]
+    bands = F.array([F.xxhash64(*band) for band in batched(signature, band_width)])
+    # The lambda also keeps all this out of the aggregation's generated method, which would grow too long to compile.
+    buckets = F.transform(bands, lambda band, number: F.xxhash64(number, band))
     return minima.withColumn("least", F.array_min(F.array(bins))).select(
-        F.monotonically_increasing_id().alias("node"), "doc_id", "line_no", F.array(buckets).alias("buckets")
+        F.monotonically_increasing_id().alias("node"), "doc_id", "line_no", buckets.alias("buckets")
     )
 
 
