@@ -50,13 +50,15 @@ def read_drifting(spark: SparkSession, path: str) -> DataFrame:
     one schema are read together, and each column is widened until it holds all of its values.
     """
     is_committed = committed_files(spark, path)
-    slices = [
-        spark.read.schema(spark.read.parquet(sample).schema).parquet(path).where(is_committed & _write_id().isin(writes))
-        for sample, writes in (_writes_by_shape(spark, path, is_committed) if Folder(spark, path).exists() else [])
-    ]
-    if not slices:
+    shapes = _writes_by_shape(spark, path, is_committed) if Folder(spark, path).exists() else []
+    if not shapes:
         return empty_table(spark, f"ingest_ts_utc timestamp_ltz, {PARTITION_COLUMN} date")
-    return union_slices(*slices)
+
+    def read_alike(sample: str, writes: list[str]) -> DataFrame:
+        rows = spark.read.schema(spark.read.parquet(sample).schema).parquet(path)
+        return rows.where(is_committed & _write_id().isin(writes))
+
+    return union_slices(*(read_alike(*shape) for shape in shapes))
 
 
 def as_payloads(dataset: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def fetch_new_events(
     copies, written = Copies(["org_id", "event_id"], utc_date("published_at")), {}
 
     def write(draft: str) -> None:
-        new, into_draft = copies.first_arrivals(events, settings.output, draft, _WRITER), replace(settings, output=draft)
+        new = copies.first_arrivals(events, settings.output, draft, _WRITER)
+        into_draft = replace(settings, output=draft)
         written[EVENT.dataset] = land_records(replace(scan, records=new), EVENT, into_draft)
         written[ERRORS_DATASET] = land_errors(errors, into_draft)
 

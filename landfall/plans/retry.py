@@ -92,7 +92,8 @@ def _beyond(records: DataFrame, landed: DataFrame) -> DataFrame:
     kind = [*CHAIN, "identity"]
     identity = F.struct("id").alias("identity")
     counts = landed.groupBy(*CHAIN, identity).agg(F.count("*").alias("n_landed"))
-    numbered = number_rows(with_fields(records, "record", ["id"]).select("*", identity), kind, ["page_no", "pos"], "nth")
+    named = with_fields(records, "record", ["id"]).select("*", identity)
+    numbered = number_rows(named, kind, ["page_no", "pos"], "nth")
     return lookup_join(numbered, counts, kind, "left").where(F.col("nth") > F.zeroifnull("n_landed"))
 
 

@@ -93,8 +93,9 @@ def send_searches(api: LiveApi, runs: DataFrame, max_pages: int | None = None) -
             F.max("ending").alias("ending"),
         )
     )
-    reported = lookup_join(requests.select("run_id", *search), outcomes, search, "left").drop("search_url", "page_limit")
-    return reported.fillna({"n_pages": 0, "n_records": 0, "n_attempts": 0, "ending": "auth_failed"})
+    reported = lookup_join(requests.select("run_id", *search), outcomes, search, "left")
+    unsent = {"n_pages": 0, "n_records": 0, "n_attempts": 0, "ending": "auth_failed"}
+    return reported.drop("search_url", "page_limit").fillna(unsent)
 
 
 def coverage_gaps(runs: DataFrame, orgs: DataFrame, period: DateWindow) -> DataFrame:

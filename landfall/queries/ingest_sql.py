@@ -126,13 +126,15 @@ FROM outcomes LEFT JOIN totals USING (run_id)
 _FIRST_RUN = _replay("2025-08-01", "2025-08-24", ALL_PAGES)
 
 RETRY_FAILED_LEADS = f"""
-WITH RECURSIVE {ANSWERS.replace("api_responses", "retry_responses")}, {chains("activity")}, {_AUTHORISED}, {_SOUND_LEADS},
+WITH RECURSIVE {ANSWERS.replace("api_responses", "retry_responses")}, {chains("activity")},
+{_AUTHORISED}, {_SOUND_LEADS},
 failed AS MATERIALIZED ({_FIRST_RUN} FROM requested ANTI JOIN documents USING (org_id, request_key)),
 earlier AS MATERIALIZED ({_FIRST_RUN} SELECT org_id, request_key, item ->> 'id' AS id FROM histories),
 by_id AS (
     SELECT org_id, request_key, id, count(*) FILTER (NOT is_retry) AS n_first, count(*) FILTER (is_retry) AS n_again
     FROM (SELECT *, false AS is_retry FROM earlier
-          UNION ALL SELECT org_id, request_key, item ->> 'id', true FROM activity_records JOIN authorised USING (org_id))
+          UNION ALL SELECT org_id, request_key, item ->> 'id', true
+          FROM activity_records JOIN authorised USING (org_id))
     GROUP BY ALL),
 by_lead AS (
     SELECT org_id, request_key, sum(n_first) AS n_before, sum(greatest(n_again - n_first, 0)) AS n_added,

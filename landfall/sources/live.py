@@ -131,7 +131,8 @@ class LiveApi:
         schema = StructType([*requests.schema, *StructType.fromDDL(_STEP)])
         spread, interval_s = F.xxhash64(*requests.columns), F.lit(self._interval_s())
         if slowed is not None:
-            requests, interval_s = lookup_join(requests, slowed, "org_id", "left"), F.greatest("_interval_s", interval_s)
+            requests = lookup_join(requests, slowed, "org_id", "left")
+            interval_s = F.greatest("_interval_s", interval_s)
         dealt = (
             requests.withColumns({"_lane": F.pmod(spread, F.lit(self.lanes)), "_interval_s": interval_s})
             .repartition(self._n_tasks(requests), "org_id", "_lane")

@@ -17,7 +17,6 @@ from landfall.lake.reading import read_landed, read_partitions
 from landfall.lake.seen import Copies
 from landfall.operators.joins import lookup_join
 from landfall.operators.ordering import as_of_join
-from landfall.operators.versions import one_per_key
 from landfall.sources.responses import ATTEMPT
 from landfall.storage import child_path
 from landfall.streaming.jobs import StreamJob, landing_job
@@ -161,7 +160,8 @@ def landing_freshness(
 
     def verdicts() -> DataFrame:
         stored = read_landed(spark, child_path(output, "updates"), both.schema)
-        return one_per_key(stored.withColumn("is_missed", F.isnull("landed_at")), updates.columns, ["is_missed"], "least")
+        earliest = F.min("landed_at")
+        return stored.groupBy(*updates.columns).agg(earliest.alias("landed_at"), earliest.isNull().alias("is_missed"))
 
     return landing_job("landing_freshness", both, Copies(both.columns, utc_date(time)), output, write, verdicts)
 

@@ -43,7 +43,8 @@ def test_retry_after_is_honoured_in_full():
 
 def test_a_pause_of_hours_fails_requests_unsent_until_it_is_over():
     lane, calls = lane_answering(Response(429, retry_after_s=7200), Response(200))
-    assert [(response.status, n) for response, n in (lane.send("url", None, 1) for _ in range(2))] == [(429, 1), (429, 0)]
+    refused = [lane.send("url", None, 1) for _ in range(2)]
+    assert [(response.status, n_attempts) for response, n_attempts in refused] == [(429, 1), (429, 0)]
     lane.clock.sleep(7200)
     assert lane.send("url", None, 1) == (Response(200), 1)
     assert [call.at for call in calls] == [0, 7200]

@@ -237,7 +237,7 @@ def test_a_resumed_backfill_sends_no_request_twice(spark, orgs, settings, lake,
 
 
 @pytest.mark.parametrize("stop_before", ["_backfill/", "_batches/", "/activities/", "/leads/", ".committed"])
-def test_a_stopped_backfill_shows_all_datasets_of_a_batch_or_none(spark, orgs, settings, lake, monkeypatch, stop_before):
+def test_a_stopped_backfill_shows_all_of_a_batch_or_nothing(spark, orgs, settings, lake, monkeypatch, stop_before):
     api, settings = live_api(Playback(LOG), tasks=1), replace(settings, fetch_lead_details=True)
 
     def stopping(step):
@@ -253,7 +253,8 @@ def test_a_stopped_backfill_shows_all_datasets_of_a_batch_or_none(spark, orgs, s
         for name in ("mark", "move_to"):
             patch.setattr(Folder, name, stopping(getattr(Folder, name)))
         backfill(api, orgs, settings, n_batches=1)
-    assert landed(spark, lake) == landed(spark, lake, "leads") == rows(read_drifting(spark, str(lake / "activities"))) == []
+    assert landed(spark, lake) == landed(spark, lake, "leads") == []
+    assert read_drifting(spark, str(lake / "activities")).isEmpty()
 
     backfill(api, orgs, settings, n_batches=1)
     assert landed(spark, lake) == LANDED

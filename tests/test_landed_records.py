@@ -65,8 +65,8 @@ def test_contacts_are_counted_whatever_stray_keys_and_types_there_are(spark, tmp
 
 
 def test_drifting_numbers_are_told_from_strings_that_look_like_them(spark, tmp_path):
-    fields = ['"duration":1.0E7', '"duration":"1.0E7"', '"duration":"12.5"', '"duration":3,"Duration":9', '"duration":""']
-    landed = [(1, NOON, NOON.date(), f'{{"id":"r{n}",{text}}}') for n, text in enumerate(fields)]
+    values = ["1.0E7", '"1.0E7"', '"12.5"', '3,"Duration":9', '""']
+    landed = [(1, NOON, NOON.date(), f'{{"id":"r{n}","duration":{text}}}') for n, text in enumerate(values)]
     found = read_drifting_batches(spark, data_folder(tmp_path, landed_activities=landed))
     assert [duration for _, duration in rows(found, "id", "duration")] == [1e7, None, 12.5, 3, None]
 

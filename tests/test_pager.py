@@ -1,7 +1,6 @@
 """Properties of overlapping time cursors, whatever the history, page size and splitting."""
 
 import json
-from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st

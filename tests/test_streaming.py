@@ -70,7 +70,8 @@ def test_a_batch_reads_only_the_stored_keys_of_its_own_days(run, output):
     job = partial(landing.incremental_ingest, since=NOON)
     run(job, change_events=[event(1, 1), event(2, 3 * 24 * 60)])
     spoil(output / "_seen_events", "2025-08-24")
-    assert rows(run(job, change_events=[event(number, 3 * 24 * 60) for number in (2, 3)]), "event_id") == [(1,), (2,), (3,)]
+    later = [event(number, 3 * 24 * 60) for number in (2, 3)]
+    assert rows(run(job, change_events=later), "event_id") == [(1,), (2,), (3,)]
 
 
 def test_a_batch_matches_only_the_stored_days_within_its_reach(spark, run, output):
