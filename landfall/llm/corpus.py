@@ -49,6 +49,11 @@ def as_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text"))
 
 
+def join_by_id(texts: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts to small results per `doc_id`. Hashing those spares sorting the texts, at every corpus size."""
+    return texts.join(results.hint("shuffle_hash"), "doc_id", how)
+
+
 def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

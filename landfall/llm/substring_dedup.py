@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import ranges, rolling_hashes, run_bounds, run_heads, scramble
-from landfall.llm.corpus import TextBlock, as_bytes, map_blocks, one_per_id, total_bytes
+from landfall.llm.corpus import TextBlock, as_bytes, join_by_id, map_blocks, one_per_id, total_bytes
 from landfall.llm.execution import PACKETS, PackedShuffle, count_shards, settle
 from landfall.llm.spans import SPAN_LIST, SPAN_ROWS, fold_spans, merge_spans, span_rows, unfold_spans
 
@@ -46,7 +46,7 @@ def dedup_substrings(docs: DataFrame, window_words: int = 50, shard_windows: int
     )
     repeats = settle(merge_spans(shuffle.reduce(packets, _count_within_shard, SPAN_ROWS)))
     remains = map_blocks(
-        texts.join(repeats, "doc_id", "left"),
+        join_by_id(texts, repeats, "left"),
         lambda block: _cut_out(block, window_words),
         f"doc_id long, text binary, n_words long, removed {SPAN_LIST}",
     )
