@@ -5,7 +5,8 @@ the substring with the least hash (its minimizer). Equal strings have equal anch
 mostly share theirs, so they travel together as one *segment* of text.
 
 1. Anchors are counted, without their text. A string whose anchor occurs once cannot be a repeat.
-2. The other strings are cut into segments. Where too many share an anchor, they are cut again by longer anchors.
+2. The other strings are cut into segments. Where too many share an anchor, the distinct ones among them go through
+   both steps again with longer anchors.
 3. Each task takes whole anchors, sorts the suffixes of their segments, and finds equal strings side by side.
 """
 
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,15 @@ from landfall.operators.joins import lookup_join
 
 # The strings from `start` on that share an anchor. `shared` says that the anchor is known to occur again.
 _RUN = np.dtype(
-    [("anchor", "u8"), ("doc_id", "i8"), ("start", "i4"), ("n_strings", "i4"), ("shard", "u4"), ("shared", "?")]
+    [
+        ("anchor", "u8"),
+        ("doc_id", "i8"),
+        ("piece", "i4"),
+        ("start", "i4"),
+        ("n_strings", "i4"),
+        ("shard", "u4"),
+        ("shared", "?"),
+    ]
 )
 # A segment without text is a copy of an earlier one, and goes without being sorted.
 _SEGMENTS = f"{SPAN_ROWS}, anchor long, text binary"
@@ -53,9 +61,8 @@ def dedup_suffixes(docs: DataFrame, min_bytes: int = 100, max_anchor_segments: i
     if min_bytes < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     texts = as_bytes(one_per_id(docs))
-    anchor_lengths = [2 * min_bytes // 5, 7 * min_bytes // 8, min_bytes]
-    suspects = _with_shared_anchors(_pieces(texts, min_bytes), _Anchoring(min_bytes, anchor_lengths[0]))
-    segments = _deal_segments(suspects, [_Anchoring(min_bytes, n) for n in anchor_lengths], max_anchor_segments)
+    anchorings = [_Anchoring(min_bytes, length) for length in (2 * min_bytes // 5, 7 * min_bytes // 8, min_bytes)]
+    segments = _deal_segments(_pieces(texts, min_bytes), anchorings, max_anchor_segments)
 
     by_anchor = segments.where(F.col("text").isNotNull()).repartition("anchor").sortWithinPartitions("anchor")
     found = map_batches(
@@ -96,6 +103,7 @@ class _Anchoring:
         first, beyond = run_bounds(run_heads(rows, anchors))
         runs = np.zeros(len(first), _RUN)
         runs["anchor"], runs["doc_id"] = anchors[first], block.column("doc_id")[rows[first]]
+        runs["piece"] = block.column("start")[rows[first]]
         runs["start"] = (starts + (block.column("start") - block.offsets[:-1])[rows])[first]
         runs["n_strings"], runs["shared"] = stops[beyond - 1] - starts[first], beyond - first > 1
         return runs, starts[first]
@@ -142,13 +150,13 @@ def _with_shared_anchors(pieces: DataFrame, anchoring: _Anchoring) -> DataFrame:
     def count_within_shard(runs: np.ndarray) -> pa.Table:
         _, anchor, counts = np.unique(runs["anchor"], return_inverse=True, return_counts=True)
         shared = runs[runs["shared"] | (counts[anchor] > 1)]
-        return pa.table(span_rows(shared["doc_id"], shared["start"], shared["start"] + shared["n_strings"]))
+        spans = span_rows(shared["doc_id"], shared["start"], shared["start"] + shared["n_strings"])
+        return pa.table(spans.append_column("piece", pa.array(shared["piece"].copy())))
 
     # In a fixed order, a task that runs again forms the same blocks and so sends the same records.
     packets = map_blocks(pieces.sortWithinPartitions("doc_id", "start"), count_within_block, PACKETS)
-    shared = shuffle.reduce(packets, count_within_shard, SPAN_ROWS)
-    by_piece = shared.withColumn("piece", F.col("start") - F.col("start") % _PIECE_STRINGS)
-    spans = settle(merge_spans(by_piece, ["doc_id", "piece"]).withColumnRenamed("piece", "start"))
+    shared = shuffle.reduce(packets, count_within_shard, f"{SPAN_ROWS}, piece int")
+    spans = settle(merge_spans(shared, ["doc_id", "piece"]).withColumnRenamed("piece", "start"))
     return pieces.join(spans, ["doc_id", "start"])
 
 
@@ -160,27 +168,27 @@ def _suspect_stretches(block: TextBlock, length: int) -> TextBlock:
     return TextBlock.of(pa.record_batch({"doc_id": block.column("doc_id")[rows], "start": starts, "text": texts}))
 
 
-def _deal_segments(suspects: DataFrame, anchorings: list[_Anchoring], max_anchor_segments: int) -> DataFrame:
-    """Segments that hold each suspect string once, with equal strings under one anchor.
-
-    The last anchoring takes the whole string, so what still crowds together there is one row per block.
-    """
-    first, *longer = anchorings
+def _deal_segments(pieces: DataFrame, anchorings: list[_Anchoring], max_anchor_segments: int) -> DataFrame:
+    """Segments that hold each suspect string once, with equal strings under one anchor and no anchor crowded."""
+    anchoring, *longer = anchorings
+    suspects = _with_shared_anchors(pieces, anchoring)
     segments = settle(
-        map_blocks(suspects, lambda block: first.segments(_suspect_stretches(block, first.length)), _SEGMENTS)
+        map_blocks(suspects, lambda block: anchoring.segments(_suspect_stretches(block, anchoring.length)), _SEGMENTS)
     )
-    dealt = []
-    for anchoring in longer:
-        with_text = segments.where(F.col("text").isNotNull())
-        sizes = with_text.groupBy("anchor").count()
-        crowded, n_crowded = settle_counted(sizes.where(F.col("count") > max_anchor_segments).select("anchor"))
-        if not n_crowded:
-            break
-        dealt += [segments.where(F.col("text").isNull()), lookup_join(with_text, crowded, "anchor", "left_anti")]
-        segments = settle(
-            map_blocks(lookup_join(with_text, crowded, "anchor", "left_semi"), anchoring.segments, _SEGMENTS)
-        )
-    return reduce(DataFrame.unionByName, dealt, segments)
+    has_text = F.col("text").isNotNull()
+    sizes = segments.where(has_text).groupBy("anchor").count()
+    crowded, n_crowded = settle_counted(sizes.where(F.col("count") > max_anchor_segments).select("anchor"))
+    if not n_crowded:
+        return segments
+
+    crowd, calm = (lookup_join(segments.where(has_text), crowded, "anchor", how) for how in ("semi", "anti"))
+    crowd = settle(crowd)
+    earliest = crowd.groupBy("anchor", "text").agg(F.min(F.struct("doc_id", "start", "stop")).alias("place"))
+    distinct = settle(earliest.select("place.*", "anchor", "text"))
+    copies = crowd.join(distinct, ["doc_id", "start"], "anti").withColumn("text", F.lit(None))
+    # The last anchoring takes whole strings, so its distinct segments hardly share an anchor.
+    thinned = _deal_segments(distinct, longer, max_anchor_segments) if longer else distinct
+    return segments.where(~has_text).unionByName(calm).unionByName(copies).unionByName(thinned)
 
 
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
