@@ -100,6 +100,7 @@ class PackedShuffle:
         return spans
 
     def _pack(self, records: np.ndarray, span: int) -> pa.RecordBatch:
+        # The records have at most `fan_out` neighbouring destinations, which their low bits tell apart.
         destinations = (records["shard"] // span).astype(np.uint16)
         order = np.argsort(destinations, kind="stable")
         table = records.view(np.uint8).reshape(len(records), self.record.itemsize)[order]
@@ -107,7 +108,7 @@ class PackedShuffle:
         for start, stop in zip(*run_bounds(run_heads(destinations[order]))):
             # Shards that travel together take up as many cells. The content picks one, so a rerun picks the same.
             lane = int(table[start:stop].sum()) % span if span > 1 else 0
-            cells.append(int(destinations[order[start]]) * span + lane)
+            cells.append(int(records["shard"][order[start]]) // span * span + lane)
             packets.append(table[start:stop].T.tobytes())
         return pa.record_batch({"cell": pa.array(cells, pa.int64()), "packet": pa.array(packets, pa.binary())})
 

@@ -67,13 +67,14 @@ def test_buckets_together_are_the_suffix_array(stretches):
     assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
 
 
-@pytest.mark.parametrize("fan_out", [3, 4096])
-def test_packed_records_meet_by_shard_in_any_number_of_hops(spark, fan_out):
+@pytest.mark.parametrize(("fan_out", "spacing"), [(3, 1), (4096, 1), (4096, 1 << 16)])
+def test_packed_records_meet_by_shard_in_any_number_of_hops(spark, fan_out, spacing):
     record = np.dtype([("value", "i8"), ("shard", "u4")])
-    shuffle = PackedShuffle(record, n_shards=20, fan_out=fan_out)
+    shuffle = PackedShuffle(record, n_shards=20 * spacing, fan_out=fan_out)
 
     def pack(batches):
-        return (shuffle.pack(np.array([(n, n % 20) for n in batch["id"].to_pylist()], record)) for batch in batches)
+        for batch in batches:
+            yield shuffle.pack(np.array([(n, n % 20 * spacing) for n in batch["id"].to_pylist()], record))
 
     totals = shuffle.reduce(
         map_batches(spark.range(1000), pack, PACKETS),
