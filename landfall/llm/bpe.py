@@ -10,7 +10,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +30,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 1024
-_MEMO_ENTRIES = 1 << 18
+_PIECES_REMEMBERED = 340_000
+_PARTS_REMEMBERED = 170_000
 _MEMO_KEY_LENGTH = 64
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 Tokens = tuple[int, ...]
 
@@ -40,9 +45,13 @@ def read_ranks(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = N
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, verify: bool = False
+) -> DataFrame:
     """Per row, `doc_id` and the `token_ids` of its whole text. There are no special tokens, and no shuffle.
 
+    `verify` also decodes the ids in the same pass, into the column `decoded`.
+
     A null or empty text has no tokens, and a long one takes time in proportion to its length. Every row is
     encoded, whatever its id. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -55,9 +64,10 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
         for rows in cut_batches(batches):
             ids = [codec.encode(text) for text in rows["text"].to_pylist()]
             lists = list_column(offsets_of([len(some) for some in ids]), np.concatenate(ids))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": lists})
+            encoded = pa.record_batch({"doc_id": rows["doc_id"], "token_ids": lists})
+            yield _with_decoded(encoded, codec) if verify else encoded
 
-    return map_batches(as_bytes(docs), encode_partition, "doc_id long, token_ids array<int>")
+    return map_batches(as_bytes(docs), encode_partition, _DECODED if verify else _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -67,13 +77,15 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(vocabulary.value)
         for batch in batches:
-            for rows in pa.table(batch).to_batches(max_chunksize=512):
-                lists = (ids.values.fill_null(-1).to_numpy() if ids.is_valid else None for ids in rows["token_ids"])
-                texts = [None if ids is None else codec.decode(ids) for ids in lists]
-                yield rows.append_column("decoded", pa.array(texts, pa.binary()))
+            yield from (_with_decoded(rows, codec) for rows in pa.table(batch).to_batches(max_chunksize=512))
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return map_batches(rows, decode_partition, "doc_id long, token_ids array<int>, decoded binary")
+    return map_batches(rows, decode_partition, _DECODED)
+
+
+def _with_decoded(rows: pa.RecordBatch, codec: BytePairCodec) -> pa.RecordBatch:
+    texts = [codec.decode(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else None for ids in rows["token_ids"]]
+    return rows.append_column("decoded", pa.array(texts, pa.binary()))
 
 
 class BytePairCodec:
@@ -82,10 +94,11 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._spelling = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
-        self._pieces = _Memo(self._encode_piece)
-        self._subtrees = _Memo(self.encode_bytes)
-        self._windows = _Memo(self._merge_pairs)
+        # Unless told not to, the pattern gives up and retakes the interpreter lock at every match.
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._pieces = _Memo(self._encode_piece, _PIECES_REMEMBERED)
+        self._subtrees = _Memo(self.encode_bytes, _PARTS_REMEMBERED)
+        self._windows = _Memo(self._merge_pairs, _PARTS_REMEMBERED)
 
     def encode(self, text: bytes) -> np.ndarray:
         pieces = self._split(text.decode(errors="surrogateescape"))
@@ -109,21 +122,22 @@ class BytePairCodec:
         All neighbours in the result are then neighbours in one of three encodings, so it is an encoding too.
         """
         n_left = n_right = 1
+        window = self._windows[self._spelling[left[-1]] + self._spelling[right[0]]]
         while True:
-            window = self._windows[self._spell(left[-n_left:] + right[:n_right])]
             left_holds = n_left >= len(left) or window[0] == left[-n_left]
             right_holds = n_right >= len(right) or window[-1] == right[n_right - 1]
             if left_holds and right_holds:
                 return left[:-n_left] + window + right[n_right:]
             n_left, n_right = n_left if left_holds else 2 * n_left, n_right if right_holds else 2 * n_right
+            window = self._windows[self._spell(left[-n_left:] + right[:n_right])]
 
     def _encode_piece(self, piece: str) -> bytes:
         """A piece's ids, packed. One that is itself a token is that token, whether or not merges lead to it."""
         data = piece.encode(errors="surrogateescape")
-        return np.array((self._ranks[data],) if data in self._ranks else self.encode_bytes(data), np.int32).tobytes()
+        return array("i", (self._ranks[data],) if data in self._ranks else self.encode_bytes(data)).tobytes()
 
     def _merge_pairs(self, data: bytes) -> Tokens:
-        """Plain BPE, for leaves and windows: merge the neighbours of lowest rank, leftmost first, while any have one."""
+        """Plain BPE, for leaves and windows: merge the neighbours of lowest rank, leftmost first, until none can."""
         rank_of, length = self._ranks.get, len(data)
         # The parts as a linked list by their first byte. A part that was merged into the one before it stops at 0.
         stop_of, start_before = list(range(1, length + 1)), list(range(-1, length))
@@ -154,14 +168,14 @@ class BytePairCodec:
 class _Memo(dict):
     """A function's results by argument, bounded by keeping only short arguments and starting afresh when full."""
 
-    def __init__(self, function: Callable) -> None:
+    def __init__(self, function: Callable, capacity: int) -> None:
         super().__init__()
-        self._function = function
+        self._function, self._capacity = function, capacity
 
     def __missing__(self, key: str | bytes) -> object:
         value = self._function(key)
         if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
+            if len(self) >= self._capacity:
                 self.clear()
             self[key] = value
         return value

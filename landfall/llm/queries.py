@@ -123,7 +123,7 @@ def standard_mix(docs: DataFrame) -> SourceMix:
 def tokenize_and_verify(docs: DataFrame) -> DataFrame:
     """Each row's `token_ids` in the multilingual vocabulary, with digests of them and of what they decode to."""
     ranks = bpe.read_ranks("byte_bpe_multi_50k.tiktoken")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode(docs, ranks, verify=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
