@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import bind, blank_to_null, sql_string
 from landfall.operators.graphs import follow_links
 from landfall.operators.joins import lookup_join
-from landfall.sources.endpoints import Endpoint
+from landfall.sources.endpoints import ME, Endpoint
 from landfall.sources.responses import RetryPolicy, answers, page_body
 from landfall.sources.scan import CHAIN, DEFAULT_PAGE_SIZE, Scan, records_of, summarise_chains
 from landfall.storage import stage_measured
@@ -37,8 +37,10 @@ class RecordedApi:
         self, endpoint: Endpoint, keys: DataFrame, page_size: int = DEFAULT_PAGE_SIZE, max_pages: int | None = None
     ) -> Scan:
         """Follow the given chains. Pages have the size they were recorded with, whatever `page_size` is."""
-        keys = keys.select(*CHAIN)
-        return self._scan(endpoint, keys, lookup_join(self.attempts(endpoint), keys, CHAIN, "left_semi"), max_pages)
+        keys, attempts = keys.select(*CHAIN), self.attempts(endpoint)
+        # Key checks are one small request per org, which costs less to parse than to filter out first.
+        wanted = attempts if endpoint == ME else lookup_join(attempts, keys, CHAIN, "left_semi")
+        return self._scan(endpoint, keys, wanted, max_pages)
 
     def scan_all(self, endpoint: Endpoint, max_pages: int | None = None) -> Scan:
         """Follow every chain of which the log has any request."""
