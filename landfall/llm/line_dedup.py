@@ -1,22 +1,17 @@
-"""Remove lines that repeat or nearly repeat an earlier line of the corpus, with DataFrame functions alone."""
+"""Remove lines that repeat or nearly repeat an earlier line of the corpus."""
 
 from __future__ import annotations
 
-import random
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import WHITESPACE, one_per_id
+from landfall.llm.corpus import join_by_id, one_per_id
 from landfall.llm.execution import let, settle
-from landfall.llm.similar_sets import Jaccard, group_similar, nodes_involved, pairs_in_buckets
+from landfall.llm.line_signatures import ArrowLines, NativeLines, lines_of, trimmed
+from landfall.llm.similar_sets import group_similar, nodes_involved, pairs_in_buckets
 from landfall.llm.union_find import find
 from landfall.operators.joins import lookup_join
 
-_CHARACTER_BYTES = 4
-_STAND_IN_BINS = 6
-
 
 def dedup_lines(
     docs: DataFrame,
@@ -26,6 +21,7 @@ def dedup_lines(
     band_width: int = 4,
     max_bucket: int = 32,
     seed: int = 0,
+    native: bool = True,
 ) -> DataFrame:
     """Keep only the first line, by `doc_id` and then line number, of each group of similar lines.
 
@@ -34,6 +30,8 @@ def dedup_lines(
     exact Jaccard similarity is at least `threshold`, and a group is all that links connect. With the default
     bands, about 99% of pairs at 0.8 agree on one, and nearly all at 0.9. `max_bucket` only decides how they are found.
 
+    The `native` form uses DataFrame functions alone. The other hashes shingles with numpy, for less CPU time.
+
     Returns the documents with all their columns and the remaining `text`, plus the input's `n_lines` and the
     numbers, from 0, of the `removed_lines`. Input columns with those two names are replaced.
 
@@ -41,16 +39,17 @@ def dedup_lines(
     share an id are one document, with the greatest of their texts. A row without an id stays as it is and is
     compared with nothing. An empty table gives an empty result.
     """
-    similarity = Jaccard(lambda line: _shingles(line, shingle_chars), threshold)
+    hashing = (NativeLines if native else ArrowLines)(shingle_chars, n_bands, band_width, seed)
+    similarity = hashing.similarity(threshold)
     docs = one_per_id(docs)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = settle(_distinct_lines(texts, shingle_chars, n_bands, band_width, seed))
+    lines = settle(hashing.sign(texts).withColumn("node", F.monotonically_increasing_id()))
 
     postings = lines.select("node", F.explode("buckets").alias("bucket"))
-    shared_buckets = settle(postings.groupBy("bucket").count().where(F.col("count") > 1))
+    shared_buckets = settle(postings.groupBy("bucket").agg(F.count("*").alias("length")).where(F.col("length") > 1))
     shared = settle(lookup_join(postings, shared_buckets.hint("shuffle_hash"), "bucket"))
-    candidates = settle(pairs_in_buckets(shared.where(F.col("count") <= max_bucket)).distinct())
-    crowded = settle(shared.where(F.col("count") > max_bucket).select("node").distinct())
+    candidates = settle(pairs_in_buckets(shared.where(F.col("length") <= max_bucket)).distinct())
+    crowded = shared.where(F.col("length") > max_bucket)
 
     involved = lines.join(nodes_involved(candidates, crowded).hint("shuffle_hash"), "node", "left_semi")
     contents = settle(_with_content(involved, texts))
@@ -62,97 +61,19 @@ def drop_repeated_lines(docs: DataFrame, **settings: float) -> DataFrame:
     """The documents after `dedup_lines`, with just their own columns, less those that lost all but blank lines."""
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
     deduped = dedup_lines(docs.select("doc_id", "text", other_columns), **settings)
-    remaining = deduped.where((F.size("removed_lines") == 0) | (_trimmed(F.col("text")) != ""))
+    remaining = deduped.where((F.size("removed_lines") == 0) | (trimmed(F.col("text")) != ""))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _lines_of(text: Column) -> Column:
-    return F.split(text, "\n")
-
-
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITESPACE))
-
-
-def _fixed_width(line: Column) -> Column:
-    """The line in an encoding where a character is found by its offset, not by scanning from the start."""
-    return F.encode(line, "UTF-32")
-
-
-def _offsets(characters: Column, width: int) -> Column:
-    """Where the shingles start. A short line has one."""
-    last = F.greatest(F.octet_length(characters) - width * _CHARACTER_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
-
-
-def _shingle(characters: Column, offset: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(characters, offset, F.lit(width * _CHARACTER_BYTES)))
-
-
-def _shingles(line: Column, width: int) -> Column:
-    return let(
-        _fixed_width(line),
-        lambda characters: F.transform(_offsets(characters, width), lambda at: _shingle(characters, at, width)),
-    )
-
-
-def _distinct_lines(texts: DataFrame, width: int, n_bands: int, band_width: int, seed: int) -> DataFrame:
-    """A `node` for each distinct line, with the `doc_id` and `line_no` of its first use and its band `buckets`.
-
-    The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is hashed once, into one of
-    the coordinates. An empty coordinate borrows from others in a fixed random order (Shrivastava, 2017). One
-    aggregation takes the minima and folds copies together, so neither text nor a common line's uses are shuffled.
-    """
-    characters, offset = F.col("characters"), F.col("offset")
-    uses = texts.select("doc_id", F.inline(_first_uses(_lines_of(F.col("text"))))).select(
-        "doc_id",
-        "line_no",
-        F.xxhash64("line").alias("digest"),
-        F.xxhash64(F.lit(1), "line").alias("second_digest"),
-        _fixed_width(F.col("line")).alias("characters"),
-    )
-    n_bins = n_bands * band_width
-    # Array lambdas would be interpreted, whereas a row per shingle stays within one loop of generated code.
-    hashed = (
-        uses.withColumn("offset", F.explode(_offsets(characters, width)))
-        .withColumn("hash", _shingle(characters, offset, width))
-        .selectExpr("*", "int(shiftright(hash, 32)) AS value", f"shiftright((hash & 65535) * {n_bins}, 16) AS bin")
-    )
-    bins = [f"bin_{number}" for number in range(n_bins)]
-    minima = hashed.groupBy("digest", "second_digest").agg(
-        F.expr("min(doc_id) FILTER (WHERE offset = 1) AS doc_id"),
-        F.expr("min_by(line_no, doc_id) FILTER (WHERE offset = 1) AS line_no"),
-        *(F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins)),
-    )
-
-    generator = random.Random(seed)
-    signature = [F.coalesce(name, *generator.sample(bins, min(_STAND_IN_BINS, n_bins)), "least") for name in bins]
-    bands = F.array([F.xxhash64(*band) for band in batched(signature, band_width)])
-    # The lambda also keeps all this out of the aggregation's generated method, which would grow too long to compile.
-    buckets = F.transform(bands, lambda band, number: F.xxhash64(number, band))
-    return minima.withColumn("least", F.array_min(F.array(bins))).select(
-        F.monotonically_increasing_id().alias("node"), "doc_id", "line_no", buckets.alias("buckets")
-    )
-
-
-def _first_uses(lines: Column) -> Column:
-    """Each distinct `line` of a text that is not blank, with the `line_no` at which it first stands."""
-    numbered = F.transform(lines, lambda line, number: F.struct(_trimmed(line).alias("line"), number.alias("line_no")))
-    return let(
-        F.sort_array(numbered),
-        lambda uses: F.filter(uses, lambda use, place: use.line != F.coalesce(F.get(uses, place - 1).line, F.lit(""))),
-    )
-
-
 def _with_content(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each line's `content`, read from the place of its first use."""
     wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
 
     def pick(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda use: use.withField("content", _trimmed(all_lines[use.line_no])))
+        return F.transform("wanted", lambda use: use.withField("content", trimmed(all_lines[use.line_no])))
 
-    found = texts.join(settle(wanted).hint("shuffle_hash"), "doc_id")
-    return found.select("doc_id", F.inline(let(_lines_of(F.col("text")), pick)))
+    found = join_by_id(texts, settle(wanted))
+    return found.select("doc_id", F.inline(let(lines_of(F.col("text")), pick)))
 
 
 def _first_of_each_group(lines: DataFrame, rooted: DataFrame) -> DataFrame:
@@ -172,7 +93,7 @@ def _rebuild(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         numbers = F.transform(lines, lambda _, number: number)
         others = F.array_except(numbers, F.coalesce("firsts", nothing))
         return let(
-            F.filter(others, lambda number: F.col("doc_id").isNotNull() & (_trimmed(lines[number]) != "")),
+            F.filter(others, lambda number: F.col("doc_id").isNotNull() & (trimmed(lines[number]) != "")),
             lambda removed: F.struct(
                 F.array_join(F.transform(F.array_except(numbers, removed), lambda n: lines[n]), "\n").alias("text"),
                 F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
@@ -180,8 +101,8 @@ def _rebuild(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             ),
         )
 
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts.hint("shuffle_hash"), "doc_id", "left")
-    rebuilt = rows.select("row", F.inline(F.transform(F.array(_lines_of(F.col("row.text"))), outcome)))
+    rows = join_by_id(docs.select("doc_id", F.struct("*").alias("row")), firsts, "left")
+    rebuilt = rows.select("row", F.inline(F.transform(F.array(lines_of(F.col("row.text"))), outcome)))
     row = F.col("row")
     for name in ("text", "n_lines", "removed_lines"):
         row = row.withField(name, F.col(name))

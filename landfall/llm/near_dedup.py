@@ -139,7 +139,7 @@ def _postings(signatures: DataFrame) -> DataFrame:
 def _inverted_join(
     signatures: DataFrame, n_coordinates: int, min_matches: int, max_list: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The pairs that collide in short lists and match often enough, and the nodes that depend on crowded lists.
+    """The pairs that collide in short lists and match often enough, and the postings in lists too long to merge.
 
     With a node's lists ordered from short to long, two nodes that match often enough must collide a few times
     within a prefix of them. Only those lists are merged. The long ones are skipped, and their collisions are read
@@ -164,7 +164,7 @@ def _inverted_join(
     for side in ("a", "b"):
         pairs = lookup_join(pairs, contenders.toDF(side, f"signature_{side}"), side)
     matching = pairs.where(_n_matches(F.col("signature_a"), F.col("signature_b")) >= min_matches)
-    return matching.select("a", "b"), prefixes.where(length > max_list).select("node").distinct()
+    return matching.select("a", "b"), prefixes.where(length > max_list).drop("place")
 
 
 def _n_matches(one: Column, other: Column) -> Column:

@@ -100,7 +100,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat or nearly repeat an earlier one, and which those were."""
-    return dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"), native=False).select(
         "doc_id",
         "n_lines",
         F.size("removed_lines").cast("long").alias("n_removed"),

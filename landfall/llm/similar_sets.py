@@ -1,8 +1,9 @@
 """From MinHash buckets to groups of sets that are linked by exact Jaccard similarity.
 
 A bucket of bounded size gives its pairs as candidates. The members of a crowded bucket are never paired off.
-They are matched by their rarest shingles instead, with the prefix and position filters of Xiao et al., "Efficient
-similarity joins for near duplicate detection" (2008), which lose no link.
+Two of them can only be similar if they share a rare shingle, or if both have enough common ones. That is decided
+by the position filter of Xiao et al., "Efficient similarity joins for near duplicate detection" (2008), which
+loses no link.
 
 Only the groups are wanted, so a first wave checks a few likely partners per set. The second wave checks all
 candidates that are then still in different groups, which spares a mass of near copies its square of comparisons.
@@ -27,10 +28,14 @@ _LEADERS_TRIED = 2
 
 @dataclass(frozen=True)
 class Jaccard:
-    """Similarity of at least `threshold` between two contents, of which `shingles` makes arrays, repeats allowed."""
+    """Similarity of at least `threshold` between two contents, of which `shingles` makes arrays, repeats allowed.
+
+    `measure` is another way to add the sizes of the `common` part and the `union` to `content_a` and `content_b`.
+    """
 
     shingles: Callable[[Column], Column]
     threshold: float
+    measure: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -46,14 +51,17 @@ class Jaccard:
         """Those pairs of nodes `a` and `b` whose whole sets are similar."""
         for side in ("a", "b"):
             pairs = lookup_join(pairs, contents.toDF(side, f"content_{side}"), side)
+        measured = (self.measure or self._measure_arrays)(pairs)
+        return measured.where(self.is_met(F.col("common"), F.col("union"), F.col("common"))).select("a", "b")
+
+    def _measure_arrays(self, pairs: DataFrame) -> DataFrame:
         # Kept apart from any lambdas that make the shingles, the set operations run as generated code.
         both = F.struct(*(self.shingles(F.col(f"content_{side}")).alias(f"set_{side}") for side in ("a", "b")))
         sizes = F.struct(
             F.size(F.array_intersect("set_a", "set_b")).alias("common"),
             F.size(F.array_union("set_a", "set_b")).alias("union"),
         )
-        measured = with_members(with_members(pairs, both), sizes)
-        return measured.where(self.is_met(F.col("common"), F.col("union"), F.col("common"))).select("a", "b")
+        return with_members(with_members(pairs, both), sizes)
 
 
 def pairs_in_buckets(postings: DataFrame) -> DataFrame:
@@ -64,20 +72,23 @@ def pairs_in_buckets(postings: DataFrame) -> DataFrame:
 
 
 def nodes_involved(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
-    return candidates.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
+    return candidates.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node")).distinct()
 
 
 def group_similar(candidates: DataFrame, crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
-    """The union-find forest of all links among the `candidates` (`a` below `b`) and among the `crowded` nodes.
+    """The union-find forest of all links among the `candidates` (`a` below `b`) and within crowded buckets.
 
-    `contents` has the `content` of each involved `node`. All three tables are read several times.
+    `crowded` has each `node` of such a `bucket` and the bucket's `length`, and `contents` the `content` of each
+    involved `node`. All three tables are read several times.
     """
     contents = contents.select("node", "content")
-    prefixes = settle(_rare_shingles(contents.join(crowded, "node", "left_semi"), similarity))
+    prefixes = settle(_prefixes(crowded, contents, similarity))
+    # Candidates from the same crowd go through the filters too, which most of those that are not similar fail.
+    crowds = prefixes.where("is_crowd").groupBy("node").agg(F.min("holders"))
     for side in ("a", "b"):
-        flags = crowded.select(F.col("node").alias(side), F.lit(True).alias(f"crowded_{side}"))
-        candidates = lookup_join(candidates, flags, side, "left")
-    candidates = candidates.where(F.col("crowded_a").isNull() | F.col("crowded_b").isNull()).select("a", "b")
+        candidates = lookup_join(candidates, crowds.toDF(side, f"crowd_{side}"), side, "left")
+    candidates = settle(candidates.where("(crowd_a = crowd_b) IS NOT TRUE").select("a", "b"))
+    prefixes = prefixes.where(similarity.is_met(F.col("rest"), F.col("size"), F.col("rest"))).drop("is_crowd")
 
     first_partners = candidates.groupBy("b").agg(F.min("a").alias("a"))
     likely = settle(_leader_pairs(prefixes, similarity).unionByName(first_partners).distinct())
@@ -88,33 +99,48 @@ def group_similar(candidates: DataFrame, crowded: DataFrame, contents: DataFrame
     return unite(forest, similarity.links(unchecked, contents))
 
 
-def _rare_shingles(contents: DataFrame, similarity: Jaccard) -> DataFrame:
-    """Each `node`'s rarest shingles, as far as one could be the first that it shares with a similar set.
+def _prefixes(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
+    """Each crowded `node`'s shingles from rare to common, with the `rest` of its `size` that is left at each.
 
-    Shingles that exactly the same nodes hold are alike for this purpose, and give one row under the digest of
-    those `holders`. `rest` is the number of the node's shingles from there on, of its whole `size`.
+    Rare shingles that exactly the same nodes hold are alike for this purpose, and give one row under the digest of
+    those `holders`. All common ones together give one row per crowd, which is the buckets with the same leader.
     """
-    listed = settle(contents.select("node", similarity.shingles(F.col("content")).alias("listed")))
-    sets = with_parsed(listed, "shingles", F.array_distinct("listed"))
-    held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    census = held.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("holders"))
-    shared = lookup_join(held, census.where(F.col("n") > 1).hint("shuffle_hash"), "shingle")
-    kinds = shared.repartition("node").groupBy("node", "size", "n", "holders").count()
+    members = crowded.groupBy("node").agg(F.max("length").alias("longest")).join(contents.hint("shuffle_hash"), "node")
+    listed = with_parsed(members, "listed", similarity.shingles(F.col("content")))
+    sets = settle(listed.select("node", "longest", F.array_distinct("listed").alias("shingles")))
+    held = sets.repartition("node").select("node", "longest", F.explode("shingles").alias("shingle"))
+    census = held.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("holders"), F.max("longest").alias("longest")
+    )
+    kinds = census.where(2 * F.col("n") < F.col("longest")).groupBy("n", "holders")
+    specimens = kinds.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    rare = settle(lookup_join(held.drop("longest"), specimens.hint("shuffle_hash"), "shingle").drop("shingle"))
 
+    n_rare = rare.groupBy("node").agg(F.sum("weight").alias("n_rare"))
+    sizes = sets.select("node", F.size("shingles").alias("size")).join(n_rare, "node", "left")
+    common = settle(sizes.select("node", "size", (F.col("size") - F.zeroifnull("n_rare")).alias("rest")))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("holders"))
-    ranked = kinds.select("holders", "node", "size", F.sum("count").over(commonest_first).alias("rest"))
-    return ranked.where(similarity.is_met(F.col("rest"), F.col("size"), F.col("rest")))
+    by_shingle = rare.join(common, "node").withColumn("rest", F.col("rest") + F.sum("weight").over(commonest_first))
+
+    posted = crowded.join(common, "node")
+    leaders = posted.groupBy("bucket").agg(F.xxhash64(F.lit("crowd"), _most_central()["node"]).alias("holders"))
+    by_crowd = lookup_join(posted, leaders, "bucket").select("holders", *common.columns).distinct()
+    return by_crowd.withColumn("is_crowd", F.lit(True)).union(by_shingle.select(*by_crowd.columns, F.lit(False)))
+
+
+def _most_central() -> Column:
+    """The node of a group that has the least that is rarer than what the group shares."""
+    return F.max_by(F.struct("node", "size", "rest"), F.struct(F.col("rest") / F.col("size"), "rest", "node"))
 
 
 def _leader_pairs(prefixes: DataFrame, similarity: Jaccard) -> DataFrame:
-    """Pair each node with those that lead most of its shingles, by having the least that is rarer still."""
-    leaders = prefixes.groupBy("holders").agg(
-        F.max_by(F.struct("node", "size", "rest"), F.struct(F.col("rest") / F.col("size"), "node")).alias("other")
-    )
+    """Pair each node with the leaders of the largest lists that it is in."""
+    leaders = prefixes.groupBy("holders").agg(_most_central().alias("other"), F.count("*").alias("n"))
     led = lookup_join(prefixes, leaders, "holders").where(F.col("node") != F.col("other.node"))
-    votes = led.where(_may_link(similarity)).groupBy("node", F.col("other.node").alias("leader")).count()
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "leader"))
-    return _as_pairs(votes.withColumn("place", place).where(F.col("place") <= _LEADERS_TRIED), "node", "leader")
+    options = led.where(_may_link(similarity)).groupBy("node", F.col("other.node").alias("leader"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "leader"))
+    ranked = options.agg(F.max("n").alias("n")).withColumn("place", place)
+    return _as_pairs(ranked.where(F.col("place") <= _LEADERS_TRIED), "node", "leader")
 
 
 def _crossing_pairs(prefixes: DataFrame, forest: DataFrame, similarity: Jaccard) -> DataFrame:

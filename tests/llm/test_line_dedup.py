@@ -19,8 +19,13 @@ def brute_force(texts):
         yield doc_id, None if texts[doc_id] is None else text, len(lines[doc_id]), removed
 
 
+@pytest.fixture(params=[True, False], ids=["native", "arrow"])
+def native(request):
+    return request.param
+
+
 @pytest.mark.parametrize("max_bucket", [32, 1])
-def test_the_first_line_of_each_component_stays(spark, max_bucket):
+def test_the_first_line_of_each_component_stays(spark, max_bucket, native):
     generator = random.Random(max_bucket)
     footer, long_line = prose(generator, 40), prose(generator, 3000)
     lines = [edited(generator, footer, generator.randint(0, 5)) for _ in range(120)]
@@ -31,13 +36,13 @@ def test_the_first_line_of_each_component_stays(spark, max_bucket):
     generator.shuffle(lines)
     texts = dict(enumerate([*ODD_TEXTS, *("\n".join(lines[n::50]) for n in range(50))], start=-30))
 
-    found = dedup_lines(documents(spark, texts), max_bucket=max_bucket)
+    found = dedup_lines(documents(spark, texts), max_bucket=max_bucket, native=native)
     assert rows(found, "doc_id", "text", "n_lines", "removed_lines") == list(brute_force(texts))
 
 
-def test_very_many_lines_and_a_very_long_one(spark):
+def test_very_many_lines_and_a_very_long_one(spark, native):
     long_line = prose(random.Random(1), 150_000)
-    found = dedup_lines(documents(spark, ["again\n" * 100_000, long_line]))
+    found = dedup_lines(documents(spark, ["again\n" * 100_000, long_line]), native=native)
     assert rows(found, "doc_id", "text", "n_lines") == [(0, "again\n", 100_001), (1, long_line, 1)]
 
 
@@ -49,5 +54,15 @@ def test_dropping_with_repeated_and_missing_ids(spark):
     assert rows(kept, "doc_id", "text", "n_lines") == [(*row, "extra") for row in expected]
 
 
-def test_empty_table(spark):
-    assert rows(dedup_lines(documents(spark, []))) == []
+def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark, native):
+    generator = random.Random(1)
+    originals = ["".join(generator.choices("abcdefghijklmnop", k=length)) for length in (27, 57, 157, 807) * 250]
+    shortened = [line[: 7 + (len(line) - 7) * 4 // 5] for line in originals]
+    found = dedup_lines(documents(spark, ["\n".join(originals), "\n".join(shortened)]), native=native)
+    (_, of_originals), (_, of_shortened) = rows(found, "doc_id", "removed_lines")
+    assert of_originals == [] and len(of_shortened) >= 970
+
+
+@pytest.mark.parametrize("texts", [[], [None, " "]])
+def test_nothing_to_compare(spark, texts, native):
+    assert rows(dedup_lines(documents(spark, texts), native=native), "doc_id", "text") == list(enumerate(texts))
