@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import list_column, offsets_of, rolling_hashes, run_heads, scramble
-from landfall.llm.corpus import TextBlock, as_bytes, map_blocks, one_per_id
+from landfall.llm.corpus import TextBlock, as_bytes, join_by_id, map_blocks, one_per_id
 from landfall.llm.execution import settle
 from landfall.llm.similar_sets import Jaccard, group_similar, nodes_involved, pairs_in_buckets
 from landfall.llm.union_find import find
@@ -61,7 +61,7 @@ def group_near_duplicates(
     min_matches = match_threshold(n_coordinates, threshold, miss_rate)
     candidates, crowded = map(settle, _inverted_join(signatures, n_coordinates, min_matches, max_list))
 
-    wanted = texts.join(settle(nodes_involved(candidates, crowded).toDF("doc_id")), "doc_id", "left_semi")
+    wanted = join_by_id(texts, nodes_involved(candidates, crowded).toDF("doc_id"), "left_semi")
     sets = settle(map_blocks(wanted, lambda block: _list_sets(block, shingle_words), "node long, content array<long>"))
     forest = group_similar(candidates, crowded, sets, similarity)
     components = find(firsts, forest, "node", "root").drop("node")

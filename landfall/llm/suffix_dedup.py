@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import ranges, rolling_hashes, run_bounds, run_heads, scramble, window_minima
-from landfall.llm.corpus import TextBlock, as_bytes, cut_batches, map_blocks, one_per_id, total_bytes
+from landfall.llm.corpus import TextBlock, as_bytes, cut_batches, join_by_id, map_blocks, one_per_id, total_bytes
 from landfall.llm.execution import PACKETS, PackedShuffle, count_shards, map_batches, settle, settle_counted
 from landfall.llm.spans import SPAN_LIST, SPAN_ROWS, fold_spans, merge_spans, span_rows, unfold_spans
 from landfall.llm.suffix_sort import SuffixSorter
@@ -70,9 +70,8 @@ def dedup_suffixes(docs: DataFrame, min_bytes: int = 100, max_anchor_segments: i
     )
     copies = segments.where(F.col("text").isNull()).select(*found.columns)
     removed = settle(merge_spans(found.union(copies)))
-    return map_blocks(
-        texts.join(removed, "doc_id", "left"), _cut_out, f"doc_id long, kept binary, n_bytes long, removed {SPAN_LIST}"
-    )
+    schema = f"doc_id long, kept binary, n_bytes long, removed {SPAN_LIST}"
+    return map_blocks(join_by_id(texts, removed, "left"), _cut_out, schema)
 
 
 @dataclass(frozen=True)
@@ -157,7 +156,7 @@ def _with_shared_anchors(pieces: DataFrame, anchoring: _Anchoring) -> DataFrame:
     packets = map_blocks(pieces.sortWithinPartitions("doc_id", "start"), count_within_block, PACKETS)
     shared = shuffle.reduce(packets, count_within_shard, f"{SPAN_ROWS}, piece int")
     spans = settle(merge_spans(shared, ["doc_id", "piece"]).withColumnRenamed("piece", "start"))
-    return pieces.join(spans, ["doc_id", "start"])
+    return pieces.join(spans.hint("shuffle_hash"), ["doc_id", "start"])
 
 
 def _suspect_stretches(block: TextBlock, length: int) -> TextBlock:
