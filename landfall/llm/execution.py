@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +14,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from landfall.llm.arrays import run_bounds, run_heads
 from landfall.session import using_settings
 from landfall.storage import stage, stage_measured
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _SHARDS_PER_PARTITION = 4
 
 PACKETS = "cell long, packet binary"
@@ -26,13 +30,13 @@ PACKETS = "cell long, packet binary"
 
 def settle(df: DataFrame) -> DataFrame:
     """Write a step's rows to shared scratch, where they outlive any executor, and free the shuffles behind them."""
-    with using_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+    with using_settings(df.sparkSession, _STEP_SETTINGS):
         return stage(df)
 
 
 def settle_counted(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`settle`, which also counts the rows, or those that meet a condition."""
-    with using_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+    with using_settings(df.sparkSession, _STEP_SETTINGS):
         return stage_measured(df, F.count("*") if condition is None else F.count_if(condition))
 
 
@@ -46,13 +50,17 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow`, also on executors where the library is not installed."""
     _send_code_along()
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(_tidying_up(function), schema)
 
 
 def map_column(column: Column, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], kind: str) -> Column:
     """An Arrow function of one column in the same way. The rest of the row stays in the JVM."""
     _send_code_along()
-    return F.arrow_udf(lambda arrays: function(arrays), kind, ArrowUDFType.SCALAR_ITER)(column)
+
+    def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _tidying_up(function)(arrays)
+
+    return F.arrow_udf(apply, kind)(column)
 
 
 def map_groups(df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -120,3 +128,15 @@ class PackedShuffle:
 
 def _send_code_along() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def _tidying_up(function: Callable[[Iterator], Iterable]) -> Callable[[Iterator], Iterator]:
+    """A task's function that ends by returning free memory, which an idle worker would hold through later stages."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        with suppress(AttributeError, OSError, TypeError):
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return run

@@ -30,6 +30,7 @@ _PADDING_GRAMS = 1000
 # The chi-square that chance exceeds once in a thousand times.
 _MIN_CHI_SQUARE = 10.83
 _BLOCK_BYTES = 1 << 18
+_BAGS_AT_ONCE = 128
 _BAGS = "draw long, toxic int, buckets array<int>, counts array<int>"
 _SHARES = "draw long, toxic int, subwords array<int>, shares array<float>"
 
@@ -86,8 +87,12 @@ def train_toxicity(
     """
     bags = settle(map_batches(_examples(docs, labels, max_examples_per_class, seed), _count_subwords, _BAGS))
     vocabulary, evidence = _telling_subwords(bags, max_vocabulary)
-    shares = map_batches(bags, lambda batches: (_shares(batch, vocabulary) for batch in batches), _SHARES)
-    examples = shares.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+
+    def restrict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_shares(some, vocabulary) for some in pa.table(batch).to_batches(_BAGS_AT_ONCE))
+
+    examples = map_batches(bags, restrict, _SHARES).toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
     return _fit(examples, vocabulary, evidence, dimensions, n_steps, np.random.default_rng(seed))
 
 
