@@ -19,8 +19,8 @@ from landfall.llm.arrays import list_column, offsets_of
 from landfall.llm.corpus import WHITESPACE, as_bytes, cut_batches, text_or_empty
 from landfall.llm.execution import map_batches, map_column, settle
 
-_GRAM_LENGTHS = range(3, 7)
-_BUCKET_BITS = 21
+_GRAM_LENGTHS = range(3, 9)
+_BUCKET_BITS = 22
 _NO_GRAM = 1 << _BUCKET_BITS
 # Marks that end a word. Those that often stand in for letters, such as "$", "*" and "!", do not.
 _WORD_ENDS = WHITESPACE + '.,;:?"()[]{}|'
@@ -29,7 +29,7 @@ _SPACE_OUT = bytes.maketrans(_WORD_ENDS.encode(), b" " * len(_WORD_ENDS))
 _PADDING_GRAMS = 1000
 # The chi-square that chance exceeds once in a thousand times.
 _MIN_CHI_SQUARE = 10.83
-_BLOCK_BYTES = 1 << 18
+_BLOCK_BYTES = 1 << 16
 _BAGS_AT_ONCE = 128
 _BAGS = "draw long, toxic int, buckets array<int>, counts array<int>"
 _SHARES = "draw long, toxic int, subwords array<int>, shares array<float>"
@@ -92,7 +92,7 @@ def train_toxicity(
         for batch in batches:
             yield from (_shares(some, vocabulary) for some in pa.table(batch).to_batches(_BAGS_AT_ONCE))
 
-    examples = map_batches(bags, restrict, _SHARES).toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    examples = settle(map_batches(bags, restrict, _SHARES)).orderBy("draw", "toxic").toArrow()
     return _fit(examples, vocabulary, evidence, dimensions, n_steps, np.random.default_rng(seed))
 
 
@@ -150,7 +150,7 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _telling_subwords(bags: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence depends most on the label, in order, and how sure and how one-sided each is."""
+    """The buckets whose presence depends most on the label, in order, and how one-sided the evidence of each is."""
     n_all, n_toxic = (float(n or 0) for n in bags.agg(F.count("*"), F.sum("toxic")).first())
     present = bags.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket")
     in_all, in_toxic = F.count("*"), F.sum("toxic")
@@ -158,7 +158,7 @@ def _telling_subwords(bags: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
         n_all * (in_toxic * n_all - in_all * n_toxic) ** 2, in_all * (n_all - in_all) * n_toxic * (n_all - n_toxic)
     )
     odds_ratio = (in_toxic + 1) / (F.try_divide((in_all - in_toxic) * n_toxic, F.lit(n_all - n_toxic)) + 1)
-    rated = present.agg(chi_square.alias("chi_square"), (F.sqrt(chi_square) * F.log(odds_ratio) ** 2).alias("evidence"))
+    rated = present.agg(chi_square.alias("chi_square"), (F.log(odds_ratio) ** 2).alias("evidence"))
     telling = rated.where(F.col("chi_square") >= _MIN_CHI_SQUARE)
     best = telling.orderBy(F.desc("chi_square"), "bucket").limit(limit).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
