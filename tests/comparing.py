@@ -8,13 +8,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from landfall.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(str(Path(data_dir) / f"{name}.parquet")).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
