@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import queries
-from landfall.llm.execution import settle
 from landfall.llm.line_dedup import drop_repeated_lines
 from landfall.llm.near_dedup import drop_near_duplicates
 from landfall.llm.toxicity import drop_toxic
+from landfall.storage import scratch_path, short_lived_stages
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
     docs = queries.read(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        path = scratch_path(spark, name)
+        with short_lived_stages(spark):
+            apply_stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
