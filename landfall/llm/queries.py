@@ -29,7 +29,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score and verdict, and whether its label was held out from training."""
+    """Every document's toxicity score and prediction, and whether its label was held out from training."""
     docs = read(spark, data_dir, "documents")
     scores = train_on_open_labels(docs, read(spark, data_dir, "labels")).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
