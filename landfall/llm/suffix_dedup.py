@@ -115,10 +115,17 @@ class _Anchoring:
         sizes = runs["n_strings"] + self.length - 1
         texts = block.slices(starts, starts + sizes)
         is_first = run_heads(np.maximum.accumulate(texts.dictionary_encode().indices.to_numpy()))
+        texts = pc.if_else(is_first, texts, pa.scalar(None, pa.binary()))
+
+        # Copies that follow one another become one row, however long a copied passage or a periodic text is.
+        stops = runs["start"] + sizes
+        opens = is_first | run_heads(runs["doc_id"], is_first)
+        opens[1:] |= runs["start"][1:] > stops[:-1]
+        first, beyond = run_bounds(opens)
         return (
-            span_rows(runs["doc_id"], runs["start"], runs["start"] + sizes)
-            .append_column("anchor", pa.array(runs["anchor"].astype(np.int64)))
-            .append_column("text", pc.if_else(is_first, texts, pa.scalar(None, pa.binary())))
+            span_rows(runs["doc_id"][first], runs["start"][first], stops[beyond - 1])
+            .append_column("anchor", pa.array(runs["anchor"][first].astype(np.int64)))
+            .append_column("text", texts.take(first))
         )
 
 
