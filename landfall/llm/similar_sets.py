@@ -108,7 +108,8 @@ def _prefixes(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> D
     members = crowded.groupBy("node").agg(F.max("length").alias("longest")).join(contents.hint("shuffle_hash"), "node")
     listed = with_parsed(members, "listed", similarity.shingles(F.col("content")))
     sets = settle(listed.select("node", "longest", F.array_distinct("listed").alias("shingles")))
-    held = sets.repartition("node").select("node", "longest", F.explode("shingles").alias("shingle"))
+    size = F.size("shingles").alias("size")
+    held = sets.repartition("node").select("node", size, "longest", F.explode("shingles").alias("shingle"))
     census = held.groupBy("shingle").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("holders"), F.max("longest").alias("longest")
     )
@@ -117,10 +118,10 @@ def _prefixes(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> D
     rare = settle(lookup_join(held.drop("longest"), specimens.hint("shuffle_hash"), "shingle").drop("shingle"))
 
     n_rare = rare.groupBy("node").agg(F.sum("weight").alias("n_rare"))
-    sizes = sets.select("node", F.size("shingles").alias("size")).join(n_rare, "node", "left")
+    sizes = sets.select("node", size).join(n_rare, "node", "left")
     common = settle(sizes.select("node", "size", (F.col("size") - F.zeroifnull("n_rare")).alias("rest")))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("holders"))
-    by_shingle = rare.join(common, "node").withColumn("rest", F.col("rest") + F.sum("weight").over(commonest_first))
+    rarer = Window.partitionBy("node").orderBy("n", "holders").rowsBetween(Window.unboundedPreceding, -1)
+    by_shingle = rare.withColumn("rest", F.col("size") - F.coalesce(F.sum("weight").over(rarer), F.lit(0)))
 
     posted = crowded.join(common, "node")
     leaders = posted.groupBy("bucket").agg(F.xxhash64(F.lit("crowd"), _most_central()["node"]).alias("holders"))
