@@ -123,9 +123,10 @@ def _prefixes(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> D
     rarer = Window.partitionBy("node").orderBy("n", "holders").rowsBetween(Window.unboundedPreceding, -1)
     by_shingle = rare.withColumn("rest", F.col("size") - F.coalesce(F.sum("weight").over(rarer), F.lit(0)))
 
-    posted = crowded.join(common, "node")
-    leaders = posted.groupBy("bucket").agg(F.xxhash64(F.lit("crowd"), _most_central()["node"]).alias("holders"))
-    by_crowd = lookup_join(posted, leaders, "bucket").select("holders", *common.columns).distinct()
+    leader = F.xxhash64(F.lit("crowd"), _most_central()["node"]).alias("holders")
+    leaders = crowded.join(common, "node").groupBy("bucket").agg(leader)
+    crowds = lookup_join(crowded, leaders, "bucket").select("holders", "node").distinct()
+    by_crowd = crowds.join(common, "node")
     return by_crowd.withColumn("is_crowd", F.lit(True)).union(by_shingle.select(*by_crowd.columns, F.lit(False)))
 
 
