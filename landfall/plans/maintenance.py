@@ -13,8 +13,9 @@ from landfall.functions.times import utc_date
 from landfall.lake.landing import PARTITION_COLUMN, land_days
 from landfall.lake.partitions import PartitionRewrite
 from landfall.lake.reading import read_landed, rows_per_day
+from landfall.lake.records import LANDING_COLUMNS
 from landfall.operators.joins import lookup_join
-from landfall.operators.schemas import infer_records
+from landfall.operators.schemas import FIELD_SUFFIX, column_name, infer_records
 from landfall.operators.versions import RECORD, one_per_key
 from landfall.storage import Folder, child_path, empty_table, small_table, stage
 
@@ -112,7 +113,9 @@ def compact_json(spark: SparkSession, source: str, output: str) -> DataFrame:
     land_days(judged.where(is_corrupt).drop("is_corrupt"), child_path(output, "quarantine"))
     sound = judged.where(~is_corrupt).select(PARTITION_COLUMN, F.col("line").alias("__line__"))
     records = infer_records(sound, "__line__", {"org_id": "bigint", "ingest_ts_utc": "timestamp_ltz"})
-    land_days(records.drop("__line__"), child_path(output, "records"))
+    # Fields that made way for the landing's own get the columns that a Parquet landing would have given them.
+    displaced = {column_name(name + FIELD_SUFFIX): name + FIELD_SUFFIX for name in LANDING_COLUMNS}
+    land_days(records.drop("__line__").withColumnsRenamed(displaced), child_path(output, "records"))
 
     written = rows_per_day(read_landed(spark, child_path(output, "records"), f"{PARTITION_COLUMN} date"), "n_rows")
     read = judged.groupBy(PARTITION_COLUMN).agg(

@@ -151,7 +151,7 @@ def landing_freshness(
             "forward",
         )
         in_time = F.when(micros_between("occurred_at", "landed_at") <= micros(deadline), F.col("landed_at"))
-        changed = nearest.withColumn("landed_at", in_time).where("is_new OR NOT landed_at <=> so_far")
+        changed = nearest.withColumn("landed_at", in_time).where("is_new OR NOT least(landed_at, so_far) <=> so_far")
         for dataset, rows, dated_by in [
             ("landings", new_landings, "landed_at"),
             ("updates", changed.select(*both.columns), "occurred_at"),
