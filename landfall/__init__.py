@@ -6,7 +6,7 @@ from landfall.plans.event_fetch import fetch_new_events
 from landfall.plans.exports import full_load, ingest_from_tables
 from landfall.plans.ingest import ingest_endpoint, ingest_window
 from landfall.plans.many_runs import ingest_runs
-from landfall.plans.retry import retry_failed_leads
+from landfall.plans.retry import retry_failed_leads, retry_searches
 from landfall.plans.settings import IngestSettings
 from landfall.session import build_session
 from landfall.sources.endpoints import Endpoint
@@ -28,4 +28,5 @@ __all__ = [
     "ingest_runs",
     "ingest_window",
     "retry_failed_leads",
+    "retry_searches",
 ]

@@ -64,7 +64,11 @@ class IngestResult(Landing):
 
 def ingest_window(api: Api, orgs: DataFrame, settings: IngestSettings) -> IngestResult:
     """Run the ingest for each `org_id`. Failed orgs and leads are appended to the `errors` dataset."""
-    search = find_leads(api, orgs, settings)
+    return ingest_found(api, orgs, find_leads(api, orgs, settings), settings)
+
+
+def ingest_found(api: Api, orgs: DataFrame, search: LeadSearch, settings: IngestSettings) -> IngestResult:
+    """All of the ingest that follows the search."""
     landing = land_leads(api, search.leads, settings)
     errors = search.errors.unionByName(landing.errors)
     written = {**landing.rows_written, ERRORS_DATASET: land_errors(errors, settings)}

@@ -1,9 +1,9 @@
-"""Fetching again the leads in a run's error table, and landing just what the run missed."""
+"""Going back to the leads and searches in a run's error table, and landing just what the run missed."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,17 @@ from landfall.operators.joins import lookup_join
 from landfall.operators.ordering import number_rows
 from landfall.plans.ingest import (
     ERRORS_DATASET,
+    IngestResult,
     check_keys,
     fetch_documents,
+    find_leads,
     incomplete_chains,
+    ingest_found,
     land_errors,
     land_records,
 )
 from landfall.plans.settings import IngestSettings
-from landfall.sources.endpoints import ACTIVITY, LEAD, ME
+from landfall.sources.endpoints import ACTIVITY, LEAD, ME, SEARCH
 from landfall.sources.scan import CHAIN, Api, Scan, is_broken
 from landfall.storage import child_path, stage, stage_measured
 
@@ -50,19 +53,8 @@ def retry_failed_leads(api: Api, errors: DataFrame, settings: IngestSettings) ->
     A document is appended unless it has gained one. Retrying again therefore adds nothing twice. Leads that still
     fail are appended to `errors` with this run's stamp.
     """
-    spark = errors.sparkSession
-    of_leads = errors.where(F.col("endpoint").isin(*_OUTCOMES) & is_filled("request_key"))
-    leads, first_day = stage_measured(
-        of_leads.groupBy(*CHAIN).agg(F.min("ingest_ts_utc").alias("failed_at")),
-        F.min(utc_date("failed_at")).cast("string"),
-    )
-
-    def gained(dataset: str, column: str) -> DataFrame:
-        schema = f"org_id bigint, request_key string, {column} string, ingest_ts_utc timestamp_ltz, ingest_date date"
-        stored = read_landed(spark, child_path(settings.output, dataset), schema, settings.output_format)
-        recent = stored.where(F.col(PARTITION_COLUMN) >= F.lit(first_day).cast("date"))
-        return lookup_join(recent, leads, CHAIN).where(F.col("ingest_ts_utc") >= F.col("failed_at"))
-
+    failures = _Failures(errors.where(F.col("endpoint").isin(*_OUTCOMES) & is_filled("request_key")), CHAIN, settings)
+    leads, gained = failures.keys, failures.gained
     authorised, refused = check_keys(api, leads)
     history = api.scan(ACTIVITY, lookup_join(leads, authorised, "org_id", "left_semi"), settings.page_size)
     missed = _beyond(history.records, gained(ACTIVITY.dataset, "id"))
@@ -87,6 +79,40 @@ def retry_failed_leads(api: Api, errors: DataFrame, settings: IngestSettings) ->
     return RetryResult(outcomes, remaining, written)
 
 
+def retry_searches(api: Api, errors: DataFrame, settings: IngestSettings) -> IngestResult:
+    """Search the window again, without a page cap, for each org whose key or search the given `errors` list.
+
+    Only the leads that have left no trace in the lake since the failed run began are fetched. `settings` must
+    name that run's window.
+    """
+    failures = _Failures(errors.where(F.col("endpoint").isin(ME.name, SEARCH.name)), ["org_id"], settings)
+    search = find_leads(api, failures.keys, replace(settings, max_pages=None))
+    missed = search.leads
+    for dataset in (ACTIVITY.dataset, LEAD.dataset, ERRORS_DATASET):
+        fetched = failures.gained(dataset, "id").select("org_id", F.col("request_key").alias("lead_id"))
+        missed = missed.join(fetched.distinct(), ["org_id", "lead_id"], "left_anti")
+    return ingest_found(api, failures.keys, replace(search, leads=stage(missed)), settings)
+
+
+class _Failures:
+    """The distinct `keys` of some error rows, each with the stamp of the first run in which it `failed_at`."""
+
+    def __init__(self, errors: DataFrame, key: Sequence[str], settings: IngestSettings) -> None:
+        self._key, self._settings = key, settings
+        self.keys, self._first_day = stage_measured(
+            errors.groupBy(*key).agg(F.min("ingest_ts_utc").alias("failed_at")),
+            F.min(utc_date("failed_at")).cast("string"),
+        )
+
+    def gained(self, dataset: str, column: str) -> DataFrame:
+        """The rows that a dataset has gained for each key from that run on, with one text column of theirs."""
+        schema = f"org_id bigint, request_key string, {column} string, ingest_ts_utc timestamp_ltz, ingest_date date"
+        path = child_path(self._settings.output, dataset)
+        stored = read_landed(self.keys.sparkSession, path, schema, self._settings.output_format)
+        recent = stored.where(F.col(PARTITION_COLUMN) >= F.lit(self._first_day).cast("date"))
+        return lookup_join(recent, self.keys, self._key).where(F.col("ingest_ts_utc") >= F.col("failed_at"))
+
+
 def _beyond(records: DataFrame, landed: DataFrame) -> DataFrame:
     """Each chain's k-th record with an id, unless k such have landed. Records without an id count as having one id."""
     kind = [*CHAIN, "identity"]

@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.times import DateWindow
@@ -120,17 +120,29 @@ def retry_failed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     second = replace(first, run_ts=RUN_TS + timedelta(days=1))
     outcomes = retry.retry_failed_leads(later, stored(ERRORS_DATASET, "endpoint"), second).outcomes
 
-    lead, is_added = ["org_id", F.col("request_key").alias("lead_id")], F.col("ingest_ts_utc") > RUN_TS
-    activities = stored(ACTIVITY.dataset, "id").groupBy(*lead)
-    counts = [F.count_if(~is_added).alias("n_before"), F.count_if(is_added).alias("n_added")]
+    lead, n_ids = ["org_id", F.col("request_key").alias("lead_id")], F.count_distinct("id").alias("n_ids")
+    activities = stored(ACTIVITY.dataset, "id").groupBy(*lead).agg(*_before_and_added(), n_ids)
     documents = stored(LEAD.dataset, "id").groupBy(*lead).agg(F.count("*").alias("n_documents"))
     return (
-        outcomes.join(activities.agg(*counts, F.count_distinct("id").alias("n_ids")), ["org_id", "lead_id"], "left")
+        outcomes.join(activities, ["org_id", "lead_id"], "left")
         .join(documents, ["org_id", "lead_id"], "left")
         .fillna(0, ["n_before", "n_added", "n_ids", "n_documents"])
     )
 
 
+def resume_cut_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the month at one search page a day, then land the leads that this missed. Per org searched again."""
+    api = RecordedApi(read_table(spark, data_dir, "api_responses"))
+    first = replace(new_run(spark, MONTH_TO_DATE), max_pages=1)
+    ingest_window(api, api.orgs(), first)
+    errors = read_landed(spark, child_path(first.output, ERRORS_DATASET), f"org_id bigint, endpoint string, {_STAMP}")
+    report = retry.retry_searches(api, errors, replace(first, run_ts=RUN_TS + timedelta(hours=1))).report
+
+    landed = read_landed(spark, child_path(first.output, ACTIVITY.dataset), f"org_id bigint, {_STAMP}")
+    counts = landed.groupBy("org_id").agg(*_before_and_added())
+    return report.select("org_id", "outcome").join(counts, "org_id", "left").fillna(0, ["n_before", "n_added"])
+
+
 def backfill_then_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a lake with a backfill, then add a daily run and a refresh by events. Rows per dataset, writer and lead."""
     responses, events, activities = read_tables(spark, data_dir, "api_responses", "change_events", "activities")
@@ -213,6 +225,12 @@ def _replay(spark: SparkSession, data_dir: str, settings: IngestSettings) -> Ing
     return ingest_window(api, api.orgs(), settings)
 
 
+def _before_and_added() -> list[Column]:
+    """The numbers of rows from today's run and from later ones."""
+    is_added = F.col("ingest_ts_utc") > RUN_TS
+    return [F.count_if(~is_added).alias("n_before"), F.count_if(is_added).alias("n_added")]
+
+
 def _read_back(spark: SparkSession, settings: IngestSettings, endpoint: Endpoint) -> DataFrame:
     fields = ", ".join(f"{name} {kind}" for name, kind in endpoint.declared_fields.items())
     path = child_path(settings.output, endpoint.dataset)

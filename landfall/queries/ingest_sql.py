@@ -123,13 +123,13 @@ SELECT run_id, outcome, output_format, coalesce(n_leads, 0) AS n_leads,
 FROM outcomes LEFT JOIN totals USING (run_id)
 """
 
-_FIRST_RUN = _replay("2025-08-01", "2025-08-24", ALL_PAGES)
+_UNCAPPED_RUN = _replay("2025-08-01", "2025-08-24", ALL_PAGES)
 
 RETRY_FAILED_LEADS = f"""
 WITH RECURSIVE {ANSWERS.replace("api_responses", "retry_responses")}, {chains("activity")},
 {_AUTHORISED}, {_SOUND_LEADS},
-failed AS MATERIALIZED ({_FIRST_RUN} FROM requested ANTI JOIN documents USING (org_id, request_key)),
-earlier AS MATERIALIZED ({_FIRST_RUN} SELECT org_id, request_key, item ->> 'id' AS id FROM histories),
+failed AS MATERIALIZED ({_UNCAPPED_RUN} FROM requested ANTI JOIN documents USING (org_id, request_key)),
+earlier AS MATERIALIZED ({_UNCAPPED_RUN} SELECT org_id, request_key, item ->> 'id' AS id FROM histories),
 by_id AS (
     SELECT org_id, request_key, id, count(*) FILTER (NOT is_retry) AS n_first, count(*) FILTER (is_retry) AS n_again
     FROM (SELECT *, false AS is_retry FROM earlier
@@ -150,6 +150,22 @@ FROM failed LEFT JOIN by_lead USING (org_id, request_key) LEFT JOIN activity_cha
 LEFT JOIN sound USING (org_id, request_key)
 """
 
+_CAPPED_RUN = _replay("2025-08-01", "2025-08-24", max_pages=1)
+
+RESUME_CUT_SEARCHES = f"""{_UNCAPPED_RUN},
+whole_at_once AS ({_CAPPED_RUN}
+    SELECT org_id FROM searches LEFT JOIN search_chains USING (org_id, request_key)
+    GROUP BY org_id HAVING bool_and(coalesce(ending = 'complete', false))),
+earlier AS MATERIALIZED ({_CAPPED_RUN} SELECT org_id, request_key FROM histories),
+added AS (SELECT org_id FROM histories ANTI JOIN earlier USING (org_id, request_key))
+SELECT org_id,
+       CASE WHEN org_id IN (FROM searched) THEN 'done' WHEN org_id IN (FROM authorised) THEN 'search_failed'
+            ELSE 'auth_failed' END AS outcome,
+       (SELECT count(*) FROM earlier WHERE org_id = o.org_id) AS n_before,
+       (SELECT count(*) FROM added WHERE org_id = o.org_id) AS n_added
+FROM (SELECT org_id FROM api_responses EXCEPT FROM whole_at_once) o
+"""
+
 
 def _written_at(stamp: str, first_day: str, last_day: str) -> str:
     return f"""({_replay(first_day, last_day, ALL_PAGES)}

@@ -15,6 +15,7 @@ from landfall import (
     ingest_runs,
     ingest_window,
     retry_failed_leads,
+    retry_searches,
 )
 from landfall.cli import main
 from landfall.lake.buckets import BucketedTable
@@ -125,6 +126,17 @@ def test_a_retry_lands_only_what_the_run_missed(spark, recorded, orgs, settings,
     assert data_files(lake) == files
 
 
+def test_a_cut_search_is_completed_without_landing_a_lead_twice(spark, orgs, settings, lake):
+    pages = [attempt("search", "2025-08-24", *page) for page in [("", hits("b", cursor="2")), ("2", hits("a", "b"))]]
+    api = live_api(Playback([LOG[0], *pages, *LOG[3:6]]), tasks=1)
+    settings = replace(settings, start_date=NOON.date(), max_pages=1)
+    ingest_window(api, orgs.where("org_id = 1"), settings)
+    assert landed(spark, lake) == LANDED[4:]
+    for _ in range(2):
+        report = retry_searches(api, spark.read.parquet(str(lake / "errors")), settings).report
+        assert (rows(report, "outcome"), landed(spark, lake)) == ([("done",)], LANDED)
+
+
 def test_many_runs_fetch_a_shared_lead_once_and_each_land_their_own(spark, lake, tmp_path):
     def run(run_id, org=1, start="", limit="", details="", output_format=""):
         return run_id, org, NOON + timedelta(minutes=run_id), start, "", "", "", limit, details, output_format, "", ""
