@@ -105,7 +105,7 @@ def _prefixes(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> D
     Rare shingles that exactly the same nodes hold are alike for this purpose, and give one row under the digest of
     those `holders`. All common ones together give one row per crowd, which is the buckets with the same leader.
     """
-    members = crowded.groupBy("node").agg(F.max("length").alias("longest")).join(contents.hint("shuffle_hash"), "node")
+    members = crowded.groupBy("node").agg(F.max("length").alias("longest")).hint("shuffle_hash").join(contents, "node")
     listed = with_parsed(members, "listed", similarity.shingles(F.col("content")))
     sets = settle(listed.select("node", "longest", F.array_distinct("listed").alias("shingles")))
     size = F.size("shingles").alias("size")
