@@ -6,10 +6,13 @@ coordinates. An empty coordinate borrows from others in a fixed random order (Sh
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,10 @@ from landfall.llm.similar_sets import Jaccard
 
 _CHARACTER_BYTES = 4
 _STAND_IN_BINS = 6
+# Shingles that share a row, and with it one lookup of their line in the aggregation.
+_LANES = 4
+_BITMAP_WORDS = 32
+_GREATEST_INT = 2**31 - 1
 _DIGEST = ("digest", "second_digest")
 _BLOCK_BYTES = 1 << 18
 # Fills a line up to one shingle. No decoded text has a lone surrogate.
@@ -35,7 +42,9 @@ def lines_of(text: Column) -> Column:
 
 
 def trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITESPACE))
+    # Trimming walks through the whole line, and few lines need it.
+    padded = reduce(or_, (line.endswith(space) for space in WHITESPACE), F.ascii(line) <= ord(" "))
+    return F.when(padded, F.btrim(line, F.lit(WHITESPACE))).otherwise(line)
 
 
 @dataclass(frozen=True)
@@ -47,40 +56,82 @@ class NativeLines:
     band_width: int
     seed: int
 
+    @property
+    def bands(self) -> list[str]:
+        return [f"band_{number}" for number in range(self.n_bands)]
+
     def sign(self, texts: DataFrame) -> DataFrame:
-        """Each distinct line that is not blank: the `doc_id` and `line_no` of its first use, and its band `buckets`.
+        """Each distinct line that is not blank: the `doc_id` and `line_no` of its first use, and its `bands`' buckets.
 
         One aggregation takes the minima and folds copies together, so neither text nor a common line's many uses
         are shuffled.
         """
-        characters, n_bins = F.col("characters"), self.n_bands * self.band_width
+        n_bins, lanes = self.n_bands * self.band_width, range(_LANES)
         uses = texts.select("doc_id", F.inline(_first_uses(lines_of(F.col("text"))))).select(
-            "doc_id",
-            "line_no",
-            *(F.xxhash64(F.lit(number), "line").alias(name) for number, name in enumerate(_DIGEST)),
-            _fixed_width(F.col("line")).alias("characters"),
-        )
-        # Array lambdas would be interpreted, whereas a row per shingle stays within one loop of generated code.
-        hashed = (
-            uses.withColumn("offset", F.explode(self._offsets(characters)))
-            .withColumn("hash", self._shingle(characters, F.col("offset")))
-            .selectExpr("*", "int(shiftright(hash, 32)) AS value", f"shiftright((hash & 65535) * {n_bins}, 16) AS bin")
+            "*", *(F.xxhash64(F.lit(number), "line").alias(name) for number, name in enumerate(_DIGEST))
         )
+        values = {f"value_{lane}": F.shiftright(f"hash_{lane}", 32).cast("int") for lane in lanes}
+        hashed = self._binned_hashes(uses, n_bins).withColumns(values)
+
+        def minimum(number: int) -> Column:
+            own = ", ".join(f"if(bin_of_{lane} = {number}, value_{lane}, {_GREATEST_INT})" for lane in lanes)
+            return F.expr(f"min(least({own})) FILTER (WHERE {_touches(number)})")
+
         bins = [f"bin_{number}" for number in range(n_bins)]
         minima = hashed.groupBy(*_DIGEST).agg(
             F.expr("min(doc_id) FILTER (WHERE offset = 1) AS doc_id"),
             F.expr("min_by(line_no, doc_id) FILTER (WHERE offset = 1) AS line_no"),
-            *(F.expr(f"min(value) FILTER (WHERE bin = {number}) AS {name}") for number, name in enumerate(bins)),
+            *(minimum(number).alias(name) for number, name in enumerate(bins)),
         )
 
         signature = [F.coalesce(*(bins[number] for number in sources), "least") for sources in self._sources()]
-        bands = F.array([F.xxhash64(*band) for band in batched(signature, self.band_width)])
-        # The lambda also keeps all this out of the aggregation's generated method, which would be too long to compile.
-        buckets = F.transform(bands, lambda band, number: F.xxhash64(number, band)).alias("buckets")
-        return minima.withColumn("least", F.array_min(F.array(bins))).select("doc_id", "line_no", buckets)
+        buckets = [
+            F.xxhash64(F.lit(number), *band).alias(self.bands[number])
+            for number, band in enumerate(batched(signature, self.band_width))
+        ]
+        return minima.withColumn("least", F.array_min(F.array(bins))).select("doc_id", "line_no", *buckets)
 
     def similarity(self, threshold: float) -> Jaccard:
-        return Jaccard(self._shingles, threshold)
+        return Jaccard(self._shingles, threshold, bitmaps=self._bitmaps)
+
+    def _binned_hashes(self, lines: DataFrame, n_bins: int) -> DataFrame:
+        """In place of each `line`, rows with the `hash_0`, `bin_of_0` and so on of a few shingles from an `offset` on.
+
+        Array lambdas would be interpreted, whereas these rows stay within one loop of generated code. A line's last
+        shingle fills up its last row.
+        """
+        characters, last, lanes = F.col("characters"), F.col("last"), range(_LANES)
+        rows = (
+            lines.withColumn("characters", F.coalesce(_fixed_width(F.col("line")), F.lit(b"")))
+            .withColumn("last", self._last_offset(characters))
+            .withColumn("offset", F.explode(F.sequence(F.lit(1), last, F.lit(_LANES * _CHARACTER_BYTES))))
+        )
+        offsets = [F.least(F.col("offset") + lane * _CHARACTER_BYTES, last) for lane in lanes]
+        # A checksum takes in bytes fastest, but is linear in them, so it is scrambled before its order counts.
+        hashes = {f"hash_{lane}": F.xxhash64(F.crc32(self._cut(characters, offsets[lane]))) for lane in lanes}
+        bins = {f"bin_of_{lane}": F.expr(f"int(shiftright((hash_{lane} & 65535) * {n_bins}, 16))") for lane in lanes}
+        touched = {
+            f"touched_{word}": F.expr(
+                " | ".join(f"if(shiftright({name}, 6) = {word}, shiftleft(1L, {name} & 63), 0L)" for name in bins)
+            )
+            for word in range(math.ceil(n_bins / 64))
+        }
+        return rows.withColumns(hashes).withColumns(bins).withColumns(touched).drop("line", "characters")
+
+    def _bitmaps(self, contents: DataFrame) -> DataFrame:
+        lanes = range(_LANES)
+        bits = {f"bit_{lane}": F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash_{lane}, 58)))") for lane in lanes}
+        hashed = self._binned_hashes(contents.select("node", F.col("content").alias("line")), _BITMAP_WORDS)
+
+        def word(number: int) -> Column:
+            own = " | ".join(f"if(bin_of_{lane} = {number}, bit_{lane}, 0L)" for lane in lanes)
+            return F.expr(f"bit_or({own}) FILTER (WHERE {_touches(number)})")
+
+        words = [f"word_{number}" for number in range(_BITMAP_WORDS)]
+        filled = hashed.withColumns(bits).groupBy("node", "last")
+        filled = filled.agg(*(word(number).alias(name) for number, name in enumerate(words)))
+        max_size = F.expr(f"last div {_CHARACTER_BYTES} + 1 AS max_size")
+        return filled.select("node", max_size, F.struct(*(F.zeroifnull(w).alias(w) for w in words)).alias("bitmap"))
 
     def _sources(self) -> list[list[int]]:
         """For each coordinate, its own bin and those that stand in for it before the least of all does."""
@@ -88,24 +139,24 @@ class NativeLines:
         return [[own, *generator.sample(bins, min(_STAND_IN_BINS, len(bins)))] for own in bins]
 
     def _shingles(self, line: Column) -> Column:
-        return let(
-            _fixed_width(line), lambda text: F.transform(self._offsets(text), lambda at: self._shingle(text, at))
-        )
+        def hashes(characters: Column) -> Column:
+            offsets = F.sequence(F.lit(1), self._last_offset(characters), F.lit(_CHARACTER_BYTES))
+            return F.transform(offsets, lambda offset: F.xxhash64(self._cut(characters, offset)))
 
-    def _offsets(self, characters: Column) -> Column:
-        last = F.greatest(F.octet_length(characters) - self.width * _CHARACTER_BYTES + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+        return let(_fixed_width(line), hashes)
 
-    def _shingle(self, characters: Column, offset: Column) -> Column:
-        return F.xxhash64(F.substring(characters, offset, F.lit(self.width * _CHARACTER_BYTES)))
+    def _last_offset(self, characters: Column) -> Column:
+        return F.greatest(F.octet_length(characters) - self.width * _CHARACTER_BYTES + 1, F.lit(1))
+
+    def _cut(self, characters: Column, offset: Column) -> Column:
+        return F.substring(characters, offset, F.lit(self.width * _CHARACTER_BYTES))
 
 
 class ArrowLines(NativeLines):
     """The same, with the work per shingle done by numpy, which takes far less time over it than Spark does."""
 
     def sign(self, texts: DataFrame) -> DataFrame:
-        bands = [f"band_{number}" for number in range(self.n_bands)]
-        names = ["doc_id", "line_no", *_DIGEST, *bands]
+        names = ["doc_id", "line_no", *_DIGEST, *self.bands]
         uses = map_batches(
             as_bytes(texts),
             lambda batches: (pa.record_batch(self._sign(rows), names) for rows in cut_batches(batches, _BLOCK_BYTES)),
@@ -114,7 +165,7 @@ class ArrowLines(NativeLines):
         lines = uses.groupBy(*_DIGEST).agg(
             F.min("doc_id").alias("doc_id"),
             F.min_by("line_no", "doc_id").cast("int").alias("line_no"),
-            F.array([F.min(band) for band in bands]).alias("buckets"),
+            *(F.min(band).alias(band) for band in self.bands),
         )
         return lines.drop(*_DIGEST)
 
@@ -177,6 +228,12 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return ordered[run_heads(ordered)]
 
 
+def _touches(number: int) -> str:
+    """SQL for whether a row of binned hashes has any in this bin."""
+    word, bit = divmod(number, 64)
+    return f"touched_{word} & shiftleft(1L, {bit}) != 0"
+
+
 def _fixed_width(line: Column) -> Column:
     """The line in an encoding where a character is found by its offset, not by scanning from the start."""
     return F.encode(line, "UTF-32")

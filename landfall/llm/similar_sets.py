@@ -31,11 +31,15 @@ class Jaccard:
     """Similarity of at least `threshold` between two contents, of which `shingles` makes arrays, repeats allowed.
 
     `measure` is another way to add the sizes of the `common` part and the `union` to `content_a` and `content_b`.
+
+    `bitmaps` turns a table of contents into each `node`'s `max_size`, which its set does not exceed, and `bitmap`, a
+    struct of longs in which every shingle sets one bit. With those, fewer pairs need to be measured.
     """
 
     shingles: Callable[[Column], Column]
     threshold: float
     measure: Callable[[DataFrame], DataFrame] | None = None
+    bitmaps: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -47,6 +51,22 @@ class Jaccard:
         common = common.cast("long")
         return common * ratio.denominator >= (size_a - common + size_b) * ratio.numerator
 
+    def within_reach(self, pairs: DataFrame, bitmaps: DataFrame | None) -> DataFrame:
+        """The pairs of nodes `a` and `b`, less those whose bitmaps prove that they are not similar.
+
+        Each bit in which two bitmaps differ takes a shingle that only one set has (Sandes, Teodoro and Melo, 2020).
+        """
+        if bitmaps is None:
+            return pairs
+        for side in ("a", "b"):
+            pairs = lookup_join(pairs, bitmaps.toDF(side, f"max_{side}", f"bitmap_{side}"), side)
+        words = bitmaps.schema["bitmap"].dataType.names
+        differing = F.expr(" + ".join(f"bit_count(bitmap_a.{word} ^ bitmap_b.{word})" for word in words))
+        unshared = F.col("unshared")
+        common = F.least("max_a", "max_b", F.expr("(max_a + max_b - unshared) div 2"))
+        pairs = with_parsed(pairs, "unshared", differing)
+        return pairs.where(self.is_met(common, common + unshared, common)).select("a", "b")
+
     def links(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
         """Those pairs of nodes `a` and `b` whose whole sets are similar."""
         for side in ("a", "b"):
@@ -82,6 +102,7 @@ def group_similar(candidates: DataFrame, crowded: DataFrame, contents: DataFrame
     involved `node`. All three tables are read several times.
     """
     contents = contents.select("node", "content")
+    bitmaps = settle(similarity.bitmaps(contents)) if similarity.bitmaps else None
     prefixes = settle(_prefixes(crowded, contents, similarity))
     # Candidates from the same crowd go through the filters too, which most of those that are not similar fail.
     crowds = prefixes.where("is_crowd").groupBy("node").agg(F.min("holders"))
@@ -92,11 +113,12 @@ def group_similar(candidates: DataFrame, crowded: DataFrame, contents: DataFrame
 
     first_partners = candidates.groupBy("b").agg(F.min("a").alias("a"))
     likely = settle(_leader_pairs(prefixes, similarity).unionByName(first_partners).distinct())
-    forest = unite(singletons(candidates.sparkSession), similarity.links(likely, contents))
+    first_links = similarity.links(similarity.within_reach(likely, bitmaps), contents)
+    forest = unite(singletons(candidates.sparkSession), first_links)
 
     still_open = apart(candidates, forest).select("a", "b").union(_crossing_pairs(prefixes, forest, similarity))
     unchecked = settle(still_open.distinct().join(likely, ["a", "b"], "left_anti"))
-    return unite(forest, similarity.links(unchecked, contents))
+    return unite(forest, similarity.links(similarity.within_reach(unchecked, bitmaps), contents))
 
 
 def _prefixes(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
@@ -104,24 +126,36 @@ def _prefixes(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> D
 
     Rare shingles that exactly the same nodes hold are alike for this purpose, and give one row under the digest of
     those `holders`. All common ones together give one row per crowd, which is the buckets with the same leader.
+
+    Shingles that no other node holds give no row. A node with too many of those to be similar to any other is only
+    listed in its crowds, with nothing left, so texts that merely share a passage are not posted under their words.
     """
     members = crowded.groupBy("node").agg(F.max("length").alias("longest")).hint("shuffle_hash").join(contents, "node")
     listed = with_parsed(members, "listed", similarity.shingles(F.col("content")))
     sets = settle(listed.select("node", "longest", F.array_distinct("listed").alias("shingles")))
-    size = F.size("shingles").alias("size")
-    held = sets.repartition("node").select("node", size, "longest", F.explode("shingles").alias("shingle"))
-    census = held.groupBy("shingle").agg(
+    shingle = F.explode("shingles").alias("shingle")
+    census = sets.repartition("node").select("node", "longest", shingle).groupBy("shingle")
+    census = census.agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("holders"), F.max("longest").alias("longest")
     )
     kinds = census.where(2 * F.col("n") < F.col("longest")).groupBy("n", "holders")
-    specimens = kinds.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
-    rare = settle(lookup_join(held.drop("longest"), specimens.hint("shuffle_hash"), "shingle").drop("shingle"))
+    specimens = settle(kinds.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")))
+
+    # The digest of a single holder names it, so these shingles need not be looked up.
+    own = specimens.where(F.col("n") == 1).select("holders", F.col("weight").alias("n_own"))
+    size, sharable = F.col("size"), F.col("size") - F.zeroifnull("n_own")
+    sized = sets.select("node", F.size("shingles").alias("size"), F.xxhash64("node").alias("holders"))
+    sizes = settle(sized.join(own, "holders", "left").select("node", "size", sharable.alias("sharable")))
+    is_contender = similarity.is_met(F.col("sharable"), size, F.col("sharable"))
+    contenders = sizes.where(is_contender).hint("shuffle_hash").join(sets.repartition("node"), "node")
+    held = contenders.select("node", "size", "sharable", shingle)
+    rare = settle(lookup_join(held, specimens.where(F.col("n") > 1).hint("shuffle_hash"), "shingle").drop("shingle"))
 
     n_rare = rare.groupBy("node").agg(F.sum("weight").alias("n_rare"))
-    sizes = sets.select("node", size).join(n_rare, "node", "left")
-    common = settle(sizes.select("node", "size", (F.col("size") - F.zeroifnull("n_rare")).alias("rest")))
+    n_common = F.when(is_contender, F.col("sharable") - F.zeroifnull("n_rare")).otherwise(0)
+    common = settle(sizes.join(n_rare, "node", "left").select("node", "size", n_common.alias("rest")))
     rarer = Window.partitionBy("node").orderBy("n", "holders").rowsBetween(Window.unboundedPreceding, -1)
-    by_shingle = rare.withColumn("rest", F.col("size") - F.coalesce(F.sum("weight").over(rarer), F.lit(0)))
+    by_shingle = rare.withColumn("rest", F.col("sharable") - F.coalesce(F.sum("weight").over(rarer), F.lit(0)))
 
     leader = F.xxhash64(F.lit("crowd"), _most_central()["node"]).alias("holders")
     leaders = crowded.join(common, "node").groupBy("bucket").agg(leader)

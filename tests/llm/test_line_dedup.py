@@ -66,3 +66,15 @@ def test_banding_finds_nearly_all_pairs_just_above_the_threshold(spark, native):
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_nothing_to_compare(spark, texts, native):
     assert rows(dedup_lines(documents(spark, texts), native=native), "doc_id", "text") == list(enumerate(texts))
+
+
+@pytest.mark.parametrize("n_bands", [10, 20])
+def test_huge_buckets_and_every_kind_of_padding(spark, n_bands):
+    generator = random.Random(n_bands)
+    footer = prose(generator, 40)
+    lines = [edited(generator, footer, generator.randint(1, 6)) for _ in range(800)]
+    lines += [padded for space in WHITESPACE + "\x01\xa0" for padded in (f"{space}Menu", f"Menu{space}")]
+    texts = {n: "\n".join(lines[n::40]) for n in range(40)}
+
+    found = dedup_lines(documents(spark, texts), n_bands=n_bands, max_bucket=2)
+    assert rows(found, "doc_id", "text", "n_lines", "removed_lines") == list(brute_force(texts))

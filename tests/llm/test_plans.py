@@ -6,10 +6,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from landfall.llm import queries, similar_sets
 from landfall.llm.line_dedup import dedup_lines
 from landfall.llm.near_dedup import group_near_duplicates
 from landfall.llm.queries import standard_mix
 from landfall.llm.similar_sets import Jaccard
+from landfall.operators.joins import lookup_join
 from landfall.storage import stage
 from tests.llm.corpora import documents, edited, prose, with_ids
 
@@ -42,3 +44,48 @@ def test_a_mass_of_near_copies_takes_a_few_comparisons_each(spark, monkeypatch):
     found = group_near_duplicates(documents(spark, near + too_far), shingle_words=2)
     assert found.where("kept").count() == 1 + len(too_far)
     assert sum(n_compared) < 5 * len(near + too_far)
+
+
+def test_the_line_query_runs_no_python(spark, monkeypatch, tmp_path):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    documents(spark, ["one line", "one line"]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    assert stage(queries.line_dedup(spark, str(tmp_path))).where("n_removed = doc_id").count() == 2
+    assert len(plans) > 3 and not re.search("Python|Pandas|Arrow", "".join(plans))
+
+
+def test_lines_that_are_far_from_similar_are_not_compared_in_full(spark, monkeypatch):
+    generator, n_compared, links = random.Random(1), [], Jaccard.links
+
+    def counting(similarity, pairs, contents):
+        n_compared.append(pairs.count())
+        return links(similarity, pairs, contents)
+
+    starts = [prose(generator, 60) for _ in range(100)]
+    too_far = [f"{start} {prose(generator, 25)}" for start in starts * 2]
+    near = [f"{line}!" for line in too_far[:10]]
+    monkeypatch.setattr(Jaccard, "links", counting)
+    assert dedup_lines(documents(spark, too_far + near)).where("text = ''").count() == len(near)
+    assert sum(n_compared) == len(near)
+
+
+def test_lines_that_only_share_a_passage_are_not_looked_up_by_shingle(spark, monkeypatch):
+    generator, looked_up = random.Random(1), []
+
+    def noting_the_nodes(rows, lookup, on, how="inner"):
+        joined = lookup_join(rows, lookup, on, how)
+        if on == "shingle":
+            looked_up.append(joined.select("node").distinct().count())
+        return joined
+
+    passage = prose(generator, 100)
+    too_far = [f"{passage} {''.join(generator.choices('abcdefghijklmnop', k=400))}" for _ in range(300)]
+    near = [f"{line}!" for line in too_far[:10]]
+    monkeypatch.setattr(similar_sets, "lookup_join", noting_the_nodes)
+    assert dedup_lines(documents(spark, too_far + near), max_bucket=1).where("text = ''").count() == len(near)
+    assert sum(looked_up) <= 2 * len(near)
