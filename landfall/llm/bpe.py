@@ -10,9 +10,12 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import repeat
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +32,10 @@ from landfall.llm.execution import map_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_BYTES = 4
-_LEAF_TOKENS = 1024
+_LEAF_TOKENS = 4096
+_SCANNED_BYTES = 32
+_NO_RANK = 2**31
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 _PIECES_REMEMBERED = 340_000
 _PARTS_REMEMBERED = 170_000
 _MEMO_KEY_LENGTH = 64
@@ -94,8 +100,8 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._spelling = {rank: token for token, rank in ranks.items()}
-        # Unless told not to, the pattern gives up and retakes the interpreter lock at every match.
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._spelling_table = pa.array(map(self._spelling.get, range(len(ranks))), pa.binary())
+        self._split = _splitter(pattern)
         self._pieces = _Memo(self._encode_piece, _PIECES_REMEMBERED)
         self._subtrees = _Memo(self.encode_bytes, _PARTS_REMEMBERED)
         self._windows = _Memo(self._merge_pairs, _PARTS_REMEMBERED)
@@ -121,8 +127,11 @@ class BytePairCodec:
 
         All neighbours in the result are then neighbours in one of three encodings, so it is an encoding too.
         """
+        last, first = left[-1], right[0]
+        window = self._windows[self._spelling[last] + self._spelling[first]]
+        if window == (last, first):
+            return left + right
         n_left = n_right = 1
-        window = self._windows[self._spelling[left[-1]] + self._spelling[right[0]]]
         while True:
             left_holds = n_left >= len(left) or window[0] == left[-n_left]
             right_holds = n_right >= len(right) or window[-1] == right[n_right - 1]
@@ -138,6 +147,23 @@ class BytePairCodec:
 
     def _merge_pairs(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: merge the neighbours of lowest rank, leftmost first, until none can."""
+        if len(data) > _SCANNED_BYTES:
+            return self._merge_by_heap(data)
+        rank_of, parts = self._ranks.get, [_SINGLE_BYTES[byte] for byte in data]
+        # The rank of each part together with the next one.
+        ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(_NO_RANK)), _NO_RANK]
+        while (lowest := min(ranks)) != _NO_RANK:
+            at = ranks.index(lowest)
+            parts[at] = merged = parts[at] + parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + merged, _NO_RANK)
+            if at + 1 < len(parts):
+                ranks[at] = rank_of(merged + parts[at + 1], _NO_RANK)
+        return tuple(map(rank_of, parts))
+
+    def _merge_by_heap(self, data: bytes) -> Tokens:
+        """The same for a long window, where scanning for each merge would take the square of its length."""
         rank_of, length = self._ranks.get, len(data)
         # The parts as a linked list by their first byte. A part that was merged into the one before it stops at 0.
         stop_of, start_before = list(range(1, length + 1)), list(range(-1, length))
@@ -157,14 +183,46 @@ class BytePairCodec:
 
     def _decode_halves(self, ids: np.ndarray) -> bytes:
         if len(ids) <= _LEAF_TOKENS:
-            return self._spell(ids.tolist())
+            return self._decode_leaf(ids)
         middle = len(ids) // 2
         return self._decode_halves(ids[:middle]) + self._decode_halves(ids[middle:])
 
+    def _decode_leaf(self, ids: np.ndarray) -> bytes:
+        """Gather the bytes in one step. Only ids that the table lacks, as after a gap in the ranks, go one by one."""
+        if len(ids) and 0 <= ids.min() and ids.max() < len(self._spelling_table):
+            tokens = self._spelling_table.take(ids)
+            if not tokens.null_count:
+                return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
+        return self._spell(ids.tolist())
+
     def _spell(self, ids: Tokens | list[int]) -> bytes:
         return b"".join(map(self._spelling.__getitem__, ids))
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that finds a pattern's matches.
+
+    The standard library's engine is the faster one, but has no Unicode classes. For the usual pattern it gets their
+    members spelled out, as far as the basic plane goes, and takes the texts that stay within it.
+    """
+    # Unless told not to, the pattern gives up and retakes the interpreter lock at every match.
+    split_any = partial(regex.compile(pattern).findall, concurrent=False)
+    if pattern != SPLIT_PATTERN:
+        return split_any
+    plane = "".join(map(chr, range(0x10000)))
+    letters, digits, spaces = (
+        "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"{kind}+", plane))
+        for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    # Words come first, being the most frequent. No contraction starts as a word does.
+    split_basic = re.compile(
+        f" ?[{letters}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+"
+        f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    ).findall
+    beyond = re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: split_basic(text) if text.isascii() or not beyond(text) else split_any(text)
+
+
 class _Memo(dict):
     """A function's results by argument, bounded by keeping only short arguments and starting afresh when full."""
 

@@ -1,10 +1,12 @@
 import random
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from landfall.llm import bpe
 from landfall.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode, encode, read_ranks
 from landfall.storage import small_table
 from tests.helpers import rows
@@ -63,3 +65,25 @@ def test_unknown_ids_decode_to_null(spark, ranks):
 
 def test_empty_table(spark, ranks):
     assert rows(decode(encode(documents(spark, []), ranks), ranks)) == []
+
+
+def test_ordinary_words_need_no_heap_and_are_not_decoded_one_by_one(ranks, both, monkeypatch):
+    codec, text = BytePairCodec(ranks), "Unaufhaltsamkeiten, señalización and dépaysement"
+    monkeypatch.setattr(bpe, "heapq", None)
+    ids = codec.encode(text.encode())
+    monkeypatch.setattr(codec, "_spell", None)
+    assert (ids.tolist(), codec.decode(ids)) == (both[1](text), text.encode())
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{L}+|\P{L}"])
+@pytest.mark.parametrize("points", [range(0x10000), range(0x1D400, 0x1F700)], ids=["basic", "beyond"])
+def test_every_character_is_split_as_the_pattern_says(pattern, points):
+    text = "".join(f"a{c}1{c}! {c}{c}'s  {c}\n" for c in map(chr, points))
+    assert bpe._splitter(pattern)(text) == regex.findall(pattern, text)
+
+
+def test_ranks_with_gaps_decode():
+    codec = BytePairCodec({bytes([byte]): 2 * byte for byte in range(256)} | {b"ab": 2**31 - 1})
+    for text in (b"cd", b"abc", "é".encode()):
+        assert codec.decode(codec.encode(text)) == text
+    assert codec.decode(codec.encode(b"cd") + 1) is None
