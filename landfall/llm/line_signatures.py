@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.json import with_parsed
 from landfall.llm.arrays import offsets_of, ranges, rolling_hashes, run_heads, scramble
 from landfall.llm.corpus import WHITESPACE, as_bytes, cut_batches
 from landfall.llm.execution import let, map_batches
@@ -85,11 +86,11 @@ class NativeLines:
         )
 
         signature = [F.coalesce(*(bins[number] for number in sources), "least") for sources in self._sources()]
-        buckets = [
-            F.xxhash64(F.lit(number), *band).alias(self.bands[number])
-            for number, band in enumerate(batched(signature, self.band_width))
-        ]
-        return minima.withColumn("least", F.array_min(F.array(bins))).select("doc_id", "line_no", *buckets)
+        signed = minima.withColumn("least", F.array_min(F.array(bins)))
+        # Behind a generator each band gets its own generated method. One for all would be too long to be compiled.
+        for number, band in enumerate(batched(signature, self.band_width)):
+            signed = with_parsed(signed, self.bands[number], F.xxhash64(F.lit(number), *band))
+        return signed.select("doc_id", "line_no", *self.bands)
 
     def similarity(self, threshold: float) -> Jaccard:
         return Jaccard(self._shingles, threshold, bitmaps=self._bitmaps)

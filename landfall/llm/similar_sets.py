@@ -75,13 +75,14 @@ class Jaccard:
         return measured.where(self.is_met(F.col("common"), F.col("union"), F.col("common"))).select("a", "b")
 
     def _measure_arrays(self, pairs: DataFrame) -> DataFrame:
+        """The `union` counts repeats too where a pair is similar even so, which spares building it."""
         # Kept apart from any lambdas that make the shingles, the set operations run as generated code.
         both = F.struct(*(self.shingles(F.col(f"content_{side}")).alias(f"set_{side}") for side in ("a", "b")))
-        sizes = F.struct(
-            F.size(F.array_intersect("set_a", "set_b")).alias("common"),
-            F.size(F.array_union("set_a", "set_b")).alias("union"),
-        )
-        return with_members(with_members(pairs, both), sizes)
+        pairs = with_parsed(with_members(pairs, both), "common", F.size(F.array_intersect("set_a", "set_b")))
+        common = F.col("common")
+        at_most = F.size("set_a") - common + F.size("set_b")
+        union = F.when(self.is_met(common, at_most, common), at_most).otherwise(F.size(F.array_union("set_a", "set_b")))
+        return with_parsed(pairs, "union", union)
 
 
 def pairs_in_buckets(postings: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def group_similar(candidates: DataFrame, crowded: DataFrame, contents: DataFrame
     """The union-find forest of all links among the `candidates` (`a` below `b`) and within crowded buckets.
 
     `crowded` has each `node` of such a `bucket` and the bucket's `length`, and `contents` the `content` of each
-    involved `node`. All three tables are read several times.
+    involved `node`. All three tables are read several times. If the candidates tell the `n_buckets` that each pair
+    shares, the first wave tries those with the most.
     """
     contents = contents.select("node", "content")
     bitmaps = settle(similarity.bitmaps(contents)) if similarity.bitmaps else None
@@ -108,11 +110,10 @@ def group_similar(candidates: DataFrame, crowded: DataFrame, contents: DataFrame
     crowds = prefixes.where("is_crowd").groupBy("node").agg(F.min("holders"))
     for side in ("a", "b"):
         candidates = lookup_join(candidates, crowds.toDF(side, f"crowd_{side}"), side, "left")
-    candidates = settle(candidates.where("(crowd_a = crowd_b) IS NOT TRUE").select("a", "b"))
+    candidates = settle(candidates.where("(crowd_a = crowd_b) IS NOT TRUE").drop("crowd_a", "crowd_b"))
     prefixes = prefixes.where(similarity.is_met(F.col("rest"), F.col("size"), F.col("rest"))).drop("is_crowd")
 
-    first_partners = candidates.groupBy("b").agg(F.min("a").alias("a"))
-    likely = settle(_leader_pairs(prefixes, similarity).unionByName(first_partners).distinct())
+    likely = settle(_leader_pairs(prefixes, similarity).unionByName(_first_partners(candidates)).distinct())
     first_links = similarity.links(similarity.within_reach(likely, bitmaps), contents)
     forest = unite(singletons(candidates.sparkSession), first_links)
 
@@ -121,6 +122,19 @@ def group_similar(candidates: DataFrame, crowded: DataFrame, contents: DataFrame
     return unite(forest, similarity.links(similarity.within_reach(unchecked, bitmaps), contents))
 
 
+def _first_partners(candidates: DataFrame) -> DataFrame:
+    """Each node's likeliest lower partner, which chains up sets that are all alike, and its likeliest of all."""
+    if "n_buckets" not in candidates.columns:
+        return candidates.groupBy("b").agg(F.min("a").alias("a"))
+    ends = candidates.select("*", F.explode(F.array("a", "b")).alias("node"))
+    best = ends.groupBy("node").agg(
+        F.expr("max_by(a, n_buckets) FILTER (WHERE a < node) AS lower"),
+        F.expr("max_by(if(a < node, a, b), n_buckets) AS likeliest"),
+    )
+    partner = F.explode(F.array("likeliest", F.coalesce("lower", "likeliest"))).alias("partner")
+    return _as_pairs(best.select("node", partner), "node", "partner")
+
+
 def _prefixes(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
     """Each crowded `node`'s shingles from rare to common, with the `rest` of its `size` that is left at each.
 

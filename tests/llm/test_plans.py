@@ -5,14 +5,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from landfall.llm import queries, similar_sets
 from landfall.llm.line_dedup import dedup_lines
+from landfall.llm.line_signatures import NativeLines
 from landfall.llm.near_dedup import group_near_duplicates
 from landfall.llm.queries import standard_mix
-from landfall.llm.similar_sets import Jaccard
+from landfall.llm.similar_sets import Jaccard, group_similar
 from landfall.operators.joins import lookup_join
-from landfall.storage import stage
+from landfall.session import using_settings
+from landfall.storage import empty_table, small_table, stage
+from tests.helpers import rows
 from tests.llm.corpora import documents, edited, prose, with_ids
 
 
@@ -89,3 +93,37 @@ def test_lines_that_only_share_a_passage_are_not_looked_up_by_shingle(spark, mon
     monkeypatch.setattr(similar_sets, "lookup_join", noting_the_nodes)
     assert dedup_lines(documents(spark, too_far + near), max_bucket=1).where("text = ''").count() == len(near)
     assert sum(looked_up) <= 2 * len(near)
+
+
+def test_the_partners_that_share_most_buckets_are_compared_first(spark, monkeypatch):
+    n_compared, links = [], Jaccard.links
+
+    def counting(similarity, pairs, contents):
+        n_compared.append(pairs.count())
+        return links(similarity, pairs, contents)
+
+    texts = ["unlike the others", *(f"a b c d e f g h i j {n}" for n in range(30))]
+    pairs = [(a, b, 5 if a else 1) for b in range(len(texts)) for a in range(b)]
+    monkeypatch.setattr(Jaccard, "links", counting)
+    forest = group_similar(
+        small_table(spark, pairs, "a long, b long, n_buckets long"),
+        empty_table(spark, "node long, bucket long, length long"),
+        small_table(spark, list(enumerate(texts)), "node long, content string"),
+        Jaccard(lambda text: F.split(text, " "), 0.8),
+    )
+    assert rows(forest, "node", "root") == [(node, 1) for node in range(2, len(texts))]
+    assert sum(n_compared) <= 3 * len(texts)
+
+
+def test_repeated_shingles_neither_make_nor_break_a_link(spark):
+    texts = ["a b c d e", "a b c d", "a b c d a b c d a", "a b c a b c"]
+    pairs = small_table(spark, [(0, 1), (0, 2), (0, 3)], "a long, b long")
+    contents = small_table(spark, list(enumerate(texts)), "node long, content string")
+    assert rows(Jaccard(lambda text: F.split(text, " "), 0.8).links(pairs, contents)) == [(0, 1), (0, 2)]
+
+
+def test_all_methods_that_sign_lines_are_short_enough_to_be_compiled(spark, capsys):
+    texts = stage(documents(spark, ["one line"]).select("doc_id", "text"))
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        NativeLines(width=8, n_bands=10, band_width=4, seed=0).sign(texts).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
